@@ -1,0 +1,177 @@
+"""Rates of return: money-weighted for closed positions, time-weighted for whole accounts."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.bookings import having_values, is_buy, is_trade, money, money_total, ratio, signed_units, units
+from ledgerlake.operators.joins import lookup, lookup_as_of
+from ledgerlake.portfolio.holdings import POSITION
+from ledgerlake.portfolio.prices import with_home_rate
+from ledgerlake.schema import CHARGE, DEPOSIT, DIVIDEND, HOME_CURRENCY, INTEREST, TAX, WITHDRAWAL
+from ledgerlake.scratch import materialize
+
+# Halvings that narrow any bracket of the logarithm of the growth to the precision of a double.
+_BISECTIONS = 60
+# A trade whose price and amount disagree by more than this factor is an export error, and gives no price.
+_TOLERATED_MISMATCH = 2.0
+_DAYS_PER_YEAR = 365.25
+
+
+def _log_growth(flows: Column, last_outlay: Column, bounds: tuple[Column, Column]) -> Column:
+    """The x between ``bounds`` at which the flows, discounted by exp(x) per day, sum to 0.
+
+    Counted from the last outlay, the sum falls as x rises, and only one of its two sides can overflow.
+    """
+
+    def present_value(x: Column) -> Column:
+        return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow["amount"] * F.exp(x * (last_outlay - flow["day"])))
+
+    def halve(bracket: Column, _: Column) -> Column:
+        low, high = bracket[0], bracket[1]
+        middle = (low + high) / 2
+        return F.when(low == high, bracket).when(present_value(middle) > 0, F.array(middle, high)).otherwise(F.array(low, middle))
+
+    start = F.array(F.least(*bounds), F.greatest(*bounds))
+    return F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), start, halve, lambda bracket: (bracket[0] + bracket[1]) / 2)
+
+
+def money_weighted_returns(staging: DataFrame) -> DataFrame:
+    """The daily growth factor of each closed position whose outlays all precede its receipts, dividends included.
+
+    For those there is exactly one solution. Flows are summed per day, so a position's list is bounded by the calendar.
+    """
+    day, amount = F.col("transaction_date"), F.col("amount")
+    days = (
+        having_values(staging, *POSITION, "transaction_date", "amount")
+        .where(is_trade() | (F.col("transaction_type") == DIVIDEND))
+        .groupBy(*POSITION, day)
+        .agg(F.sum(amount).alias("amount"), F.sum(F.when(is_trade(), signed_units()).otherwise(0)).alias("change"))
+    )
+    flow = F.struct(F.unix_date(day).alias("day"), amount.cast("double").alias("amount"))
+    positions = (
+        days.groupBy(*POSITION)
+        .agg(
+            F.sum("change").alias("held"),
+            F.min(F.when(amount < 0, day)).alias("first_date"),
+            F.max(F.when(amount < 0, day)).alias("last_outlay"),
+            F.min(F.when(amount > 0, day)).alias("first_receipt"),
+            F.max(F.when(amount > 0, day)).alias("last_date"),
+            money_total(F.when(amount < 0, -amount)).alias("invested"),
+            money_total(F.when(amount > 0, amount)).alias("returned"),
+            F.sort_array(F.collect_list(F.when(amount != 0, flow))).alias("flows"),
+        )
+        .where((F.col("held") == 0) & (F.col("last_outlay") < F.col("first_receipt")))
+    )
+    # The money was at work for no longer than from the first flow to the last, and no shorter than between the two sides.
+    log_gain = F.log(ratio(F.col("returned"), F.col("invested")))
+    bounds = (log_gain / F.datediff("last_date", "first_date"), log_gain / F.datediff("first_receipt", "last_outlay"))
+    growth = F.exp(_log_growth(F.col("flows"), F.unix_date("last_outlay"), bounds))
+    return positions.select(*POSITION, "first_date", "last_date", "invested", "returned", growth.alias("daily_growth"))
+
+
+def _bookings_in_sek(staging: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per booking: its ``cash`` in SEK, the ``change`` in units with their ``unit_value``, and whether it ``is_external``."""
+    bookings = having_values(staging, "transaction_date").fillna({"transaction_currency": HOME_CURRENCY})
+    for currency, column, name in (("transaction_currency", "amount", "booked"), ("instrument_currency", "price", "quoted")):
+        in_sek = (F.col(column) * F.col("sek_rate")).cast("double")
+        bookings = with_home_rate(bookings, rates, currency).withColumn(name, in_sek).drop("sek_rate", "rate_date")
+    kind, booked, quoted = F.col("transaction_type"), F.col("booked"), F.when(F.col("quoted") > 0, F.col("quoted"))
+    paid_per_unit = F.try_divide(F.abs(booked), units())
+    agree = F.try_divide(paid_per_unit, quoted).between(1 / _TOLERATED_MISMATCH, _TOLERATED_MISMATCH)
+    can_be_valued = F.coalesce(is_trade() & F.col("isin").isNotNull() & (paid_per_unit > 0) & (quoted.isNull() | agree), F.lit(False))
+    cash = (
+        F.when(is_buy() | (kind == WITHDRAWAL), -F.abs(booked)).when(is_trade() | (kind == DEPOSIT), F.abs(booked)).otherwise(booked)
+    )
+    is_income_or_cost = kind.isin(DIVIDEND, INTEREST, TAX, CHARGE)
+    return bookings.where(booked.isNotNull()).select(
+        *POSITION,
+        "transaction_date",
+        cash.alias("cash"),
+        F.when(can_be_valued, signed_units()).alias("change"),
+        F.when(can_be_valued, F.coalesce(quoted, paid_per_unit)).alias("unit_value"),
+        (~can_be_valued & ~F.coalesce(is_income_or_cost, F.lit(False))).alias("is_external"),
+    )
+
+
+def _floored(changes: DataFrame, change: str, window: WindowSpec) -> DataFrame:
+    """Add ``level``, the running sum kept from going below 0, and ``top_up``, what that took on each row."""
+    return (
+        changes.withColumn("net", F.sum(change).over(window))
+        .withColumn("deficit", F.greatest(-F.min("net").over(window), F.lit(0)))
+        .withColumns({"level": F.col("net") + F.col("deficit"), "top_up": F.col("deficit") - F.lag("deficit", 1, 0).over(window)})
+    )
+
+
+def time_weighted_returns(staging: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each account's total return in SEK up to the last day of the data, free of the money moved in and out.
+
+    The account is valued, as cash plus holdings at the latest traded prices, just before and after every day on which
+    money moved, and the growth of the periods in between is chained. Money comes in at the start of its day and leaves
+    at the end. Histories are incomplete, so what the bookings cannot explain counts as moved rather than earned: cash that
+    an account spent without having it, units that it sold without having them, and bookings that cannot be valued.
+    """
+    day, cash, top_up = F.col("transaction_date"), F.col("cash"), F.col("top_up")
+    bookings = materialize(_bookings_in_sek(staging, rates))
+    last_date = F.lit(bookings.agg(F.max(day).cast("string")).first()[0]).cast("date")
+    quotes = (
+        having_values(bookings, "unit_value")
+        .groupBy("isin", day.alias("quote_date"))
+        .agg((F.sum(F.abs("change") * F.col("unit_value")) / F.sum(F.abs("change"))).alias("quote"))
+    )
+    owned = having_values(bookings, "account")
+
+    by_position = Window.partitionBy(*POSITION).orderBy(day)
+    position_days = having_values(owned, "change").groupBy(*POSITION, day).agg(F.sum("change").alias("change"), F.avg("unit_value").alias("unit_value"))
+    holdings = materialize(_floored(position_days, "change", by_position).withColumn("next_change", F.lead(day).over(by_position)))
+
+    by_account = Window.partitionBy("account").orderBy(day)
+    moved = F.when(F.col("is_external"), cash).otherwise(0.0)
+    cash_days = owned.groupBy("account", day).agg(
+        F.sum(cash).alias("cash"), F.sum(F.greatest(moved, F.lit(0.0))).alias("paid_in"), F.sum(F.greatest(-moved, F.lit(0.0))).alias("paid_out")
+    )
+    cash_days = _floored(cash_days, "cash", by_account).select("account", day, "level", (F.col("paid_in") + top_up).alias("paid_in"), "paid_out")
+    brought_in = holdings.where(top_up > 0).select("account", day, (top_up * F.col("unit_value")).alias("paid_in"))
+
+    money_moved = (F.col("paid_in") > 0) | (F.col("paid_out") > 0)
+    valued_on = F.when(money_moved, F.array(day - 1, day, last_date)).otherwise(F.array(last_date))
+    movements = cash_days.unionByName(brought_in, allowMissingColumns=True)
+    marks = movements.select("account", F.explode(valued_on).alias("transaction_date"), F.lit(True).alias("is_valued"))
+    valuations = materialize(
+        movements.unionByName(marks, allowMissingColumns=True)
+        .groupBy("account", day)
+        .agg(F.max("level").alias("level"), F.sum("paid_in").alias("paid_in"), F.sum("paid_out").alias("paid_out"), F.bool_or("is_valued").alias("is_valued"))
+        .withColumn("cash", F.last("level", ignorenulls=True).over(by_account))
+        .where("is_valued")
+    )
+
+    # Valuation days meet holdings year by year, so neither side's lists grow beyond a year's days.
+    days_by_year = valuations.groupBy("account", F.year(day).alias("year")).agg(F.collect_list(day).alias("days"))
+    held_until = F.coalesce(F.date_sub("next_change", 1), last_date)
+    held = holdings.where(F.col("level") > 0).withColumn("year", F.explode(F.sequence(F.year(day), F.year(held_until))))
+    days_held = F.explode(F.filter("days", lambda valued: valued.between(day, held_until))).alias("transaction_date")
+    held = lookup(held, days_by_year, ["account", "year"], "inner").select(*POSITION, "level", days_held)
+    invested = (
+        lookup_as_of(held, quotes, ["isin"], "transaction_date", "quote_date")
+        .groupBy("account", day)
+        .agg(F.sum(F.col("level") * F.col("quote")).alias("invested"))
+    )
+
+    value = F.col("value")
+    base = F.lag(value, 1, 0.0).over(by_account) + F.col("paid_in")
+    periods = (
+        valuations.join(invested, ["account", "transaction_date"], "left")
+        .fillna(0.0, ["cash", "invested", "paid_in", "paid_out"])
+        .withColumn("value", cash + F.col("invested"))
+        .withColumn("growth", F.when(base >= 1, (value + F.col("paid_out")) / base))
+    )
+    first_date = F.min(F.when(F.col("growth").isNotNull(), day))
+    years = (F.datediff(F.max(day), first_date) + 1) / _DAYS_PER_YEAR
+    return periods.groupBy("account").agg(
+        first_date.alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.count("growth").alias("period_count"),
+        money(F.sum(F.col("paid_in") - F.col("paid_out"))).alias("net_paid_in_sek"),
+        money(F.max_by(value, day)).alias("end_value_sek"),
+        (F.product("growth") - 1).alias("total_return"),
+        F.when(years >= 1, F.pow(F.product("growth"), 1 / years) - 1).alias("annual_return"),
+    )
