@@ -5,50 +5,59 @@ told by a join which files to open. Here the listing is a DataFrame, so it can b
 already, and only what remains is read.
 """
 
+import sys
 import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.folders import Folders
 
+LISTING = "file_name string, size_bytes bigint"
+NAMES_PER_BATCH = 100_000
+
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Sent with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def is_export(file_name: Column) -> Column:
     return file_name.endswith(".csv")
 
 
-def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = Folders(spark).qualify(folder).partition(":")
+def _open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = qualified.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``size_bytes`` of the files directly in ``folder``; no rows if it does not exist."""
-    system, path = _open_folder(spark, folder)
+def listing_of(qualified: str) -> pa.Table:
+    """The names and sizes of the files directly in a folder, given with its scheme. Runs inside a task."""
+    system, path = _open_folder(qualified)
+    entries = [entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file]
+    names = pa.array([entry.base_name for entry in entries], pa.string())
+    return pa.table({"file_name": names, "size_bytes": pa.array([entry.size for entry in entries], pa.int64())})
 
-    def listing(_):
-        entries = [entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file]
-        names = pa.array([entry.base_name for entry in entries], pa.string())
-        sizes = pa.array([entry.size for entry in entries], pa.int64())
-        yield from pa.table({"file_name": names, "size_bytes": sizes}).to_batches(max_chunksize=100_000)
 
-    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size_bytes bigint")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``size_bytes`` of the files directly in ``folder``; no rows if it does not exist."""
+    qualified = Folders(spark).qualify(folder)
+    return spark.range(1, numPartitions=1).mapInArrow(lambda _: listing_of(qualified).to_batches(NAMES_PER_BATCH), LISTING)
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """``file_name`` and ``content`` of the listed files. The content is null for a file that cannot be opened."""
     spark = listing.sparkSession
-    system, path = _open_folder(spark, folder)
+    system, path = _open_folder(Folders(spark).qualify(folder))
     listing = materialize(listing)
     file_count, total_bytes = listing.agg(F.count("*"), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
     tasks = min(file_count, max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK))
@@ -85,7 +94,7 @@ def place_files(files: DataFrame, folder: str) -> None:
     A file is written in a subfolder and then moved into place, so a watcher never sees part of one and a retried
     task only replaces it with the same bytes.
     """
-    system, path = _open_folder(files.sparkSession, folder)
+    system, path = _open_folder(Folders(files.sparkSession).qualify(folder))
     system.create_dir(f"{path}/_incoming")
 
     def write(batches):

@@ -1,48 +1,26 @@
 """From a watched landing folder to bronze, and from bronze rows to the facts."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgerlake.plans import bronze, silver
 from ledgerlake.schema import BRONZE, FACT_CASH, FACT_TRADES, FILE_LOG, STAGING
 from ledgerlake.sources.exports import ExportScan
-from ledgerlake.sources.landing import list_files, read_files
+from ledgerlake.sources.landing import read_files
 from ledgerlake.streaming.runner import StreamJob
 from ledgerlake.warehouse.store import Transaction
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Files keep their modification time when they are moved in, and Spark would ignore those a week older than the newest.
-_MAX_FILE_AGE = "36500d"
-
-
-def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The exports that appear in the folder, as a stream of ``file_name`` and ``content``."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(pathGlobFilter="*.csv", maxFileAge=_MAX_FILE_AGE, ignoreMissingFiles=True)
-        .load(landing)
-    )
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(file_name.alias("file_name"), "content")
-
-
-def _overlooked_files(changes: Transaction, landing: str) -> DataFrame:
-    """Spark's file source passes over empty files and names that start with '_' or '.'. Those are fetched here, once."""
-    listing = list_files(changes.spark, landing).where((F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[_.]"))
-    return read_files(listing.join(changes.read(FILE_LOG), "file_name", "left_anti"), landing)
-
 
 def exports_to_bronze(landing: str) -> StreamJob:
-    """Append each new export of ``watch_landing`` to bronze. Unreadable files are logged, and absent columns are null."""
+    """Append each new export of ``watch_landing`` to bronze. An unreadable file is logged once; absent columns are null."""
 
-    def append(changes: Transaction, files: DataFrame) -> None:
-        scan = ExportScan(bronze.new_files(files.union(_overlooked_files(changes, landing)), changes.read(BRONZE)))
+    def append(changes: Transaction, listing: DataFrame) -> None:
+        unseen = listing.join(changes.read(FILE_LOG).select("file_name"), "file_name", "left_anti")
+        scan = ExportScan(read_files(bronze.new_files(unseen, changes.read(BRONZE)), landing))
         bronze.log_files(changes, scan)
         if scan.summarize().records:
             bronze.append_scan(changes, scan, bronze.highest_raw_id(changes))
 
-    return StreamJob("exports_to_bronze", lambda files: files, append)
+    return StreamJob("exports_to_bronze", lambda listing: listing, append)
 
 
 def _route(changes: Transaction, rows: DataFrame) -> None:

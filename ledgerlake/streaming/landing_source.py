@@ -1,0 +1,57 @@
+"""A landing folder as a streaming source.
+
+Spark's file source passes over empty files and names that start with '_' or '.', and when a name contains '[' it reads
+all other files of the batch twice. Exports have such names, so the folder is watched through a source of its own.
+"""
+
+import hashlib
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from ledgerlake.sources.folders import Folders
+from ledgerlake.sources.landing import LISTING, NAMES_PER_BATCH, listing_of
+
+
+class _LandingReader(DataSourceStreamReader):
+    """The offset is a digest of the folder's names, so a batch runs whenever they change."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def initialOffset(self) -> dict:
+        return {"names": ""}
+
+    def latestOffset(self) -> dict:
+        names = sorted(listing_of(self._folder).column("file_name").to_pylist())
+        return {"names": hashlib.sha256("/".join(names).encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition):
+        yield from listing_of(self._folder).to_batches(NAMES_PER_BATCH)
+
+
+class _LandingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "landing_folder"
+
+    def schema(self) -> str:
+        return LISTING
+
+    def streamReader(self, schema) -> _LandingReader:
+        return _LandingReader(self.options["folder"])
+
+
+# Sent with the plan, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that delivers the folder's listing each time files have arrived. Which of them are new is up to the job."""
+    spark.dataSource.register(_LandingSource)
+    return spark.readStream.format(_LandingSource.name()).option("folder", Folders(spark).qualify(folder)).load()

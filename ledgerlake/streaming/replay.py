@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlake.scratch import new_folder
 from ledgerlake.sources.folders import Folders
 from ledgerlake.sources.landing import place_files
-from ledgerlake.streaming.ingest import exports_to_bronze, watch_landing
+from ledgerlake.streaming.ingest import exports_to_bronze
+from ledgerlake.streaming.landing_source import watch_landing
 from ledgerlake.streaming.runner import StreamJob
 from ledgerlake.warehouse.store import Warehouse
 
@@ -35,7 +36,7 @@ def replay_rows(warehouse: Warehouse, job: StreamJob, rows: DataFrame, batches:
 def replay_exports(warehouse: Warehouse, files: DataFrame, batches: int = BATCHES) -> None:
     """Deliver the files to a watched landing folder batch by batch, restarting the bronze stream for each."""
     landing = new_folder(warehouse.spark, "landing")
-    batch = _batch_number(files, "arrived_at", batches)
+    batch, source = _batch_number(files, "arrived_at", batches), watch_landing(warehouse.spark, landing)
     for number in range(batches):
         place_files(files.where(batch == number), landing)
-        exports_to_bronze(landing).start(warehouse.reopen(), watch_landing(warehouse.spark, landing)).awaitTermination()
+        exports_to_bronze(landing).start(warehouse.reopen(), source).awaitTermination()
