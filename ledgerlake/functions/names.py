@@ -12,7 +12,7 @@ ATTRIBUTES = ("asset", "direction", "issuer")
 
 _DIRECTION = rf"\A({BULL}|{BEAR})(?![^ ])"
 _ISSUER = rf"(?<![^ ])({'|'.join(ISSUERS)})\z"
-_LEVERAGE = r"(?<![^ ])X([0-9]++)(?![^ ])"
+LEVERAGE_WORD = r"(?<![^ ])X([0-9]++)(?![^ ])"
 
 
 def single_spaced(text: Column) -> Column:
@@ -30,7 +30,7 @@ def _or_null(text: Column) -> Column:
 
 def leverage(name: Column) -> Column:
     """The 5 of 'X5'; null for a name without such a word."""
-    return F.regexp_extract(F.upper(name), _LEVERAGE, 1).try_cast("double")
+    return F.regexp_extract(F.upper(name), LEVERAGE_WORD, 1).try_cast("double")
 
 
 def with_name_attributes(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def with_name_attributes(rows: DataFrame) -> DataFrame:
         rows.withColumn("_words", normalised(F.col("instrument_name")))
         .withColumns(
             {
-                "asset": _or_null(single_spaced(F.regexp_replace(words, f"{_DIRECTION}|{_ISSUER}|{_LEVERAGE}", ""))),
+                "asset": _or_null(
+                    single_spaced(F.regexp_replace(words, f"{_DIRECTION}|{_ISSUER}|{LEVERAGE_WORD}", ""))
+                ),
                 "direction": _or_null(F.regexp_extract(words, _DIRECTION, 1)),
                 "issuer": _or_null(F.regexp_extract(words, _ISSUER, 1)),
             }

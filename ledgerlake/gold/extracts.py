@@ -50,7 +50,9 @@ def result_cube(staging: DataFrame, dimension: DataFrame) -> DataFrame:
         .groupBy(*(or_unknown(label).alias(name) for name, label in labels.items()), "account")
         .agg(F.count("*").alias("trades"), F.sum("result").alias("result"))
     )
-    subsets = [["currency", *subset] for size in range(len(_CUBE_AXES) + 1) for subset in combinations(_CUBE_AXES, size)]
+    subsets = [
+        ["currency", *subset] for size in range(len(_CUBE_AXES) + 1) for subset in combinations(_CUBE_AXES, size)
+    ]
     cube = cells.groupingSets(subsets, "currency", *_CUBE_AXES).agg(
         F.sum("trades").alias("trade_count"),
         F.count_distinct("account").alias("account_count"),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.gold import extracts, sketches
 from ledgerlake.gold.reports import publish_session_view
 from ledgerlake.sources.snapshot import Snapshot
-from ledgerlake.warehouse.store import Warehouse
 
 
 def _view(name: str, spark: SparkSession, folder: str) -> DataFrame:
@@ -58,23 +57,34 @@ def gold_account_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return _view("account_ranking", spark, folder)
 
 
+def gold_result_by_leverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's result and win rate in bull and bear certificates, by their leverage."""
+    return _view("result_by_leverage", spark, folder)
+
+
+def gold_net_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's yearly result, dividends and interest, less tax and charges."""
+    return _view("net_income_by_year", spark, folder)
+
+
 def gold_result_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The stored cube of result and active accounts by year, asset, direction and issuer."""
     snapshot = Snapshot(spark, folder)
-    return Warehouse.scratch(spark).store("gold.result_cube", extracts.result_cube(snapshot.staging, snapshot.instruments))
+    return snapshot.results.store("gold.result_cube", extracts.result_cube(snapshot.staging, snapshot.instruments))
 
 
 def gold_trade_details(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard extract of all trades, as read back from its folder."""
+    """The dashboard extract of all trades, as read back from its folder. In a warehouse it replaces the last one."""
     snapshot = Snapshot(spark, folder)
     details = extracts.trade_details(snapshot.staging, snapshot.instruments)
-    return Warehouse.scratch(spark).store("gold.trade_details", details)
+    return snapshot.results.store("gold.trade_details", details)
 
 
 def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active accounts, instruments and positions per period, answered from stored monthly sketches."""
-    monthly = sketches.monthly_activity_sketches(Snapshot(spark, folder).staging)
-    return sketches.active_counts(Warehouse.scratch(spark).store("gold.monthly_activity_sketches", monthly))
+    snapshot = Snapshot(spark, folder)
+    monthly = sketches.monthly_activity_sketches(snapshot.staging)
+    return sketches.active_counts(snapshot.results.store("gold.monthly_activity_sketches", monthly))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,30 +4,51 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.functions.names import with_name_attributes
-from ledgerlake.schema import DEPOSIT, DIM_INSTRUMENT, DIVIDEND, FACT_CASH, FACT_TRADES, WITHDRAWAL
+from ledgerlake.functions.names import LEVERAGE_WORD, with_name_attributes
+from ledgerlake.schema import (
+    CHARGE,
+    DEPOSIT,
+    DIM_INSTRUMENT,
+    DIVIDEND,
+    FACT_CASH,
+    FACT_TRADES,
+    INTEREST,
+    TAX,
+    WITHDRAWAL,
+)
 from ledgerlake.silver.facts import cash_facts, trade_facts
 from ledgerlake.warehouse.catalog import catalog_name
 from ledgerlake.warehouse.store import Warehouse
 
 _FOLDER = Path(__file__).parent / "views"
+_CONSTANTS = {
+    "deposit": DEPOSIT,
+    "withdrawal": WITHDRAWAL,
+    "dividend": DIVIDEND,
+    "interest": INTEREST,
+    "tax": TAX,
+    "charge": CHARGE,
+    "leverage": LEVERAGE_WORD,
+}
 
 VIEWS = sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
 def _definition(view: str, **sources: str) -> str:
     text = (_FOLDER / f"{view}.sql").read_text(encoding="utf-8")
-    return text.format(deposit=DEPOSIT, withdrawal=WITHDRAWAL, dividend=DIVIDEND, **sources)
+    return text.format(**_CONSTANTS, **sources)
 
 
 def create_gold_views(warehouse: Warehouse) -> None:
-    """Create the views in the gold namespace. They name the silver tables, and so show every load once it is published."""
+    """Create the views in the gold namespace. They name the silver tables, and so follow them from load to load."""
     sources = {
-        table.name.removeprefix("silver."): catalog_name(warehouse, table.name)
+        table.short_name: catalog_name(warehouse, table.name)
         for table in (FACT_TRADES, FACT_CASH, DIM_INSTRUMENT)
     }
     for view in VIEWS:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(warehouse, f'gold.{view}')} AS\n{_definition(view, **sources)}")
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {catalog_name(warehouse, f'gold.{view}')} AS\n{_definition(view, **sources)}"
+        )
 
 
 def read_gold_view(warehouse: Warehouse, view: str) -> DataFrame:
@@ -40,8 +61,8 @@ def publish_session_view(view: str, staging: DataFrame, dimension: DataFrame) ->
     Its sources are the session views ``silver_<table>``, which derive the facts as they are read.
     """
     derivations = {
-        "fact_trades": lambda: trade_facts(staging, dimension),
-        "fact_cash_movements": lambda: cash_facts(staging, dimension),
+        "fact_trades": lambda: trade_facts(staging),
+        "fact_cash_movements": lambda: cash_facts(staging),
         "dim_instrument": lambda: with_name_attributes(dimension),
     }
     definition = _definition(view, **{source: f"silver_{source}" for source in derivations})

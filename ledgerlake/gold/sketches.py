@@ -30,7 +30,10 @@ def monthly_activity_sketches(staging: DataFrame) -> DataFrame:
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("trade_count"),
-            *(F.hll_sketch_agg(_key_hash(key), _HLL_PRECISION).alias(f"{name}_sketch") for name, key in _DISTINCT_KEYS.items()),
+            *(
+                F.hll_sketch_agg(_key_hash(key), _HLL_PRECISION).alias(f"{name}_sketch")
+                for name, key in _DISTINCT_KEYS.items()
+            ),
         )
     )
 
@@ -44,7 +47,10 @@ def active_counts(monthly_sketches: DataFrame) -> DataFrame:
         .groupBy("period_name")
         .agg(
             F.sum("trade_count").alias("trade_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate") for name in _DISTINCT_KEYS),
+            *(
+                F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate")
+                for name in _DISTINCT_KEYS
+            ),
         )
     )
 
@@ -72,7 +78,9 @@ def trade_size_quantiles(staging: DataFrame) -> DataFrame:
 
 def frequent_instruments(staging: DataFrame, one_in: int = 200) -> DataFrame:
     """Per year, every isin with at least one in ``one_in`` of the trades, and none with less than half of that."""
-    top = F.call_function("approx_top_k", F.col("isin"), F.lit(2 * one_in), F.lit(max(_TRACKED_INSTRUMENTS, 50 * one_in)))
+    top = F.call_function(
+        "approx_top_k", F.col("isin"), F.lit(2 * one_in), F.lit(max(_TRACKED_INSTRUMENTS, 50 * one_in))
+    )
     years = (
         trades(staging, "isin", "transaction_date")
         .groupBy(F.year("transaction_date").alias("trade_year"))

@@ -1,3 +1,4 @@
+-- All accounts ranked by yearly realised result.
 WITH totals AS (
     SELECT year(transaction_date) AS trade_year, currency, account, sum(result) AS result_total
     FROM $labelled_trades

@@ -1,5 +1,12 @@
+-- Each account's three best and three worst instruments.
 WITH totals AS (
-    SELECT account, currency, isin, count(*) AS closed_count, sum(result) AS result_total, if(sum(result) > 0, 'best', 'worst') AS side
+    SELECT
+        account,
+        currency,
+        isin,
+        count(*) AS closed_count,
+        sum(result) AS result_total,
+        if(sum(result) > 0, 'best', 'worst') AS side
     FROM $labelled_trades
     WHERE result IS NOT NULL AND isin IS NOT NULL
     GROUP BY account, currency, isin

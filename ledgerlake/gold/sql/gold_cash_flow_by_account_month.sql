@@ -1,3 +1,4 @@
+-- Deposits, withdrawals, dividends and other cash movements per account and month.
 SELECT
     coalesce(account, 'Unknown') AS account,
     coalesce(transaction_currency, 'Unknown') AS currency,

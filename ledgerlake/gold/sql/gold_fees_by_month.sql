@@ -1,8 +1,14 @@
+-- Commissions against turnover per account and month, months without trades included.
 WITH dated AS (
-    SELECT *, date_trunc('month', transaction_date)::DATE AS month_start FROM $labelled_trades WHERE transaction_date IS NOT NULL
+    SELECT *, date_trunc('month', transaction_date)::DATE AS month_start
+    FROM $labelled_trades
+    WHERE transaction_date IS NOT NULL
 ),
 months AS (
-    SELECT account, currency, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        account,
+        currency,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated
     GROUP BY account, currency
 ),

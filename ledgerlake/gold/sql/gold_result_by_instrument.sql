@@ -1,3 +1,4 @@
+-- Trades, turnover, fees and realised result per instrument.
 SELECT
     instrument_id, currency, instrument_name,
     count(*) FILTER (transaction_type = 'Köp') AS buy_count,

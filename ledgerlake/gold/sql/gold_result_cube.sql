@@ -1,3 +1,4 @@
+-- The stored cube of result and active accounts by year, asset, direction and issuer.
 SELECT
     currency,
     coalesce(trade_year, 'All') AS trade_year,

@@ -1,3 +1,4 @@
+-- Monthly and year-to-date result per account, beside the year before.
 WITH months AS (
     SELECT account, currency, date_trunc('month', transaction_date)::DATE AS month_start, sum(result) AS result
     FROM $labelled_trades

@@ -1,3 +1,4 @@
+-- The dashboard extract of all trades, as read back from its folder. In a warehouse it replaces the last one.
 SELECT
     stg_transaction_id, transaction_date, trade_month,
     coalesce(strftime(transaction_date, '%G-W%V'), 'Unknown') AS trade_week,

@@ -1,3 +1,4 @@
+-- Each account's win rate, average win and loss, profit factor and extreme trades.
 SELECT
     account, currency,
     count(*) AS closed_count,

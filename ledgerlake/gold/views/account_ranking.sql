@@ -32,7 +32,9 @@ bands AS (
     GROUP BY trade_year, currency, band
 ),
 within_bands AS (
-    SELECT *, sum(tied) OVER (PARTITION BY trade_year, currency, band ORDER BY result_total DESC) - tied AS higher_in_band
+    SELECT
+        *,
+        sum(tied) OVER (PARTITION BY trade_year, currency, band ORDER BY result_total DESC) - tied AS higher_in_band
     FROM levels
 ),
 standings AS (

@@ -1,28 +1,34 @@
 -- Trades, turnover, fees and realised result per instrument and currency. Unlinked trades form one group.
 WITH totals AS (
     SELECT
-        instrument_id,
+        isin,
         coalesce(transaction_currency, 'Unknown') AS currency,
         count_if(side = 'buy') AS buy_count,
         count_if(side = 'sell') AS sell_count,
-        coalesce(sum(abs(amount)), 0) AS turnover,
-        coalesce(sum(fee), 0) AS fee_total,
-        coalesce(sum(result), 0) AS result_total,
+        sum(abs(amount)) AS turnover,
+        sum(fee) AS fee,
+        sum(result) AS result,
         min(transaction_date) AS first_trade_date,
         max(transaction_date) AS last_trade_date
     FROM {fact_trades}
     GROUP BY ALL
+),
+instruments AS (
+    SELECT isin, min(instrument_id) AS instrument_id, min_by(instrument_name, instrument_id) AS instrument_name
+    FROM {dim_instrument}
+    GROUP BY isin
 )
 SELECT
-    t.instrument_id,
+    instrument_id,
     currency,
-    coalesce(i.instrument_name, 'Unknown') AS instrument_name,
-    buy_count,
-    sell_count,
-    turnover,
-    fee_total,
-    result_total,
-    first_trade_date,
-    last_trade_date
-FROM totals t
-LEFT JOIN {dim_instrument} i ON i.instrument_id = t.instrument_id
+    coalesce(instrument_name, 'Unknown') AS instrument_name,
+    sum(buy_count) AS buy_count,
+    sum(sell_count) AS sell_count,
+    cast(coalesce(sum(turnover), 0) AS decimal(20, 2)) AS turnover,
+    cast(coalesce(sum(fee), 0) AS decimal(20, 2)) AS fee_total,
+    cast(coalesce(sum(result), 0) AS decimal(20, 2)) AS result_total,
+    min(first_trade_date) AS first_trade_date,
+    max(last_trade_date) AS last_trade_date
+FROM totals
+LEFT JOIN instruments USING (isin)
+GROUP BY ALL

@@ -20,7 +20,9 @@ def classify_by_pattern(staging: DataFrame) -> DataFrame:
 
 def _anchor(pattern: Column) -> Column:
     """A short piece of text that every name matching the pattern contains: the start of its longest literal."""
-    literals = F.transform(F.split(pattern, "[%_]"), lambda text: F.struct(F.length(F.trim(text)), F.trim(text).alias("text")))
+    literals = F.transform(
+        F.split(pattern, "[%_]"), lambda text: F.struct(F.length(F.trim(text)), F.trim(text).alias("text"))
+    )
     return F.substring(F.array_max(literals)["text"], 1, _ANCHOR_LENGTH)
 
 
@@ -28,7 +30,9 @@ def _pieces(text: Column) -> Column:
     """All that could be an anchor within ``text``, the empty one included."""
     starts = F.sequence(F.lit(1), F.length(text) + 1)
     lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
-    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substr(text, start, length)))))
+    return F.array_distinct(
+        F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substr(text, start, length))))
+    )
 
 
 def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
@@ -38,7 +42,9 @@ def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
     not fit anywhere. ``precedence`` is least for the rule that should win.
     """
     anchored = rules.where(F.col("name_pattern").isNotNull()).withColumn("anchor", _anchor(F.col("name_pattern")))
-    pieces = names.withColumn("upper_name", F.upper("instrument_name")).withColumn("anchor", F.explode(_pieces(F.col("upper_name"))))
+    pieces = names.withColumn("upper_name", F.upper("instrument_name")).withColumn(
+        "anchor", F.explode(_pieces(F.col("upper_name")))
+    )
     without_escapes = F.replace(F.col("name_pattern"), F.lit("\\"), F.lit("\\\\"))
     precedence = F.struct(F.col("rule_priority").isNull(), "rule_priority", "rule_id", "assigned_value")
     return (
@@ -53,7 +59,9 @@ def classify_by_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     winners = (
         rule_matches(names.select("instrument_name"), rules.where(F.col("target_attribute").isin(*ATTRIBUTES)))
         .groupBy("instrument_name")
-        .agg(*(F.min(F.when(F.col("target_attribute") == name, F.col("precedence"))).alias(name) for name in ATTRIBUTES))
+        .agg(
+            *(F.min(F.when(F.col("target_attribute") == name, F.col("precedence"))).alias(name) for name in ATTRIBUTES)
+        )
     )
     return names.join(winners, "instrument_name", "left").select(
         *names.columns,
@@ -88,7 +96,9 @@ def unclassified_backlog(staging: DataFrame, rules: DataFrame, size: int = 100)
         F.max("transaction_date").alias("last_trade_date"),
     )
     asset_rules = rules.where(F.col("target_attribute") == "asset")
-    unclassified = materialize(classify_by_rules(names, asset_rules).where(F.col("asset").isNull()).select(*names.columns))
+    unclassified = materialize(
+        classify_by_rules(names, asset_rules).where(F.col("asset").isNull()).select(*names.columns)
+    )
     ranking = [F.desc("trade_count"), F.asc("instrument_name")]
     so_far = Window.orderBy(*ranking).rowsBetween(Window.unboundedPreceding, 0)
     return unclassified.orderBy(*ranking).limit(size).select(
@@ -96,3 +106,31 @@ def unclassified_backlog(staging: DataFrame, rules: DataFrame, size: int = 100)
         *names.columns,
         (F.sum("trade_count").over(so_far) / unclassified.agg(F.sum("trade_count")).scalar()).alias("cumulative_share"),
     )
+
+
+def rule_suggestions(staging: DataFrame, rules: DataFrame, min_names: int = 2) -> DataFrame:
+    """Rows for the rule table: one for each asset that several certificates name and that no rule recognises in them.
+
+    A single name is more often a typo than a new asset. Every name that is counted matches the suggested pattern.
+    """
+    asset = F.col("asset")
+    certificates = classify_by_pattern(staging).where(
+        F.col("direction").isNotNull()
+        & F.upper("instrument_name").contains(F.concat(F.lit(" "), asset, F.lit(" ")))
+        & ~asset.rlike("[%_]")
+    )
+    recognised = rule_matches(certificates, rules.where(F.col("target_attribute") == "asset"))
+    return (
+        certificates.join(recognised.select("instrument_name"), "instrument_name", "left_anti")
+        .groupBy(
+            F.lit("asset").alias("target_attribute"),
+            F.concat(F.lit("% "), asset, F.lit(" %")).alias("name_pattern"),
+            asset.alias("assigned_value"),
+        )
+        .agg(
+            F.count("*").alias("name_count"),
+            F.sum("trade_count").alias("trade_count"),
+            F.min("instrument_name").alias("example_name"),
+        )
+        .where(F.col("name_count") >= min_names)
+    )

@@ -30,7 +30,13 @@ def name_history(staging: DataFrame) -> DataFrame:
     )
     valid_to = F.date_sub(F.lead("valid_from").over(Window.partitionBy("isin").orderBy("version_no")), 1)
     return versions.select(
-        "isin", "version_no", name, "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"), "days_seen"
+        "isin",
+        "version_no",
+        name,
+        "valid_from",
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "days_seen",
     )
 
 
@@ -41,7 +47,9 @@ def _with_variants(spellings: DataFrame) -> DataFrame:
     def without(place: Column) -> Column:
         return F.xxhash64(F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1)))
 
-    return spellings.withColumn("variant", F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))))
+    return spellings.withColumn(
+        "variant", F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)))
+    )
 
 
 def suggest_instruments(staging: DataFrame, dimension: DataFrame) -> DataFrame:

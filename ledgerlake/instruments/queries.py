@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.instruments import classification, identity
 from ledgerlake.sources.snapshot import Snapshot
-from ledgerlake.warehouse.store import Warehouse
 
 
 def classify_instrument_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +14,9 @@ def classify_instrument_names(spark: SparkSession, folder: str) -> DataFrame:
 def classify_instruments_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Asset, direction and issuer of each traded name, from the table of rules."""
     snapshot = Snapshot(spark, folder)
-    return classification.classify_by_rules(classification.traded_names(snapshot.staging).drop("trade_count"), snapshot.rules)
+    return classification.classify_by_rules(
+        classification.traded_names(snapshot.staging).drop("trade_count"), snapshot.rules
+    )
 
 
 def rule_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +31,16 @@ def unclassified_instrument_backlog(spark: SparkSession, folder: str) -> DataFra
     return classification.unclassified_backlog(snapshot.staging, snapshot.rules)
 
 
+def suggest_naming_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """New asset rules for the certificates that no rule covers, with the names and trades that each would classify."""
+    snapshot = Snapshot(spark, folder)
+    return classification.rule_suggestions(snapshot.staging, snapshot.rules)
+
+
 def instrument_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of each instrument's name."""
-    return Warehouse.scratch(spark).store("silver.instrument_name_history", identity.name_history(Snapshot(spark, folder).staging))
+    snapshot = Snapshot(spark, folder)
+    return snapshot.results.store("silver.instrument_name_history", identity.name_history(snapshot.staging))
 
 
 def resolve_missing_isin(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Asset, direction and issuer of each traded name, from the table of rules.
 SELECT
     instrument_name,
     max(assigned_value) FILTER (target_attribute = 'asset') AS asset,

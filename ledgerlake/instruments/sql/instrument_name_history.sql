@@ -1,3 +1,4 @@
+-- The stored history of each instrument's name.
 WITH daily AS (
     SELECT isin, transaction_date, instrument_name
     FROM stg_transactions
@@ -13,7 +14,9 @@ islands AS (
     FROM daily
 ),
 versions AS (
-    SELECT isin, instrument_name, min(transaction_date) AS valid_from, count(*) AS days_seen FROM islands GROUP BY isin, instrument_name, island
+    SELECT isin, instrument_name, min(transaction_date) AS valid_from, count(*) AS days_seen
+    FROM islands
+    GROUP BY isin, instrument_name, island
 )
 SELECT
     isin,

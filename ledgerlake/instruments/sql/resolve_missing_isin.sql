@@ -1,6 +1,9 @@
 -- DuckDB measures edit distance in bytes, so each character is first replaced by a one-byte stand-in.
 WITH wanted AS (
-    SELECT instrument_name, count(*) AS trade_count, trim(regexp_replace(upper(instrument_name), ' +', ' ', 'g'), ' ') AS spelling
+    SELECT
+        instrument_name,
+        count(*) AS trade_count,
+        trim(regexp_replace(upper(instrument_name), ' +', ' ', 'g'), ' ') AS spelling
     FROM $trades
     WHERE isin IS NULL AND instrument_name IS NOT NULL
     GROUP BY instrument_name
@@ -11,8 +14,13 @@ known AS (
     WHERE isin IS NOT NULL AND instrument_name IS NOT NULL
 ),
 alphabet AS (
-    SELECT string_agg(letter, '' ORDER BY letter) AS letters, array_to_string([chr(code::INT) FOR code IN generate_series(1, count(*))], '') AS stand_ins
-    FROM (SELECT DISTINCT unnest(string_split(spelling, '')) AS letter FROM (SELECT spelling FROM wanted UNION SELECT spelling FROM known))
+    SELECT
+        string_agg(letter, '' ORDER BY letter) AS letters,
+        array_to_string([chr(code::INT) FOR code IN generate_series(1, count(*))], '') AS stand_ins
+    FROM (
+        SELECT DISTINCT unnest(string_split(spelling, '')) AS letter
+        FROM (SELECT spelling FROM wanted UNION SELECT spelling FROM known)
+    )
 ),
 distances AS (
     SELECT w.instrument_name, instrument_id, isin, levenshtein(w.spelling, k.spelling) AS distance

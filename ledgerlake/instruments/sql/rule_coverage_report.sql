@@ -1,3 +1,4 @@
+-- The names and trades that each rule matches and wins.
 SELECT
     rule_id,
     count(wins) AS names_matched,

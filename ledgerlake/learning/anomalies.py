@@ -29,7 +29,10 @@ def _magnitude(value: Column) -> Column:
 
 def _norms(bookings: DataFrame, peers: Sequence[str], measures: Sequence[str], suffix: str) -> DataFrame:
     """Per peer group, the quartiles of each measure for which it has enough values."""
-    quartiles = (F.when(F.count(name) >= _MIN_PEERS, F.percentile(name, [0.25, 0.5, 0.75])).alias(f"{name}_{suffix}") for name in measures)
+    quartiles = (
+        F.when(F.count(name) >= _MIN_PEERS, F.percentile(name, [0.25, 0.5, 0.75])).alias(f"{name}_{suffix}")
+        for name in measures
+    )
     return bookings.groupBy(*peers).agg(*quartiles)
 
 
@@ -51,7 +54,10 @@ def score_bookings(staging: DataFrame) -> DataFrame:
             "amount_size": _magnitude(F.col("amount")),
             "fee_size": _magnitude(F.when(F.col("fee") != 0, F.col("fee"))),
             "amount_mismatch": F.when(
-                is_trade() & F.col("quantity").isNotNull() & F.col("instrument_currency").isNotNull() & F.col("transaction_currency").isNotNull(),
+                is_trade()
+                & F.col("quantity").isNotNull()
+                & F.col("instrument_currency").isNotNull()
+                & F.col("transaction_currency").isNotNull(),
                 F.round(_magnitude(F.col("amount") + F.coalesce("fee", F.lit(0))) - _magnitude(notional), 2),
             ),
         }
@@ -59,7 +65,10 @@ def score_bookings(staging: DataFrame) -> DataFrame:
     kind, sizes = ["transaction_type", "transaction_currency"], ["amount_size", "fee_size"]
     currencies = ["transaction_currency", "instrument_currency"]
     signs = bookings.groupBy("transaction_type").agg(
-        *(F.avg(F.signum(F.nullif(F.col(column), F.lit(0)))).alias(f"{column}_lean") for column in ("amount", "quantity"))
+        *(
+            F.avg(F.signum(F.nullif(F.col(column), F.lit(0)))).alias(f"{column}_lean")
+            for column in ("amount", "quantity")
+        )
     )
     compared = lookup(bookings, _norms(bookings, ["account", *kind], sizes, "own"), ["account", *kind])
     compared = lookup(compared, _norms(bookings, kind, sizes, "common"), kind)
@@ -71,7 +80,12 @@ def score_bookings(staging: DataFrame) -> DataFrame:
     for column in ("amount", "quantity"):
         own_share = (1 + F.signum(column) * F.col(f"{column}_lean")) / 2
         signals[f"{column}_sign"] = F.when(own_share <= _RARE_SIGN_SHARE, _RARE_SIGN_SCORE)
-    strongest = F.greatest(*(F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(name).alias("reason")) for name, score in signals.items()))
+    strongest = F.greatest(
+        *(
+            F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(name).alias("reason"))
+            for name, score in signals.items()
+        )
+    )
     score = F.col("strongest.score")
     return compared.withColumn("strongest", strongest).select(
         "stg_transaction_id",

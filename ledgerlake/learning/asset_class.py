@@ -34,7 +34,9 @@ def _with_terms(names: DataFrame) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - _GRAM_LENGTH + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.substr(padded, start, F.lit(_GRAM_LENGTH)))
 
-    words = F.regexp_extract_all(F.regexp_replace(F.upper("instrument_name"), "[0-9]+", "0"), F.lit(r"[\p{L}\p{M}0]+"), 0)
+    words = F.regexp_extract_all(
+        F.regexp_replace(F.upper("instrument_name"), "[0-9]+", "0"), F.lit(r"[\p{L}\p{M}0]+"), 0
+    )
     return names.withColumn("terms", F.concat(words, F.flatten(F.transform(words, grams))))
 
 
@@ -55,7 +57,9 @@ def train(training: DataFrame, model_folder: str) -> PipelineModel | None:
 def predict(model: PipelineModel | None, names: DataFrame) -> DataFrame:
     """``names`` with the likeliest ``predicted_class`` and its probability as ``confidence``."""
     if model is None:
-        return names.withColumns({"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return names.withColumns(
+            {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return model.transform(_with_terms(names)).select(*names.columns, "predicted_class", confidence.alias("confidence"))
 

@@ -48,7 +48,9 @@ def _best_terms(cells: Column) -> Column:
         value = np.maximum(value, 1e-9)
         places = np.append(0.0, value[np.append(band[1:] != band[:-1], True)])
         best = (np.inf, 0.0, 0.0)
-        for bend in np.array_split(places[:, None], min(len(places), 1 + len(places) * len(value) // _ELEMENTS_PER_STEP)):
+        for bend in np.array_split(
+            places[:, None], min(len(places), 1 + len(places) * len(value) // _ELEMENTS_PER_STEP)
+        ):
             is_below, billed = value <= bend, np.maximum(value, bend)
             bent_rate = medians(fee / billed, weight * billed)
             minimum = np.vstack([medians(fee, weight * is_below), bent_rate * bend])
@@ -78,7 +80,11 @@ def _fit(points: DataFrame) -> DataFrame:
     # The solver's time is out of proportion to its input, so its partitions are not left to be merged by size.
     accounts = cells.repartition(points.sparkSession.sparkContext.defaultParallelism, *_BOOK).groupBy(*_BOOK)
     in_order = F.sort_array(F.collect_list(F.struct("band", "value", "fee", "weight")))
-    terms = accounts.agg(in_order.alias("cells")).select(*_BOOK, _best_terms(F.col("cells")).alias("terms")).select(*_BOOK, "terms.*")
+    terms = (
+        accounts.agg(in_order.alias("cells"))
+        .select(*_BOOK, _best_terms(F.col("cells")).alias("terms"))
+        .select(*_BOOK, "terms.*")
+    )
     scored = _with_terms(points, terms).groupBy(*terms.columns)
     return materialize(scored.agg(F.count("*").alias("trade_count"), F.avg(F.abs("residual")).alias("mean_error")))
 
@@ -91,17 +97,25 @@ def fee_schedules(staging: DataFrame, min_trades: int = 10) -> DataFrame:
     sizes = charged.groupBy(*_BOOK).count().where(F.col("count") >= min_trades)
 
     def cell_along(column: str) -> Column:
-        return F.when(F.col("count") <= _UNMERGED_TRADES, F.col(column)).otherwise(F.floor(F.log1p(column) / _CELL_WIDTH))
+        return F.when(F.col("count") <= _UNMERGED_TRADES, F.col(column)).otherwise(
+            F.floor(F.log1p(column) / _CELL_WIDTH)
+        )
 
     points = lookup(charged, sizes, _BOOK, "inner").select(
         *charged.columns, cell_along("value").alias("band"), cell_along("fee").alias("level"), F.lit("").alias("sides")
     )
     is_final = F.col("mean_error") <= F.col("cell_error") * (1 + _RELATIVE_GAP) + _ABSOLUTE_GAP
-    side = F.concat((F.col("residual") > 0).cast("int"), (F.col("fee_rate") * F.col("value") > F.col("minimum_fee")).cast("int"))
+    side = F.concat(
+        (F.col("residual") > 0).cast("int"), (F.col("fee_rate") * F.col("value") > F.col("minimum_fee")).cast("int")
+    )
     finished = []
     while True:
         fits = _fit(points)
         finished.append(fits.where(is_final).select(*_BOOK, "trade_count", "minimum_fee", "fee_rate", "mean_error"))
         if fits.where(~is_final).isEmpty():
             return reduce(DataFrame.union, finished)
-        points = _with_terms(points, fits.where(~is_final)).withColumn("sides", F.concat("sides", side)).select(*points.columns)
+        points = (
+            _with_terms(points, fits.where(~is_final))
+            .withColumn("sides", F.concat("sides", side))
+            .select(*points.columns)
+        )

@@ -1,29 +1,30 @@
-"""The models, fitted to a snapshot folder. They are saved in a scratch warehouse."""
+"""The models, fitted to a snapshot and saved with its results."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values
 from ledgerlake.instruments.classification import traded_names
 from ledgerlake.learning import anomalies, asset_class, fee_schedule, trade_outcomes, trading_styles
 from ledgerlake.sources.snapshot import Snapshot
-from ledgerlake.warehouse.store import Warehouse
 
 
 def learn_asset_class(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted asset class of every labelled or traded name. The accuracy on held-out labels is stored."""
-    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    snapshot = Snapshot(spark, folder)
     training, held_out = asset_class.split_labels(snapshot.labels)
-    model = asset_class.train(training, f"{warehouse.root}/models/asset_class")
-    asset_class.report_accuracy(warehouse, model, held_out)
+    model = asset_class.train(training, snapshot.results.new_model_folder("asset_class"))
+    asset_class.report_accuracy(snapshot.results, model, held_out)
     labelled = having_values(snapshot.labels, "instrument_name").select("instrument_name").distinct()
-    return asset_class.predict(model, traded_names(snapshot.staging).join(labelled, "instrument_name", "full").fillna(0))
+    return asset_class.predict(
+        model, traded_names(snapshot.staging).join(labelled, "instrument_name", "full").fillna(0)
+    )
 
 
 def cluster_trading_styles(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's trading style, one of four. The clusters' means and sizes are stored."""
-    clustered = trading_styles.cluster_accounts(trading_styles.account_features(Snapshot(spark, folder).staging))
-    Warehouse.scratch(spark).store("gold.trading_styles", trading_styles.cluster_profiles(clustered))
+    snapshot = Snapshot(spark, folder)
+    clustered = trading_styles.cluster_accounts(trading_styles.account_features(snapshot.staging))
+    snapshot.results.store("gold.trading_styles", trading_styles.cluster_profiles(clustered))
     return clustered
 
 
@@ -41,4 +42,4 @@ def predict_losing_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each purchase ends in a loss."""
     snapshot = Snapshot(spark, folder)
     examples = trade_outcomes.purchase_examples(snapshot.staging, snapshot.instruments)
-    return trade_outcomes.loss_probabilities(examples, f"{Warehouse.scratch(spark).root}/models/trade_outcomes")
+    return trade_outcomes.loss_probabilities(examples, snapshot.results.new_model_folder("trade_outcomes"))

@@ -69,7 +69,9 @@ def purchase_examples(staging: DataFrame, dimension: DataFrame) -> DataFrame:
         days = _with_track_record(purchases.select(*keys, "transaction_date").distinct(), closed, name, keys)
         examples = lookup(examples, days, [*keys, "transaction_date"])
     features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
-    return materialize(examples.select("stg_transaction_id", *POSITION, "transaction_date", "close_date", "ended_in_loss", *features))
+    return materialize(
+        examples.select("stg_transaction_id", *POSITION, "transaction_date", "close_date", "ended_in_loss", *features)
+    )
 
 
 def loss_probabilities(examples: DataFrame, model_folder: str) -> DataFrame:
@@ -81,15 +83,27 @@ def loss_probabilities(examples: DataFrame, model_folder: str) -> DataFrame:
     day, outcome = F.col("transaction_date"), F.col("ended_in_loss")
     cut_day = F.percentile(F.when(outcome.isNotNull(), F.unix_date(day)), _TRAINING_SHARE)
     cut_off = F.date_from_unix_date(F.lit(examples.agg(cut_day.cast("int")).first()[0]).cast("int"))
-    role = F.when(outcome.isNull(), "open").when(F.col("close_date") < cut_off, "training").when(day >= cut_off, "test").otherwise("unused")
+    role = (
+        F.when(outcome.isNull(), "open")
+        .when(F.col("close_date") < cut_off, "training")
+        .when(day >= cut_off, "test")
+        .otherwise("unused")
+    )
     examples = examples.withColumns({"role": role, "label": outcome.cast("double")})
     training = examples.where(F.col("role") == "training")
     count, losses = training.agg(F.count("*"), F.count_if(outcome)).first()
 
     if 0 < losses < count:
-        stages = [VectorAssembler(inputCols=list(_features()), outputCol="features"), LogisticRegression(regParam=0.01, maxIter=25)]
+        stages = [
+            VectorAssembler(inputCols=list(_features()), outputCol="features"),
+            LogisticRegression(regParam=0.01, maxIter=25),
+        ]
         Pipeline(stages=stages).fit(training).save(model_folder)
-        scored = PipelineModel.load(model_folder).transform(examples).withColumn("loss_probability", vector_to_array(F.col("probability"))[1])
+        scored = (
+            PipelineModel.load(model_folder)
+            .transform(examples)
+            .withColumn("loss_probability", vector_to_array(F.col("probability"))[1])
+        )
         area = BinaryClassificationEvaluator().evaluate(scored.where(F.col("role") == "test"))
         log.info("Trained on %d purchases; area under the ROC curve on later ones: %.3f", count, area)
     else:

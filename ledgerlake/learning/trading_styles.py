@@ -32,15 +32,21 @@ def cluster_accounts(features: DataFrame, clusters: int = 4) -> DataFrame:
     K-means can settle badly or leave a cluster empty, so such a start is followed by others and the best is kept.
     """
     features = materialize(features)
-    count, *moments = features.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    varying = {f"standard_{name}": (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread}
+    count, *moments = features.agg(
+        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    ).first()
+    varying = {
+        f"standard_{name}": (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread
+    }
     if not varying:
         return features.withColumn("cluster_no", F.lit(0))
 
     points = VectorAssembler(inputCols=list(varying), outputCol="point").transform(features.withColumns(varying))
     fits = []
     for seed in range(_RESTARTS):
-        model = KMeans(k=clusters, featuresCol="point", predictionCol="cluster_no", seed=seed, initSteps=3, maxIter=300, tol=0).fit(points)
+        model = KMeans(
+            k=clusters, featuresCol="point", predictionCol="cluster_no", seed=seed, initSteps=3, maxIter=300, tol=0
+        ).fit(points)
         empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / (count * len(varying))
         fits.append((empty, unexplained, seed, model))
@@ -51,4 +57,6 @@ def cluster_accounts(features: DataFrame, clusters: int = 4) -> DataFrame:
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """The size of each cluster and the means of its features."""
-    return clustered.groupBy("cluster_no").agg(F.count("*").alias("account_count"), *(F.avg(name).alias(name) for name in FEATURES))
+    return clustered.groupBy("cluster_no").agg(
+        F.count("*").alias("account_count"), *(F.avg(name).alias(name) for name in FEATURES)
+    )

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, where null is a key like any other.
@@ -24,8 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def lookup_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
     """Add to each row the columns of the latest ``history`` row with its ``keys`` on or before its ``day``.
 
-    ``history`` has one row per key and ``valid_from`` date. Only the distinct days that are asked for are sorted in with
-    it, so the window over a key is no longer than twice the calendar, however many rows have that key.
+    ``history`` has one row per key and ``valid_from`` date. Only the distinct days that are asked for are sorted in
+    with it, so the window over a key is no longer than twice the calendar, however many rows have that key. The answers
+    are written down: if they turn out few, as for exchange rates, Spark knows it in time not to shuffle ``rows``.
     """
     found = [column for column in history.columns if column not in keys]
     known = history.select(*keys, F.col(valid_from).alias(day), F.struct(*found).alias("_found"))
@@ -37,4 +40,4 @@ def lookup_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day:
         .where(F.col("_found").isNull())
         .select(*keys, day, "_latest.*")
     )
-    return lookup(rows, answers, [*keys, day])
+    return lookup(rows, materialize(answers), [*keys, day])

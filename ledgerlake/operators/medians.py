@@ -15,8 +15,9 @@ def median_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     The median of an even count is the mean of the two middle values, and stays decimal for decimal input.
     Equal values are counted together before the shuffle, and the middle is found from the running count.
     """
-    frequencies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    groups = OrderedGroups.of(frequencies, keys, [value])
+    valued = rows.where(F.col(value).isNotNull())
+    frequencies = valued.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    groups = OrderedGroups.of(frequencies, keys, [value], sized_like=valued)
     ranked = groups.accumulate(_through=running_sum(F.col("_copies"))).rows
     if groups.is_split:
         ranked = lookup(ranked, frequencies.groupBy(*keys).agg(F.sum("_copies").alias("_count")), keys)

@@ -5,7 +5,6 @@ Each range is then counted on its own and shifted by the total of the ranges bef
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,27 +13,32 @@ from pyspark.sql import functions as F
 
 from ledgerlake.scratch import materialize
 
-# monotonically_increasing_id keeps the position within the partition in this many low bits.
-_POSITION_BITS = 33
+# monotonically_increasing_id keeps the position within the partition in its low 33 bits.
+_POSITION_MASK = (1 << 33) - 1
 
 
 def _with_range_offset(ranged: DataFrame, weight: Column, start: int) -> DataFrame:
-    """Add ``_offset``. Only one total per range is collected and broadcast."""
+    """Add ``_offset``. What is collected and broadcast is one total for each shuffle partition."""
     totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect()))
     offsets = list(accumulate(totals.values(), initial=start))[:-1]
     table = pa.table({"_range": pa.array(list(totals), pa.int32()), "_offset": pa.array(offsets, pa.int64())})
     return ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(table)), "_range")
 
 
+def number_sorted_ranges(ranges: DataFrame, name: str, after: int, is_counted: Column) -> DataFrame:
+    """Number, without gaps, rows that are partitioned by range and sorted within their partitions already.
+
+    Rows for which ``is_counted`` is false must come last in their partition, and get no number.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}))
+    number = F.when(is_counted, F.col("_offset") + F.col("_position") + 1)
+    return _with_range_offset(ranged, is_counted.cast("int"), after).select(*ranges.columns, number.alias(name))
+
+
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows in ``order`` without gaps, starting just above ``after``."""
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
-    number = F.col("_offset") + F.col("_position") % (1 << _POSITION_BITS) + 1
-    return _with_range_offset(ranged, F.lit(1), after).select(*rows.columns, number.alias(name))
+    return number_sorted_ranges(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, after, F.lit(True))
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str, after: int = 0) -> DataFrame:
@@ -43,9 +47,3 @@ def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name:
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum(weight).over(so_far)
     return _with_range_offset(ranged, F.col(weight), after).select(*rows.columns, total.alias(name))
-
-
-def highest(*ids: DataFrame) -> int:
-    """The greatest value in any of the one-column tables; 0 if they are all empty."""
-    values = reduce(DataFrame.union, ids)
-    return values.agg(F.max(values.columns[0])).first()[0] or 0

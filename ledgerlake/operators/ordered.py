@@ -62,12 +62,17 @@ class OrderedGroups:
     is_split: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the hot groups in one pass over a fixed number of hash counters, and segment them."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
+    ) -> "OrderedGroups":
+        """Find the hot groups in one pass over a fixed number of hash counters, and segment them.
+
+        Where ``rows`` come out of a shuffle, naming its input as ``sized_like`` saves running it for the count.
+        """
         settings = rows.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         counter = F.pmod(F.xxhash64(*keys), F.lit(partitions * _COUNTERS_PER_PARTITION))
-        counts = dict(rows.groupBy(counter).count().collect())
+        counts = dict((rows if sized_like is None else sized_like).groupBy(counter).count().collect())
         task_rows = max(int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), sum(counts.values()) // partitions)
         hot = {number: count for number, count in counts.items() if count > task_rows}
         if not hot:

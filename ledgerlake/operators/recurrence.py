@@ -24,7 +24,9 @@ def with_previous_value(groups: OrderedGroups, factor: str, term: str, name: str
     def compose(batches):
         carried_scale, carried_shift = 1.0, 0.0
         for batch in (batch for batch in batches if batch.num_rows):
-            first, factors, terms = (batch.column(column).to_numpy(zero_copy_only=False) for column in ("_first", factor, term))
+            first, factors, terms = (
+                batch.column(column).to_numpy(zero_copy_only=False) for column in ("_first", factor, term)
+            )
             scale = np.where(first, 1.0, np.append(carried_scale, factors[:-1]))
             shift = np.where(first, 0.0, np.append(carried_shift, terms[:-1]))
             row = np.arange(batch.num_rows)

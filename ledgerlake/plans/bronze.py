@@ -6,17 +6,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.numbering import highest, with_running_total
 from ledgerlake.schema import BRONZE, FILE_LOG, STAGING
 from ledgerlake.sources.exports import ExportScan, ScanSummary
-from ledgerlake.sources.landing import is_export, list_files, read_files
-from ledgerlake.warehouse.store import Transaction, Warehouse
+from ledgerlake.sources.landing import is_export, list_files
+from ledgerlake.sources.pieces import read_files
+from ledgerlake.warehouse.store import Transaction, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Set together with new bronze rows and cleared together with the silver tables that hold them.
-SILVER_IS_DUE = "silver.is_due"
+# The highest raw id that a load has appended. Silver is due until it has judged the rows up to it.
+APPENDED_THROUGH = "bronze.appended_through_raw_id"
 
 
 class MissingColumnsError(ValueError):
@@ -41,55 +40,40 @@ def new_files(files: DataFrame, bronze: DataFrame) -> DataFrame:
     return files.where(is_export(F.col("file_name"))).join(loaded_names(bronze), "file_name", "left_anti")
 
 
-def highest_raw_id(changes: Transaction) -> int:
+def highest_raw_id(version: Version) -> int:
     """Staging counts too, since it still refers to bronze rows that have been archived."""
-    return highest(changes.read(BRONZE).select("raw_id"), changes.read(STAGING).select("bronze_raw_id"))
+    return max(version.highest(BRONZE, "raw_id"), version.highest(STAGING, "bronze_raw_id"))
 
 
 def bronze_rows(scan: ExportScan, after_id: int) -> DataFrame:
-    """The scanned records with a load time, and ids that rise by file name and then record.
+    """The scanned records with a load time, and ids that rise by file name and then record."""
+    return scan.numbered_records("raw_id", after_id).withColumn("loaded_at", local_time(datetime.now()))
 
-    Only the files are sorted: a record's id is its number plus its file's offset.
-    """
-    sizes = scan.report.where(F.col("record_count") > 0).select(F.col("file_name").alias("source_file"), "record_count")
-    offsets = with_running_total(sizes, ["source_file"], "record_count", "last_id", after_id)
-    raw_id = F.col("last_id") - F.col("record_count") + F.col("record_no")
-    rows = lookup(scan.records, offsets, ["source_file"], "inner")
-    return rows.withColumns({"raw_id": raw_id, "loaded_at": local_time(datetime.now())})
-
-
-def log_files(changes: Transaction, scan: ExportScan) -> None:
-    """Record each file's status and number of records."""
-    changes.append(FILE_LOG, scan.report.withColumn("read_at", local_time(datetime.now())))
-
-
-def append_scan(changes: Transaction, scan: ExportScan, after_id: int) -> int:
-    count = changes.append(BRONZE, bronze_rows(scan, after_id))
-    if count:
-        changes.set_mark(SILVER_IS_DUE, True)
-    return count
 
+def append_scan(changes: Transaction, scan: ExportScan, after_id: int) -> None:
+    """Append the scan's records to bronze, and each file's status and number of records to the file log."""
+    if scan.summary.files:
+        changes.append(FILE_LOG, scan.report.withColumn("read_at", local_time(datetime.now())))
+    if scan.summary.records:
+        changes.append(BRONZE, bronze_rows(scan, after_id))
+        changes.set_mark(APPENDED_THROUGH, changes.highest(BRONZE, "raw_id"))
 
-def scan_new_files(changes: Transaction, landing: str) -> ExportScan:
-    return ExportScan(read_files(new_files(list_files(changes.spark, landing), changes.read(BRONZE)), landing))
 
-
-def append_new_files(changes: Transaction, landing: str) -> ScanSummary:
-    """Append the new files of the landing folder. Unreadable ones are left out and tried again next time."""
-    scan = scan_new_files(changes, landing)
-    summary = scan.summarize()
-    if summary.missing_headers:
-        raise MissingColumnsError(summary)
-    if summary.files:
-        log_files(changes, scan)
-    if summary.records:
-        append_scan(changes, scan, highest_raw_id(changes))
-    return summary
+def scan_new_files(version: Version, landing: str) -> ExportScan:
+    """Read the exports that bronze lacks, and check that every expected column is in at least one of them."""
+    scan = ExportScan(read_files(new_files(list_files(version.spark, landing), version.read(BRONZE)), landing))
+    if scan.summary.missing_headers:
+        raise MissingColumnsError(scan.summary)
+    return scan
 
 
 def load_bronze(warehouse: Warehouse, landing: str) -> ScanSummary:
-    """Load and publish all new files together; ``records`` of the result is the number of rows loaded."""
+    """Load and publish all new files together; ``records`` of the result is the number of rows loaded.
+
+    Unreadable files are left out and tried again next time.
+    """
     with warehouse.transaction() as changes:
-        summary = append_new_files(changes, landing)
-    log.info("Loaded %d rows into %s", summary.records, BRONZE.name)
-    return summary
+        scan = scan_new_files(changes, landing)
+        append_scan(changes, scan, highest_raw_id(changes))
+    log.info("Loaded %d rows into %s", scan.summary.records, BRONZE.name)
+    return scan.summary

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.bronze import append_scan, highest_raw_id, loaded_names, log_files
+from ledgerlake.plans.bronze import append_scan, highest_raw_id, loaded_names
+from ledgerlake.plans.monthly_summary import SUMMARISED_THROUGH
 from ledgerlake.plans.silver import LOADED_THROUGH
 from ledgerlake.schema import BRONZE, FACT_CASH, FACT_TRADES, REJECTS, STAGING
-from ledgerlake.scratch import materialize
 from ledgerlake.sources.exports import ExportScan
-from ledgerlake.sources.landing import is_export, list_files, read_files
-from ledgerlake.warehouse.store import Version, Warehouse
+from ledgerlake.sources.landing import is_export, list_files
+from ledgerlake.sources.pieces import read_files
+from ledgerlake.warehouse.store import Transaction, Version, Warehouse
 
 
 def _rows_per_file(rows: DataFrame, name: str) -> DataFrame:
@@ -18,8 +19,7 @@ def _rows_per_file(rows: DataFrame, name: str) -> DataFrame:
 
 def _report(before: Version, after: Version, highest_old_id: int) -> DataFrame:
     added = (
-        after.read(BRONZE)
-        .where(F.col("raw_id") > highest_old_id)
+        after.read_above(BRONZE, "raw_id", highest_old_id)
         .groupBy("source_file")
         .agg(F.count("*").alias("rows_added"), F.count_distinct("isin").alias("isin_count"))
     )
@@ -31,6 +31,18 @@ def _report(before: Version, after: Version, highest_old_id: int) -> DataFrame:
     )
 
 
+def _remove_files(changes: Transaction, files: DataFrame) -> None:
+    names = files.select(F.col("file_name").alias("source_file"))
+    stale = changes.read(STAGING).join(names, "source_file", "left_semi").select("stg_transaction_id")
+    for fact in (FACT_TRADES, FACT_CASH):
+        changes.delete(fact, stale)
+    for table in (BRONZE, STAGING, REJECTS):
+        changes.delete(table, names)
+    # Instrument names and monthly totals may rest on removed rows, so both jobs have to look at all rows again.
+    for mark in (LOADED_THROUGH, SUMMARISED_THROUGH):
+        changes.set_mark(mark, None)
+
+
 def replace_corrected_files(warehouse: Warehouse, landing: str) -> DataFrame:
     """Swap the bronze rows of each corrected file for its new records, and report the rows removed and added.
 
@@ -40,16 +52,10 @@ def replace_corrected_files(warehouse: Warehouse, landing: str) -> DataFrame:
     before = warehouse.latest()
     with warehouse.transaction() as changes:
         exports = list_files(warehouse.spark, landing).where(is_export(F.col("file_name")))
-        scan = ExportScan(read_files(exports.join(loaded_names(changes.read(BRONZE)), "file_name", "left_semi"), landing))
-        corrected = materialize(scan.report.where(F.col("record_count") > 0).select(F.col("file_name").alias("source_file")))
+        redelivered = exports.join(loaded_names(changes.read(BRONZE)), "file_name", "left_semi")
+        scan = ExportScan(read_files(redelivered, landing))
         highest_old_id = highest_raw_id(changes)
-        stale = changes.read(STAGING).join(corrected, "source_file", "left_semi").select("stg_transaction_id")
-        for fact in (FACT_TRADES, FACT_CASH):
-            changes.delete(fact, stale)
-        for table in (BRONZE, STAGING, REJECTS):
-            changes.delete(table, corrected)
-        log_files(changes, scan)
-        if append_scan(changes, scan, highest_old_id):
-            # The latest name of an instrument may have stood in a removed row, so silver has to look at all rows again.
-            changes.set_mark(LOADED_THROUGH, None)
+        if scan.summary.records:
+            _remove_files(changes, scan.report.where(F.col("status") == "ok"))
+        append_scan(changes, scan, highest_old_id)
     return _report(before, warehouse.latest(), highest_old_id)

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.bookings import money_total
+from ledgerlake.functions.bookings import having_values, money_total
 from ledgerlake.operators.joins import lookup
 from ledgerlake.schema import Table
-from ledgerlake.scratch import materialize
-from ledgerlake.warehouse.store import Warehouse
+from ledgerlake.warehouse.store import Transaction, Warehouse
 
 _GROUP = {"account": "string", "transaction_currency": "string", "month_start": "date"}
 _TOTALS = {"amount_total": "amount", "fee_total": "fee", "result_total": "result"}
-_SUMMARISED_THROUGH = "gold.account_months.loaded_through"
+_REFRESHES = "gold.account_months.refreshes"
+
+# How far the summary has come. Without this mark the next refresh builds it anew.
+SUMMARISED_THROUGH = "gold.account_months.through"
 
 ACCOUNT_MONTHS = Table(
     "gold.account_months",
@@ -25,44 +27,61 @@ ACCOUNT_MONTHS = Table(
 ACCOUNT_MONTH_ISINS = Table("gold.account_month_isins", _GROUP | {"isin": "string"})
 
 
-def refresh_account_months(warehouse: Warehouse, staging: DataFrame) -> None:
-    """Merge in the staging rows loaded since the last refresh. Only the months that they fall in are rewritten."""
-    with warehouse.transaction() as changes:
-        refresh_no, loaded_through = changes.mark(_SUMMARISED_THROUGH, [0, None])
-        rows = staging.where(F.col("transaction_date").isNotNull())
-        if loaded_through:
-            rows = rows.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
-        rows = rows.withColumn("month_start", F.trunc("transaction_date", "month"))
-        newest = rows.groupBy(F.col("month_start").cast("string")).agg(F.max("loaded_at").cast("string"))
-        months = dict(newest.collect())
-        if not months:
-            return
+def _add_new_isins(changes: Transaction, rows: DataFrame, months: list[str]) -> DataFrame:
+    """Store the isins that are new to their account and month, and return them."""
+    columns = ACCOUNT_MONTH_ISINS.columns
+    known = changes.read(ACCOUNT_MONTH_ISINS).where(F.col("month_start").isin(months))
+    unknown = lookup(having_values(rows, "isin").select(*columns).distinct(), known, columns, "left_anti")
+    changes.append(ACCOUNT_MONTH_ISINS, unknown.sortWithinPartitions("month_start"))
+    return changes.added(ACCOUNT_MONTH_ISINS)
 
-        month = F.col("month_start").cast("string")
-        known_isins = changes.read_partitions(ACCOUNT_MONTH_ISINS, list(months))
-        isins = rows.where(F.col("isin").isNotNull()).select(*ACCOUNT_MONTH_ISINS.columns).union(known_isins).distinct()
-        isins = materialize(isins)
-        changes.replace_partitions(ACCOUNT_MONTH_ISINS, isins, month)
 
-        increments = rows.select(
-            *_GROUP,
-            F.lit(1).alias("row_count"),
-            *(F.col(column).alias(total) for total, column in _TOTALS.items()),
-            F.lit(refresh_no + 1).alias("first_refresh"),
-            F.lit(refresh_no + 1).alias("last_refresh"),
-        )
-        stored = changes.read_partitions(ACCOUNT_MONTHS, list(months)).drop("instrument_count")
-        totals = stored.unionByName(increments).groupBy(*_GROUP).agg(
-            F.sum("row_count").alias("row_count"),
+def _merge(changes: Transaction, rows: DataFrame, months: list[str], refresh_no: int) -> None:
+    bookings = rows.select(
+        *_GROUP,
+        F.lit(1).alias("row_count"),
+        *(F.col(column).alias(total) for total, column in _TOTALS.items()),
+        F.lit(0).alias("instrument_count"),
+        F.lit(refresh_no).alias("first_refresh"),
+        F.lit(refresh_no).alias("last_refresh"),
+    )
+    instruments = _add_new_isins(changes, rows, months).select(*_GROUP, F.lit(1).alias("instrument_count"))
+    totals = (
+        changes.read_parts(ACCOUNT_MONTHS, months)
+        .unionByName(bookings)
+        .unionByName(instruments, allowMissingColumns=True)
+        .groupBy(*_GROUP)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("row_count", "instrument_count")),
             *(money_total(total).alias(total) for total in _TOTALS),
             F.min("first_refresh").alias("first_refresh"),
             F.max("last_refresh").alias("last_refresh"),
         )
-        counts = isins.groupBy(*_GROUP).agg(F.count("*").alias("instrument_count"))
-        changes.replace_partitions(ACCOUNT_MONTHS, lookup(totals, counts, list(_GROUP)).fillna({"instrument_count": 0}), month)
-        changes.set_mark(_SUMMARISED_THROUGH, [refresh_no + 1, max(months.values())])
+    )
+    changes.replace_partitions(ACCOUNT_MONTHS, totals, F.col("month_start").cast("string"))
+
+
+def refresh_account_months(warehouse: Warehouse, staging: DataFrame, arrival: str = "loaded_at") -> None:
+    """Merge in the staging rows that came since the last refresh. Only the months that they fall in are rewritten.
+
+    ``arrival`` is a column that is higher on every row that came later: ``loaded_at`` or ``stg_transaction_id``.
+    """
+    with warehouse.transaction() as changes:
+        rows = having_values(staging, "transaction_date").withColumn("month_start", F.trunc("transaction_date", "MM"))
+        if through := (changes.mark(SUMMARISED_THROUGH) or {}).get(arrival):
+            rows = rows.where(F.col(arrival) > F.lit(through).cast(staging.schema[arrival].dataType))
+        else:
+            changes.clear(ACCOUNT_MONTHS)
+            changes.clear(ACCOUNT_MONTH_ISINS)
+        months, newest = rows.agg(
+            F.collect_set("month_start").cast("array<string>"), F.max(arrival).cast("string")
+        ).first()
+        if months:
+            changes.set_mark(_REFRESHES, changes.mark(_REFRESHES, 0) + 1)
+            changes.set_mark(SUMMARISED_THROUGH, {arrival: newest})
+            _merge(changes, rows, months, changes.mark(_REFRESHES))
 
 
 def refreshes_done(warehouse: Warehouse) -> int:
     """The number of refreshes that found new rows, which is what ``first_refresh`` and ``last_refresh`` count."""
-    return warehouse.latest().mark(_SUMMARISED_THROUGH, [0, None])[0]
+    return warehouse.latest().mark(_REFRESHES, 0)

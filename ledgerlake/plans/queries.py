@@ -1,6 +1,5 @@
 """The load plans, rehearsed on a snapshot folder in a scratch warehouse. Results are read from the stored tables."""
 
-import logging
 from contextlib import suppress
 from functools import reduce
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.bookings import MONEY, money_total
 from ledgerlake.gold.reports import read_gold_view
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans import bronze, corrections, monthly_summary, run, silver
+from ledgerlake.plans import bronze, corrections, drills, monthly_summary, run, silver
 from ledgerlake.plans.replay import landing_folder, restore
 from ledgerlake.schema import (
     BRONZE,
@@ -30,26 +29,17 @@ from ledgerlake.sources import database
 from ledgerlake.sources.exports import scan_folder
 from ledgerlake.sources.landing import place_files
 from ledgerlake.sources.snapshot import Snapshot
-from ledgerlake.warehouse.store import Transaction, Version, Warehouse, table_of
-
-log = logging.getLogger(__name__)
-
-
-class DrillFailure(RuntimeError):
-    """The failure that a recovery drill causes on purpose."""
+from ledgerlake.warehouse.store import Version, Warehouse, table_of
 
 
 def _midnight(day: str) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def _short_name(table: Table) -> str:
-    return table.name.partition(".")[2]
-
-
 def _both_facts(version: Version, *columns: str) -> DataFrame:
     trades, cash = (
-        version.read(fact).select(F.lit(_short_name(fact)).alias("fact_table"), *columns) for fact in (FACT_TRADES, FACT_CASH)
+        version.read(fact).select(F.lit(fact.short_name).alias("fact_table"), *columns)
+        for fact in (FACT_TRADES, FACT_CASH)
     )
     return trades.union(cash)
 
@@ -67,14 +57,21 @@ def first_run_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     run.run(warehouse, landing_folder(Snapshot(spark, folder).export_files))
     version = warehouse.latest()
-    facts = _both_facts(version, "bronze_raw_id", "amount", "instrument_id").withColumnRenamed("bronze_raw_id", "raw_id")
+    facts = _both_facts(
+        version, "bronze_raw_id", "amount", "instrument_id"
+    ).withColumnRenamed("bronze_raw_id", "raw_id")
     rejected = version.read(REJECTS).select("raw_id", F.lit(True).alias("is_rejected")).distinct()
-    rows = version.read(BRONZE).select("raw_id", "source_file").join(facts, "raw_id", "left").join(rejected, "raw_id", "left")
+    rows = (
+        version.read(BRONZE)
+        .select("raw_id", "source_file")
+        .join(facts, "raw_id", "left")
+        .join(rejected, "raw_id", "left")
+    )
     return rows.groupBy("source_file").agg(
         F.count("*").alias("bronze_rows"),
         F.count("is_rejected").alias("rejected_rows"),
-        F.count_if(F.col("fact_table") == _short_name(FACT_TRADES)).alias("trade_rows"),
-        F.count_if(F.col("fact_table") == _short_name(FACT_CASH)).alias("cash_rows"),
+        F.count_if(F.col("fact_table") == FACT_TRADES.short_name).alias("trade_rows"),
+        F.count_if(F.col("fact_table") == FACT_CASH.short_name).alias("cash_rows"),
         money_total("amount").alias("amount_total"),
         F.count_distinct("instrument_id").alias("instrument_count"),
     )
@@ -101,7 +98,6 @@ def gated_runs_log(spark: SparkSession, folder: str, first_run_on: str = "2026-0
 def scan_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the readable exports, read from a landing folder. Each file's outcome is stored beside them."""
     scan = scan_folder(spark, landing_folder(Snapshot(spark, folder).export_files))
-    scan.summarize()
     Warehouse.scratch(spark).store("ops.file_report", scan.report)
     return scan.records
 
@@ -116,23 +112,25 @@ def load_bronze_incremental(spark: SparkSession, folder: str) -> DataFrame:
     # The ids of a file follow each other without gaps.
     first_ids = appended.groupBy("source_file").agg(F.min("raw_id").alias("first_id"))
     record_no = F.col("raw_id") - F.col("first_id") + 1
-    return lookup(appended, first_ids, ["source_file"]).select("source_file", record_no.alias("record_no"), "raw_id", *RAW_COLUMNS)
+    return lookup(appended, first_ids, ["source_file"]).select(
+        "source_file", record_no.alias("record_no"), "raw_id", *RAW_COLUMNS
+    )
 
 
 def resume_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Recovery drill: a bronze load dies with part of its rows written and is started again. Per file, what bronze holds."""
+    """Recovery drill: a bronze load dies in mid-write and is started again. Per file, what bronze holds."""
     snapshot = Snapshot(spark, folder)
     warehouse = restore(snapshot, BRONZE)
     landing = landing_folder(snapshot.export_files)
-    with suppress(DrillFailure), warehouse.transaction() as changes:
-        scan = bronze.scan_new_files(changes, landing)
-        rows = bronze.bronze_rows(scan, bronze.highest_raw_id(changes))
-        every_other_row = rows.where(F.col("raw_id").bitwiseAND(1) == 0)
-        log.warning("Stopping the bronze load after %d of its rows", changes.append(BRONZE, every_other_row))
-        raise DrillFailure("stopped in the middle of writing bronze")
+    with suppress(drills.DrillFailure):
+        drills.interrupted_bronze_load(warehouse, landing)
     bronze.load_bronze(warehouse.reopen(), landing)
 
-    files = warehouse.read(BRONZE).groupBy("source_file").agg(F.count("*").alias("row_count"), F.count_distinct("isin").alias("isin_count"))
+    files = (
+        warehouse.read(BRONZE)
+        .groupBy("source_file")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("isin").alias("isin_count"))
+    )
     older = snapshot.bronze.select("source_file", F.lit(False).alias("is_new")).distinct()
     return lookup(files, older, ["source_file"]).fillna({"is_new": True})
 
@@ -140,7 +138,9 @@ def resume_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 def replace_corrected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the exports that came again under a loaded name. Per correction, the rows removed and added."""
     snapshot = Snapshot(spark, folder)
-    return corrections.replace_corrected_files(restore(snapshot, BRONZE, STAGING), landing_folder(snapshot.export_files))
+    return corrections.replace_corrected_files(
+        restore(snapshot, BRONZE, STAGING), landing_folder(snapshot.export_files)
+    )
 
 
 def load_bronze_to_database(spark: SparkSession, folder: str, first_run_on: str = "2026-03-01") -> DataFrame:
@@ -218,6 +218,17 @@ def load_fact_cash_movements(spark: SparkSession, folder: str, first_run_on: str
     )
 
 
+def link_late_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts are loaded ahead of the dimension, as a stream does, and linked later. Per instrument, the rows mended."""
+    warehouse = restore(Snapshot(spark, folder), STAGING, DIM_INSTRUMENT)
+    known_through = warehouse.latest().highest(DIM_INSTRUMENT, "instrument_id")
+    facts_first = (silver.load_fact_trades, silver.load_fact_cash_movements, silver.load_dim_instrument)
+    silver.load_silver(warehouse, facts_first)
+    silver.link_late_instruments(warehouse)
+    facts = _both_facts(warehouse.latest(), "isin", "instrument_id").where(F.col("instrument_id") > known_through)
+    return facts.groupBy(*facts.columns).agg(F.count("*").alias("rows_linked"))
+
+
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension for all years that have bookings."""
     warehouse = restore(Snapshot(spark, folder), STAGING)
@@ -242,7 +253,7 @@ def _table_totals(phase: str, version: Version) -> list[DataFrame]:
     return [
         version.read(table).agg(
             F.lit(phase).alias("phase"),
-            F.lit(_short_name(table)).alias("table_name"),
+            F.lit(table.short_name).alias("table_name"),
             F.count("*").alias("row_count"),
             (money_total("amount") if "amount" in table.columns else F.lit(None).cast(MONEY)).alias("amount_total"),
         )
@@ -255,14 +266,10 @@ def resume_after_silver_failure(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows and amount of each silver table as a reader saw them before, after the failure and after the restart.
     """
-
-    def fail(_: Transaction) -> None:
-        raise DrillFailure("stopped before the cash facts")
-
     warehouse = restore(Snapshot(spark, folder), BRONZE, STAGING, DIM_INSTRUMENT)
     seen = _table_totals("before", warehouse.latest())
-    with suppress(DrillFailure):
-        silver.load_silver(warehouse, (*silver.STEPS[:-1], fail, silver.STEPS[-1]))
+    with suppress(drills.DrillFailure):
+        drills.interrupted_silver_load(warehouse)
     seen += _table_totals("failed", warehouse.latest())
     silver.load_silver_if_due(warehouse.reopen())
     return reduce(DataFrame.union, seen + _table_totals("restarted", warehouse.latest()))
@@ -275,5 +282,13 @@ def refresh_gold_incrementally(spark: SparkSession, folder: str, first_build_on:
     monthly_summary.refresh_account_months(warehouse, staging.where(F.col("loaded_at") < _midnight(first_build_on)))
     first_build = monthly_summary.refreshes_done(warehouse)
     monthly_summary.refresh_account_months(warehouse, staging)
-    state = F.when(F.col("last_refresh") <= first_build, "kept").when(F.col("first_refresh") > first_build, "added").otherwise("updated")
-    return warehouse.read(monthly_summary.ACCOUNT_MONTHS).withColumn("refresh_state", state).drop("first_refresh", "last_refresh")
+    state = (
+        F.when(F.col("last_refresh") <= first_build, "kept")
+        .when(F.col("first_refresh") > first_build, "added")
+        .otherwise("updated")
+    )
+    return (
+        warehouse.read(monthly_summary.ACCOUNT_MONTHS)
+        .withColumn("refresh_state", state)
+        .drop("first_refresh", "last_refresh")
+    )

@@ -3,23 +3,30 @@
 from pyspark.sql import DataFrame
 
 from ledgerlake.functions.names import with_name_attributes
-from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, STAGING, Table
+from ledgerlake.schema import DIM_INSTRUMENT, Table
 from ledgerlake.scratch import new_folder
 from ledgerlake.sources.landing import place_files
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.warehouse.store import Warehouse
 
 
+def take_over(warehouse: Warehouse, snapshot: Snapshot, *tables: Table) -> None:
+    """Start the warehouse's ``tables`` as the snapshot has them. Only the dimension is copied."""
+    with warehouse.transaction() as changes:
+        for table in tables:
+            if changes.parts(table):
+                raise ValueError(f"{table.name} holds rows already")
+            if table == DIM_INSTRUMENT:
+                changes.append(table, with_name_attributes(snapshot.instruments))
+            else:
+                for path in snapshot.paths(table):
+                    changes.adopt(table, path)
+
+
 def restore(snapshot: Snapshot, *tables: Table) -> Warehouse:
-    """A scratch warehouse that starts with ``tables`` as the snapshot has them. The large ones are not copied."""
+    """A scratch warehouse that starts with ``tables`` of the snapshot. What is done to it leaves the snapshot alone."""
     warehouse = Warehouse.scratch(snapshot.spark)
-    with warehouse.transaction() as changes:
-        if BRONZE in tables:
-            changes.adopt(BRONZE, snapshot.path("bronze_transactions"))
-        if STAGING in tables:
-            changes.adopt(STAGING, snapshot.path("stg_transactions"))
-        if DIM_INSTRUMENT in tables:
-            changes.replace(DIM_INSTRUMENT, with_name_attributes(snapshot.instruments))
+    take_over(warehouse, snapshot, *tables)
     return warehouse
 
 

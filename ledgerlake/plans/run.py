@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ledgerlake.gold.reports import create_gold_views
-from ledgerlake.operators.numbering import highest
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze, local_time
 from ledgerlake.plans.silver import load_silver_if_due
 from ledgerlake.schema import BRONZE, REJECTS, RUN_LOG, SILVER_TABLES
@@ -34,24 +33,31 @@ class RunRecord:
         self.new_files, self.unreadable_files = scan.files, scan.unreadable_files
 
 
-def create_warehouse(warehouse: Warehouse) -> None:
-    """Create the typed silver tables, the catalog's namespaces and the gold views. Existing data stays."""
+def _create_tables(warehouse: Warehouse) -> None:
     with warehouse.transaction() as changes:
         for table in (*SILVER_TABLES, REJECTS):
             changes.create(table)
+
+
+def serve(warehouse: Warehouse) -> None:
+    """Let the Spark catalog show the latest version: a namespace per layer, the tables, and the gold views on them."""
     create_namespaces(warehouse)
     register_tables(warehouse)
     create_gold_views(warehouse)
 
 
+def create_warehouse(warehouse: Warehouse) -> None:
+    """Create the typed silver tables, the catalog's namespaces and the gold views. Existing data stays."""
+    _create_tables(warehouse)
+    serve(warehouse)
+
+
 def _log_run(warehouse: Warehouse, record: RunRecord) -> None:
     with warehouse.transaction() as changes:
-        values = {name: F.lit(value) for name, value in asdict(record).items()} | {
-            "run_no": F.lit(highest(changes.read(RUN_LOG).select("run_no")) + 1),
-            "started_at": local_time(record.started_at),
-            "finished_at": local_time(datetime.now()),
-        }
-        changes.append(RUN_LOG, changes.read(BRONZE).agg(F.count("*").alias("bronze_rows")).withColumns(values))
+        totals = {"run_no": changes.row_count(RUN_LOG) + 1, "bronze_rows": changes.row_count(BRONZE)}
+        values = {name: F.lit(value) for name, value in (asdict(record) | totals).items()}
+        values |= {"started_at": local_time(record.started_at), "finished_at": local_time(datetime.now())}
+        changes.append(RUN_LOG, warehouse.spark.range(1, numPartitions=1).withColumns(values))
 
 
 def load_new_exports(warehouse: Warehouse, landing: str) -> RunRecord:
@@ -77,7 +83,7 @@ def load_new_exports(warehouse: Warehouse, landing: str) -> RunRecord:
 
 def run(warehouse: Warehouse, landing: str) -> RunRecord:
     """The main entry point: create what is absent, load what is new, and let the gold views show it."""
-    create_warehouse(warehouse)
+    _create_tables(warehouse)
     record = load_new_exports(warehouse, landing)
-    register_tables(warehouse)
+    serve(warehouse)
     return record

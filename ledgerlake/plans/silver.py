@@ -1,7 +1,7 @@
 """The silver load: staging, instrument dimension and both facts, published together.
 
 Ids only ever rise, so a finished load records the highest ones it has dealt with and the next load looks above them
-only. Parquet statistics then skip the history, and a load costs what its new rows cost.
+only. The history is not read, and a load costs what its new rows and the dimension cost.
 """
 
 import logging
@@ -10,114 +10,130 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.numbering import highest, with_row_number
-from ledgerlake.plans.bronze import SILVER_IS_DUE
+from ledgerlake.operators.numbering import number_sorted_ranges
+from ledgerlake.plans.bronze import APPENDED_THROUGH
 from ledgerlake.schema import BRONZE, DIM_DATE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, REJECTS, STAGING, Table
 from ledgerlake.silver import dimensions, facts, staging
-from ledgerlake.warehouse.store import Transaction, Warehouse, table_of
+from ledgerlake.warehouse.store import Transaction, Version, Warehouse, table_of
 
 log = logging.getLogger(__name__)
 
 JUDGED_THROUGH = "silver.judged_through_raw_id"
 LOADED_THROUGH = "silver.loaded_through_staging_id"
-_SIGHTINGS = "silver.instrument_sightings"
+_IS_UNFINISHED = "silver.is_unfinished"
+_SIGHTINGS = "state.instrument_sightings"
 
 
-def _above(rows: DataFrame, column: str, mark: int | None) -> DataFrame:
-    return rows if mark is None else rows.where(F.col(column) > mark)
+def unjudged_rows(version: Version, bronze: DataFrame, above: int | None = None) -> DataFrame:
+    """The rows of ``bronze`` that have been neither staged nor rejected. All their ids must be ``above``, if given."""
+    pending = staging.pending_rows(bronze, version.read_above(STAGING, "bronze_raw_id", above))
+    return pending.join(version.read_above(REJECTS, "raw_id", above).select("raw_id"), "raw_id", "left_anti")
 
 
-def unjudged_rows(changes: Transaction, bronze: DataFrame) -> DataFrame:
-    """The rows of ``bronze`` that have been neither staged nor rejected."""
-    mark = changes.mark(JUDGED_THROUGH)
-    pending = staging.pending_rows(_above(bronze, "raw_id", mark), _above(changes.read(STAGING), "bronze_raw_id", mark))
-    return pending.join(_above(changes.read(REJECTS), "raw_id", mark).select("raw_id"), "raw_id", "left_anti")
-
-
-def stage_rows(changes: Transaction, bronze: DataFrame) -> None:
+def stage_rows(changes: Transaction, bronze: DataFrame, above: int | None = None) -> None:
     """Append the acceptable new rows of ``bronze`` to staging, in load order, and quarantine the others."""
-    highest_id = highest(changes.read(STAGING).select("stg_transaction_id"))
-    judged = staging.judge(unjudged_rows(changes, bronze))
-    # Rejected rows sort last, so the accepted ones get ids without gaps.
-    numbered = with_row_number(judged, ["is_rejected", "bronze_raw_id"], "stg_transaction_id", highest_id)
-    changes.append(STAGING, numbered.where(~F.col("is_rejected")))
-    changes.append(REJECTS, staging.faults_of(numbered.where("is_rejected")))
+    highest_id, is_rejected = changes.highest(STAGING, "stg_transaction_id"), F.col("is_rejected")
+    # Cut into ranges first, so that the sampling behind the cut does not clean every row a second time.
+    judged = staging.judge(unjudged_rows(changes, bronze, above).repartitionByRange("raw_id"))
+    in_order = judged.sortWithinPartitions(is_rejected, "bronze_raw_id")
+    numbered = number_sorted_ranges(in_order, "stg_transaction_id", highest_id, ~is_rejected)
+    changes.append(STAGING, numbered.where(~is_rejected))
+    changes.append(REJECTS, staging.faults_of(numbered.where(is_rejected)))
     staging.check_new_rows(changes.added(STAGING), highest_id)
 
 
 def load_staging(changes: Transaction) -> None:
-    stage_rows(changes, changes.read(BRONZE))
+    mark = changes.mark(JUDGED_THROUGH)
+    stage_rows(changes, changes.read_above(BRONZE, "raw_id", mark), mark)
+
+
+def _since_last_load(version: Version, table: Table) -> DataFrame:
+    return version.read_above(table, "stg_transaction_id", version.mark(LOADED_THROUGH))
 
 
 def merged_dimension(changes: Transaction) -> DataFrame:
     """What the dimension becomes. The latest sightings are stored, so that only new staging rows have to be read."""
-    mark = changes.mark(LOADED_THROUGH)
-    sightings = dimensions.instrument_sightings(_above(changes.read(STAGING), "stg_transaction_id", mark))
+    sightings = dimensions.instrument_sightings(_since_last_load(changes, STAGING))
     table = table_of(_SIGHTINGS, sightings)
-    changes.replace(table, sightings if mark is None else dimensions.combine_sightings(changes.read(table), sightings))
-    return dimensions.merge_instruments(changes.read(DIM_INSTRUMENT), changes.read(table))
+    if changes.mark(LOADED_THROUGH) is not None:
+        sightings = dimensions.combine_sightings(changes.read(table), sightings)
+    changes.replace(table, sightings)
+    highest_id = changes.highest(DIM_INSTRUMENT, "instrument_id")
+    return dimensions.merge_instruments(changes.read(DIM_INSTRUMENT), changes.read(table), highest_id)
 
 
 def load_dim_instrument(changes: Transaction) -> None:
     changes.replace(DIM_INSTRUMENT, merged_dimension(changes))
 
 
-def fact_rows(changes: Transaction, fact: Table, staged: DataFrame) -> DataFrame:
+def fact_rows(version: Version, fact: Table, staged: DataFrame) -> DataFrame:
     """Those of the ``staged`` rows that belong in the fact table, linked to the dimension as it now stands."""
     derive = facts.trade_facts if fact == FACT_TRADES else facts.cash_facts
-    return derive(staged, changes.read(DIM_INSTRUMENT))
+    return facts.with_instrument_id(derive(staged), version.read(DIM_INSTRUMENT))
 
 
 def append_facts(changes: Transaction, fact: Table, staged: DataFrame) -> int:
-    """Append the facts of the ``staged`` rows that the table lacks."""
-    key, mark = "stg_transaction_id", changes.mark(LOADED_THROUGH)
-    lacking = _above(staged, key, mark).join(_above(changes.read(fact), key, mark).select(key), key, "left_anti")
-    return changes.append(fact, fact_rows(changes, fact, lacking))
+    """Append the facts that the table lacks of rows ``staged`` since the last finished load."""
+    present = _since_last_load(changes, fact).select("stg_transaction_id")
+    return changes.append(fact, fact_rows(changes, fact, staged.join(present, "stg_transaction_id", "left_anti")))
 
 
 def load_fact_trades(changes: Transaction) -> None:
-    append_facts(changes, FACT_TRADES, changes.read(STAGING))
+    append_facts(changes, FACT_TRADES, _since_last_load(changes, STAGING))
 
 
 def load_fact_cash_movements(changes: Transaction) -> None:
-    append_facts(changes, FACT_CASH, changes.read(STAGING))
+    append_facts(changes, FACT_CASH, _since_last_load(changes, STAGING))
 
 
 STEPS = (load_staging, load_dim_instrument, load_fact_trades, load_fact_cash_movements)
 
 
-def _record_progress(changes: Transaction) -> None:
-    judged = highest(_above(changes.read(BRONZE), "raw_id", changes.mark(JUDGED_THROUGH)).select("raw_id"))
-    staged = highest(_above(changes.read(STAGING), "stg_transaction_id", changes.mark(LOADED_THROUGH)).select("stg_transaction_id"))
-    for mark, value in ((JUDGED_THROUGH, judged), (LOADED_THROUGH, staged)):
-        changes.set_mark(mark, max(value, changes.mark(mark) or 0))
-    changes.set_mark(SILVER_IS_DUE, False)
-
-
 def load_silver(warehouse: Warehouse, steps: tuple[Callable[[Transaction], None], ...] = STEPS) -> None:
     """Run the steps in order and publish their tables together. After a failure the load stays due."""
     with warehouse.transaction() as intent:
-        intent.set_mark(SILVER_IS_DUE, True)
+        intent.set_mark(_IS_UNFINISHED, True)
     try:
         with warehouse.transaction() as changes:
             for step in steps:
                 log.info("Silver step: %s", step.__name__)
                 step(changes)
-            _record_progress(changes)
+            changes.set_mark(JUDGED_THROUGH, changes.highest(BRONZE, "raw_id"))
+            changes.set_mark(LOADED_THROUGH, changes.highest(STAGING, "stg_transaction_id"))
+            changes.set_mark(_IS_UNFINISHED, False)
     except Exception as error:
         log.error("The silver load failed and nothing of it was published: %s", error)
         raise
 
 
+def is_due(version: Version) -> bool:
+    """Whether a bronze load has appended rows that silver has not seen, or a silver load did not finish."""
+    appended, judged = version.mark(APPENDED_THROUGH), version.mark(JUDGED_THROUGH)
+    has_new_rows = appended is not None and (judged is None or appended > judged)
+    return has_new_rows or version.mark(_IS_UNFINISHED, False)
+
+
 def load_silver_if_due(warehouse: Warehouse) -> bool:
-    """Run the load if bronze has gained rows or an earlier load did not finish, and tell whether it ran."""
-    if not warehouse.latest().mark(SILVER_IS_DUE):
+    """Run the load unless it has nothing to do, and tell whether it ran."""
+    if not is_due(warehouse.latest()):
         log.info("Nothing new in bronze; silver is left as it is")
         return False
     load_silver(warehouse)
     return True
 
 
+def link_late_instruments(warehouse: Warehouse) -> None:
+    """Give their ``instrument_id`` to facts that were loaded before the dimension knew their isin.
+
+    Only the folders that hold such facts are rewritten. A link that exists is never changed.
+    """
+    with warehouse.transaction() as changes:
+        dimension = changes.read(DIM_INSTRUMENT)
+        for fact in (FACT_TRADES, FACT_CASH):
+            affected = changes.parts_with(fact, lambda rows: facts.linkable(rows, dimension))
+            changes.rewrite(fact, affected, lambda rows: facts.relinked(rows, dimension))
+
+
 def load_dim_date(warehouse: Warehouse) -> None:
     """Rebuild the date dimension. It changes once a year, so it is no part of the regular load."""
     with warehouse.transaction() as changes:

@@ -1,3 +1,4 @@
+-- The date dimension for all years that have bookings.
 WITH days AS (
     SELECT unnest(generate_series(
         make_date(year(min(transaction_date)), 1, 1), make_date(year(max(transaction_date)), 12, 31), INTERVAL 1 DAY

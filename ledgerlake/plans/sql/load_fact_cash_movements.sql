@@ -1,3 +1,4 @@
+-- The cash facts after two runs, the first of which sees the rows loaded before first_run_on.
 SELECT
     stg_transaction_id,
     strftime(transaction_date, '%Y%m%d')::INT AS date_key,

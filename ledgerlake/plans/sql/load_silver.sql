@@ -1,3 +1,4 @@
+-- The whole silver load. Per fact table and linked instrument, the rows and amount published.
 WITH staged AS (FROM $enlarged_staging),
 latest AS (
     SELECT
@@ -9,7 +10,9 @@ latest AS (
     GROUP BY isin
 ),
 names AS (
-    SELECT isin, coalesce(staged_name, instrument_name) AS instrument_name FROM latest LEFT JOIN $linked_instruments USING (isin)
+    SELECT isin, coalesce(staged_name, instrument_name) AS instrument_name
+    FROM latest
+    LEFT JOIN $linked_instruments USING (isin)
 )
 SELECT
     if(transaction_type IN ('Köp', 'Sälj'), 'fact_trades', 'fact_cash_movements') AS fact_table,

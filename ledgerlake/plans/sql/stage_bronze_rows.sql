@@ -1,8 +1,14 @@
+-- The rows that the staging step adds: pending bronze rows, cleaned, typed and numbered.
 WITH accepted AS (
-    SELECT raw_id, map(list(column_name), list(clean)) AS field FROM $judged_fields GROUP BY raw_id HAVING count(reason) = 0
+    SELECT raw_id, map(list(column_name), list(clean)) AS field
+    FROM $judged_fields
+    GROUP BY raw_id
+    HAVING count(reason) = 0
 )
 SELECT
-    (SELECT coalesce(max(stg_transaction_id), 0) FROM stg_transactions) + row_number() OVER (ORDER BY raw_id) AS stg_transaction_id,
+    (
+        SELECT coalesce(max(stg_transaction_id), 0) FROM stg_transactions
+    ) + row_number() OVER (ORDER BY raw_id) AS stg_transaction_id,
     raw_id AS bronze_raw_id,
     field['datum']::DATE AS transaction_date,
     field['konto'] AS account,

@@ -1,3 +1,4 @@
+-- The instrument dimension after merging in the staged instruments, with what happened to each row.
 WITH latest AS (FROM $stream_instrument_upsert),
 merged AS (
     SELECT

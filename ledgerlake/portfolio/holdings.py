@@ -27,11 +27,17 @@ def cash_balances(staging: DataFrame) -> DataFrame:
     days = (
         having_values(staging, "account", "transaction_date", "amount")
         .groupBy("account", "transaction_currency", "transaction_date")
-        .agg(money_total(F.when(amount > 0, amount)).alias("inflow"), money_total(F.when(amount < 0, amount)).alias("outflow"))
+        .agg(
+            money_total(F.when(amount > 0, amount)).alias("inflow"),
+            money_total(F.when(amount < 0, amount)).alias("outflow"),
+        )
     )
     by_date = Window.partitionBy("account", "transaction_currency").orderBy("transaction_date")
     return days.withColumn("balance", money(F.sum(F.col("inflow") + F.col("outflow")).over(by_date))).withColumns(
-        {"lowest_balance": F.min("balance").over(by_date), "valid_to": F.date_sub(F.lead("transaction_date").over(by_date), 1)}
+        {
+            "lowest_balance": F.min("balance").over(by_date),
+            "valid_to": F.date_sub(F.lead("transaction_date").over(by_date), 1),
+        }
     )
 
 
@@ -70,7 +76,11 @@ def month_end_positions(staging: DataFrame) -> DataFrame:
         .where(F.col("held_quantity") != 0)
         .select(*POSITION, months_valid, "held_quantity")
     )
-    closes = dated.where(F.col("price") > 0).groupBy("isin", "month_end").agg(_latest_trade()["price"].alias("last_price"))
+    closes = (
+        dated.where(F.col("price") > 0)
+        .groupBy("isin", "month_end")
+        .agg(_latest_trade()["price"].alias("last_price"))
+    )
     quotes = with_last_month(closes, ["isin"]).select("isin", months_valid, "last_price")
     return lookup(held, quotes, ["isin", "month_end"]).withColumn("market_value", _market_value())
 
@@ -81,7 +91,9 @@ def opposed_periods(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     Instead of pairing holdings, this counts the bull and the bear isins held as they are opened and closed.
     """
     day = F.col("transaction_date")
-    certificates = having_values(described_instruments(dimension), "asset", "direction").select("isin", "asset", "direction")
+    certificates = having_values(
+        described_instruments(dimension), "asset", "direction"
+    ).select("isin", "asset", "direction")
     changes = (
         lookup(trades(staging, *POSITION, "transaction_date"), certificates, ["isin"], "inner")
         .groupBy(*POSITION, "asset", "direction", day)
@@ -104,5 +116,11 @@ def opposed_periods(staging: DataFrame, dimension: DataFrame) -> DataFrame:
         .where("is_turn")
         .withColumn("end_date", end_date)
         .where(is_opposed)
-        .select("account", "asset", day.alias("start_date"), "end_date", (F.datediff("end_date", day) + 1).alias("day_count"))
+        .select(
+            "account",
+            "asset",
+            day.alias("start_date"),
+            "end_date",
+            (F.datediff("end_date", day) + 1).alias("day_count"),
+        )
     )

@@ -15,18 +15,26 @@ from ledgerlake.portfolio.holdings import POSITION
 # Exports have no time of day. Taking a day's buys first keeps a day trade from looking like a short sale.
 _BUYS_FIRST = ["transaction_date", "is_sell", "stg_transaction_id"]
 
+# The most days that a round trip of each holding period lasts.
+_HOLDING_PERIODS = {"same_day": 0, "week": 7, "month": 31, "year": 365}
+
 
 def _movements(staging: DataFrame, *columns: str) -> DataFrame:
     return trades(staging, *POSITION, "transaction_date").where(F.col("quantity") != 0).select(
-        *POSITION, "transaction_date", "stg_transaction_id", (~is_buy()).alias("is_sell"), signed_units().alias("change"), *columns
+        *POSITION,
+        "transaction_date",
+        "stg_transaction_id",
+        (~is_buy()).alias("is_sell"),
+        signed_units().alias("change"),
+        *columns,
     )
 
 
 def fifo_lots(staging: DataFrame) -> DataFrame:
     """The units that each buy and sell share when the n-th unit sold is the n-th unit bought.
 
-    Each trade covers a stretch of unit numbers on its side. Walking the starts of all stretches in order, the latest buy
-    and the latest sell so far are the two that meet there, so no buy is ever compared with all sells.
+    Each trade covers a stretch of unit numbers on its side. Walking the starts of all stretches in order, the latest
+    buy and the latest sell so far are the two that meet there, so no buy is ever compared with all sells.
     """
     is_sell, size = F.col("is_sell"), F.abs("change")
     in_time = OrderedGroups.of(_movements(staging, "price"), POSITION, ["transaction_date", "stg_transaction_id"])
@@ -52,8 +60,8 @@ def fifo_lots(staging: DataFrame) -> DataFrame:
     )
 
 
-def average_costs(staging: DataFrame) -> DataFrame:
-    """The cost of each sale by the moving average method, and what remains. Units that were not held cost nothing.
+def costed_sales(staging: DataFrame) -> DataFrame:
+    """Each sale with its cost by the moving average method, and what remains. Units that were not held cost nothing.
 
     A holding that stops at zero is the plain running sum lifted by its deepest deficit so far.
     """
@@ -75,16 +83,22 @@ def average_costs(staging: DataFrame) -> DataFrame:
         )
     )
     cost = F.col("cost_before")
-    return with_previous_value(steps, "kept", "paid", "cost_before").where(is_sell).select(
-        "stg_transaction_id",
-        (before - after).alias("covered_quantity"),
-        (cost * share_of_holding(before - after)).alias("cost_basis"),
-        after,
-        (cost * F.col("kept")).alias("cost_after"),
-        F.col("result").alias("reported_result"),
+    sales = with_previous_value(steps, "kept", "paid", "cost_before").where(is_sell)
+    return sales.withColumns(
+        {
+            "covered_quantity": before - after,
+            "cost_basis": cost * share_of_holding(before - after),
+            "cost_after": cost * F.col("kept"),
+        }
     )
 
 
+def average_costs(staging: DataFrame) -> DataFrame:
+    """The recomputed cost of each sale beside the result that the broker reported for it."""
+    figures = ("covered_quantity", "cost_basis", "units_after", "cost_after")
+    return costed_sales(staging).select("stg_transaction_id", *figures, F.col("result").alias("reported_result"))
+
+
 def trades_in_trips(staging: DataFrame, *columns: str) -> DataFrame:
     """The trades with the ``position`` after each and their ``trip_no``. A trip ends when the position is exactly 0."""
     return (
@@ -108,3 +122,16 @@ def summarize_trips(numbered_trades: DataFrame) -> DataFrame:
         money_total("amount").alias("net_amount"),
         close_date.eqNullSafe(open_date).alias("is_day_trade"),
     )
+
+
+def outcomes_by_holding_period(trips: DataFrame) -> DataFrame:
+    """Per account, how its closed round trips turned out by how long they were held, from day trades to years."""
+    days = F.col("holding_days")
+    period = F.coalesce(*(F.when(days <= most, name) for name, most in _HOLDING_PERIODS.items()), F.lit("longer"))
+    closed = trips.where(days.isNotNull())
+    return closed.groupBy("account", period.alias("holding_period")).agg(
+        F.count("*").alias("trip_count"),
+        F.avg((F.col("net_amount") > 0).cast("int")).alias("win_rate"),
+        F.avg(days).alias("mean_days"),
+        money_total("net_amount").alias("net_amount"),
+    )

@@ -39,7 +39,9 @@ def result_risk(staging: DataFrame, worst_one_in: int = 20) -> DataFrame:
     """Mean, spread and median of the daily results, and the level and mean of the worst of them."""
     result, place, days = F.col("result"), F.col("place"), F.col("days")
     book = Window.partitionBy(*_BOOK)
-    ranked = _daily_results(staging).withColumns({"place": F.row_number().over(book.orderBy(result)), "days": F.count("*").over(book)})
+    ranked = _daily_results(staging).withColumns(
+        {"place": F.row_number().over(book.orderBy(result)), "days": F.count("*").over(book)}
+    )
     middle = F.when((place * 2).between(days, days + 2), result)
     tail = F.when((place - 1) * worst_one_in < days, result)
     return ranked.groupBy(*_BOOK).agg(
@@ -70,7 +72,9 @@ def trailing_performance(staging: DataFrame, window_days: int = 30) -> DataFrame
         trades(staging, "account", "transaction_date")
         .groupBy(*_BOOK, "isin", day)
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumn("leaves", F.least(day + window_days, F.lead(day).over(Window.partitionBy(*_BOOK, "isin").orderBy(day))))
+        .withColumn(
+            "leaves", F.least(day + window_days, F.lead(day).over(Window.partitionBy(*_BOOK, "isin").orderBy(day)))
+        )
     )
     is_entry = F.col("step") == 1
     days = (
@@ -126,7 +130,9 @@ def streaks(staging: DataFrame) -> DataFrame:
 
     def longest(name: str) -> list[Column]:
         best = F.min(F.when(outcome == name, F.struct(-F.col("length"), "start", "length")))
-        return [F.coalesce(best["length"], F.lit(0)).alias(f"longest_{name}"), best["start"].alias(f"longest_{name}_start")]
+        return [
+            F.coalesce(best["length"], F.lit(0)).alias(f"longest_{name}"), best["start"].alias(f"longest_{name}_start")
+        ]
 
     return runs.groupBy("account").agg(
         F.count("*").alias("streak_count"),

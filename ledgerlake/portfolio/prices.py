@@ -33,7 +33,7 @@ def daily_prices(staging: DataFrame) -> DataFrame:
 
 
 def exchange_rates(bronze: DataFrame) -> DataFrame:
-    """Per currency pair and day, the rates quoted on the raw rows. Staging drops that field, so bronze is the source."""
+    """Per currency pair and day, the rates quoted on the raw rows. Staging does not keep that field."""
 
     def currency(column: str) -> Column:
         code = F.upper(F.trim(column))
@@ -74,5 +74,8 @@ def amounts_in_sek(staging: DataFrame, rates: DataFrame) -> DataFrame:
         "stg_transaction_id",
         "rate_date",
         "sek_rate",
-        *((F.col(column) * F.col("sek_rate")).cast("decimal(18,2)").alias(f"{column}_sek") for column in ("amount", "result")),
+        *(
+            (F.col(column) * F.col("sek_rate")).cast("decimal(18,2)").alias(f"{column}_sek")
+            for column in ("amount", "result")
+        ),
     )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.portfolio import holdings, lots, performance, prices, returns
+from ledgerlake.portfolio import holdings, lots, performance, prices, returns, taxes
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.snapshot import Snapshot
-from ledgerlake.warehouse.store import Warehouse
 
 
 def daily_cash_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +66,8 @@ def open_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_end_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored snapshots of every account's holdings at each month end."""
-    return Warehouse.scratch(spark).store("gold.month_end_holdings", holdings.month_end_positions(Snapshot(spark, folder).staging))
+    snapshot = Snapshot(spark, folder)
+    return snapshot.results.store("gold.month_end_holdings", holdings.month_end_positions(snapshot.staging))
 
 
 def fifo_lot_matching(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +85,17 @@ def round_trips(spark: SparkSession, folder: str) -> DataFrame:
     return lots.summarize_trips(lots.trades_in_trips(Snapshot(spark, folder).staging))
 
 
+def result_by_holding_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether an account does better on day trades or on what it holds for weeks, months or years."""
+    return lots.outcomes_by_holding_period(round_trips(spark, folder))
+
+
+def yearly_capital_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's proceeds, average cost and gain in SEK per year and instrument, as a tax return needs them."""
+    snapshot = Snapshot(spark, folder)
+    return taxes.capital_gains(snapshot.staging, prices.exchange_rates(snapshot.bronze))
+
+
 def opposite_direction_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which an account held bull and bear certificates on one asset."""
     snapshot = Snapshot(spark, folder)

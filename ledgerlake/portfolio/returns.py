@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.bookings import having_values, is_buy, is_trade, money, money_total, ratio, signed_units, units
+from ledgerlake.functions.bookings import (
+    having_values,
+    is_buy,
+    is_trade,
+    money,
+    money_total,
+    ratio,
+    signed_units,
+    units,
+)
 from ledgerlake.operators.joins import lookup, lookup_as_of
 from ledgerlake.portfolio.holdings import POSITION
 from ledgerlake.portfolio.prices import with_home_rate
@@ -24,15 +33,23 @@ def _log_growth(flows: Column, last_outlay: Column, bounds: tuple[Column, Column
     """
 
     def present_value(x: Column) -> Column:
-        return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow["amount"] * F.exp(x * (last_outlay - flow["day"])))
+        return F.aggregate(
+            flows, F.lit(0.0), lambda total, flow: total + flow["amount"] * F.exp(x * (last_outlay - flow["day"]))
+        )
 
     def halve(bracket: Column, _: Column) -> Column:
         low, high = bracket[0], bracket[1]
         middle = (low + high) / 2
-        return F.when(low == high, bracket).when(present_value(middle) > 0, F.array(middle, high)).otherwise(F.array(low, middle))
+        return (
+            F.when(low == high, bracket)
+            .when(present_value(middle) > 0, F.array(middle, high))
+            .otherwise(F.array(low, middle))
+        )
 
     start = F.array(F.least(*bounds), F.greatest(*bounds))
-    return F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), start, halve, lambda bracket: (bracket[0] + bracket[1]) / 2)
+    return F.aggregate(
+        F.array_repeat(F.lit(0), _BISECTIONS), start, halve, lambda bracket: (bracket[0] + bracket[1]) / 2
+    )
 
 
 def money_weighted_returns(staging: DataFrame) -> DataFrame:
@@ -62,7 +79,7 @@ def money_weighted_returns(staging: DataFrame) -> DataFrame:
         )
         .where((F.col("held") == 0) & (F.col("last_outlay") < F.col("first_receipt")))
     )
-    # The money was at work for no longer than from the first flow to the last, and no shorter than between the two sides.
+    # The money was at work at most from the first flow to the last, and at least between the two sides.
     log_gain = F.log(ratio(F.col("returned"), F.col("invested")))
     bounds = (log_gain / F.datediff("last_date", "first_date"), log_gain / F.datediff("first_receipt", "last_outlay"))
     growth = F.exp(_log_growth(F.col("flows"), F.unix_date("last_outlay"), bounds))
@@ -70,17 +87,23 @@ def money_weighted_returns(staging: DataFrame) -> DataFrame:
 
 
 def _bookings_in_sek(staging: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per booking: its ``cash`` in SEK, the ``change`` in units with their ``unit_value``, and whether it ``is_external``."""
+    """Per booking: ``cash`` in SEK, the ``change`` in units, their ``unit_value``, and whether it ``is_external``."""
     bookings = having_values(staging, "transaction_date").fillna({"transaction_currency": HOME_CURRENCY})
-    for currency, column, name in (("transaction_currency", "amount", "booked"), ("instrument_currency", "price", "quoted")):
+    for currency, column, name in (
+        ("transaction_currency", "amount", "booked"), ("instrument_currency", "price", "quoted")
+    ):
         in_sek = (F.col(column) * F.col("sek_rate")).cast("double")
         bookings = with_home_rate(bookings, rates, currency).withColumn(name, in_sek).drop("sek_rate", "rate_date")
     kind, booked, quoted = F.col("transaction_type"), F.col("booked"), F.when(F.col("quoted") > 0, F.col("quoted"))
     paid_per_unit = F.try_divide(F.abs(booked), units())
     agree = F.try_divide(paid_per_unit, quoted).between(1 / _TOLERATED_MISMATCH, _TOLERATED_MISMATCH)
-    can_be_valued = F.coalesce(is_trade() & F.col("isin").isNotNull() & (paid_per_unit > 0) & (quoted.isNull() | agree), F.lit(False))
+    can_be_valued = F.coalesce(
+        is_trade() & F.col("isin").isNotNull() & (paid_per_unit > 0) & (quoted.isNull() | agree), F.lit(False)
+    )
     cash = (
-        F.when(is_buy() | (kind == WITHDRAWAL), -F.abs(booked)).when(is_trade() | (kind == DEPOSIT), F.abs(booked)).otherwise(booked)
+        F.when(is_buy() | (kind == WITHDRAWAL), -F.abs(booked))
+        .when(is_trade() | (kind == DEPOSIT), F.abs(booked))
+        .otherwise(booked)
     )
     is_income_or_cost = kind.isin(DIVIDEND, INTEREST, TAX, CHARGE)
     return bookings.where(booked.isNotNull()).select(
@@ -98,7 +121,9 @@ def _floored(changes: DataFrame, change: str, window: WindowSpec) -> DataFrame:
     return (
         changes.withColumn("net", F.sum(change).over(window))
         .withColumn("deficit", F.greatest(-F.min("net").over(window), F.lit(0)))
-        .withColumns({"level": F.col("net") + F.col("deficit"), "top_up": F.col("deficit") - F.lag("deficit", 1, 0).over(window)})
+        .withColumns(
+            {"level": F.col("net") + F.col("deficit"), "top_up": F.col("deficit") - F.lag("deficit", 1, 0).over(window)}
+        )
     )
 
 
@@ -107,8 +132,8 @@ def time_weighted_returns(staging: DataFrame, rates: DataFrame) -> DataFrame:
 
     The account is valued, as cash plus holdings at the latest traded prices, just before and after every day on which
     money moved, and the growth of the periods in between is chained. Money comes in at the start of its day and leaves
-    at the end. Histories are incomplete, so what the bookings cannot explain counts as moved rather than earned: cash that
-    an account spent without having it, units that it sold without having them, and bookings that cannot be valued.
+    at the end. Histories are incomplete, so what the bookings cannot explain counts as moved rather than earned: cash
+    that an account spent without having it, units that it sold without having them, and bookings that cannot be valued.
     """
     day, cash, top_up = F.col("transaction_date"), F.col("cash"), F.col("top_up")
     bookings = materialize(_bookings_in_sek(staging, rates))
@@ -121,15 +146,25 @@ def time_weighted_returns(staging: DataFrame, rates: DataFrame) -> DataFrame:
     owned = having_values(bookings, "account")
 
     by_position = Window.partitionBy(*POSITION).orderBy(day)
-    position_days = having_values(owned, "change").groupBy(*POSITION, day).agg(F.sum("change").alias("change"), F.avg("unit_value").alias("unit_value"))
-    holdings = materialize(_floored(position_days, "change", by_position).withColumn("next_change", F.lead(day).over(by_position)))
+    position_days = (
+        having_values(owned, "change")
+        .groupBy(*POSITION, day)
+        .agg(F.sum("change").alias("change"), F.avg("unit_value").alias("unit_value"))
+    )
+    holdings = materialize(
+        _floored(position_days, "change", by_position).withColumn("next_change", F.lead(day).over(by_position))
+    )
 
     by_account = Window.partitionBy("account").orderBy(day)
     moved = F.when(F.col("is_external"), cash).otherwise(0.0)
     cash_days = owned.groupBy("account", day).agg(
-        F.sum(cash).alias("cash"), F.sum(F.greatest(moved, F.lit(0.0))).alias("paid_in"), F.sum(F.greatest(-moved, F.lit(0.0))).alias("paid_out")
+        F.sum(cash).alias("cash"),
+        F.sum(F.greatest(moved, F.lit(0.0))).alias("paid_in"),
+        F.sum(F.greatest(-moved, F.lit(0.0))).alias("paid_out"),
+    )
+    cash_days = _floored(cash_days, "cash", by_account).select(
+        "account", day, "level", (F.col("paid_in") + top_up).alias("paid_in"), "paid_out"
     )
-    cash_days = _floored(cash_days, "cash", by_account).select("account", day, "level", (F.col("paid_in") + top_up).alias("paid_in"), "paid_out")
     brought_in = holdings.where(top_up > 0).select("account", day, (top_up * F.col("unit_value")).alias("paid_in"))
 
     money_moved = (F.col("paid_in") > 0) | (F.col("paid_out") > 0)
@@ -139,7 +174,12 @@ def time_weighted_returns(staging: DataFrame, rates: DataFrame) -> DataFrame:
     valuations = materialize(
         movements.unionByName(marks, allowMissingColumns=True)
         .groupBy("account", day)
-        .agg(F.max("level").alias("level"), F.sum("paid_in").alias("paid_in"), F.sum("paid_out").alias("paid_out"), F.bool_or("is_valued").alias("is_valued"))
+        .agg(
+            F.max("level").alias("level"),
+            F.sum("paid_in").alias("paid_in"),
+            F.sum("paid_out").alias("paid_out"),
+            F.bool_or("is_valued").alias("is_valued"),
+        )
         .withColumn("cash", F.last("level", ignorenulls=True).over(by_account))
         .where("is_valued")
     )

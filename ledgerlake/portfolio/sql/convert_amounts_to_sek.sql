@@ -1,3 +1,4 @@
+-- Every booking's amount and result in SEK.
 SELECT
     stg_transaction_id,
     rate_date,
@@ -5,4 +6,6 @@ SELECT
     round(amount::DECIMAL(20, 2) * sek_rate, 2) AS amount_sek,
     round(result::DECIMAL(20, 2) * sek_rate, 2) AS result_sek
 FROM stg_transactions
-ASOF LEFT JOIN (FROM $daily_exchange_rates WHERE to_currency = 'SEK') ON from_currency = transaction_currency AND rate_date <= transaction_date
+ASOF LEFT JOIN (FROM $daily_exchange_rates WHERE to_currency = 'SEK')
+    ON from_currency = transaction_currency
+    AND rate_date <= transaction_date

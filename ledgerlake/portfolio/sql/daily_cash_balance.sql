@@ -1,3 +1,4 @@
+-- Each account's cash balance over time.
 WITH days AS (
     SELECT
         account, transaction_currency, transaction_date,

@@ -1,3 +1,4 @@
+-- Daily exchange rates, recovered from the raw rows.
 WITH quotes AS (
     SELECT
         upper(trim(instrumentvaluta, ' ')) AS from_currency,
@@ -15,6 +16,8 @@ SELECT
     max(rate) AS high_rate,
     median(rate::DECIMAL(13, 7)) AS median_rate
 FROM quotes
-WHERE regexp_full_match(from_currency, '[A-Z]{3}') AND regexp_full_match(to_currency, '[A-Z]{3}') AND from_currency != to_currency
+WHERE regexp_full_match(from_currency, '[A-Z]{3}')
+    AND regexp_full_match(to_currency, '[A-Z]{3}')
+    AND from_currency != to_currency
     AND year(rate_date) > 0 AND rate > 0 AND rate < 1000000
 GROUP BY ALL

@@ -1,3 +1,4 @@
+-- Daily volume, price range and volume-weighted price of each instrument.
 WITH days AS (
     SELECT
         isin, transaction_date,
@@ -11,6 +12,9 @@ WITH days AS (
     WHERE isin IS NOT NULL AND transaction_date IS NOT NULL AND price > 0 AND units > 0
     GROUP BY ALL
 )
-SELECT *, lag(transaction_date) OVER history AS previous_date, average_price / lag(average_price) OVER history AS price_ratio
+SELECT
+    *,
+    lag(transaction_date) OVER history AS previous_date,
+    average_price / lag(average_price) OVER history AS price_ratio
 FROM days
 WINDOW history AS (PARTITION BY isin ORDER BY transaction_date)

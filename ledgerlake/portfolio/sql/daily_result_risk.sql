@@ -1,3 +1,4 @@
+-- How much each account's daily result varies, and how bad its worst days are.
 SELECT
     account, transaction_currency,
     count(*) AS day_count,

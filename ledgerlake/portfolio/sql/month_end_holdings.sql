@@ -1,6 +1,10 @@
+-- The stored snapshots of every account's holdings at each month end.
 WITH dated AS (FROM $trades WHERE isin IS NOT NULL AND transaction_date IS NOT NULL),
 month_ends AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(transaction_date)), max(transaction_date), INTERVAL 1 MONTH))) AS month_end
+    SELECT
+        last_day(
+            unnest(generate_series(date_trunc('month', min(transaction_date)), max(transaction_date), INTERVAL 1 MONTH))
+        ) AS month_end
     FROM dated
 ),
 held AS (
@@ -11,7 +15,10 @@ held AS (
     GROUP BY ALL
 ),
 closes AS (
-    SELECT isin, transaction_date, arg_max(price, stg_transaction_id) AS last_price FROM dated WHERE price > 0 GROUP BY ALL
+    SELECT isin, transaction_date, arg_max(price, stg_transaction_id) AS last_price
+    FROM dated
+    WHERE price > 0
+    GROUP BY ALL
 )
 SELECT held.*, last_price, held_quantity * last_price AS market_value
 FROM held

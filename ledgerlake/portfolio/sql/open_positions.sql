@@ -1,5 +1,9 @@
+-- What each account still holds, at the latest traded prices.
 WITH held AS (
-    SELECT account, isin, sum(change)::BIGINT AS held_quantity FROM $trades WHERE account IS NOT NULL AND isin IS NOT NULL GROUP BY ALL
+    SELECT account, isin, sum(change)::BIGINT AS held_quantity
+    FROM $trades
+    WHERE account IS NOT NULL AND isin IS NOT NULL
+    GROUP BY ALL
 ),
 latest AS (
     SELECT isin, price AS last_price, transaction_date AS price_date, instrument_currency AS price_currency

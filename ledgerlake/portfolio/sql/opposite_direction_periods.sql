@@ -1,3 +1,4 @@
+-- The periods in which an account held bull and bear certificates on one asset.
 WITH changes AS (
     SELECT account, isin, asset, direction, transaction_date, sum(change) AS change
     FROM $movements
@@ -15,7 +16,11 @@ stretches AS (
 ),
 opposed AS (
     SELECT account, asset, day
-    FROM (SELECT *, unnest(generate_series(transaction_date, until, INTERVAL 1 DAY))::DATE AS day FROM stretches WHERE held > 0)
+    FROM (
+        SELECT *, unnest(generate_series(transaction_date, until, INTERVAL 1 DAY))::DATE AS day
+        FROM stretches
+        WHERE held > 0
+    )
     GROUP BY ALL
     HAVING count(DISTINCT direction) = 2
 )

@@ -1,3 +1,4 @@
+-- Each account's result, fees, win rate and breadth over the trailing 30 days.
 WITH dated AS (FROM $trades WHERE account IS NOT NULL AND transaction_date IS NOT NULL)
 SELECT
     d.account, d.transaction_currency, d.transaction_date,

@@ -1,3 +1,4 @@
+-- Each account's trading in an instrument, cut into trips from flat to flat.
 WITH positions AS (
     SELECT *, sum(change) OVER history AS position, row_number() OVER history AS row_no
     FROM $movements

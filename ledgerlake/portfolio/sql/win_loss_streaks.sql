@@ -1,14 +1,22 @@
+-- Each account's longest and current runs of wins and losses.
 WITH closed AS (
     SELECT
         account, transaction_date, stg_transaction_id,
         ['loss', 'flat', 'win'][sign(result) + 2] AS outcome,
-        sign(result) IS DISTINCT FROM lag(sign(result)) OVER (PARTITION BY account ORDER BY transaction_date, stg_transaction_id) AS starts
+        sign(result) IS DISTINCT FROM lag(sign(result)) OVER (
+            PARTITION BY account ORDER BY transaction_date, stg_transaction_id
+        ) AS starts
     FROM $trades
     WHERE account IS NOT NULL AND transaction_date IS NOT NULL AND result IS NOT NULL
 ),
 streaks AS (
     SELECT account, outcome, streak_no, count(*) AS length, min(transaction_date) AS start
-    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY account ORDER BY transaction_date, stg_transaction_id) AS streak_no FROM closed)
+    FROM (
+        SELECT
+            *,
+            sum(starts::INT) OVER (PARTITION BY account ORDER BY transaction_date, stg_transaction_id) AS streak_no
+        FROM closed
+    )
     GROUP BY ALL
 )
 SELECT

@@ -15,10 +15,14 @@ from ledgerlake.schema import DIVIDEND
 def amount_mismatches(staging: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """Single-currency trades whose amount is not what quantity, price and fee come to."""
     amount, expected = F.col("amount"), F.col("expected_amount")
-    checkable = trades(staging, "quantity", "price", "amount").where(F.col("transaction_currency") == F.col("instrument_currency"))
+    checkable = trades(staging, "quantity", "price", "amount").where(
+        F.col("transaction_currency") == F.col("instrument_currency")
+    )
     computed = -(F.col("quantity") * F.col("price")) - F.coalesce("fee", F.lit(0))
     return (
-        checkable.select("stg_transaction_id", "account", amount, computed.cast("decimal(24,4)").alias("expected_amount"))
+        checkable.select(
+            "stg_transaction_id", "account", amount, computed.cast("decimal(24,4)").alias("expected_amount")
+        )
         .withColumn("difference", (amount - expected).cast("decimal(24,4)"))
         .where(F.abs("difference") > tolerance)
         .withColumn("finding", F.when(F.signum(amount) * F.signum(expected) < 0, "sign").otherwise("size"))
@@ -48,7 +52,7 @@ def price_outliers(staging: DataFrame, factor: int = 5, min_peers: int = 3) -> D
 
 
 def dividend_holdings(staging: DataFrame) -> DataFrame:
-    """Each dividend's quantity beside what the account held the day before; a difference hints at a lost or doubled trade."""
+    """Each dividend's quantity beside the holding of the day before. A difference hints at a lost or doubled trade."""
     position_day = ["account", "isin", "transaction_date"]
     bookings = having_values(staging, *position_day)
     is_dividend = F.col("transaction_type") == DIVIDEND
@@ -56,7 +60,11 @@ def dividend_holdings(staging: DataFrame) -> DataFrame:
     days = bookings.where(is_dividend | is_counted).groupBy(*position_day).agg(
         F.sum(F.when(is_counted, signed_units())).alias("change"), F.bool_or(is_dividend).alias("has_dividend")
     )
-    earlier = Window.partitionBy("account", "isin").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("account", "isin")
+        .orderBy("transaction_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     holdings = days.select(
         *position_day,
         "has_dividend",
@@ -64,7 +72,12 @@ def dividend_holdings(staging: DataFrame) -> DataFrame:
         F.max(F.when(F.col("change").isNotNull(), F.col("transaction_date"))).over(earlier).alias("last_trade_date"),
     ).where("has_dividend")
     held, quantity = F.col("held_quantity"), F.col("quantity")
-    status = F.when(held <= 0, "not_held").when(quantity.isNull(), "no_quantity").when(quantity == held, "matches").otherwise("differs")
+    status = (
+        F.when(held <= 0, "not_held")
+        .when(quantity.isNull(), "no_quantity")
+        .when(quantity == held, "matches")
+        .otherwise("differs")
+    )
     return lookup(bookings.where(is_dividend), holdings, position_day).select(
         "stg_transaction_id", quantity.alias("dividend_quantity"), held, "last_trade_date", status.alias("status")
     )

@@ -7,8 +7,8 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.numbering import with_row_number
 from ledgerlake.plans.bronze import new_files
 from ledgerlake.schema import HEADERS, RAW_COLUMNS
-from ledgerlake.scratch import materialize
-from ledgerlake.sources.exports import READABLE, ExportScan, decoded, file_report, parse_lines
+from ledgerlake.scratch import materialize, materialize_observed
+from ledgerlake.sources.exports import READABLE, decoded, file_report, parse_lines, tally_pieces
 from ledgerlake.sources.landing import is_export
 from ledgerlake.warehouse.store import Warehouse
 
@@ -24,9 +24,9 @@ def load_queue(listing: DataFrame, bronze: DataFrame) -> DataFrame:
     return queue.withColumn("new_files", F.lit(queue.count()).cast("bigint"))
 
 
-def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def quarantine_files(warehouse: Warehouse, pieces: DataFrame) -> DataFrame:
     """Store the unreadable exports with the reason in ``ops.quarantined_files``, and return every file's status."""
-    report = materialize(file_report(parse_lines(files)))
+    report = materialize(file_report(tally_pieces(parse_lines(pieces))))
     unreadable = report.where(~F.col("status").isin(*READABLE, "not_csv"))
     warehouse.store("ops.quarantined_files", unreadable.select("file_name", F.col("status").alias("reason")))
     return report
@@ -40,7 +40,9 @@ def header_audit(files: DataFrame) -> DataFrame:
     first_line = F.regexp_extract(decoded(F.col("content")), _FIRST_LINE, 1)
     unquoted = F.transform(F.split(first_line, ";"), lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
     exports = files.where(is_export(F.col("file_name")))
-    headers = materialize(exports.select("file_name", F.when(first_line != "", F.array_join(unquoted, ";")).alias("header")))
+    headers = materialize(
+        exports.select("file_name", F.when(first_line != "", F.array_join(unquoted, ";")).alias("header"))
+    )
     headers = headers.where(F.col("header").isNotNull())
 
     names, expected = F.split("header", ";"), F.lit(HEADERS)
@@ -66,41 +68,61 @@ def header_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def preview(scan: ExportScan, size: int = 5) -> DataFrame:
-    """The first records in load order, with the numbers of all records and of the files that have any."""
-    total_rows, total_files = scan.report.agg(F.sum("record_count"), F.count_if(F.col("record_count") > 0)).first()
-    load_order = ["source_file", "record_no"]
-    first = scan.records.where(F.col("record_no") <= size).orderBy(*load_order).limit(size)
-    return first.select(
+def preview(pieces: DataFrame, size: int = 5) -> DataFrame:
+    """The first records in load order, with the numbers of all records and of the files that have any. One pass."""
+    leading = F.collect_list(F.when(F.col("line_no").between(1, size), F.struct("line_no", *RAW_COLUMNS)))
+    tallies, totals = materialize_observed(
+        tally_pieces(parse_lines(pieces), leading.alias("leading")).where(F.col("status") == "ok"),
+        total_rows=F.sum("piece_records"),
+        total_files=F.count_if(F.col("piece") == 0),
+    )
+    load_order = ["source_file", "piece", "line_no"]
+    records = tallies.select(F.col("file_name").alias("source_file"), "piece", F.inline("leading"))
+    first_records = records.orderBy(*load_order).limit(size)
+    return first_records.select(
         F.row_number().over(Window.orderBy(*load_order)).alias("preview_no"),
         "source_file",
         *RAW_COLUMNS,
-        F.lit(total_rows).cast("bigint").alias("total_rows"),
-        F.lit(total_files).cast("bigint").alias("total_files"),
+        *(F.lit(totals[name]).cast("bigint").alias(name) for name in ("total_rows", "total_files")),
     )
 
 
-def _inferred_type(column: str) -> Column:
-    """Aggregate over a file's values. Whole numbers with a gap among them are floats, as in a pandas frame."""
-    value = F.col(column)
-    fit = (
+def _narrowest_type(value: Column) -> Column:
+    """The place in ``_TYPES`` of the first type that the value fits."""
+    return (
         F.when(value.isNull(), _TYPES.index("empty"))
-        .when(value.rlike(r"\A-?[0-9]++\z"), _TYPES.index("integer"))
-        .when(value.rlike(r"\A-?[0-9]++\.[0-9]++\z"), _TYPES.index("float"))
-        .otherwise(_TYPES.index("text"))
+        .when(~value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z"), _TYPES.index("text"))
+        .when(value.contains("."), _TYPES.index("float"))
+        .otherwise(_TYPES.index("integer"))
     )
-    widest = F.lit(list(_TYPES))[F.max(fit)]
-    return F.when((widest == "integer") & (F.count(value) < F.count("*")), "float").otherwise(widest)
 
 
-def column_type_drift(records: DataFrame) -> DataFrame:
-    """For each column, how many files would be read as each type if types were guessed file by file."""
-    per_file = records.groupBy("source_file").agg(
-        F.count("*").alias("records"), *(_inferred_type(column).alias(column) for column in RAW_COLUMNS)
+def column_type_drift(pieces: DataFrame) -> DataFrame:
+    """For each column, how many readable files would have each type if types were guessed file by file. One pass.
+
+    Whole numbers with a gap among them are floats, as in a pandas frame.
+    """
+    columns = [
+        F.struct(F.max(_narrowest_type(F.col(name))).alias("widest"), F.count(name).alias("values")).alias(name)
+        for name in RAW_COLUMNS
+    ]
+    files = (
+        parse_lines(pieces)
+        .where((F.col("line_no") > 0) | F.col("fault").isNotNull())
+        .groupBy("file_name")
+        .agg(F.count("*").alias("records"), F.count("fault").alias("faults"), *columns)
+        .where(F.col("faults") == 0)
     )
+    widest = F.lit(list(_TYPES))[F.col("seen.widest")]
+    inferred = F.when((widest == "integer") & (F.col("seen.values") < F.col("records")), "float").otherwise(widest)
+    most_files = F.max("file_count").over(Window.partitionBy("column_name"))
     return (
-        per_file.unpivot(["source_file", "records"], RAW_COLUMNS, "column_name", "inferred_type")
-        .groupBy("column_name", "inferred_type")
-        .agg(F.count("*").alias("file_count"), F.sum("records").alias("record_count"), F.min("source_file").alias("first_file"))
-        .withColumn("is_commonest", F.col("file_count") == F.max("file_count").over(Window.partitionBy("column_name")))
+        files.unpivot(["file_name", "records"], RAW_COLUMNS, "column_name", "seen")
+        .groupBy("column_name", inferred.alias("inferred_type"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("records").alias("record_count"),
+            F.min("file_name").alias("first_file"),
+        )
+        .withColumn("is_commonest", F.col("file_count") == most_files)
     )

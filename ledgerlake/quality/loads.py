@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import each_day
 from ledgerlake.schema import MAX_LENGTHS, RAW_COLUMNS, STAGED_FIELDS
+from ledgerlake.scratch import materialize
 from ledgerlake.silver.staging import pending_rows, row_violations
 
 _WEEK_DAYS = 7
@@ -15,7 +16,11 @@ _WEEK_DAYS = 7
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, blanks, padding, variety, length and commonest value of each raw text column, in one scan."""
     value, copies = F.col("value"), F.col("copies")
-    values = bronze.unpivot([], RAW_COLUMNS, "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    values = (
+        bronze.unpivot([], RAW_COLUMNS, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("copies"))
+    )
     # Keeps a row for every column when bronze is empty.
     every_column = bronze.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(RAW_COLUMNS)), F.lit(None).cast("string"), F.lit(0)
@@ -72,11 +77,13 @@ def constraint_report(staging: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def reconciliation(bronze: DataFrame, staging: DataFrame) -> DataFrame:
-    """Per source file, how many bronze rows were staged never, once or more, and how many staged rows outlived bronze."""
+    """Per source file, the bronze rows staged never, once or more, and the staged rows that outlived bronze."""
     raw = bronze.select("raw_id", "source_file")
     staged = staging.groupBy(F.col("bronze_raw_id").alias("raw_id"), "source_file").agg(F.count("*").alias("copies"))
     times_staged = staged.groupBy("raw_id").agg(F.sum("copies").alias("times"))
-    in_bronze = raw.join(times_staged, "raw_id", "left").select("source_file", F.coalesce("times", F.lit(0)).alias("times"))
+    in_bronze = raw.join(times_staged, "raw_id", "left").select(
+        "source_file", F.coalesce("times", F.lit(0)).alias("times")
+    )
     orphans = staged.join(raw, "raw_id", "left_anti").select("source_file", "copies")
     times = F.col("times")
     counts = in_bronze.unionByName(orphans, allowMissingColumns=True).groupBy("source_file").agg(
@@ -102,21 +109,22 @@ def daily_ingest(staging: DataFrame) -> DataFrame:
     Lags are whole days, so the exact median keeps no more values per day than the calendar has.
     """
     load_date = F.col("load_date")
-    loads = staging.withColumn("load_date", F.col("loaded_at").cast("date")).withColumn("lag", F.datediff(load_date, "transaction_date"))
-    files = loads.groupBy(load_date).agg(F.count_distinct("source_file").alias("file_count"))
-    rows = loads.groupBy(load_date).agg(F.count("*").alias("row_count"), F.median("lag").alias("median_lag"), F.max("lag").alias("max_lag"))
+    loads = staging.withColumn("load_date", F.col("loaded_at").cast("date")).groupBy(load_date)
+    lag = F.datediff(load_date, "transaction_date")
+    files = loads.agg(F.count_distinct("source_file").alias("file_count"))
+    rows = loads.agg(F.count("*").alias("row_count"), F.median(lag).alias("median_lag"), F.max(lag).alias("max_lag"))
+    load_days = materialize(files.join(rows, "load_date"))
     week_before = (
-        rows.select(each_day(load_date + 1, load_date + _WEEK_DAYS).alias("load_date"), "row_count")
+        load_days.select(each_day(load_date + 1, load_date + _WEEK_DAYS).alias("load_date"), "row_count")
         .groupBy(load_date)
         .agg(F.sum("row_count").alias("week_rows"))
     )
-    span = loads.agg(F.min(load_date).alias("first_date"), F.max(load_date).alias("last_date"))
+    span = load_days.agg(F.min(load_date).alias("first_date"), F.max(load_date).alias("last_date"))
     days = span.select("first_date", each_day(F.col("first_date"), F.col("last_date")).alias("load_date"))
     days_before = F.least(F.datediff(load_date, "first_date"), F.lit(_WEEK_DAYS))
     return (
-        days.join(files, "load_date", "left")
-        .join(rows, "load_date", "left")
+        days.join(load_days, "load_date", "left")
         .join(week_before, "load_date", "left")
         .fillna(0, ["file_count", "row_count", "week_rows"])
-        .select(load_date, "file_count", "row_count", "median_lag", "max_lag", F.try_divide("week_rows", days_before).alias("prior_week_mean"))
+        .select(*load_days.columns, F.try_divide("week_rows", days_before).alias("prior_week_mean"))
     )

@@ -71,8 +71,8 @@ def overlapping_pairs(bronze: DataFrame) -> DataFrame:
 def without_reexports(staging: DataFrame) -> DataFrame:
     """Each booking as often as the file that holds it most often has it, with the number of ``copies_dropped``.
 
-    Equal rows within one file are separate bookings, so they are numbered; of the n-th ones in all files, the one loaded
-    first stays.
+    Equal rows within one file are separate bookings, so they are numbered; of the n-th ones in all files, the one
+    loaded first stays.
     """
     within_file = OrderedGroups.of(staging, [*BOOKING_COLUMNS, "source_file"], ["stg_transaction_id"])
     numbered = within_file.accumulate(occurrence_no=running_sum(F.lit(1))).rows
@@ -94,7 +94,9 @@ def coverage_gaps(staging: DataFrame, min_days: int = 31) -> DataFrame:
     )
     # The least of these reaches furthest, and has the lowest name among those that do.
     reach = F.struct((-F.unix_date("last_date")).alias("rank"), "source_file", "last_date")
-    starts = spans.groupBy("account", "first_date").agg(F.min("source_file").alias("file_after"), F.min(reach).alias("reach"))
+    starts = spans.groupBy("account", "first_date").agg(
+        F.min("source_file").alias("file_after"), F.min(reach).alias("reach")
+    )
     earlier = Window.partitionBy("account").orderBy("first_date").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.col("covered")
     return (

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.quality import bookings, exports, loads, overlaps
-from ledgerlake.sources.exports import ExportScan
+from ledgerlake.sources.exports import archived_files
 from ledgerlake.sources.snapshot import Snapshot
-from ledgerlake.warehouse.store import Warehouse
 
 
 def discover_new_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +17,8 @@ def discover_new_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing file's status and record count. The unreadable ones are stored in a quarantine list."""
-    return exports.quarantine_files(Warehouse.scratch(spark), Snapshot(spark, folder).export_files)
+    snapshot = Snapshot(spark, folder)
+    return exports.quarantine_files(snapshot.results, archived_files(snapshot.export_files))
 
 
 def export_header_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +28,12 @@ def export_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five records of the exports and the number of all."""
-    return exports.preview(ExportScan(Snapshot(spark, folder).export_files))
+    return exports.preview(archived_files(Snapshot(spark, folder).export_files))
 
 
 def infer_export_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """How the type of each column drifts between exports."""
-    return exports.column_type_drift(ExportScan(Snapshot(spark, folder).export_files).records)
+    return exports.column_type_drift(archived_files(Snapshot(spark, folder).export_files))
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +65,11 @@ def overlapping_export_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_reexported_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store staging without the copies that overlapping exports brought, and list the kept rows."""
-    kept = Warehouse.scratch(spark).store("silver.distinct_bookings", overlaps.without_reexports(Snapshot(spark, folder).staging))
-    return kept.select("stg_transaction_id", "source_file", "account", "transaction_date", "amount", "occurrence_no", "copies_dropped")
+    snapshot = Snapshot(spark, folder)
+    kept = snapshot.results.store("silver.distinct_bookings", overlaps.without_reexports(snapshot.staging))
+    return kept.select(
+        "stg_transaction_id", "source_file", "account", "transaction_date", "amount", "occurrence_no", "copies_dropped"
+    )
 
 
 def export_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:

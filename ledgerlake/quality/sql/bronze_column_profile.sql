@@ -1,12 +1,17 @@
+-- A profile of every raw text column.
 WITH columns AS (
     SELECT unnest([
-        'datum', 'konto', 'typ_av_transaktion', 'vardepapper_beskrivning', 'antal', 'kurs', 'belopp', 'transaktionsvaluta',
+        'datum', 'konto', 'typ_av_transaktion', 'vardepapper_beskrivning',
+        'antal', 'kurs', 'belopp', 'transaktionsvaluta',
         'courtage', 'valutakurs', 'instrumentvaluta', 'isin', 'resultat'
     ]) AS column_name
 ),
 fields AS (
     SELECT column_name, text, count(*) OVER (PARTITION BY column_name, text) AS copies
-    FROM (UNPIVOT bronze_transactions ON COLUMNS(* EXCLUDE (raw_id, source_file, loaded_at)) INTO NAME column_name VALUE text)
+    FROM (
+        UNPIVOT bronze_transactions
+            ON COLUMNS(* EXCLUDE (raw_id, source_file, loaded_at)) INTO NAME column_name VALUE text
+    )
 )
 SELECT
     column_name,

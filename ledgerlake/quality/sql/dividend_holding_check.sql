@@ -1,3 +1,4 @@
+-- Each dividend against the holding of the day before.
 SELECT
     d.stg_transaction_id,
     d.quantity AS dividend_quantity,
@@ -10,6 +11,13 @@ SELECT
         ELSE 'differs'
     END AS status
 FROM stg_transactions d
-LEFT JOIN $trades t ON t.account = d.account AND t.isin = d.isin AND t.transaction_date < d.transaction_date AND t.quantity IS NOT NULL
-WHERE d.transaction_type = 'Utdelning' AND d.account IS NOT NULL AND d.isin IS NOT NULL AND d.transaction_date IS NOT NULL
+LEFT JOIN $trades t
+    ON t.account = d.account
+    AND t.isin = d.isin
+    AND t.transaction_date < d.transaction_date
+    AND t.quantity IS NOT NULL
+WHERE d.transaction_type = 'Utdelning'
+    AND d.account IS NOT NULL
+    AND d.isin IS NOT NULL
+    AND d.transaction_date IS NOT NULL
 GROUP BY 1, 2

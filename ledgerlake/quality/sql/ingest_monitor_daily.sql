@@ -1,5 +1,7 @@
+-- Files, rows and lateness of the loads, day by day.
 WITH days AS (
-    SELECT unnest(generate_series(min(loaded_at::DATE), max(loaded_at::DATE), INTERVAL 1 DAY))::DATE AS load_date FROM stg_transactions
+    SELECT unnest(generate_series(min(loaded_at::DATE), max(loaded_at::DATE), INTERVAL 1 DAY))::DATE AS load_date
+    FROM stg_transactions
 )
 SELECT
     load_date,

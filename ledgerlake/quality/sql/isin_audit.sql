@@ -1,10 +1,15 @@
+-- Format, check digit and conflicting names or currencies of every staged security code.
 WITH codes AS (
     SELECT
         isin,
         count(*) AS row_count,
         count(DISTINCT instrument_name) AS name_count,
         count(DISTINCT instrument_currency) AS currency_count,
-        reverse(array_to_string([if(c BETWEEN 'A' AND 'Z', (ascii(c) - 55)::VARCHAR, c) FOR c IN string_split(isin, '')], '')) AS digits
+        reverse(
+            array_to_string(
+                [if(c BETWEEN 'A' AND 'Z', (ascii(c) - 55)::VARCHAR, c) FOR c IN string_split(isin, '')], ''
+            )
+        ) AS digits
     FROM stg_transactions
     WHERE isin IS NOT NULL
     GROUP BY isin

@@ -1,5 +1,7 @@
+-- Per source file, the rows that were never staged or staged twice.
 WITH members AS (
-    SELECT source_file, (SELECT count(*) FROM stg_transactions WHERE bronze_raw_id = raw_id) AS times FROM bronze_transactions
+    SELECT source_file, (SELECT count(*) FROM stg_transactions WHERE bronze_raw_id = raw_id) AS times
+    FROM bronze_transactions
     UNION ALL
     SELECT s.source_file, NULL FROM stg_transactions s ANTI JOIN bronze_transactions ON bronze_raw_id = raw_id
 )

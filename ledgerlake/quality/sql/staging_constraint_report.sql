@@ -1,3 +1,4 @@
+-- The outcome of each staging constraint on staged and waiting rows.
 WITH candidates AS (
     SELECT
         stg_transaction_id, bronze_raw_id, account, transaction_type, instrument_name, transaction_currency,

@@ -1,3 +1,4 @@
+-- Trades whose amount disagrees with quantity, price and fee.
 SELECT
     stg_transaction_id,
     account,

@@ -61,10 +61,23 @@ REQUIRED_COLUMNS = ("bronze_raw_id", "source_file", "loaded_at")
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: ``layer.name`` and its columns with their Spark SQL types."""
+    """A warehouse table: ``layer.name`` and its columns with their Spark SQL types.
+
+    ``ids`` are the columns that rise from load to load. Each write notes their highest values for the next one.
+    """
 
     name: str
     types: dict[str, str]
+    ids: tuple[str, ...] = ()
+
+    @property
+    def short_name(self) -> str:
+        """The name without the layer."""
+        return self.name.partition(".")[2]
+
+    @property
+    def folder(self) -> str:
+        return self.name.replace(".", "/")
 
     @property
     def columns(self) -> list[str]:
@@ -74,6 +87,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    @property
+    def select_nothing(self) -> str:
+        """SQL that gives the table's columns and no rows."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.types.items())
+        return f"SELECT {nulls} WHERE false"
+
 
 _LINEAGE = {"source_file": "string", "loaded_at": "timestamp_ntz"}
 _STAGING_IDS = {"stg_transaction_id": "bigint", "bronze_raw_id": "bigint"}
@@ -85,16 +104,22 @@ _FACT_KEYS = _STAGING_IDS | {
     "isin": "string",
 }
 
-BRONZE = Table("bronze.transactions", {"raw_id": "bigint"} | dict.fromkeys(RAW_COLUMNS, "string") | _LINEAGE)
+BRONZE = Table(
+    "bronze.transactions",
+    {"raw_id": "bigint"} | dict.fromkeys(RAW_COLUMNS, "string") | _LINEAGE,
+    ids=("raw_id",),
+)
 
 STAGING = Table(
     "silver.stg_transactions",
     _STAGING_IDS | {field.staged: field.type for field in STAGED_FIELDS} | _LINEAGE,
+    ids=tuple(_STAGING_IDS),
 )
 
 REJECTS = Table(
     "silver.rejects",
     {"raw_id": "bigint", "column_name": "string", "raw_value": "string", "reason": "string", "source_file": "string"},
+    ids=("raw_id",),
 )
 
 DIM_INSTRUMENT = Table(
@@ -108,6 +133,7 @@ DIM_INSTRUMENT = Table(
         "direction": "string",
         "issuer": "string",
     },
+    ids=("instrument_id",),
 )
 
 DIM_DATE = Table(
@@ -138,6 +164,7 @@ FACT_TRADES = Table(
         "result": "decimal(10,2)",
         "transaction_currency": "string",
     },
+    ids=("stg_transaction_id",),
 )
 
 FACT_CASH = Table(
@@ -150,8 +177,29 @@ FACT_CASH = Table(
         "amount": "decimal(10,2)",
         "transaction_currency": "string",
     },
+    ids=("stg_transaction_id",),
 )
 
+# An archive of the landing folder, one row per file.
+EXPORT_ARCHIVE = Table(
+    "bronze.export_files",
+    {"file_name": "string", "arrived_at": "timestamp_ntz", "content": "binary"},
+)
+
+# Naming rules and labelled names, both kept by hand.
+RULES = Table(
+    "silver.instrument_rules",
+    {
+        "rule_id": "bigint",
+        "rule_priority": "int",
+        "target_attribute": "string",
+        "name_pattern": "string",
+        "assigned_value": "string",
+    },
+)
+
+LABELS = Table("silver.instrument_labels", {"label_id": "bigint", "instrument_name": "string", "asset_class": "string"})
+
 FILE_LOG = Table(
     "ops.file_log",
     {"file_name": "string", "status": "string", "record_count": "bigint", "read_at": "timestamp_ntz"},

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerlake.sources.folders import Folders
 
@@ -47,6 +47,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``rows`` set up so that writing them also computes ``aggregates``, without a second pass."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of ``aggregates`` over all the rows."""
+    watched, observation = observed(rows, **aggregates)
+    return materialize(watched), observation.get
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the tables that ``materialize`` wrote inside it."""

@@ -1,16 +1,25 @@
-"""The Spark session of the command line tool."""
+"""The Spark session that the jobs run best in. They give the same results in any other."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # Lookups leave it to adaptive execution to broadcast by measured size and to split the partitions of hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loads and micro-batches repeat the same plans. With one class loader and room in the cache they compile once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
-def build_session(name: str = "ledgerlake") -> SparkSession:
-    """A session that takes master, memory and ``spark.checkpoint.dir`` from ``spark-submit``.
 
-    The lookups rely on adaptive execution to choose broadcasts by measured size and to split skewed joins.
-    """
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+def build_session(name: str = "ledgerlake", settings: dict[str, str] | None = None) -> SparkSession:
+    """Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or from ``settings``."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()

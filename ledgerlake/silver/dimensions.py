@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import dates
 from ledgerlake.functions.names import with_name_attributes
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.numbering import highest, with_row_number
+from ledgerlake.operators.numbering import with_row_number
 
 TRACKED_COLUMNS = ("instrument_name", "instrument_currency")
 
@@ -30,10 +30,11 @@ def combine_sightings(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.unionByName(later).groupBy("isin").agg(*(F.max(column).alias(column) for column in TRACKED_COLUMNS))
 
 
-def merge_instruments(dimension: DataFrame, sightings: DataFrame) -> DataFrame:
+def merge_instruments(dimension: DataFrame, sightings: DataFrame, highest_id: int) -> DataFrame:
     """The dimension after the merge, with ``previous_id`` and ``merge_action`` saying what happened to each row.
 
-    Existing rows keep their ids and take over the sighted name and currency. New isins get the next ids.
+    Existing rows keep their ids and take over the sighted name and currency. New isins get the ids that
+    follow ``highest_id``.
     """
     sighted = sightings.select("isin", *(F.col(column)["value"].alias(f"new_{column}") for column in TRACKED_COLUMNS))
     current = [F.coalesce(f"new_{column}", column).alias(column) for column in TRACKED_COLUMNS]
@@ -46,7 +47,7 @@ def merge_instruments(dimension: DataFrame, sightings: DataFrame) -> DataFrame:
         F.when(is_unchanged, "unchanged").otherwise("updated").alias("merge_action"),
     )
     unknown = sighted.join(dimension.select("isin").distinct(), "isin", "left_anti")
-    inserted = with_row_number(unknown, ["isin"], "instrument_id", highest(dimension.select("instrument_id"))).select(
+    inserted = with_row_number(unknown, ["isin"], "instrument_id", highest_id).select(
         "instrument_id",
         F.lit(None).cast("bigint").alias("previous_id"),
         "isin",
@@ -69,10 +70,15 @@ def described_instruments(dimension: DataFrame) -> DataFrame:
 
 def calendar(staging: DataFrame) -> DataFrame:
     """One row per day of every year from that of the first booking to that of the last."""
-    span = staging.agg(F.year(F.min("transaction_date")).alias("first"), F.year(F.max("transaction_date")).alias("last"))
+    span = staging.agg(
+        F.year(F.min("transaction_date")).alias("first"), F.year(F.max("transaction_date")).alias("last")
+    )
     year, day = F.col("calendar_year"), F.col("calendar_date")
     days = span.select(F.explode(F.sequence("first", "last")).alias("calendar_year")).select(
-        year, dates.each_day(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))).alias("calendar_date")
+        year,
+        dates.each_day(
+            F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))
+        ).alias("calendar_date"),
     )
     return days.select(
         dates.date_key(day).alias("date_key"),

@@ -6,22 +6,39 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.bookings import is_buy, is_trade
 from ledgerlake.functions.dates import date_key
 from ledgerlake.operators.joins import lookup
-from ledgerlake.schema import FACT_CASH, FACT_TRADES
+from ledgerlake.schema import FACT_CASH, FACT_TRADES, Table
 from ledgerlake.silver.dimensions import instrument_ids
 
 
-def _with_dimension_keys(staging: DataFrame, dimension: DataFrame) -> DataFrame:
-    linked = lookup(staging, instrument_ids(dimension), ["isin"])
-    return linked.withColumn("date_key", date_key(F.col("transaction_date")))
+def _shaped(bookings: DataFrame, fact: Table) -> DataFrame:
+    dated = bookings.withColumn("date_key", date_key(F.col("transaction_date")))
+    return dated.select(*(column for column in fact.columns if column != "instrument_id"))
 
 
-def trade_facts(staging: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Buys and sells. One with a missing or unknown isin stays, with a null ``instrument_id``."""
-    linked = _with_dimension_keys(staging.where(is_trade()), dimension)
-    return linked.withColumn("side", F.when(is_buy(), "buy").otherwise("sell")).select(*FACT_TRADES.columns)
+def trade_facts(staging: DataFrame) -> DataFrame:
+    """Buys and sells, not yet linked to their instruments."""
+    side = F.when(is_buy(), "buy").otherwise("sell")
+    return _shaped(staging.where(is_trade()).withColumn("side", side), FACT_TRADES)
 
 
-def cash_facts(staging: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Everything that is not a trade, missing and unknown types included."""
-    linked = _with_dimension_keys(staging.where(F.col("transaction_type").isNull() | ~is_trade()), dimension)
-    return linked.withColumn("description", F.col("instrument_name")).select(*FACT_CASH.columns)
+def cash_facts(staging: DataFrame) -> DataFrame:
+    """Everything that is not a trade, missing and unknown types included, not yet linked to instruments."""
+    movements = staging.where(F.col("transaction_type").isNull() | ~is_trade())
+    return _shaped(movements.withColumn("description", F.col("instrument_name")), FACT_CASH)
+
+
+def with_instrument_id(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """A fact with a missing or unknown isin stays, with a null ``instrument_id``."""
+    return lookup(facts, instrument_ids(dimension), ["isin"])
+
+
+def linkable(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The unlinked facts whose isin the dimension knows."""
+    return lookup(facts.where(F.col("instrument_id").isNull()), instrument_ids(dimension), ["isin"], "left_semi")
+
+
+def relinked(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """All the facts, after looking up the unlinked ones again."""
+    is_linked = F.col("instrument_id").isNotNull()
+    retried = with_instrument_id(facts.where(~is_linked).drop("instrument_id"), dimension)
+    return facts.where(is_linked).unionByName(retried)

@@ -15,7 +15,8 @@ cleaned AS (
         CASE
             WHEN column_name = 'source_file' THEN raw_value
             WHEN column_name IN ('transaktionsvaluta', 'instrumentvaluta', 'isin') THEN upper(trimmed)
-            WHEN is_number THEN replace(replace(replace(replace(trimmed, ' ', ''), chr(160), ''), chr(8722), '-'), ',', '.')
+            WHEN is_number
+                THEN replace(replace(replace(replace(trimmed, ' ', ''), chr(160), ''), chr(8722), '-'), ',', '.')
             ELSE trimmed
         END AS clean
     FROM fields
@@ -28,7 +29,12 @@ SELECT
     CASE
         WHEN clean IS NULL THEN CASE WHEN column_name = 'source_file' THEN 'missing' END
         WHEN column_name = 'datum' THEN
-            CASE WHEN NOT regexp_full_match(clean, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR clean LIKE '0000%' OR try_cast(clean AS DATE) IS NULL THEN 'bad_date' END
+            CASE
+                WHEN NOT regexp_full_match(
+                    clean, '[0-9]{4}-[0-9]{2}-[0-9]{2}'
+                ) OR clean LIKE '0000%' OR try_cast(clean AS DATE) IS NULL
+                    THEN 'bad_date'
+            END
         WHEN NOT is_number THEN
             CASE WHEN length(clean) > CASE column_name
                 WHEN 'konto' THEN 50 WHEN 'typ_av_transaktion' THEN 50 WHEN 'vardepapper_beskrivning' THEN 150
@@ -36,7 +42,13 @@ SELECT
             END THEN 'too_long' END
         WHEN NOT regexp_full_match(clean, '-?[0-9]+(\.[0-9]+)?') THEN 'bad_number'
         WHEN column_name = 'antal' THEN
-            CASE WHEN regexp_matches(clean, '\..*[1-9]') THEN 'not_whole' WHEN try_cast(clean AS INT) IS NULL THEN 'out_of_range' END
-        WHEN coalesce(abs(try_cast(clean AS DECIMAL(38, 10))) >= if(column_name = 'kurs', 999999.99995, 99999999.995), true) THEN 'out_of_range'
+            CASE
+                WHEN regexp_matches(clean, '\..*[1-9]') THEN 'not_whole'
+                WHEN try_cast(clean AS INT) IS NULL THEN 'out_of_range'
+            END
+        WHEN coalesce(
+            abs(try_cast(clean AS DECIMAL(38, 10))) >= if(column_name = 'kurs', 999999.99995, 99999999.995), true
+        )
+            THEN 'out_of_range'
     END AS reason
 FROM cleaned

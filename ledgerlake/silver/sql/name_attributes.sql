@@ -5,7 +5,8 @@ WITH names AS (
     UNION SELECT trim(vardepapper_beskrivning, ' ') FROM bronze_transactions
 ),
 split AS (
-    SELECT instrument_name, [word FOR word IN string_split(upper(instrument_name), ' ') IF word != ''] AS words FROM names
+    SELECT instrument_name, [word FOR word IN string_split(upper(instrument_name), ' ') IF word != ''] AS words
+    FROM names
 ),
 ends AS (
     SELECT

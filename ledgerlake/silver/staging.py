@@ -60,7 +60,9 @@ def judge(bronze: DataFrame) -> DataFrame:
         F.length(source_file) > MAX_LENGTHS["source_file"], "too_long"
     )
     verdicts = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), F.col(f"_reason_{name}").alias("reason"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), F.col(f"_reason_{name}").alias("reason")
+        )
         for name in _JUDGED_COLUMNS
     ]
     is_rejected = F.coalesce(*reasons).isNotNull()

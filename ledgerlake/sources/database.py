@@ -73,16 +73,24 @@ def _quoted(spark: SparkSession, database: Database, column: str) -> str:
 
 
 def _single_row(spark: SparkSession, database: Database, columns: str, table: str) -> tuple:
-    return tuple(spark.read.jdbc(database.url, f"(SELECT {columns} FROM {table}) t", properties=database.properties).first())
+    return tuple(
+        spark.read.jdbc(database.url, f"(SELECT {columns} FROM {table}) t", properties=database.properties).first()
+    )
 
 
 def read_table(spark: SparkSession, database: Database) -> DataFrame:
-    """The table, read over several connections by ranges of ``raw_id``. Filters stay in Spark, which compares exactly."""
+    """The table, read in parallel by ranges of ``raw_id``. Filters stay in Spark, which compares exactly."""
     raw_id = _quoted(spark, database, "raw_id")
     low, high = _single_row(spark, database, f"MIN({raw_id}) AS low_id, MAX({raw_id}) AS high_id", database.table)
     reader = spark.read.options(preferTimestampNTZ=True, pushDownPredicate=False, fetchsize=10_000)
     return reader.jdbc(
-        database.url, database.table, "raw_id", low or 0, high or 0, database.connections, properties=database.properties
+        database.url,
+        database.table,
+        "raw_id",
+        low or 0,
+        high or 0,
+        database.connections,
+        properties=database.properties,
     )
 
 

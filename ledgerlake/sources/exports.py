@@ -9,26 +9,27 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.numbering import with_running_total
 from ledgerlake.schema import HEADERS, MISSING_MARKS, RAW_COLUMNS
-from ledgerlake.scratch import materialize
-from ledgerlake.sources.landing import is_export, list_files, read_files
+from ledgerlake.scratch import materialize, materialize_observed
+from ledgerlake.sources.landing import is_export, list_files
+from ledgerlake.sources.pieces import read_files
 
 log = logging.getLogger(__name__)
 
+# What can be wrong with a file. Its status is the first of these that applies, or else one of READABLE.
+FAULTS = ("not_csv", "io_error", "bad_encoding", "empty", "open_quote", "long_record")
 READABLE = ("ok", "header_only")
-_FILES_NAMED_IN_LOG = 20
 
 # All repetition is possessive, which keeps matching linear and off the stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
-_FIELD_IN_FILE = rf"{_QUOTED_START}(?:[^;\r\n]++|\r(?!\n))*+"
-_NEXT_LINE = rf"\G(?:\r?\n)*+(?!\z)({_FIELD_IN_FILE}(?:;{_FIELD_IN_FILE})*+)"
-_NEXT_FIELD = rf";({_QUOTED_START}[^;]*+)"
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^;]*+'
-_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+\z"
+_PLAIN_QUOTE = r'(?<=[^;\n])"'
+_NEXT_LINE = rf'\G(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|{_PLAIN_QUOTE}|"{_INSIDE_QUOTES}"?+)++)'
+_CLOSED_LINE = rf'\A(?:[^"]++|{_PLAIN_QUOTE}|"{_INSIDE_QUOTES}")*+\z'
+_NEXT_FIELD = rf';((?:"{_INSIDE_QUOTES}"?+)?+[^;]*+)'
 _QUOTED_PARTS = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 
 
@@ -38,6 +39,17 @@ def decoded(content: Column) -> Column:
     return F.regexp_replace(text, "\\A\ufeff", "")
 
 
+def archived_files(archive: DataFrame) -> DataFrame:
+    """A table of ``file_name`` and ``content`` as pieces, one per file.
+
+    Parsing is slow for its bytes, so a table of few partitions is spread over all cores first.
+    """
+    files, cores = archive.select("file_name", "content"), archive.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_name")
+    return files.withColumns({"piece": F.lit(0).cast("bigint"), "fault": F.lit(None).cast("string")})
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_PARTS, 2))).otherwise(field)
@@ -48,130 +60,152 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";"))
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Per file: its lines, its header, and the fault that keeps it from being split, if any."""
-    name, lines = F.col("file_name"), F.col("lines")
+def _split_lines(pieces: DataFrame) -> DataFrame:
+    """Per piece: its lines, its header, and the fault that keeps it from being split, if any."""
+    is_csv, lines = is_export(F.col("file_name")), F.col("lines")
     fault = (
-        F.when(~is_export(name), "not_csv")
-        .when(F.col("is_absent"), "io_error")
-        .when(lines.isNull(), "bad_encoding")
+        F.when(~is_csv, "not_csv")
+        .when(lines.isNull(), F.coalesce("fault", F.lit("bad_encoding")))
         .when(F.size(lines) == 0, "empty")
         .when(~F.try_element_at(lines, F.lit(-1)).rlike(_CLOSED_LINE), "open_quote")
     )
-    return files.select(
-        name,
-        F.col("content").isNull().alias("is_absent"),
-        F.when(is_export(name), F.regexp_extract_all(decoded(F.col("content")), F.lit(_NEXT_LINE))).alias("lines"),
-    ).select(name, lines, fault.alias("fault"), _fields(F.get(lines, 0)).alias("header"))
+    all_lines = F.regexp_extract_all(decoded(F.col("content")), F.lit(_NEXT_LINE))
+    return pieces.withColumn("lines", F.when(is_csv, all_lines)).select(
+        "file_name", "piece", lines, fault.alias("fault"), _fields(F.get(lines, 0)).alias("header")
+    )
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file, with the fields bound to their columns; ``record_no`` 0 is the header.
+def parse_lines(pieces: DataFrame) -> DataFrame:
+    """One row per line of each piece, with the fields bound to their columns and the ``fault`` found, if any.
 
-    A file that cannot be split still has its row 0, which carries the ``fault``.
+    ``line_no`` 0 is the header, and bit i of its ``columns_found`` tells whether it has the i-th expected name. A piece
+    that cannot be split has that row only.
     """
-    fields, width, record_no = F.col("fields"), F.col("width"), F.col("record_no")
-    located = _split_files(files).select(
-        "file_name",
-        "fault",
-        "lines",
-        F.size("header").alias("width"),
-        F.array(*(F.array_position("header", header).cast("int") - 1 for header in HEADERS)).alias("places"),
+    fields, width, places = F.col("fields"), F.col("width"), F.col("places")
+    found = F.transform(places, lambda place, index: F.when(place >= 0, F.pow(2, index).cast("int")).otherwise(0))
+    header_places = F.transform(F.lit(HEADERS), lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = (
+        _split_lines(pieces)
+        .withColumns({"width": F.size("header"), "places": header_places})
+        .withColumn("columns_found", F.aggregate(found, F.lit(0), lambda bits, bit: bits + bit))
+        .select("*", F.posexplode_outer(F.when(F.col("fault").isNull(), F.col("lines"))).alias("line_no", "line"))
+        .withColumn("fields", _fields(F.col("line")))
     )
-    lines = located.select(
-        "file_name",
-        "fault",
-        "width",
-        "places",
-        F.posexplode_outer(F.when(F.col("fault").isNull(), F.col("lines"))).alias("record_no", "line"),
-    ).withColumns({"fields": _fields(F.col("line")), "record_no": F.coalesce(record_no, F.lit(0)).cast("bigint")})
 
     def value(index: int) -> Column:
-        text = F.get(fields, F.col("places")[index])
+        text = F.get(fields, places[index])
         return F.when(~text.isin(*MISSING_MARKS), text)
 
-    surplus = F.array_join(F.slice(fields, width + 1, F.size(fields)), "")
+    is_long = (F.size(fields) > width) & (F.array_join(F.slice(fields, width + 1, F.size(fields)), "") != "")
     return lines.select(
         "file_name",
-        record_no,
-        "fault",
-        F.when(record_no == 0, F.col("places")).alias("places"),
+        "piece",
+        F.coalesce("line_no", F.lit(0)).alias("line_no"),
+        F.coalesce("fault", F.when(is_long, "long_record")).alias("fault"),
+        "columns_found",
         (F.size(fields) < width).alias("is_short"),
-        ((F.size(fields) > width) & (surplus != "")).alias("is_long"),
         *(value(index).alias(column) for index, column in enumerate(RAW_COLUMNS)),
     )
 
 
-def file_report(lines: DataFrame) -> DataFrame:
-    """Each file's ``status``, and for readable ones their numbers of records and of short records."""
-    counted = lines.groupBy("file_name").agg(
-        F.max("fault").alias("fault"),
-        F.bool_or("is_long").alias("has_long"),
-        F.max("record_no").alias("records"),
-        F.count_if("is_short").alias("short"),
+def tally_pieces(lines: DataFrame, *further: Column) -> DataFrame:
+    """Per piece: its ``piece_records``, the file's ``records_before`` it, any ``further`` aggregates of its lines, and
+    the ``status``, ``record_count`` and ``short_records`` of the whole file. Unreadable files have no counts.
+    """
+    faults = F.lit(list(FAULTS))
+    counted = lines.groupBy("file_name", "piece").agg(
+        F.min(F.array_position(faults, F.col("fault")).cast("int")).alias("fault_no"),
+        F.max("line_no").alias("piece_records"),
+        F.count_if("is_short").alias("short_records"),
+        F.max("columns_found").alias("columns_found"),
+        *further,
     )
-    verdict = F.when(F.col("has_long"), "long_record").when(F.col("records") == 0, "header_only").otherwise("ok")
-    status = F.coalesce("fault", verdict)
-    return counted.select(
-        "file_name",
-        status.alias("status"),
-        F.when(status.isin(*READABLE), F.col("records")).alias("record_count"),
-        F.when(status.isin(*READABLE), F.col("short")).alias("short_records"),
+    whole_file = Window.partitionBy("file_name")
+    fault, records = F.get(faults, F.min("fault_no").over(whole_file) - 1), F.sum("piece_records").over(whole_file)
+    return counted.withColumns(
+        {
+            "status": F.coalesce(fault, F.when(records == 0, "header_only").otherwise("ok")),
+            "record_count": F.when(fault.isNull(), records),
+            "short_records": F.when(fault.isNull(), F.sum("short_records").over(whole_file)),
+            "records_before": F.sum("piece_records").over(whole_file.orderBy("piece")) - F.col("piece_records"),
+        }
     )
 
 
+def file_report(tallies: DataFrame) -> DataFrame:
+    """Each file's ``status``, and for readable ones their numbers of records and of short records."""
+    return tallies.where(F.col("piece") == 0).select("file_name", "status", "record_count", "short_records")
+
+
 @dataclass(frozen=True)
 class ScanSummary:
     """``missing_headers`` are the expected columns that none of the readable files has."""
 
-    files: int = 0
-    unreadable_files: int = 0
-    records: int = 0
-    missing_headers: tuple[str, ...] = ()
+    files: int
+    unreadable_files: int
+    records: int
+    missing_headers: tuple[str, ...]
 
 
 class ExportScan:
-    """A set of export files (``file_name``, ``content``), read and parsed once."""
-
-    def __init__(self, files: DataFrame):
-        self._lines = materialize(parse_lines(files.where(is_export(F.col("file_name")))))
+    """The pieces of some exports, read and parsed once, so that the records and the report on them always agree."""
+
+    def __init__(self, pieces: DataFrame):
+        is_first, is_readable = F.col("piece") == 0, F.col("status").isin(*READABLE)
+        self._lines = materialize(parse_lines(pieces))
+        self._tallies, totals = materialize_observed(
+            tally_pieces(self._lines),
+            files=F.count_if(is_first),
+            unreadable=F.count_if(is_first & ~is_readable),
+            records=F.coalesce(F.sum(F.when(is_readable, F.col("piece_records"))), F.lit(0)),
+            columns_found=F.bit_or(F.when(is_readable, F.col("columns_found"))),
+            example=F.min(F.when(~is_readable, F.format_string("%s (%s)", "file_name", "status"))),
+        )
+        found, readable = totals["columns_found"], totals["files"] - totals["unreadable"]
+        missing = tuple(header for index, header in enumerate(HEADERS) if readable and not found >> index & 1)
+        self.summary = ScanSummary(totals["files"], totals["unreadable"], totals["records"], missing)
+        log.info("Read %d records from %d of %d files", totals["records"], readable, totals["files"])
+        if totals["unreadable"]:
+            log.warning("Skipped %d unreadable files, the first being %s", totals["unreadable"], totals["example"])
 
     @property
     def report(self) -> DataFrame:
-        return file_report(self._lines)
-
-    def _readable(self, lines: DataFrame) -> DataFrame:
-        return lines.join(self._lines.where("is_long").select("file_name"), "file_name", "left_anti")
+        return file_report(self._tallies)
 
     @property
     def records(self) -> DataFrame:
         """The data records of the readable files, as text, numbered from 1 within their ``source_file``."""
-        records = self._readable(self._lines.where(F.col("record_no") > 0))
-        return records.select(F.col("file_name").alias("source_file"), "record_no", *RAW_COLUMNS)
-
-    def summarize(self) -> ScanSummary:
-        """Count files and records, and log the outcome."""
-        is_readable = F.col("status").isin(*READABLE)
-        headers = self._lines.where(F.col("record_no") == 0).select("file_name", "places")
-        absent = [F.bool_and(F.when(is_readable, F.col("places")[index] < 0)) for index in range(len(HEADERS))]
-        files, unreadable, records, *is_missing = (
-            self.report.join(headers, "file_name")
-            .agg(F.count("*"), F.count_if(~is_readable), F.sum("record_count"), *absent)
-            .first()
+        return self._records_of(self._loadable_pieces())
+
+    def numbered_records(self, name: str, after: int) -> DataFrame:
+        """The records, also numbered through by file name and place, from just above ``after``.
+
+        Only the pieces are sorted: a record's number is that of its line plus the records of the pieces before.
+        """
+        pieces = with_running_total(self._loadable_pieces(), ["file_name", "piece"], "piece_records", "through", after)
+        return self._records_of(pieces, (F.col("through") - F.col("piece_records") + F.col("line_no")).alias(name))
+
+    def _loadable_pieces(self) -> DataFrame:
+        loadable = self._tallies.where(F.col("status") == "ok")
+        return loadable.select("file_name", "piece", "piece_records", "records_before")
+
+    def _records_of(self, pieces: DataFrame, *further: Column) -> DataFrame:
+        records = self._lines.where(F.col("line_no") > 0).join(pieces, ["file_name", "piece"])
+        record_no = F.col("records_before") + F.col("line_no")
+        return records.select(
+            F.col("file_name").alias("source_file"), record_no.alias("record_no"), *further, *RAW_COLUMNS
         )
-        log.info("Read %d records from %d of %d files", records or 0, files - unreadable, files)
-        if unreadable and log.isEnabledFor(logging.WARNING):
-            examples = self.report.where(~is_readable).orderBy("file_name").take(_FILES_NAMED_IN_LOG)
-            named = ", ".join(f"{file.file_name} ({file.status})" for file in examples)
-            log.warning("Skipped %d unreadable files, among them %s", unreadable, named)
-        missing = tuple(header for header, flag in zip(HEADERS, is_missing) if flag)
-        return ScanSummary(files, unreadable, records or 0, missing)
 
 
 def scan_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> ExportScan:
-    """Scan all exports in ``folder``, or only those called ``names``."""
-    listing = list_files(spark, folder).where(is_export(F.col("file_name")))
+    """Scan all exports in ``folder``, or only those called ``names``. A named file that is absent is unreadable."""
+    return ExportScan(read_exports(spark, folder, names))
+
+
+def read_exports(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The pieces of all exports in ``folder``, or of those called ``names``."""
+    listing = list_files(spark, folder)
     if names is not None:
         wanted = spark.createDataFrame([(name,) for name in set(names)], "file_name string")
-        listing = wanted.join(listing, "file_name", "left")
-    return ExportScan(read_files(listing, folder))
+        listing = wanted.join(listing, "file_name", "left").fillna({"size_bytes": 0})
+    return read_files(listing.where(is_export(F.col("file_name"))), folder)

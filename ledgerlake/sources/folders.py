@@ -9,11 +9,11 @@ class Folders:
     """Paths, listings and small text files. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def qualify(self, path: str) -> str:

@@ -5,23 +5,24 @@ told by a join which files to open. Here the listing is a DataFrame, so it can b
 already, and only what remains is read.
 """
 
+import io
 import sys
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgerlake.scratch import materialize
 from ledgerlake.sources.folders import Folders
 
 LISTING = "file_name string, size_bytes bigint"
 NAMES_PER_BATCH = 100_000
 
-_BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -33,7 +34,8 @@ def is_export(file_name: Column) -> Column:
     return file_name.endswith(".csv")
 
 
-def _open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
+def open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a path that has its scheme, and the path within it."""
     scheme, _, rest = qualified.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -42,7 +44,7 @@ def _open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
 
 def listing_of(qualified: str) -> pa.Table:
     """The names and sizes of the files directly in a folder, given with its scheme. Runs inside a task."""
-    system, path = _open_folder(qualified)
+    system, path = open_folder(qualified)
     entries = [entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file]
     names = pa.array([entry.base_name for entry in entries], pa.string())
     return pa.table({"file_name": names, "size_bytes": pa.array([entry.size for entry in entries], pa.int64())})
@@ -51,41 +53,42 @@ def listing_of(qualified: str) -> pa.Table:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``size_bytes`` of the files directly in ``folder``; no rows if it does not exist."""
     qualified = Folders(spark).qualify(folder)
-    return spark.range(1, numPartitions=1).mapInArrow(lambda _: listing_of(qualified).to_batches(NAMES_PER_BATCH), LISTING)
+    one_task = spark.range(1, numPartitions=1)
+    return one_task.mapInArrow(lambda _: listing_of(qualified).to_batches(NAMES_PER_BATCH), LISTING)
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of the listed files. The content is null for a file that cannot be opened."""
-    spark = listing.sparkSession
-    system, path = _open_folder(Folders(spark).qualify(folder))
-    listing = materialize(listing)
-    file_count, total_bytes = listing.agg(F.count("*"), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
-    tasks = min(file_count, max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK))
+def map_ranges(
+    ranges: DataFrame, folder: str, read: Callable[[io.BufferedReader, dict], dict], columns: str
+) -> DataFrame:
+    """Add ``columns``, as ``read(file, row)`` gives them, to listed files with a byte range ``start`` to ``end``.
 
-    def content_of(name):
+    Rows that have a ``fault`` are not read. A row gets the fault 'io_error' if its file cannot be read or no longer has
+    the listed size, which is the sign of a file that is still being written.
+    """
+    system, path = open_folder(Folders(ranges.sparkSession).qualify(folder))
+    schema = StructType(ranges.schema.fields + StructType.fromDDL(columns).fields).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def outcome(row):
         try:
-            with system.open_input_file(f"{path}/{name}") as file:
-                return file.read()
+            with system.open_input_file(f"{path}/{row['file_name']}") as file:
+                if file.size() != row["size_bytes"]:
+                    raise OSError("The file has changed since it was listed")
+                return read(io.BufferedReader(file), row)
         except OSError:
-            return None
+            return {"fault": "io_error"}
 
-    def as_batch(contents):
-        return pa.record_batch({"file_name": list(contents), "content": pa.array(contents.values(), pa.binary())})
-
-    def read(batches):
-        contents, size = {}, 0
-        for batch in batches:
-            for name in batch.column("file_name").to_pylist():
-                contents[name] = content_of(name)
-                size += len(contents[name] or b"")
-                if size >= _BYTES_PER_BATCH:
-                    yield as_batch(contents)
-                    contents, size = {}, 0
-        if contents:
-            yield as_batch(contents)
+    def read_all(batches):
+        done, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            done.append(row if row["fault"] else row | outcome(row))
+            size += row["end"] - row["start"]
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                done, size = [], 0
+        yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
-    names = listing.select("file_name").repartition(max(tasks, 1), "file_name")
-    return names.mapInArrow(read, "file_name string, content binary")
+    return ranges.mapInArrow(read_all, schema)
 
 
 def place_files(files: DataFrame, folder: str) -> None:
@@ -94,7 +97,7 @@ def place_files(files: DataFrame, folder: str) -> None:
     A file is written in a subfolder and then moved into place, so a watcher never sees part of one and a retried
     task only replaces it with the same bytes.
     """
-    system, path = _open_folder(Folders(files.sparkSession).qualify(folder))
+    system, path = open_folder(Folders(files.sparkSession).qualify(folder))
     system.create_dir(f"{path}/_incoming")
 
     def write(batches):

@@ -1,54 +1,72 @@
-"""A snapshot folder: the warehouse's source tables, each as ``<name>.parquet``."""
+"""The source tables at one moment, which is what every query takes as its input."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.schema import BRONZE, STAGING
+from ledgerlake.functions.names import ATTRIBUTES
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, LABELS, RULES, STAGING, Table
+from ledgerlake.warehouse.store import Warehouse
+
+# What a folder of plain Parquet tables calls each of them.
+FILE_NAMES = {
+    EXPORT_ARCHIVE.name: "export_files",
+    BRONZE.name: "bronze_transactions",
+    STAGING.name: "stg_transactions",
+    DIM_INSTRUMENT.name: "dim_instrument",
+    RULES.name: "instrument_rules",
+    LABELS.name: "instrument_labels",
+}
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    """Reads the tables with their declared schemas, so that opening one runs no job."""
+    """``folder`` is the root of a warehouse, whose latest version is read, or holds each table as ``<name>.parquet``.
+
+    Tables are read with their declared schemas, so opening one runs no job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._warehouse = Warehouse(spark, folder)
+        self._version = self._warehouse.latest()
+        self.is_warehouse = self._version.number > 0
 
-    spark: SparkSession
-    folder: str
+    @cached_property
+    def results(self) -> Warehouse:
+        """Where queries store their tables and models: in the warehouse that they read, or else in a scratch one."""
+        return self._warehouse if self.is_warehouse else Warehouse.scratch(self.spark)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def paths(self, table: Table) -> list[str]:
+        if self.is_warehouse:
+            return list(self._version.parts(table).values())
+        return [f"{self._warehouse.root}/{FILE_NAMES[table.name]}.parquet"]
 
-    def _read(self, table: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(self.path(table))
+    def read(self, table: Table) -> DataFrame:
+        if self.is_warehouse:
+            return self._version.read(table)
+        return self.spark.read.schema(table.ddl).parquet(*self.paths(table))
 
     @property
     def export_files(self) -> DataFrame:
-        """An archive of the landing folder, one row per file."""
-        return self._read("export_files", "file_name string, arrived_at timestamp_ntz, content binary")
+        return self.read(EXPORT_ARCHIVE)
 
     @property
     def bronze(self) -> DataFrame:
-        return self._read("bronze_transactions", BRONZE.ddl)
+        return self.read(BRONZE)
 
     @property
     def staging(self) -> DataFrame:
-        return self._read("stg_transactions", STAGING.ddl)
+        return self.read(STAGING)
 
     @property
     def instruments(self) -> DataFrame:
         """The instrument dimension, without the attributes that derive from the name."""
-        return self._read(
-            "dim_instrument", "instrument_id bigint, isin string, instrument_name string, instrument_currency string"
-        )
+        return self.read(DIM_INSTRUMENT).drop(*ATTRIBUTES)
 
     @property
     def rules(self) -> DataFrame:
-        """Hand-kept naming rules."""
-        return self._read(
-            "instrument_rules",
-            "rule_id bigint, rule_priority int, target_attribute string, name_pattern string, assigned_value string",
-        )
+        return self.read(RULES)
 
     @property
     def labels(self) -> DataFrame:
-        """Names labelled by hand with their asset class."""
-        return self._read("instrument_labels", "label_id bigint, instrument_name string, asset_class string")
+        return self.read(LABELS)

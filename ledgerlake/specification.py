@@ -7,6 +7,11 @@ import re
 from pathlib import Path
 
 
+def specified_names() -> set[str]:
+    """The names of all statements: those of queries, and those that only serve other statements."""
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def specification_sql(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
     text = path.read_text(encoding="utf-8")

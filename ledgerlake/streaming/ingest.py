@@ -1,34 +1,37 @@
 """From a watched landing folder to bronze, and from bronze rows to the facts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.plans import bronze, silver
 from ledgerlake.schema import BRONZE, FACT_CASH, FACT_TRADES, FILE_LOG, STAGING
 from ledgerlake.sources.exports import ExportScan
-from ledgerlake.sources.landing import read_files
+from ledgerlake.sources.pieces import read_files
 from ledgerlake.streaming.runner import StreamJob
 from ledgerlake.warehouse.store import Transaction
 
 
 def exports_to_bronze(landing: str) -> StreamJob:
-    """Append each new export of ``watch_landing`` to bronze. An unreadable file is logged once; absent columns are null."""
+    """Append each new export of ``watch_landing`` to bronze. Absent columns are null.
+
+    A broken file is logged once, and one that could not be opened is tried again with the next batch.
+    """
 
     def append(changes: Transaction, listing: DataFrame) -> None:
-        unseen = listing.join(changes.read(FILE_LOG).select("file_name"), "file_name", "left_anti")
-        scan = ExportScan(read_files(bronze.new_files(unseen, changes.read(BRONZE)), landing))
-        bronze.log_files(changes, scan)
-        if scan.summarize().records:
-            bronze.append_scan(changes, scan, bronze.highest_raw_id(changes))
+        judged = changes.read(FILE_LOG).where(F.col("status") != "io_error").select("file_name")
+        unseen = bronze.new_files(listing.join(judged, "file_name", "left_anti"), changes.read(BRONZE))
+        bronze.append_scan(changes, ExportScan(read_files(unseen, landing)), bronze.highest_raw_id(changes))
 
     return StreamJob("exports_to_bronze", lambda listing: listing, append)
 
 
 def _route(changes: Transaction, rows: DataFrame) -> None:
-    silver.stage_rows(changes, rows)
+    (below_batch,) = rows.agg(F.min("raw_id") - 1).first()
+    silver.stage_rows(changes, rows, below_batch)
     for fact in (FACT_TRADES, FACT_CASH):
         changes.append(fact, silver.fact_rows(changes, fact, changes.added(STAGING)))
 
 
 # Stages each new bronze row and routes it to the trade facts, the cash facts or the rejects. Instruments are looked up
-# in the dimension as it stands; the regular silver load is what adds to it.
+# in the dimension as it stands; the regular silver load adds to it, and ``link_late_instruments`` then fills the gaps.
 BRONZE_TO_SILVER = StreamJob("bronze_to_silver", lambda rows: rows, _route)

@@ -5,6 +5,7 @@ all other files of the batch twice. Exports have such names, so the folder is wa
 """
 
 import hashlib
+import json
 import sys
 
 from pyspark import cloudpickle
@@ -16,17 +17,17 @@ from ledgerlake.sources.landing import LISTING, NAMES_PER_BATCH, listing_of
 
 
 class _LandingReader(DataSourceStreamReader):
-    """The offset is a digest of the folder's names, so a batch runs whenever they change."""
+    """The offset is a digest of the folder's names and sizes, so a batch runs whenever they change."""
 
     def __init__(self, folder: str):
         self._folder = folder
 
     def initialOffset(self) -> dict:
-        return {"names": ""}
+        return {"listing": ""}
 
     def latestOffset(self) -> dict:
-        names = sorted(listing_of(self._folder).column("file_name").to_pylist())
-        return {"names": hashlib.sha256("/".join(names).encode()).hexdigest()}
+        listing = listing_of(self._folder).sort_by("file_name").to_pydict()
+        return {"listing": hashlib.sha256(json.dumps(listing).encode()).hexdigest()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(0)]
@@ -52,6 +53,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that delivers the folder's listing each time files have arrived. Which of them are new is up to the job."""
+    """A stream of the folder's listing, each time files have arrived. Which of them are new is up to the job."""
     spark.dataSource.register(_LandingSource)
     return spark.readStream.format(_LandingSource.name()).option("folder", Folders(spark).qualify(folder)).load()

@@ -9,7 +9,7 @@ from ledgerlake.operators.numbering import with_running_total
 from ledgerlake.operators.ordered import OrderedGroups, running_max
 from ledgerlake.schema import Table
 from ledgerlake.scratch import materialize
-from ledgerlake.streaming.runner import KeyedState, StreamJob
+from ledgerlake.streaming.runner import StreamJob
 from ledgerlake.warehouse.store import Transaction
 
 LATE_AFTER_DAYS = 30
@@ -17,36 +17,51 @@ QUIET_MINUTES = 30
 
 LATE_ALERTS = Table(
     "ops.late_bookings",
-    {"stg_transaction_id": "bigint", "account": "string", "transaction_date": "date", "known_until": "date", "days_late": "int"},
+    {
+        "stg_transaction_id": "bigint",
+        "account": "string",
+        "transaction_date": "date",
+        "known_until": "date",
+        "days_late": "int",
+    },
 )
 
 RUNS = Table(
     "ops.load_runs",
-    {"run_start": "timestamp_ntz", "run_end": "timestamp_ntz", "row_count": "bigint", "file_count": "bigint", "unnamed_rows": "bigint"},
+    {
+        "run_start": "timestamp_ntz",
+        "run_end": "timestamp_ntz",
+        "row_count": "bigint",
+        "file_count": "bigint",
+        "unnamed_rows": "bigint",
+    },
 )
 
 # An account's newest load with the latest date in it, and the latest date before it. Both are needed, since the next
 # batch may bring more rows of that same load.
-_PROGRESS = KeyedState(
-    Table("state.account_progress", {"account": "string", "loaded_at": "timestamp_ntz", "latest": "date", "known_until": "date"}),
-    ("account",),
-    lambda loads: loads.groupBy("account").agg(F.max(F.struct("loaded_at", "latest", "known_until")).alias("last")).select("account", "last.*"),
+_PROGRESS = Table(
+    "state.account_progress",
+    {"account": "string", "loaded_at": "timestamp_ntz", "latest": "date", "known_until": "date"},
 )
 
 # The files of the run that is still open, which is all that a later batch can change.
 _OPEN_RUN = Table(
-    "state.open_load_run", {"source_file": "string", "first": "timestamp_ntz", "last": "timestamp_ntz", "rows": "bigint"}
+    "state.open_load_run",
+    {"source_file": "string", "first": "timestamp_ntz", "last": "timestamp_ntz", "rows": "bigint"},
 )
 
 
 def _dated_bookings(staging: DataFrame) -> DataFrame:
-    return having_values(staging, "account", "transaction_date").select("stg_transaction_id", "account", "transaction_date", "loaded_at")
+    return having_values(staging, "account", "transaction_date").select(
+        "stg_transaction_id", "account", "transaction_date", "loaded_at"
+    )
 
 
 def _alert(changes: Transaction, bookings: DataFrame) -> None:
     # What was known before the stored load enters as a load without a time, which sorts first.
-    remembered = _PROGRESS.of(changes, bookings).select(
-        "account", F.stack(F.lit(2), "loaded_at", "latest", F.lit(None), "known_until").alias("loaded_at", "transaction_date")
+    remembered = changes.read(_PROGRESS).select(
+        "account",
+        F.stack(F.lit(2), "loaded_at", "latest", F.lit(None), "known_until").alias("loaded_at", "transaction_date"),
     )
     loads = (
         bookings.select(*remembered.columns)
@@ -56,9 +71,12 @@ def _alert(changes: Transaction, bookings: DataFrame) -> None:
     )
     in_order = OrderedGroups.of(loads, ["account"], ["loaded_at"])
     loads = materialize(in_order.accumulate(known_until=running_max(F.col("latest")).before()).rows)
-    judged = lookup(bookings, loads, ["account", "loaded_at"]).withColumn("days_late", F.datediff("known_until", "transaction_date"))
+    judged = lookup(bookings, loads, ["account", "loaded_at"]).withColumn(
+        "days_late", F.datediff("known_until", "transaction_date")
+    )
     changes.append(LATE_ALERTS, judged.where(F.col("days_late") > LATE_AFTER_DAYS))
-    _PROGRESS.add(changes, loads)
+    newest = loads.groupBy("account").agg(F.max(F.struct("loaded_at", "latest", "known_until")).alias("load"))
+    changes.replace(_PROGRESS, newest.select("account", "load.*"))
 
 
 def _slot(moment: str) -> Column:
@@ -68,7 +86,7 @@ def _slot(moment: str) -> Column:
 
 
 def _sessionize(changes: Transaction, rows: DataFrame) -> None:
-    """Runs span all files and accounts, so there is no key to spread them by. Rows are reduced to time slots instead."""
+    """Runs span all files and accounts, so there is no key to spread them by. Rows are reduced to time slots."""
     first, last, quiet = F.col("first"), F.col("last"), F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")
     arrived = rows.groupBy("source_file", _slot("loaded_at").alias("slot")).agg(
         F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), F.count("*").alias("rows")

@@ -8,9 +8,11 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import OrderedGroups, running_sum
 from ledgerlake.portfolio.holdings import POSITION
 from ledgerlake.schema import Table
-from ledgerlake.streaming.runner import KeyedState, StreamJob
+from ledgerlake.streaming.runner import StreamJob, rows_with_totals, split_rows_and_totals
 from ledgerlake.warehouse.store import Transaction
 
+_ARRIVAL = ["loaded_at", "stg_transaction_id"]
+
 POSITION_EVENTS = Table(
     "gold.position_changes",
     {
@@ -23,30 +25,27 @@ POSITION_EVENTS = Table(
     },
 )
 
-_POSITIONS = KeyedState(
-    Table("state.positions", {"account": "string", "isin": "string", "change": "bigint"}),
-    tuple(POSITION),
-    lambda rows: rows.groupBy(*POSITION).agg(F.sum("change").alias("change")),
-)
-
 
-def _movements(staging: DataFrame) -> DataFrame:
-    return trades(staging, *POSITION, "quantity").select(*POSITION, "loaded_at", "stg_transaction_id", signed_units().alias("change"))
+def _with_closing_positions(staging: DataFrame) -> DataFrame:
+    movements = trades(staging, *POSITION, "quantity").select(*POSITION, *_ARRIVAL, signed_units().alias("change"))
+    return rows_with_totals(movements, movements.groupBy(*POSITION).agg(F.sum("change").alias("units")))
 
 
-def _emit(changes: Transaction, movements: DataFrame) -> None:
+def _emit(changes: Transaction, batch: DataFrame) -> None:
+    """The stream's state gives each position after the batch, so it opened the batch with that less the batch's sum."""
+    movements, closing = split_rows_and_totals(batch)
+    undone = movements.select(*POSITION, (-F.col("change")).alias("units"))
+    opening = closing.unionByName(undone).groupBy(*POSITION).agg(F.sum("units").alias("opening"))
+    in_order = OrderedGroups.of(movements, POSITION, _ARRIVAL).accumulate(so_far=running_sum(F.col("change")))
     before, after = F.col("position_before"), F.col("position_after")
-    opening = _POSITIONS.of(changes, movements).withColumnRenamed("change", "opening")
-    in_order = OrderedGroups.of(movements, POSITION, ["loaded_at", "stg_transaction_id"])
     events = (
-        lookup(in_order.accumulate(so_far=running_sum(F.col("change"))).rows, opening, POSITION)
+        lookup(in_order.rows, opening.where(F.col("opening") != 0), POSITION)
         .withColumn("position_after", F.coalesce("opening", F.lit(0)) + F.col("so_far"))
         .withColumn("position_before", after - F.col("change"))
         .where(F.signum(before) != F.signum(after))
         .withColumn("change_kind", F.when(before == 0, "opened").when(after == 0, "closed").otherwise("reversed"))
     )
     changes.append(POSITION_EVENTS, events)
-    _POSITIONS.add(changes, movements)
 
 
-POSITION_CHANGES = StreamJob("position_changes", _movements, _emit)
+POSITION_CHANGES = StreamJob("position_changes", _with_closing_positions, _emit)

@@ -1,4 +1,4 @@
-"""The streaming jobs over a snapshot folder, whose tables are played back in several batches with a restart after each."""
+"""The streaming jobs over a snapshot, whose tables are played back in several batches with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     trades, cash = (
         version.read(fact).select(
             F.col("bronze_raw_id").alias("raw_id"),
-            F.lit(fact.name.removeprefix("silver.")).alias("destination"),
+            F.lit(fact.short_name).alias("destination"),
             "transaction_date",
             "account",
             "quantity",

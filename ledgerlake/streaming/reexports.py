@@ -1,4 +1,4 @@
-"""Raw rows passed on as they arrive, except those that another export delivered first. Rows must arrive in load order."""
+"""Raw rows passed on as they arrive, except those that another export delivered first. Rows must come in load order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,29 +6,24 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.bookings import fingerprint
 from ledgerlake.operators.joins import lookup
 from ledgerlake.schema import BRONZE, RAW_COLUMNS, Table
-from ledgerlake.scratch import materialize
-from ledgerlake.streaming.runner import KeyedState, StreamJob
+from ledgerlake.streaming.runner import StreamJob, rows_with_totals, split_rows_and_totals
 from ledgerlake.warehouse.store import Transaction
 
 FIRST_DELIVERIES = Table("bronze.first_deliveries", BRONZE.types | {"first_raw_id": "bigint"})
 
-_ARRIVAL = ("loaded_at", "raw_id", "source_file")
 
-# The first row to arrive with some content, whose file owns that content for good.
-_OWNERS = KeyedState(
-    Table("state.content_owners", {"content": "binary"} | {column: BRONZE.types[column] for column in _ARRIVAL}),
-    ("content",),
-    lambda rows: rows.groupBy("content").agg(F.min(F.struct(*_ARRIVAL)).alias("first")).select("content", "first.*"),
-)
+def _with_first_arrivals(bronze: DataFrame) -> DataFrame:
+    """The first row to arrive with some content makes its file the owner of that content for good."""
+    rows = bronze.withColumn("content", fingerprint(*RAW_COLUMNS))
+    first_arrival = F.min(F.struct("loaded_at", "raw_id", "source_file"))
+    return rows_with_totals(rows, rows.groupBy("content").agg(first_arrival.alias("first")))
 
 
-def _pass_owned(changes: Transaction, rows: DataFrame) -> None:
+def _pass_owned(changes: Transaction, batch: DataFrame) -> None:
     """Equal rows of the owning file all pass, since they are separate bookings."""
-    known = _OWNERS.of(changes, rows)
-    owners = materialize(_OWNERS.fold(known.unionByName(rows.select(*known.columns))))
-    owning_files = owners.select("content", "source_file", F.col("raw_id").alias("first_raw_id"))
-    changes.append(FIRST_DELIVERIES, lookup(rows, owning_files, ["content", "source_file"], "inner"))
-    _OWNERS.add(changes, owners.join(rows, "raw_id", "left_semi"))
+    rows, first_arrivals = split_rows_and_totals(batch)
+    owners = first_arrivals.select("content", "first.source_file", F.col("first.raw_id").alias("first_raw_id"))
+    changes.append(FIRST_DELIVERIES, lookup(rows, owners, ["content", "source_file"], "inner"))
 
 
-DROP_REEXPORTS = StreamJob("drop_reexports", lambda bronze: bronze.withColumn("content", fingerprint(*RAW_COLUMNS)), _pass_owned)
+DROP_REEXPORTS = StreamJob("drop_reexports", _with_first_arrivals, _pass_owned)

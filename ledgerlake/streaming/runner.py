@@ -1,27 +1,26 @@
-"""Micro-batches as warehouse transactions, and keyed state kept in warehouse tables."""
+"""Micro-batches as warehouse transactions."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.operators.joins import lookup
-from ledgerlake.schema import Table
 from ledgerlake.scratch import materialize
 from ledgerlake.warehouse.store import Transaction, Warehouse
 
-_PARTS_BEFORE_FOLDING = 32
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``prepare`` is the streaming plan; ``apply`` writes one micro-batch of its output into the warehouse."""
+    """``prepare`` is the streaming plan; ``apply`` writes one micro-batch of its output into the warehouse.
+
+    The plan runs in update mode: of an aggregation, a batch holds the groups that its rows have changed.
+    """
 
     name: str
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Transaction, DataFrame], None]
-    output_mode: str = "append"
 
     def commit_batch(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Publish the batch's writes together with its id, so that a batch replayed after a crash changes nothing."""
@@ -38,30 +37,25 @@ class StreamJob:
         """Resume from the saved progress. Without an ``interval`` the query takes what has arrived and stops."""
         writer = (
             self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/streams/{self.name}")
             .foreachBatch(lambda batch, batch_id: self.commit_batch(warehouse, batch, batch_id))
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-@dataclass(frozen=True)
-class KeyedState:
-    """What a job remembers per key. ``fold`` reduces any rows of the table to one per key.
+def rows_with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """A stream whose batches hold their ``rows`` and, beside them, the all-time ``totals`` of those rows' keys.
 
-    Spark's stateful operators hand all of a key's rows in a batch to one task. State in a table can be joined to the
-    batch instead, which lets a hot key be split. Each batch appends its share, and the shares are folded now and then.
+    A stateful function would be handed all of a key's rows in one task. A streaming aggregation is combined before its
+    shuffle, so Spark's state store does the remembering while the rows of a hot key stay spread out.
     """
+    return rows.select(F.struct("*").alias("row")).unionByName(
+        totals.select(F.struct("*").alias("total")), allowMissingColumns=True
+    )
 
-    table: Table
-    keys: tuple[str, ...]
-    fold: Callable[[DataFrame], DataFrame]
-
-    def of(self, changes: Transaction, batch: DataFrame) -> DataFrame:
-        """The state of the keys that occur in ``batch``."""
-        return self.fold(lookup(changes.read(self.table), batch.select(*self.keys).distinct(), self.keys, "left_semi"))
 
-    def add(self, changes: Transaction, rows: DataFrame) -> None:
-        changes.append(self.table, self.fold(rows))
-        if len(changes.parts(self.table)) > _PARTS_BEFORE_FOLDING:
-            changes.replace(self.table, self.fold(changes.read(self.table)))
+def split_rows_and_totals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a batch of ``rows_with_totals``."""
+    rows, totals = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("row", "total"))
+    return rows, totals

@@ -1,3 +1,4 @@
+-- Where each bronze row that was not yet staged ends up: in the trade facts, the cash facts or the rejects.
 SELECT
     bronze_raw_id AS raw_id,
     if(transaction_type IN ('Köp', 'Sälj'), 'fact_trades', 'fact_cash_movements') AS destination,

@@ -1,3 +1,4 @@
+-- The raw rows that no other export had delivered before.
 SELECT raw_id, source_file, first_value(raw_id) OVER arrivals AS first_raw_id
 FROM bronze_transactions
 WINDOW arrivals AS (

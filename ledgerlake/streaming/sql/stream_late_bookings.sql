@@ -1,3 +1,4 @@
+-- The bookings that arrived long after their account's history had moved on.
 WITH compared AS (
     SELECT
         stg_transaction_id, account, transaction_date,

@@ -1,5 +1,7 @@
+-- The runs in which bronze was loaded.
 WITH arrivals AS (
-    SELECT *, loaded_at - lag(loaded_at) OVER (ORDER BY loaded_at) > INTERVAL 30 MINUTE AS starts FROM bronze_transactions
+    SELECT *, loaded_at - lag(loaded_at) OVER (ORDER BY loaded_at) > INTERVAL 30 MINUTE AS starts
+    FROM bronze_transactions
 )
 SELECT
     min(loaded_at) AS run_start,

@@ -1,5 +1,8 @@
+-- The trades that opened, closed or reversed a position.
 WITH positions AS (
-    SELECT *, (sum(change) OVER (PARTITION BY account, isin ORDER BY loaded_at, stg_transaction_id))::BIGINT AS position_after
+    SELECT
+        *,
+        (sum(change) OVER (PARTITION BY account, isin ORDER BY loaded_at, stg_transaction_id))::BIGINT AS position_after
     FROM $trades
     WHERE account IS NOT NULL AND isin IS NOT NULL AND quantity IS NOT NULL
 )

@@ -1,3 +1,4 @@
+-- Weekly result and fee totals per account, revised for late rows.
 SELECT
     account, transaction_currency,
     date_trunc('week', transaction_date)::DATE AS week_start,

@@ -1,4 +1,4 @@
-"""Summary tables kept current by streaming aggregation. There is no watermark, since no booking is too late to count."""
+"""Summary tables kept current by streaming aggregation. There is no watermark: no booking is too late to count."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,9 @@ def _merge_instruments(changes: Transaction, updates: DataFrame) -> None:
 
 def _weekly_totals(staging: DataFrame) -> DataFrame:
     monday = F.date_sub("transaction_date", F.weekday("transaction_date"))
-    return trades(staging, "transaction_date").groupBy("account", "transaction_currency", monday.alias("week_start")).agg(
+    return trades(staging, "transaction_date").groupBy(
+        "account", "transaction_currency", monday.alias("week_start")
+    ).agg(
         F.count("*").alias("trade_count"),
         F.count_if(F.col("result") > 0).alias("win_count"),
         money_total(F.abs("amount")).alias("turnover"),
@@ -65,12 +67,12 @@ def _weekly_totals(staging: DataFrame) -> DataFrame:
 def _merge_weeks(changes: Transaction, updates: DataFrame) -> None:
     """Only the quarters with a revised week are rewritten."""
     quarter = F.trunc("week_start", "quarter").cast("string")
-    stored = changes.read_partitions(WEEKLY_TOTALS, [row[0] for row in updates.select(quarter).distinct().collect()])
+    stored = changes.read_parts(WEEKLY_TOTALS, [row[0] for row in updates.select(quarter).distinct().collect()])
     changes.replace_partitions(WEEKLY_TOTALS, _upserted(stored, updates, list(_WEEK)), quarter)
 
 
 # Each instrument's latest name and currency and its span of dates. An old booking that arrives late renames nothing.
-INSTRUMENT_UPSERT = StreamJob("instrument_upsert", _instrument_spans, _merge_instruments, "update")
+INSTRUMENT_UPSERT = StreamJob("instrument_upsert", _instrument_spans, _merge_instruments)
 
 # Result, turnover and fees per account and week. A late trade revises its week.
-WEEKLY_RESULTS = StreamJob("weekly_results", _weekly_totals, _merge_weeks, "update")
+WEEKLY_RESULTS = StreamJob("weekly_results", _weekly_totals, _merge_weeks)

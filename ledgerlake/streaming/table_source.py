@@ -1,0 +1,83 @@
+"""A warehouse table as a streaming source.
+
+Spark's file source would also deliver folders that were never published, and deliver rows again after a compaction.
+This source follows the manifests instead. Its offset is the table's rising id, and a batch is a range of ids.
+"""
+
+import json
+import sys
+
+import pyarrow as pa
+from pyarrow import dataset
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerlake.schema import Table
+from ledgerlake.sources.landing import listing_of, open_folder
+from ledgerlake.warehouse.store import Warehouse
+
+
+class _TableReader(DataSourceStreamReader):
+    def __init__(self, manifests: str, table: str, id_column: str, schema: pa.Schema):
+        self._manifests = manifests
+        self._table = table
+        self._id = id_column
+        self._schema = schema
+
+    def _published_parts(self) -> list[dict]:
+        names = [name for name in listing_of(self._manifests)["file_name"].to_pylist() if name.endswith(".json")]
+        if not names:
+            return []
+        system, path = open_folder(self._manifests)
+        with system.open_input_file(f"{path}/{max(names)}") as manifest:
+            tables = json.loads(manifest.read())["tables"]
+        return list(tables[self._table]["parts"].values()) if self._table in tables else []
+
+    def initialOffset(self) -> dict:
+        return {"through": -(2**63)}
+
+    def latestOffset(self) -> dict:
+        parts = self._published_parts()
+        return {"through": max(part[self._id] for part in parts)} if parts else self.initialOffset()
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        """One task for each file of the folders that reach above the batch's start."""
+        tasks = []
+        for part in self._published_parts():
+            if part[self._id] > start["through"]:
+                system, path = open_folder(part["path"])
+                files = dataset.dataset(path, self._schema, "parquet", system).files
+                tasks += [InputPartition((system, [file], start["through"], end["through"])) for file in files]
+        return tasks or [InputPartition((None, [], 0, 0))]
+
+    def read(self, partition: InputPartition):
+        system, files, above, through = partition.value
+        in_batch = (dataset.field(self._id) > above) & (dataset.field(self._id) <= through)
+        yield from dataset.dataset(files, self._schema, "parquet", system).to_batches(filter=in_batch)
+
+
+class _TableSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "warehouse_table"
+
+    def streamReader(self, schema: StructType) -> _TableReader:
+        options = self.options
+        return _TableReader(options["manifests"], options["table"], options["id"], to_arrow_schema(schema))
+
+
+# Sent with the plan, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def follow_table(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A stream of the rows that are published in ``table``, each once, by the first of its ``ids``.
+
+    Rows that a correction removes later are not taken back.
+    """
+    warehouse.spark.dataSource.register(_TableSource)
+    reader = warehouse.spark.readStream.format(_TableSource.name()).schema(table.ddl)
+    return reader.load(manifests=warehouse.manifests, table=table.name, id=table.ids[0])

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable
 
-from ledgerlake.schema import Table
+from ledgerlake.schema import SILVER_TABLES, Table
 from ledgerlake.warehouse.store import Warehouse
 
 LAYERS = ("bronze", "silver", "gold", "ops")
@@ -26,8 +26,7 @@ def _select(table: Table, paths: Iterable[str]) -> str:
         parent, _, name = path.rpartition("/")
         siblings[parent].append(name)
     if not siblings:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.types.items())
-        return f"SELECT {nulls} WHERE false"
+        return table.select_nothing
     columns = ", ".join(f"`{column}`" for column in table.columns)
     return " UNION ALL ".join(
         f"SELECT {columns} FROM parquet.`{parent}/{{{','.join(names)}}}`" for parent, names in siblings.items()
@@ -40,7 +39,8 @@ def register_tables(warehouse: Warehouse) -> None:
     Dimensions go first, so that a reader who comes in between never meets a fact without its dimension row.
     """
     version = warehouse.latest()
-    for table in sorted(version.tables, key=lambda table: ".dim_" not in table.name):
+    tables = [*version.tables, *(table for table in SILVER_TABLES if not version.has(table))]
+    for table in sorted(tables, key=lambda table: ".dim_" not in table.name):
         if table.name.partition(".")[0] in LAYERS:
             query = _select(table, version.parts(table).values())
             warehouse.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(warehouse, table.name)} AS {query}")

@@ -8,15 +8,16 @@ wrote is never listed. Nothing published is overwritten or deleted, so running r
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.schema import Table
-from ledgerlake.scratch import new_folder, temporary_tables
+from ledgerlake.scratch import new_folder, observed, temporary_tables
 from ledgerlake.sources.folders import Folders
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,11 @@ def table_of(name: str, rows: DataFrame) -> Table:
     return Table(name, dict(rows.dtypes))
 
 
+def _part_totals(table: Table) -> dict[str, Column]:
+    """What the manifest notes of each folder, so that a load need not read the history to count or number its rows."""
+    return {"rows": F.count("*")} | {column: F.max(column) for column in table.ids}
+
+
 class Version:
     """All tables as one manifest lists them, with the marks in which the jobs record their progress."""
 
@@ -42,36 +48,51 @@ class Version:
 
     @property
     def tables(self) -> list[Table]:
-        return [Table(name, entry["types"]) for name, entry in self._tables.items()]
+        return [Table(name, entry["types"], tuple(entry["ids"])) for name, entry in self._tables.items()]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
     def parts(self, table: Table) -> dict[str, str]:
         """The table's folders, by the key under which they can be replaced."""
-        return self._tables[table.name]["parts"] if self.has(table) else {}
+        return {key: part["path"] for key, part in self._parts(table).items()}
+
+    def row_count(self, table: Table) -> int:
+        counts = [part.get("rows") for part in self._parts(table).values()]
+        return self.read(table).count() if None in counts else sum(counts)
+
+    def highest(self, table: Table, id_column: str) -> int:
+        """The highest value in one of the table's ``ids``; 0 if there are no rows."""
+        return max((part[id_column] for part in self._parts(table).values()), default=0)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never created. Any other trouble is an error."""
-        return self._read_paths(table, list(self.parts(table).values()))
-
-    def read_partitions(self, table: Table, partitions: list[str]) -> DataFrame:
-        """The rows in some of the partitions that ``Transaction.replace_partitions`` wrote."""
-        return self._read_paths(table, [path for key, path in self.parts(table).items() if key in partitions])
+        return self.read_parts(table, self._parts(table))
+
+    def read_above(self, table: Table, id_column: str, mark: int | None) -> DataFrame:
+        """The rows with an id above ``mark``, or all without one. Older folders are not even listed."""
+        if mark is None:
+            return self.read(table)
+        newer = [key for key, part in self._parts(table).items() if part[id_column] > mark]
+        return self.read_parts(table, newer).where(F.col(id_column) > mark)
+
+    def read_parts(self, table: Table, keys: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, such as the months that ``replace_partitions`` wrote."""
+        paths = [path for key, path in self.parts(table).items() if key in keys]
+        if not paths:
+            return self.spark.sql(table.select_nothing)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def added_since(self, earlier: "Version", table: Table) -> DataFrame:
         """The rows written to the table after ``earlier``, without reading the others."""
         known = set(earlier.parts(table).values())
-        return self._read_paths(table, [path for path in self.parts(table).values() if path not in known])
+        return self.read_parts(table, [key for key, path in self.parts(table).items() if path not in known])
 
     def mark(self, name: str, default=None):
         return self._marks.get(name, default)
 
-    def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(kind).alias(column) for column, kind in table.types.items()]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+    def _parts(self, table: Table) -> dict[str, dict]:
+        return self._tables[table.name]["parts"] if self.has(table) else {}
 
 
 class Transaction(Version):
@@ -84,47 +105,68 @@ class Transaction(Version):
 
     def create(self, table: Table) -> None:
         """Declare the table, empty, unless it exists."""
-        self._set_parts(table, self.parts(table))
+        self._set_parts(table, self._parts(table))
+
+    def clear(self, table: Table) -> None:
+        self._set_parts(table, {})
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data into the table where it lies. It is only ever read."""
-        self._set_parts(table, self.parts(table) | {uuid.uuid4().hex: Folders(self.spark).qualify(path)})
+        path = Folders(self.spark).qualify(path)
+        rows = self.spark.read.schema(table.ddl).parquet(path)
+        totals = rows.agg(*(total.alias(name) for name, total in _part_totals(table).items()))
+        self._add_part(table, path, totals.first().asDict())
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` by column name, creating the table if need be, and return their number."""
-        part, count = self._write(table, rows)
-        self._set_parts(table, self.parts(table) | part)
-        return count
+        folder = self._new_folder(table)
+        watched, totals = observed(self._conform(table, rows), **_part_totals(table))
+        watched.write.parquet(folder)
+        self._add_part(table, folder, written := totals.get)
+        log.info("Wrote %d rows for %s", written["rows"], table.name)
+        return written["rows"]
 
     def added(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to the table."""
         return self.added_since(self._base, table)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        part, count = self._write(table, rows)
-        self._set_parts(table, part)
-        return count
+        self.clear(table)
+        return self.append(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partition: Column) -> None:
         """Replace the partitions that occur in ``rows``, such as months, and leave the files of the others alone."""
-        folder = self._new_part(table)
+        folder = self._new_folder(table)
         labelled = self._conform(table, rows).withColumn("part", partition)
         labelled.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         names = [name for name in Folders(self.spark).names(folder) if name.startswith("part=")]
-        self._set_parts(table, self.parts(table) | {name.removeprefix("part="): f"{folder}/{name}" for name in names})
+        written = {name.removeprefix("part="): {"path": f"{folder}/{name}"} for name in names}
+        self._set_parts(table, self._parts(table) | written)
+
+    def rewrite(self, table: Table, keys: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the rows of some folders in their place."""
+        if keys:
+            rows = change(self.read_parts(table, keys))
+            self._set_parts(table, {key: part for key, part in self._parts(table).items() if key not in keys})
+            self.append(table, rows)
+
+    def parts_with(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The keys of the folders from which the filter ``pick`` lets any row through."""
+        labelled = [self.read_parts(table, [key]).withColumn("part", F.lit(key)) for key in self._parts(table)]
+        if not labelled:
+            return set()
+        return {row.part for row in pick(reduce(DataFrame.union, labelled)).select("part").distinct().collect()}
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Remove the rows that match ``keys`` on all its columns, rewriting only the parts that hold any."""
-        parts = self.parts(table)
-        if not parts:
-            return
-        labelled = [self._read_paths(table, [path]).select(*keys.columns, F.lit(key).alias("part")) for key, path in parts.items()]
-        matches = reduce(DataFrame.union, labelled).join(keys, keys.columns, "left_semi")
-        affected = {row.part for row in matches.select("part").distinct().collect()}
-        if affected:
-            survivors = self._read_paths(table, [parts[key] for key in affected]).join(keys, keys.columns, "left_anti")
-            rewritten, _ = self._write(table, survivors)
-            self._set_parts(table, {key: path for key, path in parts.items() if key not in affected} | rewritten)
+        """Remove the rows that match ``keys`` on all its columns, rewriting only the folders that hold any."""
+        affected = self.parts_with(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        self.rewrite(table, affected, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+
+    def compact(self, table: Table, small_rows: int) -> None:
+        """Merge the appended folders of fewer than ``small_rows`` rows into one, with files of an even size."""
+        small = [key for key, part in self._parts(table).items() if part.get("rows", small_rows) < small_rows]
+        if len(small) > 1:
+            self.rewrite(table, small, lambda rows: rows.hint("rebalance"))
 
     def set_mark(self, name: str, value) -> None:
         self._marks[name] = value
@@ -142,24 +184,20 @@ class Transaction(Version):
         marks = merged(self._base._marks, self._marks, latest._marks)
         return None if (tables, marks) == (latest._tables, latest._marks) else {"tables": tables, "marks": marks}
 
-    def _set_parts(self, table: Table, parts: dict[str, str]) -> None:
-        self._tables[table.name] = {"types": table.types, "parts": parts}
+    def _set_parts(self, table: Table, parts: dict[str, dict]) -> None:
+        self._tables[table.name] = {"types": table.types, "ids": list(table.ids), "parts": parts}
+
+    def _add_part(self, table: Table, path: str, totals: dict) -> None:
+        added = {uuid.uuid4().hex: {"path": path} | totals} if totals["rows"] else {}
+        self._set_parts(table, self._parts(table) | added)
 
-    def _new_part(self, table: Table) -> str:
-        return f"{self._root}/{table.name.replace('.', '/')}/{uuid.uuid4().hex}"
+    def _new_folder(self, table: Table) -> str:
+        return f"{self._root}/{table.folder}/{uuid.uuid4().hex}"
 
     @staticmethod
     def _conform(table: Table, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.types.items()))
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], int]:
-        folder = self._new_part(table)
-        written = Observation()
-        self._conform(table, rows).observe(written, F.count("*").alias("rows")).write.parquet(folder)
-        count = written.get["rows"]
-        log.info("Wrote %d rows for %s", count, table.name)
-        return ({folder.rpartition("/")[2]: folder} if count else {}), count
-
 
 class Warehouse:
     """The tables under ``root``. ``catalog_prefix`` tells several warehouses apart in one Spark catalog."""
@@ -169,6 +207,7 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
         self._folders = Folders(spark)
         self.root = self._folders.qualify(root)
+        self.manifests = f"{self.root}/manifests"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -183,10 +222,10 @@ class Warehouse:
 
     def latest(self) -> Version:
         """The published tables. Reads through one ``Version`` are consistent with each other."""
-        names = [name for name in self._folders.names(f"{self.root}/manifests") if name.endswith(".json")]
+        names = [name for name in self._folders.names(self.manifests) if name.endswith(".json")]
         if not names:
             return Version(self.spark, 0, {})
-        manifest = json.loads(self._folders.read_text(f"{self.root}/manifests/{names[-1]}"))
+        manifest = json.loads(self._folders.read_text(f"{self.manifests}/{names[-1]}"))
         return Version(self.spark, int(names[-1].removesuffix(".json")), manifest)
 
     def read(self, table: Table) -> DataFrame:
@@ -207,9 +246,13 @@ class Warehouse:
             changes.replace(table, rows)
         return self.read(table)
 
+    def new_model_folder(self, name: str) -> str:
+        """Where to save a newly fitted model. Earlier ones stay, and the folders sort by age."""
+        return f"{self.root}/models/{name}/{datetime.now():%Y%m%d-%H%M%S-%f}"
+
     def _publish(self, changes: Transaction) -> None:
         while manifest := changes.manifest_over(latest := self.latest()):
-            path = f"{self.root}/manifests/{latest.number + 1:012d}.json"
+            path = f"{self.manifests}/{latest.number + 1:012d}.json"
             try:
                 self._folders.publish_text(path, json.dumps(manifest, indent=1))
                 return

@@ -9,21 +9,70 @@ from ledgerlake.schema import HEADERS, RAW_COLUMNS
 from tests.support import export, write_snapshot
 
 ACCOUNTS = ["ISK 1"] * 8 + ["KF 2", "kf 2", "Depå 3", "Unknown", "", "😀", None]
-ISINS = ["US0378331005"] * 8 + ["ZZ0000000001", "ZZ0000000002", "AU0000XVGZA3", "us0378331005", "SHORT", "ZZ0000000003", "", None]
+ISINS = ["US0378331005"] * 8 + [
+    "ZZ0000000001", "ZZ0000000002", "AU0000XVGZA3", "us0378331005", "SHORT", "ZZ0000000003", "", None
+]
 NAMES = [
-    "BULL OLJA X5 NRV", "Bull  Olja x5 NRV ", "BEAR OLJA X10 VQX", "BEAR OLJA X1O VQX", "BULL", "NRV", "BULL NRV", "X5", "BULL X5 X6 TLK",
-    "BULL GULD X2 TLK", "Åbyö Gruv", "Åbyö Gruv", "Åbyö Gru", "Åbyö Gruv😀", "Abyö Gruv", "50% a_b\\c", "BULL GULD\nX2 NRV\n",
+    "BULL OLJA X5 NRV",
+    "Bull  Olja x5 NRV ",
+    "BEAR OLJA X10 VQX",
+    "BEAR OLJA X1O VQX",
+    "BULL",
+    "NRV",
+    "BULL NRV",
+    "X5",
+    "BULL X5 X6 TLK",
+    "BULL GULD X2 TLK",
+    "Åbyö Gruv",
+    "Åbyö Gruv",
+    "Åbyö Gru",
+    "Åbyö Gruv😀",
+    "Abyö Gruv",
+    "50% a_b\\c",
+    "BULL GULD\nX2 NRV\n",
     "BULL BULL NRV NRV", "X", " ", "", None,
 ]
 TYPES = ["Köp"] * 8 + ["Sälj"] * 8 + ["Utdelning", "Utdelning", "Insättning", "Uttag", "Ränta", "KÖP", "Köp ", None]
 CURRENCIES = ["SEK"] * 8 + ["USD", "USD", "EUR", "usd", "Unknown", None]
 FILES = ["a.csv", "A.csv", "a.csv ", "å.csv", "b [1].csv", "😀.csv", "～.csv", "loaded.csv"]
 NUMBERS = [
-    "1", "-7", "100.0", "5,00", "1,5", "0,005", "-0,005", "−1 234,565", "1 000", " 12 ", "007", "-0", "999999,99994", "999999,99995",
-    "99999999,994", "99999999.995", "2147483647", "2147483648", "-2147483648", "1" * 60, "0." + "4" * 60, "0" * 60 + "1",
+    "1",
+    "-7",
+    "100.0",
+    "5,00",
+    "1,5",
+    "0,005",
+    "-0,005",
+    "−1 234,565",
+    "1 000",
+    " 12 ",
+    "007",
+    "-0",
+    "999999,99994",
+    "999999,99995",
+    "99999999,994",
+    "99999999.995",
+    "2147483647",
+    "2147483648",
+    "-2147483648",
+    "1" * 60,
+    "0." + "4" * 60,
+    "0" * 60 + "1",
     "+1", "1.", ".5", "1e3", "1.234,50", "12 kr", "-", "--1", " ", "١٢", "1\n", "\t1", "", " ",
 ]
-DATES = ["2024-02-29", " 2024-03-01 ", "2023-02-29", "2024-2-3", "2024-13-01", "0000-01-01", "2024-02-29T", "2024-02-29\n", "29/02/2024", "", None]
+DATES = [
+    "2024-02-29",
+    " 2024-03-01 ",
+    "2023-02-29",
+    "2024-2-3",
+    "2024-13-01",
+    "0000-01-01",
+    "2024-02-29T",
+    "2024-02-29\n",
+    "29/02/2024",
+    "",
+    None,
+]
 
 RECORD = "2024-03-01;ISK 1;Köp;BULL OLJA X5 NRV;10;1,5;-16;SEK;1;;SEK;US0378331005;"
 SALE = "2024-04-02;ISK 1;Sälj;Ny Aktie;-10;2.5;24;SEK;1;1.5;SEK;ZZ0000000009;8"
@@ -37,7 +86,9 @@ EXPORTS = {
     "lacks a column.csv": export(RECORD[:-1], headers=HEADERS[:-1]),
     "misspelt.csv": export(RECORD, headers=["datum", " Konto", *HEADERS[2:], ""]),
     "quoted header.csv": export(RECORD, headers=[f'"{header}"' for header in HEADERS]),
-    "quotes.csv": export('"2024-03-01";"a;b";"say ""hi""";"two\r\n\nlines";5" disk;"x"y"z;"NA";"";" "', '""', '"""";;', " "),
+    "quotes.csv": export(
+        '"2024-03-01";"a;b";"say ""hi""";"two\r\n\nlines";5" disk;"x"y"z;"NA";"";" "', '""', '"""";;', " "
+    ),
     "marks.csv": export("NA;N/A;null;None; NA;na;#N/A N/A;-1.#IND;<NA>;nan;NULL;-NaN;n/a"),
     "ragged.csv": export("2024-03-01;ISK 1", ";;;", RECORD + ';;;"";', ";" * 40),
     "long field.csv": export('2024-03-01;ISK 1;Köp;"' + 'ab""\n;' * 30_000 + '"'),
@@ -67,17 +118,32 @@ EXPORTS = {
 }
 
 RULES = [
-    (10, "asset", "% OLJA %", "OLJA"), (10, "asset", "% OLJA %", "COPY"), (None, "asset", "%", "ANY"), (5, "asset", "%GULD%", None),
-    (1, "asset", None, "NONE"), (1, "asset", "bull%", "LOWER"), (2, "asset", "50% A_B\\C", "SLASH"), (2, "direction", "BULL%", "BULL"),
-    (1, "direction", "BULL_GULD%", "ONE"), (3, "direction", "", "EMPTY"), (3, "direction", "_", "SINGLE"), (1, "issuer", "%NRV", "NRV"),
-    (1, "issuer", "%GRUV_", "EMOJI"), (1, "issuer", "B.LL%", "DOT"), (1, "issuer", "% %", "SPACE"), (1, None, "%A%", "X"), (2, None, "%", "Y"),
+    (10, "asset", "% OLJA %", "OLJA"),
+    (10, "asset", "% OLJA %", "COPY"),
+    (None, "asset", "%", "ANY"),
+    (5, "asset", "%GULD%", None),
+    (1, "asset", None, "NONE"),
+    (1, "asset", "bull%", "LOWER"),
+    (2, "asset", "50% A_B\\C", "SLASH"),
+    (2, "direction", "BULL%", "BULL"),
+    (1, "direction", "BULL_GULD%", "ONE"),
+    (3, "direction", "", "EMPTY"),
+    (3, "direction", "_", "SINGLE"),
+    (1, "issuer", "%NRV", "NRV"),
+    (1, "issuer", "%GRUV_", "EMOJI"),
+    (1, "issuer", "B.LL%", "DOT"),
+    (1, "issuer", "% %", "SPACE"),
+    (1, None, "%A%", "X"),
+    (2, None, "%", "Y"),
     (1, "sector", "%X_ %", "Z"),
 ]
 
 
 def _moment(pick: random.Random) -> datetime:
     """Around the cut-off days of the jobs, and inside the hour that daylight saving skips."""
-    base = pick.choice([datetime(2024, 3, 31, 2, 15), datetime(2025, 1, 1), datetime(2025, 10, 1), datetime(2026, 3, 1)])
+    base = pick.choice(
+        [datetime(2024, 3, 31, 2, 15), datetime(2025, 1, 1), datetime(2025, 10, 1), datetime(2026, 3, 1)]
+    )
     return base + timedelta(minutes=pick.choice([-90, -30, 0, 0, 30, 61, 1440 * 3]))
 
 
@@ -86,7 +152,10 @@ def _decimal(pick: random.Random, *values: str) -> Decimal | None:
 
 
 def _staging(pick: random.Random) -> list[dict]:
-    days = [date(2023, 12, 25) + timedelta(days) for days in (0, 0, 0, 1, 6, 7, 29, 30, 31, 66, 98, 130, 365, 371, 372, 431, 800)]
+    days = [
+        date(2023, 12, 25) + timedelta(days)
+        for days in (0, 0, 0, 1, 6, 7, 29, 30, 31, 66, 98, 130, 365, 371, 372, 431, 800)
+    ]
     rows = []
     for number in pick.sample(range(1, 5000), 900):
         booking = {
@@ -104,11 +173,23 @@ def _staging(pick: random.Random) -> list[dict]:
             "result": _decimal(pick, "0", "5", "5", "-5", "-5", "0.01"),
         }
         if pick.random() < 0.25 and rows:
-            booking = {column: pick.choice([rows[0], rows[0], rows[-1]])[column] for column in booking} if pick.random() < 0.2 else rows[0]
+            booking = (
+                {column: pick.choice([rows[0], rows[0], rows[-1]])[column] for column in booking}
+                if pick.random() < 0.2
+                else rows[0]
+            )
         source_file = pick.choice(FILES) if pick.random() < 0.3 else f"{booking['transaction_date']}.csv"
         if booking["account"] in ("KF 2", "Depå 3"):
             source_file = f"{booking['transaction_date']}{pick.choice('ab')}.csv"
-        rows.append(booking | {"stg_transaction_id": number, "bronze_raw_id": pick.randrange(700), "source_file": source_file, "loaded_at": _moment(pick)})
+        rows.append(
+            booking
+            | {
+                "stg_transaction_id": number,
+                "bronze_raw_id": pick.randrange(700),
+                "source_file": source_file,
+                "loaded_at": _moment(pick),
+            }
+        )
     return rows
 
 
@@ -126,20 +207,35 @@ def _bronze(pick: random.Random) -> list[dict]:
     for raw_id in pick.sample(range(300, 1500), 700):
         fields = dict(zip(RAW_COLUMNS, pick.choice([RECORD, SALE]).split(";")))
         if pick.random() < 0.7:
-            fields |= {"instrumentvaluta": "USD", "valutakurs": pick.choice(["10,5", "10.0000005", "9", "11,25", *NUMBERS[:16]])}
-            fields |= {column: pick.choice(faults[column]) for column in pick.sample(RAW_COLUMNS, pick.choice([0, 1, 1, 2]))}
+            fields |= {
+                "instrumentvaluta": "USD",
+                "valutakurs": pick.choice(["10,5", "10.0000005", "9", "11,25", *NUMBERS[:16]]),
+            }
+            fields |= {
+                column: pick.choice(faults[column]) for column in pick.sample(RAW_COLUMNS, pick.choice([0, 1, 1, 2]))
+            }
         source_file = pick.choice([*FILES * 4, None, "n" * 255, "n" * 256])
         loaded_at = _moment(pick) + timedelta(microseconds=pick.choice([0, 0, 0, 1, 499, 500, 999_500]))
         rows.append(fields | {"raw_id": raw_id, "source_file": source_file, "loaded_at": loaded_at})
-    twins = [row | {"raw_id": 2000 + 10 * copy + place, "source_file": f"copy {copy}.csv"} for copy in range(3) for place, row in enumerate(rows[: 4 + copy // 2])]
+    twins = [
+        row | {"raw_id": 2000 + 10 * copy + place, "source_file": f"copy {copy}.csv"}
+        for copy in range(3)
+        for place, row in enumerate(rows[: 4 + copy // 2])
+    ]
     return rows + twins
 
 
 def write_awkward_snapshot(folder: Path) -> str:
     pick = random.Random(7)
     instruments = [
-        (9, "US0378331005", "BEAR GULD X2 TLK"), (4, "US0378331005", "BULL OLJA X5 NRV"), (5, "ZZ0000000001", "bear olja x10 vqx"),
-        (6, "ZZ0000000002", None), (7, "ZZ0000000002", "Åbyö Gruv"), (12, None, "Åbyö Gruv"), (13, "SHORT", "BEAR OLJA"), (14, "NEVER", "Åbyö  gruv"),
+        (9, "US0378331005", "BEAR GULD X2 TLK"),
+        (4, "US0378331005", "BULL OLJA X5 NRV"),
+        (5, "ZZ0000000001", "bear olja x10 vqx"),
+        (6, "ZZ0000000002", None),
+        (7, "ZZ0000000002", "Åbyö Gruv"),
+        (12, None, "Åbyö Gruv"),
+        (13, "SHORT", "BEAR OLJA"),
+        (14, "NEVER", "Åbyö  gruv"),
         (20, "", " "),
     ]
     return write_snapshot(
@@ -151,11 +247,18 @@ def write_awkward_snapshot(folder: Path) -> str:
         bronze_transactions=_bronze(pick),
         stg_transactions=_staging(pick),
         dim_instrument=[
-            {"instrument_id": number, "isin": isin, "instrument_name": name, "instrument_currency": pick.choice(CURRENCIES)}
+            {
+                "instrument_id": number,
+                "isin": isin,
+                "instrument_name": name,
+                "instrument_currency": pick.choice(CURRENCIES),
+            }
             for number, isin, name in instruments
         ],
         instrument_rules=[
-            dict(zip(("rule_id", "rule_priority", "target_attribute", "name_pattern", "assigned_value"), (number, *rule)))
+            dict(
+                zip(("rule_id", "rule_priority", "target_attribute", "name_pattern", "assigned_value"), (number, *rule))
+            )
             for number, rule in enumerate(RULES)
         ],
         instrument_labels=[

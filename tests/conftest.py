@@ -2,28 +2,34 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from ledgerlake.operators.ordered import HOT_ROWS_SETTING
+from ledgerlake.session import build_session
+from ledgerlake.sources.pieces import PIECE_BYTES_SETTING
 from ledgerlake.warehouse.store import Warehouse
 from tests.awkward import write_awkward_snapshot
 from tests.support import settings, write_snapshot
 
+# The test data is too small to repay the optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     work = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Europe/Stockholm")
-        .config("spark.sql.warehouse.dir", str(work / "catalog"))
-        .config("spark.checkpoint.dir", str(work / "shared"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Europe/Stockholm",
+            "spark.sql.warehouse.dir": str(work / "catalog"),
+            "spark.checkpoint.dir": str(work / "shared"),
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -49,8 +55,9 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "awkward"])
 def snapshot(request, spark):
-    """Each of the two snapshots. In the awkward one, even small groups count as hot and are split."""
-    with settings(spark, {HOT_ROWS_SETTING: "5"} if request.param == "awkward" else {}):
+    """Each of the two snapshots. In the awkward one, even small groups and files count as large and are split."""
+    split_everything = {HOT_ROWS_SETTING: "5", PIECE_BYTES_SETTING: "256"}
+    with settings(spark, split_everything if request.param == "awkward" else {}):
         yield request.getfixturevalue(request.param)
 
 

@@ -32,7 +32,8 @@ class PlainFile:
             return line[place] if place < len(line) and line[place] not in MISSING_MARKS else None
 
         return [
-            {"source_file": self.name, "record_no": number} | {column.raw: value(line, column.header) for column in EXPORT_FIELDS}
+            {"source_file": self.name, "record_no": number}
+            | {column.raw: value(line, column.header) for column in EXPORT_FIELDS}
             for number, line in enumerate(self.lines, 1)
         ]
 

@@ -4,8 +4,6 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
-from importlib import import_module
-from inspect import getmembers, isfunction
 from pathlib import Path
 
 import duckdb
@@ -13,10 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-import ledgerlake
-from ledgerlake.schema import BRONZE, HEADERS, STAGING
-
-PACKAGE = Path(ledgerlake.__file__).parent
+from ledgerlake.functions.names import ATTRIBUTES
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, HEADERS, LABELS, RULES, STAGING
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -30,25 +26,12 @@ _ARROW_TYPES = {
 }
 
 SNAPSHOT_TABLES = {
-    "export_files": {"file_name": "string", "arrived_at": "timestamp_ntz", "content": "binary"},
+    "export_files": EXPORT_ARCHIVE.types,
     "bronze_transactions": BRONZE.types,
     "stg_transactions": STAGING.types,
-    "dim_instrument": {"instrument_id": "bigint", "isin": "string", "instrument_name": "string", "instrument_currency": "string"},
-    "instrument_rules": {
-        "rule_id": "bigint",
-        "rule_priority": "int",
-        "target_attribute": "string",
-        "name_pattern": "string",
-        "assigned_value": "string",
-    },
-    "instrument_labels": {"label_id": "bigint", "instrument_name": "string", "asset_class": "string"},
-}
-
-QUERIES = {
-    name: function
-    for path in sorted(PACKAGE.glob("*/queries.py"))
-    for name, function in getmembers(import_module(f"ledgerlake.{path.parent.name}.queries"), isfunction)
-    if function.__module__.endswith(".queries") and not name.startswith("_")
+    "dim_instrument": {column: kind for column, kind in DIM_INSTRUMENT.types.items() if column not in ATTRIBUTES},
+    "instrument_rules": RULES.types,
+    "instrument_labels": LABELS.types,
 }
 
 
@@ -57,7 +40,9 @@ def arrow_table(types: dict[str, str], rows: list[dict]) -> pa.Table:
 
 
 def frame(spark, types: dict[str, str], rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(types, rows), ", ".join(f"{column} {kind}" for column, kind in types.items()))
+    return spark.createDataFrame(
+        arrow_table(types, rows), ", ".join(f"{column} {kind}" for column, kind in types.items())
+    )
 
 
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:
@@ -126,7 +111,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
         close = {
             column: wanted[column]
             for column in inexact
-            if None not in (got[column], wanted[column]) and math.isclose(got[column], wanted[column], rel_tol=1e-9, abs_tol=1e-9)
+            if None not in (got[column], wanted[column])
+            and math.isclose(got[column], wanted[column], rel_tol=1e-9, abs_tol=1e-9)
         }
         assert got | close == wanted
 

@@ -4,15 +4,19 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerlake.plans.queries import scan_export_files
 from ledgerlake.quality import exports as audits
 from ledgerlake.quality import queries
 from ledgerlake.schema import HEADERS, RAW_COLUMNS, Table
-from ledgerlake.sources.exports import ExportScan, scan_folder
+from ledgerlake.sources.exports import ExportScan, archived_files, read_exports, scan_folder
+from ledgerlake.sources.pieces import PIECE_BYTES_SETTING
 from ledgerlake.sources.snapshot import Snapshot
 from tests.awkward import RECORD
 from tests.plain_exports import PlainFile, read_file, read_files, records_of
-from tests.support import assert_same_rows, export, frame, read_rows, rows_of
+from tests.support import assert_same_rows, export, frame, read_rows, rows_of, settings
 
 
 def report_row(file: PlainFile) -> dict:
@@ -29,23 +33,60 @@ def test_report_gives_every_file_its_status(spark, snapshot):
     assert_same_rows(queries.export_file_report(spark, snapshot), [report_row(file) for file in read_files(snapshot)])
 
 
-def test_random_text_is_split_as_the_csv_module_splits_it(spark):
-    # Made-up noise of the characters that matter to the format.
+def noise(count: int, length: int) -> dict[str, bytes]:
+    """Made-up files of the characters that matter to the format."""
     pick = random.Random(1)
-    pieces = ['"', '"', '""', ";", ";", "\n", "\r\n", "a", "å", " ", "NA"]
-    contents = {
-        f"{number}.csv": (pick.choice(["", "Konto;Antal;Datum;ISIN\n"]) + "".join(pick.choices(pieces, k=pick.randrange(14)))).encode()
-        for number in range(4000)
+    symbols = ['"', '"', '""', ";", ";", "\n", "\r\n", "a", "å", " ", "NA"]
+    starts = [
+        "", "Konto;Antal;Datum;ISIN\n", '\ufeff"Kon\nto";Konto;Antal;Datum;ISIN;;;;\n', "\n\r\n\ufeffKonto;ISIN;;;\n"
+    ]
+    return {
+        f"{number}.csv": (pick.choice(starts) + "".join(pick.choices(symbols, k=pick.randrange(length)))).encode()
+        for number in range(count)
     }
-    rows = [{"file_name": name, "content": content} for name, content in contents.items()]
-    scan = ExportScan(frame(spark, {"file_name": "string", "content": "binary"}, rows))
-    files = [read_file(name, content) for name, content in contents.items()]
+
+
+def assert_read_as_the_csv_module_reads(scan: ExportScan, contents: dict[str, bytes]) -> None:
+    files = [read_file(name, content) for name, content in sorted(contents.items())]
     assert_same_rows(scan.report, [report_row(file) for file in files])
     assert_same_rows(scan.records, records_of(files))
+    numbered = [record | {"id": number} for number, record in enumerate(records_of(files), 8)]
+    assert_same_rows(scan.numbered_records("id", after=7), numbered)
+
+
+def test_random_text_is_split_as_the_csv_module_splits_it(spark):
+    contents = noise(8000, 14)
+    rows = [{"file_name": name, "content": content} for name, content in contents.items()]
+    archive = frame(spark, {"file_name": "string", "content": "binary"}, rows)
+    assert_read_as_the_csv_module_reads(ExportScan(archived_files(archive)), contents)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 5, 23])
+def test_where_files_are_cut_into_pieces_makes_no_difference(spark, landing, piece_bytes):
+    contents = noise(1500, 40) | {"late fault.csv": export(RECORD, '"open') + b"\xff", "blank.csv": b"\r\n" * 40}
+    for name, content in contents.items():
+        (landing / name).write_bytes(content)
+    with settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
+        assert_read_as_the_csv_module_reads(scan_folder(spark, str(landing)), contents)
+
+
+def test_large_file_is_shared_by_many_tasks(spark, landing):
+    (landing / "large.csv").write_bytes(export(*['2024-03-01;"three\n;short\nlines"'] * 3000))
+    with settings(spark, {PIECE_BYTES_SETTING: "1000"}):
+        pieces = read_exports(spark, str(landing)).withColumn("task", F.spark_partition_id())
+    tasks, largest = pieces.agg(F.count_distinct("task"), F.max(F.length("content"))).first()
+    assert tasks > 1 and largest < 1300
+
+
+def test_file_that_grows_after_the_listing_is_left_for_later(spark, landing):
+    (landing / "growing.csv").write_bytes(export(RECORD))
+    pieces = read_exports(spark, str(landing))
+    (landing / "growing.csv").write_bytes(export(RECORD, RECORD))
+    assert [row["status"] for row in rows_of(ExportScan(pieces).report)] == ["io_error"]
 
 
 def test_unreadable_files_are_quarantined_with_their_reason(spark, awkward, warehouse):
-    audits.quarantine_files(warehouse, Snapshot(spark, awkward).export_files)
+    audits.quarantine_files(warehouse, archived_files(Snapshot(spark, awkward).export_files))
     stored = warehouse.read(Table("ops.quarantined_files", {"file_name": "string", "reason": "string"}))
     faulty = [file for file in read_files(awkward) if not file.is_readable and file.status != "not_csv"]
     assert_same_rows(stored, [{"file_name": file.name, "reason": file.status} for file in faulty])
@@ -57,7 +98,7 @@ def test_scan_of_named_files_reads_no_others_and_reports_absent_ones(spark, land
     (landing / "folder.csv").mkdir()
     scan = scan_folder(spark, str(landing), ["b.csv", "gone.csv"])
     assert {row["file_name"]: row["status"] for row in rows_of(scan.report)} == {"b.csv": "ok", "gone.csv": "io_error"}
-    assert scan_folder(spark, str(landing)).summarize().files == 2
+    assert scan_folder(spark, str(landing)).summary.files == 2
 
 
 def test_missing_folder_gives_no_rows(spark, tmp_path):
@@ -76,7 +117,8 @@ def test_header_audit(spark, snapshot):
             "file_name": file_name,
             "missing_columns": ";".join(name for name in HEADERS if name not in names),
             "extra_columns": ";".join(name for name in names if name not in HEADERS),
-            "reordered": [name for name in dict.fromkeys(names) if name in HEADERS] != [name for name in HEADERS if name in names],
+            "reordered": [name for name in dict.fromkeys(names) if name in HEADERS]
+            != [name for name in HEADERS if name in names],
             "same_header_files": layouts[names],
             "batch_complete": set(HEADERS) <= set().union(*layouts),
         }

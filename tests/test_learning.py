@@ -15,7 +15,11 @@ from tests.support import read_rows, rows_of, staged, write_snapshot
 
 def test_asset_class_beats_the_commonest_class_on_held_out_labels(spark, sample):
     predicted = {row["instrument_name"]: row for row in rows_of(queries.learn_asset_class(spark, sample))}
-    labels = [row for row in read_rows(sample, "instrument_labels") if row["instrument_name"] is not None and row["asset_class"]]
+    labels = [
+        row
+        for row in read_rows(sample, "instrument_labels")
+        if row["instrument_name"] is not None and row["asset_class"]
+    ]
     held_out = [row for row in labels if row["label_id"] % 5 == 0]
     ((commonest, _),) = Counter(row["asset_class"] for row in labels if row["label_id"] % 5).most_common(1)
     wrong = sum(predicted[row["instrument_name"]]["predicted_class"] != row["asset_class"] for row in held_out)
@@ -24,14 +28,18 @@ def test_asset_class_beats_the_commonest_class_on_held_out_labels(spark, sample)
 
 
 def test_asset_class_never_learns_from_held_out_labels(spark, tmp_path):
-    labels = [(1, "Guld", "commodity"), (2, "", "commodity"), (5, "Aktie", "equity"), (6, "Namnlös", None), (7, None, "index")]
+    labels = [
+        (1, "Guld", "commodity"), (2, "", "commodity"), (5, "Aktie", "equity"), (6, "Namnlös", None), (7, None, "index")
+    ]
     folder = write_snapshot(
         tmp_path,
         instrument_labels=[dict(zip(("label_id", "instrument_name", "asset_class"), label)) for label in labels],
         stg_transactions=staged(*[{"transaction_type": BUY, "instrument_name": "AKTIE"}] * 2),
     )
     result = rows_of(queries.learn_asset_class(spark, folder))
-    assert {row["instrument_name"]: row["trade_count"] for row in result} == {"Guld": 0, "": 0, "Aktie": 0, "Namnlös": 0, "AKTIE": 2}
+    assert {row["instrument_name"]: row["trade_count"] for row in result} == {
+        "Guld": 0, "": 0, "Aktie": 0, "Namnlös": 0, "AKTIE": 2
+    }
     assert all(row["predicted_class"] == "commodity" and 0 <= row["confidence"] <= 1 for row in result)
 
 
@@ -41,7 +49,9 @@ def test_trading_styles_are_settled_clusters(spark, snapshot):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     clusters = np.array([row["cluster_no"] for row in result])
     assert set(clusters) == {0, 1, 2, 3}
-    distances = np.stack([((points - points[clusters == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(4)], axis=1)
+    distances = np.stack(
+        [((points - points[clusters == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(4)], axis=1
+    )
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
     assert distances[np.arange(len(points)), clusters].sum() <= 0.6 * (points**2).sum()
 
@@ -54,7 +64,9 @@ def test_few_distinct_accounts_each_get_a_cluster(spark, tmp_path, trade_counts)
         for _ in range(count)
     ]
     result = rows_of(queries.cluster_trading_styles(spark, write_snapshot(tmp_path, stg_transactions=staged(*trades))))
-    assert len({row["cluster_no"] for row in result}) == len({(row["cluster_no"], row["log_trades"]) for row in result}) == len(set(trade_counts))
+    assert len({row["cluster_no"] for row in result}) == len(
+        {(row["cluster_no"], row["log_trades"]) for row in result}
+    ) == len(set(trade_counts))
 
 
 def least_error(values: np.ndarray, fees: np.ndarray) -> float:
@@ -62,14 +74,20 @@ def least_error(values: np.ndarray, fees: np.ndarray) -> float:
     step = len(values) // 60 + 1
     some_values, some_fees = np.maximum(values[::step], 1e-9), fees[::step]
     terms = [(fee, rate) for fee in (0, *some_fees) for rate in (0, *(some_fees / some_values))]
-    terms += [(fee * min(1, bend / value), fee / max(value, bend)) for value, fee in zip(some_values, some_fees) for bend in some_values]
+    terms += [
+        (fee * min(1, bend / value), fee / max(value, bend))
+        for value, fee in zip(some_values, some_fees)
+        for bend in some_values
+    ]
     return min(np.abs(np.maximum(minimum, rate * values) - fees).mean() for minimum, rate in set(terms))
 
 
 def assert_best_terms(spark, folder: str) -> None:
     charged = defaultdict(list)
     for row in read_rows(folder, "stg_transactions"):
-        if row["transaction_type"] in (BUY, SELL) and None not in (row["account"], row["amount"], row["fee"]) and row["fee"] > 0:
+        if row["transaction_type"] in (BUY, SELL) and None not in (
+            row["account"], row["amount"], row["fee"]
+        ) and row["fee"] > 0:
             charged[row["account"], row["transaction_currency"]].append((abs(row["amount"] + row["fee"]), row["fee"]))
     result = rows_of(queries.fit_fee_schedule(spark, folder))
     assert {(row["account"], row["transaction_currency"]): row["trade_count"] for row in result} == {
@@ -78,7 +96,9 @@ def assert_best_terms(spark, folder: str) -> None:
     for row in result:
         values, fees = np.array(charged[row["account"], row["transaction_currency"]], dtype=float).T
         assert row["minimum_fee"] >= 0 and row["fee_rate"] >= 0
-        assert row["mean_error"] == pytest.approx(np.abs(np.maximum(row["minimum_fee"], row["fee_rate"] * values) - fees).mean(), abs=1e-9)
+        assert row["mean_error"] == pytest.approx(
+            np.abs(np.maximum(row["minimum_fee"], row["fee_rate"] * values) - fees).mean(), abs=1e-9
+        )
         assert row["mean_error"] <= 1.02 * least_error(values, fees) + 0.005
 
 
@@ -101,7 +121,14 @@ def test_planted_errors_are_flagged_with_their_reason(spark, tmp_path):
 
     def purchase(account: str, scale: int) -> dict:
         quantity = scale * pick.randrange(10, 40)
-        return {"account": account, "transaction_type": BUY, "quantity": quantity, "price": 10, "fee": 9, "amount": -quantity * 10 - 9}
+        return {
+            "account": account,
+            "transaction_type": BUY,
+            "quantity": quantity,
+            "price": 10,
+            "fee": 9,
+            "amount": -quantity * 10 - 9,
+        }
 
     usual = [purchase(account, scale) for account, scale in (("small", 1), ("large", 1000)) for _ in range(100)]
     usual += [{"account": None}, {"account": "new", "transaction_type": DEPOSIT, "amount": 500}]
@@ -116,7 +143,9 @@ def test_planted_errors_are_flagged_with_their_reason(spark, tmp_path):
     folder = write_snapshot(tmp_path, stg_transactions=staged(*planted.values(), *usual))
     result = rows_of(queries.flag_unusual_transactions(spark, folder))
     assert len(result) == len(planted) + len(usual)
-    assert {row["stg_transaction_id"]: row["reason"] for row in result if row["is_flagged"]} == dict(enumerate(planted, 1))
+    assert {
+        row["stg_transaction_id"]: row["reason"] for row in result if row["is_flagged"]
+    } == dict(enumerate(planted, 1))
 
 
 def trips(loses) -> list[dict]:
@@ -125,7 +154,10 @@ def trips(loses) -> list[dict]:
         day, position = date(2023, 1, 1) + timedelta(number), {"account": f"A{number % 6}", "isin": f"X{number % 7}"}
         bookings.append(position | {"transaction_date": day, "transaction_type": BUY, "quantity": 1, "amount": -100})
         proceeds = 90 if loses(number) else 110
-        bookings.append(position | {"transaction_date": day + timedelta(2), "transaction_type": SELL, "quantity": -1, "amount": proceeds})
+        bookings.append(
+            position
+            | {"transaction_date": day + timedelta(2), "transaction_type": SELL, "quantity": -1, "amount": proceeds}
+        )
     return staged(*bookings, {"transaction_date": "2025-01-01", "transaction_type": BUY, "isin": "new", "quantity": 1})
 
 
@@ -133,16 +165,22 @@ def accuracy_on_later_purchases(spark, folder: str) -> float:
     result = rows_of(queries.predict_losing_trades(spark, folder))
     assert [row["isin"] for row in result if row["role"] == "open"] == ["new"]
     later = [row for row in result if row["role"] == "test"]
-    assert max(row["transaction_date"] for row in result if row["role"] == "training") < min(row["transaction_date"] for row in later)
+    assert max(
+        row["transaction_date"] for row in result if row["role"] == "training"
+    ) < min(row["transaction_date"] for row in later)
     return sum(row["predicted_loss"] == row["ended_in_loss"] for row in later) / len(later)
 
 
 def test_habit_of_losing_is_learnt(spark, tmp_path):
     pick = random.Random(6)
-    folder = write_snapshot(tmp_path, stg_transactions=trips(lambda number: pick.random() < (0.9 if number % 2 else 0.1)))
+    folder = write_snapshot(
+        tmp_path, stg_transactions=trips(lambda number: pick.random() < (0.9 if number % 2 else 0.1))
+    )
     assert accuracy_on_later_purchases(spark, folder) > 0.8
 
 
 def test_coin_flips_cannot_be_predicted_so_no_outcome_leaks(spark, tmp_path):
     pick = random.Random(6)
-    assert accuracy_on_later_purchases(spark, write_snapshot(tmp_path, stg_transactions=trips(lambda _: pick.random() < 0.5))) < 0.62
+    assert accuracy_on_later_purchases(
+        spark, write_snapshot(tmp_path, stg_transactions=trips(lambda _: pick.random() < 0.5))
+    ) < 0.62

@@ -39,7 +39,10 @@ FAULTY = "2024-02-30;ISK 1;Köp;X;1,5;1;1;SEK;;;SEK;;"
 
 
 def as_bronze(records: list[dict], after_id: int) -> list[dict]:
-    return [record | {"raw_id": after_id + number, "loaded_at": datetime(2026, 5, 1)} for number, record in enumerate(records, 1)]
+    return [
+        record | {"raw_id": after_id + number, "loaded_at": datetime(2026, 5, 1)}
+        for number, record in enumerate(records, 1)
+    ]
 
 
 def column(warehouse, table, name: str) -> list:
@@ -48,7 +51,9 @@ def column(warehouse, table, name: str) -> list:
 
 def test_bronze_load_appends_the_new_files_in_order(spark, snapshot):
     highest = max(row["raw_id"] for row in read_rows(snapshot, "bronze_transactions"))
-    expected = [record | {"raw_id": highest + number} for number, record in enumerate(records_of(new_files(snapshot)), 1)]
+    expected = [
+        record | {"raw_id": highest + number} for number, record in enumerate(records_of(new_files(snapshot)), 1)
+    ]
     assert_same_rows(queries.load_bronze_incremental(spark, snapshot), expected)
 
 
@@ -86,7 +91,11 @@ def test_runs_are_logged_and_skip_silver_when_nothing_came(spark, awkward):
         waiting = [file for file in waiting if not (file in files and file.lines)]
         loaded = len(records_of(files))
         size += loaded
-        counts = {"new_files": len(files), "unreadable_files": sum(not file.is_readable for file in files), "rows_loaded": loaded}
+        counts = {
+            "new_files": len(files),
+            "unreadable_files": sum(not file.is_readable for file in files),
+            "rows_loaded": loaded,
+        }
         outcome = {"bronze_rows": size, "silver_ran": loaded > 0, "status": "loaded" if loaded else "skipped"}
         expected.append({"run_no": run_no} | counts | outcome)
     assert_same_rows(queries.gated_runs_log(spark, awkward), expected)
@@ -97,14 +106,22 @@ def test_interrupted_bronze_load_ends_like_an_undisturbed_one(spark, awkward):
     for row in read_rows(awkward, "bronze_transactions") + records_of(new):
         isins[row["source_file"]].append(row["isin"])
     expected = [
-        {"source_file": name, "row_count": len(codes), "isin_count": len(set(codes) - {None}), "is_new": name in {file.name for file in new}}
+        {
+            "source_file": name,
+            "row_count": len(codes),
+            "isin_count": len(set(codes) - {None}),
+            "is_new": name in {file.name for file in new},
+        }
         for name, codes in isins.items()
     ]
     assert_same_rows(queries.resume_bronze_load(spark, awkward), expected)
 
 
 def test_corrections_are_reported(spark, snapshot):
-    raw, typed = (Counter(row["source_file"] for row in read_rows(snapshot, name)) for name in ("bronze_transactions", "stg_transactions"))
+    raw, typed = (
+        Counter(row["source_file"] for row in read_rows(snapshot, name))
+        for name in ("bronze_transactions", "stg_transactions")
+    )
     expected = [
         {
             "source_file": file.name,
@@ -184,7 +201,12 @@ def test_silver_load_that_ran_already_changes_nothing(warehouse, landing):
 
 @pytest.mark.parametrize(
     "fault, constraint",
-    [({"stg_transaction_id": 6}, "primary_key"), ({"stg_transaction_id": 5}, "primary_key"), ({"source_file": None}, "not_null"), ({"isin": "x" * 13}, "isin_length")],
+    [
+        ({"stg_transaction_id": 6}, "primary_key"),
+        ({"stg_transaction_id": 5}, "primary_key"),
+        ({"source_file": None}, "not_null"),
+        ({"isin": "x" * 13}, "isin_length"),
+    ],
 )
 def test_broken_constraint_is_refused(spark, fault, constraint):
     rows = frame(spark, STAGING.types, staged({"stg_transaction_id": 6}, {"stg_transaction_id": 7} | fault))
@@ -202,7 +224,9 @@ def test_refresh_rewrites_only_the_months_with_new_rows(spark, warehouse):
     first = warehouse.latest()
     refresh_account_months(warehouse, frame(spark, STAGING.types, rows))
     second = warehouse.latest()
-    assert [month for month, path in second.parts(ACCOUNT_MONTHS).items() if path != first.parts(ACCOUNT_MONTHS)[month]] == ["2024-01-01"]
+    assert [
+        month for month, path in second.parts(ACCOUNT_MONTHS).items() if path != first.parts(ACCOUNT_MONTHS)[month]
+    ] == ["2024-01-01"]
     assert column(warehouse, ACCOUNT_MONTHS, "amount_total") == [2, 5]
     assert column(warehouse, ACCOUNT_MONTHS, "instrument_count") == [1, 1]
     refresh_account_months(warehouse, frame(spark, STAGING.types, rows))

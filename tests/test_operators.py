@@ -23,7 +23,9 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def skewed() -> list[dict]:
     pick = random.Random(3)
     keys = ["hot"] * 12 + [None] * 8 + list("abcdefgh")
-    return [{"key": pick.choice(keys), "step": step, "value": pick.choice([None, *range(-40, 60)])} for step in range(3000)]
+    return [
+        {"key": pick.choice(keys), "step": step, "value": pick.choice([None, *range(-40, 60)])} for step in range(3000)
+    ]
 
 
 @pytest.fixture(params=["split", "whole"])
@@ -41,7 +43,9 @@ def test_running_aggregates(spark, skewed, is_split):
         expected.append(row | {"total": total.get(key), "before": before})
     groups = OrderedGroups.of(frame(spark, TYPES, skewed), ["key"], ["step"])
     assert groups.is_split == is_split
-    assert_same_rows(groups.accumulate(total=running_sum(F.col("value")), before=running_max(F.col("value")).before()).rows, expected)
+    assert_same_rows(
+        groups.accumulate(total=running_sum(F.col("value")), before=running_max(F.col("value")).before()).rows, expected
+    )
 
 
 def test_no_segment_is_larger_than_an_average_partition(spark, skewed):
@@ -56,7 +60,10 @@ def test_recurrence_runs_across_batches_and_segments(spark, skewed, is_split):
         expected.append({"step": row["step"], "x": current[row["key"]]})
         current[row["key"]] = (row["step"] % 400 > 0) * 0.99 * current[row["key"]] + (row["value"] or 0)
     steps = frame(spark, TYPES, skewed).withColumns(
-        {"factor": F.when(F.col("step") % 400 > 0, 0.99).otherwise(0.0), "term": F.coalesce("value", F.lit(0)).cast("double")}
+        {
+            "factor": F.when(F.col("step") % 400 > 0, 0.99).otherwise(0.0),
+            "term": F.coalesce("value", F.lit(0)).cast("double"),
+        }
     )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         result = with_previous_value(OrderedGroups.of(steps, ["key"], ["step"]), "factor", "term", "x")
@@ -68,7 +75,13 @@ def test_medians(spark, skewed, is_split):
     for row in skewed:
         values[row["key"]] += [] if row["value"] is None else [row["value"]]
     expected = [
-        {"key": key, "count": len(group), "low": min(group), "high": max(group), "median": float(statistics.median(group))}
+        {
+            "key": key,
+            "count": len(group),
+            "low": min(group),
+            "high": max(group),
+            "median": float(statistics.median(group)),
+        }
         for key, group in values.items()
     ]
     assert_same_rows(median_summary(frame(spark, TYPES, skewed), ["key"], "value"), expected)
@@ -77,12 +90,19 @@ def test_medians(spark, skewed, is_split):
 def test_numbering_runs_on_across_partitions(spark):
     rows = spark.range(1000, numPartitions=5).select((F.col("id") * 7 % 1000).alias("place"))
     with settings(spark, MANY_PARTITIONS):
-        numbered = with_running_total(with_row_number(rows, ["place"], "number", after=10), ["place"], "place", "total", after=3)
-    assert_same_rows(numbered, [{"place": place, "number": place + 11, "total": 3 + place * (place + 1) // 2} for place in range(1000)])
+        numbered = with_running_total(
+            with_row_number(rows, ["place"], "number", after=10), ["place"], "place", "total", after=3
+        )
+    assert_same_rows(
+        numbered,
+        [{"place": place, "number": place + 11, "total": 3 + place * (place + 1) // 2} for place in range(1000)],
+    )
 
 
 def test_lookup_in_a_large_aggregate_splits_the_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"), F.rand(1).alias("noise"))
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"), F.rand(1).alias("noise")
+    )
     table = spark.range(20_000).groupBy((F.col("id") % 9000).alias("key")).count()
     no_broadcast = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

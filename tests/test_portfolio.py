@@ -1,29 +1,36 @@
 """Costs and returns, against a plain walk through the bookings and against worked examples."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
 from ledgerlake.portfolio import queries
 from ledgerlake.schema import BUY, DEPOSIT, DIVIDEND, SELL, WITHDRAWAL
-from tests.support import assert_same_rows, read_rows, rows_of, staged, write_snapshot
+from ledgerlake.specification import specification_sql
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, staged, write_snapshot
 
 
 def bookings_by_position(folder: str, types: tuple[str, ...]) -> dict[tuple, list[dict]]:
     positions = defaultdict(list)
     for row in read_rows(folder, "stg_transactions"):
-        if row["transaction_type"] in types and None not in (row["account"], row["isin"], row["transaction_date"], row["amount"]):
+        if row["transaction_type"] in types and None not in (
+            row["account"], row["isin"], row["transaction_date"], row["amount"]
+        ):
             positions[row["account"], row["isin"]].append(row)
     return positions
 
 
+def buys_first(row: dict) -> tuple:
+    return row["transaction_date"], row["transaction_type"] == SELL, row["stg_transaction_id"]
+
+
 def test_average_cost(spark, snapshot):
     expected = []
     for rows in bookings_by_position(snapshot, (BUY, SELL)).values():
         units, cost = 0, Decimal(0)
-        for row in sorted(rows, key=lambda row: (row["transaction_date"], row["transaction_type"] == SELL, row["stg_transaction_id"])):
+        for row in sorted(rows, key=buys_first):
             size = abs(row["quantity"] or 0)
             if size and row["transaction_type"] == BUY:
                 units, cost = units + size, cost + abs(row["amount"])
@@ -31,13 +38,22 @@ def test_average_cost(spark, snapshot):
                 covered = min(size, units)
                 removed = cost if covered == units else cost * covered / units
                 units, cost = units - covered, cost - removed
-                sale = {"covered_quantity": covered, "cost_basis": float(removed), "units_after": units, "cost_after": float(cost)}
-                expected.append(sale | {"stg_transaction_id": row["stg_transaction_id"], "reported_result": row["result"]})
+                sale = {
+                    "covered_quantity": covered,
+                    "cost_basis": float(removed),
+                    "units_after": units,
+                    "cost_after": float(cost),
+                }
+                expected.append(
+                    sale | {"stg_transaction_id": row["stg_transaction_id"], "reported_result": row["result"]}
+                )
     assert_same_rows(queries.average_cost_basis(spark, snapshot), expected)
 
 
 def test_money_weighted_return_discounts_the_flows_to_nothing(spark, sample):
-    solved = {(row["account"], row["isin"]): row for row in rows_of(queries.position_money_weighted_return(spark, sample))}
+    solved = {
+        (row["account"], row["isin"]): row for row in rows_of(queries.position_money_weighted_return(spark, sample))
+    }
     for position, rows in bookings_by_position(sample, (BUY, SELL, DIVIDEND)).items():
         flows, held = defaultdict(Decimal), 0
         for row in rows:
@@ -49,7 +65,10 @@ def test_money_weighted_return_discounts_the_flows_to_nothing(spark, sample):
             assert (row["first_date"], row["last_date"]) == (min(outlays), max(receipts))
             assert (row["invested"], row["returned"]) == (-sum(outlays.values()), sum(receipts.values()))
             paid, received = (
-                sum(abs(float(amount)) / row["daily_growth"] ** (day - row["first_date"]).days for day, amount in side.items())
+                sum(
+                    abs(float(amount)) / row["daily_growth"] ** (day - row["first_date"]).days
+                    for day, amount in side.items()
+                )
                 for side in (outlays, receipts)
             )
             assert math.isclose(paid, received, rel_tol=1e-9)
@@ -58,18 +77,30 @@ def test_money_weighted_return_discounts_the_flows_to_nothing(spark, sample):
 
 def trade(day: str, quantity: int, price: float, **others) -> dict:
     kind = BUY if quantity > 0 else SELL
-    return {"transaction_date": day, "transaction_type": kind, "isin": "X", "quantity": quantity, "price": price, "amount": -quantity * price} | others
+    return {
+        "transaction_date": day,
+        "transaction_type": kind,
+        "isin": "X",
+        "quantity": quantity,
+        "price": price,
+        "amount": -quantity * price,
+    } | others
 
 
 def cash(day: str, amount: float, **others) -> dict:
-    return {"transaction_date": day, "transaction_type": DEPOSIT if amount > 0 else WITHDRAWAL, "amount": amount} | others
+    return {
+        "transaction_date": day, "transaction_type": DEPOSIT if amount > 0 else WITHDRAWAL, "amount": amount
+    } | others
 
 
 def test_money_weighted_return_at_the_extremes(spark, tmp_path):
     rows = staged(
         *(trade(day, 1, 1, amount=-0.01) for day in ("2020-01-01", "2025-01-01")),
         trade("2025-01-02", -2, 1, amount=99_999_999.99),
-        *(trade(day, quantity, 10, account="even") for day, quantity in (("2020-01-01", 1), ("2021-01-01", 1), ("2022-01-01", -2))),
+        *(
+            trade(day, quantity, 10, account="even")
+            for day, quantity in (("2020-01-01", 1), ("2021-01-01", 1), ("2022-01-01", -2))
+        ),
         trade("2020-01-01", 2, 1, amount=-99_999_999.99, account="ruin"),
         *(trade(day, -1, 1, amount=0.01, account="ruin") for day in ("2020-01-02", "2025-01-01")),
     )
@@ -109,9 +140,44 @@ def test_time_weighted_return_ignores_how_much_money_was_at_work(spark, tmp_path
     result = rows_of(queries.account_time_weighted_return(spark, write_snapshot(tmp_path, stg_transactions=rows)))
     expected = {"steady": -0.01, "late": -0.01, "early": 0.2, "patchy": -0.01, "idle": 0.0}
     assert {row["account"]: row["total_return"] for row in result} == pytest.approx(expected)
-    assert {row["account"]: row["end_value_sek"] for row in result} == {"steady": 990, "late": 9900, "early": 0, "patchy": 990, "idle": 5550}
+    assert {row["account"]: row["end_value_sek"] for row in result} == {
+        "steady": 990, "late": 9900, "early": 0, "patchy": 990, "idle": 5550
+    }
 
 
 def test_time_weighted_return_is_defined_on_dirty_data(spark, snapshot):
     returns = [row["total_return"] for row in rows_of(queries.account_time_weighted_return(spark, snapshot))]
     assert returns and all(value is None or -1 <= value < math.inf for value in returns)
+
+
+def test_capital_gains_match_a_walk_through_the_converted_trades(spark, snapshot):
+    converted = run_sql(snapshot, specification_sql("convert_amounts_to_sek"))
+    rates = {row["stg_transaction_id"]: row["sek_rate"] for row in converted}
+    expected = defaultdict(Counter)
+    for (account, isin), rows in bookings_by_position(snapshot, (BUY, SELL)).items():
+        units, cost = 0, Decimal(0)
+        for row in sorted(rows, key=buys_first):
+            size, rate = abs(row["quantity"] or 0), rates[row["stg_transaction_id"]]
+            if not size or rate is None:
+                continue
+            value = abs(row["amount"]) * rate
+            if row["transaction_type"] == BUY:
+                units, cost = units + size, cost + value
+                continue
+            covered = min(size, units)
+            removed, proceeds = cost * covered / (units or 1), value * covered / size
+            units, cost = units - covered, cost - removed
+            expected[account, row["transaction_date"].year, isin].update(
+                sale_count=1,
+                covered_units=covered,
+                uncovered_units=size - covered,
+                proceeds_sek=proceeds,
+                cost_sek=removed,
+            )
+    result = rows_of(queries.yearly_capital_gains(spark, snapshot))
+    assert len(result) == len(expected) > 0
+    half_a_cent = Decimal("0.00501")
+    for row in result:
+        figures = expected[row["account"], row["tax_year"], row["isin"]]
+        assert all(abs(row[name] - exact) <= half_a_cent for name, exact in figures.items())
+        assert row["gain_sek"] == row["proceeds_sek"] - row["cost_sek"]

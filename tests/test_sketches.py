@@ -11,7 +11,11 @@ from tests.support import read_rows, rows_of
 
 
 def dated_trades(folder: str) -> list[dict]:
-    return [row for row in read_rows(folder, "stg_transactions") if row["transaction_type"] in (BUY, SELL) and row["transaction_date"]]
+    return [
+        row
+        for row in read_rows(folder, "stg_transactions")
+        if row["transaction_type"] in (BUY, SELL) and row["transaction_date"]
+    ]
 
 
 def test_active_counts(spark, snapshot):
@@ -20,10 +24,16 @@ def test_active_counts(spark, snapshot):
         for name in (f"{row['transaction_date']:%Y-%m}", f"{row['transaction_date']:%Y}", "All"):
             periods[name].append((row["account"], row["isin"]))
     result = rows_of(queries.approx_active_counts(spark, snapshot))
-    assert {row["period_name"]: row["trade_count"] for row in result} == {name: len(pairs) for name, pairs in periods.items()}
+    assert {row["period_name"]: row["trade_count"] for row in result} == {
+        name: len(pairs) for name, pairs in periods.items()
+    }
     for row in result:
         accounts, isins = zip(*periods[row["period_name"]])
-        distinct = {"account": set(accounts) - {None}, "instrument": set(isins) - {None}, "position": {pair for pair in zip(accounts, isins) if None not in pair}}
+        distinct = {
+            "account": set(accounts) - {None},
+            "instrument": set(isins) - {None},
+            "position": {pair for pair in zip(accounts, isins) if None not in pair},
+        }
         for name, values in distinct.items():
             assert abs(row[f"{name}_estimate"] - len(values)) <= max(2, 0.05 * len(values))
 
@@ -47,7 +57,9 @@ def assert_frequent(result: list[dict], counts: Counter) -> None:
     years = Counter()
     for (year, _), count in counts.items():
         years[year] += count
-    assert {key for key, count in counts.items() if count * 200 >= years[key[0]]} <= {(row["trade_year"], row["isin"]) for row in result}
+    assert {key for key, count in counts.items() if count * 200 >= years[key[0]]} <= {
+        (row["trade_year"], row["isin"]) for row in result
+    }
     for row in result:
         count, total = counts[row["trade_year"], row["isin"]], years[row["trade_year"]]
         assert row["year_trades"] == total
@@ -55,7 +67,9 @@ def assert_frequent(result: list[dict], counts: Counter) -> None:
 
 
 def test_frequent_instruments(spark, snapshot):
-    counts = Counter((row["transaction_date"].year, row["isin"]) for row in dated_trades(snapshot) if row["isin"] is not None)
+    counts = Counter(
+        (row["transaction_date"].year, row["isin"]) for row in dated_trades(snapshot) if row["isin"] is not None
+    )
     assert_frequent(rows_of(queries.approx_frequent_instruments(spark, snapshot)), counts)
 
 
@@ -63,6 +77,8 @@ def test_frequent_instruments_among_more_than_the_sketch_holds(spark):
     number = F.col("id")
     isin = F.when(number < 10_000, number % 10).when(number < 14_990, 10 + number % 10).otherwise(number).cast("string")
     rows = spark.range(200_000, numPartitions=3).select(
-        isin.alias("isin"), F.lit(BUY).alias("transaction_type"), F.lit("2024-05-01").cast("date").alias("transaction_date")
+        isin.alias("isin"),
+        F.lit(BUY).alias("transaction_type"),
+        F.lit("2024-05-01").cast("date").alias("transaction_date"),
     )
     assert_frequent(rows_of(sketches.frequent_instruments(rows)), Counter((2024, row["isin"]) for row in rows_of(rows)))

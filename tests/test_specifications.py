@@ -2,13 +2,17 @@
 
 import pytest
 
-from ledgerlake.specification import specification_sql
-from tests.support import PACKAGE, QUERIES, assert_same_rows, rows_of, run_sql
+from ledgerlake.queries import QUERIES
+from ledgerlake.specification import specification_sql, specified_names
+from tests.support import assert_same_rows, rows_of, run_sql
 
-STATED = sorted(path.stem for path in PACKAGE.glob("*/sql/*.sql") if path.stem in QUERIES)
+STATED = sorted(specified_names() & set(QUERIES))
 
+# The awkward snapshot has a rule for every name, which leaves none to suggest; see test_instruments for this one.
+STATED_ON_BOTH_SNAPSHOTS = [name for name in STATED if name != "suggest_naming_rules"]
 
-@pytest.mark.parametrize("name", STATED)
+
+@pytest.mark.parametrize("name", STATED_ON_BOTH_SNAPSHOTS)
 def test_query_matches_its_statement(spark, snapshot, name):
     expected = run_sql(snapshot, specification_sql(name))
     assert expected, "the snapshot should give the query something to find"

@@ -1,17 +1,23 @@
 """Where batches end, and whether one is delivered twice, makes no difference."""
 
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.plans.replay import restore
 from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, FILE_LOG, REJECTS, STAGING
+from ledgerlake.scratch import materialize
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.specification import specification_sql
 from ledgerlake.streaming import ingest, monitors, positions, queries, reexports, runner, summaries
 from ledgerlake.streaming.landing_source import watch_landing
 from ledgerlake.streaming.replay import replay_rows
+from ledgerlake.streaming.table_source import follow_table
+from ledgerlake.warehouse.upkeep import compact
 from tests.awkward import RECORD
 from tests.plain_exports import new_files, records_of
-from tests.support import assert_same_rows, export, frame, read_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, export, frame, read_rows, rows_of, run_sql
 
 ORDERED_JOBS = {
     "stream_position_changes": (positions.POSITION_CHANGES, STAGING, positions.POSITION_EVENTS),
@@ -22,15 +28,22 @@ ORDERED_JOBS = {
 
 
 @pytest.mark.parametrize("name", ORDERED_JOBS)
-def test_batches_may_end_within_a_load_and_come_twice(spark, awkward, warehouse, monkeypatch, name):
-    monkeypatch.setattr(runner, "_PARTS_BEFORE_FOLDING", 2)
+def test_batches_may_end_within_a_load_and_come_twice(spark, awkward, warehouse, tmp_path, monkeypatch, name):
+    commit = runner.StreamJob.commit_batch
+
+    def commit_twice(job, target, batch, batch_id):
+        computed = materialize(batch, spark)
+        commit(job, target, computed, batch_id)
+        commit(job, target, computed, batch_id)
+
+    monkeypatch.setattr(runner.StreamJob, "commit_batch", commit_twice)
     job, source, output = ORDERED_JOBS[name]
     rows = read_rows(awkward, "stg_transactions" if source == STAGING else "bronze_transactions")
     rows.sort(key=lambda row: (row["loaded_at"], row[source.columns[0]]))
-    cuts = [0, 300, 300, 305, 555, len(rows)]
-    for batch_id, (start, end) in enumerate(zip(cuts, cuts[1:])):
-        for _ in range(2):
-            job.commit_batch(warehouse, job.prepare(frame(spark, source.types, rows[start:end])), batch_id)
+    stream = spark.readStream.schema(source.ddl).parquet(str(tmp_path))
+    for number, (start, end) in enumerate(pairwise([0, 300, 300, 305, 555, len(rows)])):
+        pq.write_table(arrow_table(source.types, rows[start:end]), tmp_path / f"{number}.parquet")
+        job.start(warehouse.reopen(), stream).awaitTermination()
     expected = run_sql(awkward, specification_sql(name))
     assert_same_rows(warehouse.read(output).select(*expected[0]), expected)
 
@@ -67,18 +80,29 @@ def test_crash_between_publishing_and_checkpointing_counts_nothing_twice(spark,
     monkeypatch.setattr(runner.StreamJob, "start", start_until_it_holds)
     replay_rows(warehouse, summaries.INSTRUMENT_UPSERT, Snapshot(spark, awkward).staging)
     assert crashed
-    assert_same_rows(warehouse.read(summaries.INSTRUMENT_SPANS), run_sql(awkward, specification_sql("stream_instrument_upsert")))
+    assert_same_rows(
+        warehouse.read(summaries.INSTRUMENT_SPANS), run_sql(awkward, specification_sql("stream_instrument_upsert"))
+    )
 
 
 def test_watched_folder_gives_each_record_once(spark, snapshot):
-    expected = [{column: value for column, value in record.items() if column != "record_no"} for record in records_of(new_files(snapshot))]
+    expected = [
+        {column: value for column, value in record.items() if column != "record_no"}
+        for record in records_of(new_files(snapshot))
+    ]
     assert_same_rows(queries.stream_exports_to_bronze(spark, snapshot), expected)
 
 
 def test_running_watcher_takes_files_as_they_come(spark, warehouse, landing):
-    query = ingest.exports_to_bronze(str(landing)).start(warehouse, watch_landing(spark, str(landing)), interval="100 milliseconds")
+    query = ingest.exports_to_bronze(str(landing)).start(
+        warehouse, watch_landing(spark, str(landing)), interval="100 milliseconds"
+    )
     try:
-        for name, content in (("zero.csv", b""), ("[1].csv", export("2024-01-01;A", headers=["Datum", "Konto"])), ("b.csv", export(RECORD))):
+        for name, content in (
+            ("zero.csv", b""),
+            ("[1].csv", export("2024-01-01;A", headers=["Datum", "Konto"])),
+            ("b.csv", export(RECORD)),
+        ):
             (landing / "draft").write_bytes(content)
             (landing / "draft").rename(landing / name)
             query.processAllAvailable()
@@ -86,3 +110,18 @@ def test_running_watcher_takes_files_as_they_come(spark, warehouse, landing):
         query.stop()
     assert sorted(row["konto"] for row in rows_of(warehouse.read(BRONZE))) == ["A", "ISK 1"]
     assert sorted(row["status"] for row in rows_of(warehouse.read(FILE_LOG))) == ["empty", "ok", "ok"]
+
+
+def test_followed_table_gives_each_published_row_once(spark, awkward, warehouse):
+    rows = sorted(read_rows(awkward, "stg_transactions"), key=lambda row: row["stg_transaction_id"])
+    source = follow_table(warehouse, STAGING)
+    for start, end in pairwise([0, 0, 400, len(rows)]):
+        with pytest.raises(RuntimeError), warehouse.transaction() as changes:
+            changes.append(STAGING, frame(spark, STAGING.types, rows))
+            raise RuntimeError("never published")
+        with warehouse.transaction() as changes:
+            changes.append(STAGING, frame(spark, STAGING.types, rows[start:end]))
+        compact(warehouse)
+        summaries.WEEKLY_RESULTS.start(warehouse, source).awaitTermination()
+    expected = run_sql(awkward, specification_sql("stream_weekly_results"))
+    assert_same_rows(warehouse.read(summaries.WEEKLY_TOTALS), expected)

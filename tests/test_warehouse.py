@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.schema import Table
 from ledgerlake.scratch import materialize, new_folder, temporary_tables
 from ledgerlake.warehouse.store import ConcurrentLoadError
+from ledgerlake.warehouse.upkeep import compact, unlisted_folders
 
 FIRST = Table("silver.first", {"id": "bigint"})
 SECOND = Table("silver.second", {"id": "bigint"})
@@ -28,7 +29,9 @@ def test_tables_appear_together_when_the_transaction_ends(spark, warehouse):
 
 def test_write_that_dies_in_a_task_leaves_the_old_table(spark, warehouse):
     warehouse.store(FIRST.name, spark.range(2))
-    dying = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    dying = spark.range(100, numPartitions=4).select(
+        F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
     with pytest.raises(Exception, match="lost"), warehouse.transaction() as changes:
         changes.append(FIRST, spark.range(5, 6))
         changes.replace(FIRST, dying)
@@ -68,3 +71,28 @@ def test_intermediates_lie_in_the_shared_folder_and_go_with_their_block(spark):
         written = materialize(spark.range(3)).inputFiles()
     assert written and not any(Path(path.removeprefix("file://")).exists() for path in written)
     assert ids(kept) == [0, 1, 2]
+
+
+def test_counts_and_highest_ids_are_known_without_reading_the_history(spark, warehouse):
+    table = Table("silver.numbered", {"id": "bigint"}, ids=("id",))
+    with warehouse.transaction() as changes:
+        assert changes.highest(table, "id") == 0
+        for start, end in ((-5, -2), (0, 0), (10, 14)):
+            changes.append(table, spark.range(start, end, numPartitions=1))
+    version = warehouse.latest()
+    assert (version.row_count(table), version.highest(table, "id")) == (7, 13)
+    newer = version.read_above(table, "id", 11)
+    assert (ids(newer), len(newer.inputFiles())) == ([12, 13], 1)
+
+
+def test_compaction_merges_small_folders_and_removes_nothing(spark, warehouse):
+    with warehouse.transaction() as changes:
+        for start, end in ((0, 2), (2, 12), (12, 13)):
+            changes.append(FIRST, spark.range(start, end))
+    before = warehouse.latest()
+    compact(warehouse, small_rows=10)
+    first_small, large, second_small = before.parts(FIRST).values()
+    kept = list(warehouse.latest().parts(FIRST).values())
+    assert len(kept) == 2 and large in kept
+    assert ids(warehouse.read(FIRST)) == ids(before.read(FIRST)) == list(range(13))
+    assert unlisted_folders(warehouse) == sorted([first_small, second_small])
