@@ -11,7 +11,7 @@ from ledgerlake.plans import bronze, corrections, monthly_summary, run, silver
 from ledgerlake.plans.replay import take_over
 from ledgerlake.quality.exports import preview
 from ledgerlake.queries import QUERIES
-from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, LABELS, RULES, STAGING
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, LABELS, RULES, STAGING
 from ledgerlake.scratch import temporary_tables
 from ledgerlake.session import build_session
 from ledgerlake.sources import database, exports
@@ -41,19 +41,27 @@ _STREAMS = {
 }
 
 
+def _existing(spark: SparkSession, options: Options) -> Warehouse:
+    """A mistyped root would otherwise pass for an empty warehouse."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.latest().number:
+        raise FileNotFoundError(f"There is no warehouse at {warehouse.root}")
+    return warehouse
+
+
 def _run(spark: SparkSession, options: Options) -> str:
     """Load the new exports into bronze, update silver if there were any, and serve the gold views."""
-    record = run.run(Warehouse(spark, options.warehouse), options.landing)
+    record = run.run(Warehouse(spark, options.warehouse, options.catalog_prefix), options.landing)
     files = f"{record.new_files} new files, {record.unreadable_files} of them unreadable"
     return f"{record.status}: {record.rows_loaded} rows from {files}"
 
 
 def _init(spark: SparkSession, options: Options) -> None:
     """Create the warehouse, optionally taking over the tables of a snapshot folder."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.catalog_prefix)
     if options.snapshot:
         snapshot, folders = Snapshot(spark, options.snapshot), Folders(spark)
-        tables = (BRONZE, STAGING, DIM_INSTRUMENT, RULES, LABELS)
+        tables = (EXPORT_ARCHIVE, BRONZE, STAGING, DIM_INSTRUMENT, RULES, LABELS)
         present = [table for table in tables if any(map(folders.exists, snapshot.paths(table)))]
         if not present:
             raise FileNotFoundError(f"There are no tables in {options.snapshot}")
@@ -68,33 +76,33 @@ def _load_bronze(spark: SparkSession, options: Options) -> str:
 
 def _load_silver(spark: SparkSession, options: Options) -> None:
     """Update staging, the instrument dimension and both facts, all or nothing."""
-    silver.load_silver(Warehouse(spark, options.warehouse))
+    silver.load_silver(_existing(spark, options))
 
 
 def _build_calendar(spark: SparkSession, options: Options) -> None:
     """Build the date dimension for all years that have bookings."""
-    silver.load_dim_date(Warehouse(spark, options.warehouse))
+    silver.load_dim_date(_existing(spark, options))
 
 
 def _correct(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the loaded rows of every export that lies in the folder under a loaded name."""
-    return corrections.replace_corrected_files(Warehouse(spark, options.warehouse), options.landing)
+    return corrections.replace_corrected_files(_existing(spark, options), options.landing)
 
 
 def _link_facts(spark: SparkSession, options: Options) -> None:
     """Link the facts that were loaded before the dimension knew their instrument."""
-    silver.link_late_instruments(Warehouse(spark, options.warehouse))
+    silver.link_late_instruments(_existing(spark, options))
 
 
 def _refresh_summary(spark: SparkSession, options: Options) -> None:
     """Merge newly staged rows into the monthly account summary."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     monthly_summary.refresh_account_months(warehouse, warehouse.read(STAGING), "stg_transaction_id")
 
 
 def _compact(spark: SparkSession, options: Options) -> str:
     """Merge the folders of small loads, and list the folders that are no longer used."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     upkeep.compact(warehouse)
     return "\n".join(upkeep.unlisted_folders(warehouse))
 
@@ -104,7 +112,7 @@ def _send_to_database(spark: SparkSession, options: Options) -> str:
     target = database.Database.from_settings(spark)
     if target is None:
         raise ValueError(f"Set {database.SETTINGS_PREFIX}url")
-    return f"{database.append_new_files(Warehouse(spark, options.warehouse).read(BRONZE), target)} rows sent"
+    return f"{database.append_new_files(_existing(spark, options).read(BRONZE), target)} rows sent"
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
@@ -115,7 +123,7 @@ def _watch(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the rows that loads publish."""
-    warehouse, (job, table) = Warehouse(spark, options.warehouse), _STREAMS[options.job]
+    warehouse, (job, table) = _existing(spark, options), _STREAMS[options.job]
     job.start(warehouse, follow_table(warehouse, table), options.every).awaitTermination()
 
 
@@ -137,7 +145,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run Spark SQL over the tables and views of bronze, silver, gold and ops."""
-    run.serve(Warehouse(spark, options.warehouse))
+    run.create_warehouse(_existing(spark, options))
     return spark.sql(options.statement)
 
 
@@ -150,13 +158,14 @@ _ARGUMENTS = {
     "job": {"choices": list(_STREAMS)},
     "statement": {},
     "--snapshot": {"help": "a snapshot folder whose tables are used where they lie"},
+    "--catalog-prefix": {"help": "put before the names of the layers, where warehouses share a catalog"},
     "--every": {"help": "an interval such as '30 seconds'; without one, take what has arrived and stop"},
     "--output": {"help": "a new folder for the whole result as Parquet; without one, its first rows are shown"},
 }
 
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "run": (_run, ["landing", "warehouse"]),
-    "init": (_init, ["warehouse", "--snapshot"]),
+    "run": (_run, ["landing", "warehouse", "--catalog-prefix"]),
+    "init": (_init, ["warehouse", "--snapshot", "--catalog-prefix"]),
     "load-bronze": (_load_bronze, ["landing", "warehouse"]),
     "load-silver": (_load_silver, ["warehouse"]),
     "build-calendar": (_build_calendar, ["warehouse"]),

@@ -17,7 +17,6 @@ from ledgerlake.schema import (
     WITHDRAWAL,
 )
 from ledgerlake.silver.facts import cash_facts, trade_facts
-from ledgerlake.warehouse.catalog import catalog_name
 from ledgerlake.warehouse.store import Warehouse
 
 _FOLDER = Path(__file__).parent / "views"
@@ -41,18 +40,14 @@ def _definition(view: str, **sources: str) -> str:
 
 def create_gold_views(warehouse: Warehouse) -> None:
     """Create the views in the gold namespace. They name the silver tables, and so follow them from load to load."""
-    sources = {
-        table.short_name: catalog_name(warehouse, table.name)
-        for table in (FACT_TRADES, FACT_CASH, DIM_INSTRUMENT)
-    }
+    catalog = warehouse.catalog
+    sources = {table.short_name: catalog.name(table.name) for table in (FACT_TRADES, FACT_CASH, DIM_INSTRUMENT)}
     for view in VIEWS:
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {catalog_name(warehouse, f'gold.{view}')} AS\n{_definition(view, **sources)}"
-        )
+        catalog.create_view(f"gold.{view}", _definition(view, **sources))
 
 
 def read_gold_view(warehouse: Warehouse, view: str) -> DataFrame:
-    return warehouse.spark.table(catalog_name(warehouse, f"gold.{view}"))
+    return warehouse.spark.table(warehouse.catalog.name(f"gold.{view}"))
 
 
 def publish_session_view(view: str, staging: DataFrame, dimension: DataFrame) -> DataFrame:

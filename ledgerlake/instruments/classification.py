@@ -114,7 +114,8 @@ def rule_suggestions(staging: DataFrame, rules: DataFrame, min_names: int = 2) -
     A single name is more often a typo than a new asset. Every name that is counted matches the suggested pattern.
     """
     asset = F.col("asset")
-    certificates = classify_by_pattern(staging).where(
+    # Written down first, or the filter would be pushed below the grouping and parse the name of every trade.
+    certificates = materialize(classify_by_pattern(staging)).where(
         F.col("direction").isNotNull()
         & F.upper("instrument_name").contains(F.concat(F.lit(" "), asset, F.lit(" ")))
         & ~asset.rlike("[%_]")

@@ -45,16 +45,15 @@ def _best_terms(cells: Column) -> Column:
         return np.where(so_far[:, -1:] > 0, np.take_along_axis(values, middle, axis=1), 0.0)
 
     def fit(band, value, fee, weight):
-        value = np.maximum(value, 1e-9)
         places = np.append(0.0, value[np.append(band[1:] != band[:-1], True)])
         best = (np.inf, 0.0, 0.0)
         for bend in np.array_split(
             places[:, None], min(len(places), 1 + len(places) * len(value) // _ELEMENTS_PER_STEP)
         ):
             is_below, billed = value <= bend, np.maximum(value, bend)
-            bent_rate = medians(fee / billed, weight * billed)
+            bent_rate = medians(fee / np.maximum(billed, 1e-9), weight * billed)
             minimum = np.vstack([medians(fee, weight * is_below), bent_rate * bend])
-            rate = np.vstack([medians(fee / value, weight * value * ~is_below), bent_rate])
+            rate = np.vstack([medians(fee / np.maximum(value, 1e-9), weight * value * ~is_below), bent_rate])
             error = np.abs(np.maximum(minimum, rate * value) - fee) @ weight / weight.sum()
             winner = np.argmin(error)
             best = min(best, (error[winner], minimum[winner, 0], rate[winner, 0]))

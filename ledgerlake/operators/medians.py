@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import OrderedGroups, running_sum
+from ledgerlake.scratch import materialize
 
 
 def median_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -16,8 +17,8 @@ def median_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     Equal values are counted together before the shuffle, and the middle is found from the running count.
     """
     valued = rows.where(F.col(value).isNotNull())
-    frequencies = valued.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    groups = OrderedGroups.of(frequencies, keys, [value], sized_like=valued)
+    frequencies = materialize(valued.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    groups = OrderedGroups.of(frequencies, keys, [value])
     ranked = groups.accumulate(_through=running_sum(F.col("_copies"))).rows
     if groups.is_split:
         ranked = lookup(ranked, frequencies.groupBy(*keys).agg(F.sum("_copies").alias("_count")), keys)

@@ -11,7 +11,6 @@ from ledgerlake.plans.bronze import MissingColumnsError, load_bronze, local_time
 from ledgerlake.plans.silver import load_silver_if_due
 from ledgerlake.schema import BRONZE, REJECTS, RUN_LOG, SILVER_TABLES
 from ledgerlake.sources.exports import ScanSummary
-from ledgerlake.warehouse.catalog import create_namespaces, register_tables
 from ledgerlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,25 +32,15 @@ class RunRecord:
         self.new_files, self.unreadable_files = scan.files, scan.unreadable_files
 
 
-def _create_tables(warehouse: Warehouse) -> None:
+def create_warehouse(warehouse: Warehouse) -> None:
+    """Create the typed silver tables, the catalog's namespaces and the gold views. Existing data stays."""
     with warehouse.transaction() as changes:
         for table in (*SILVER_TABLES, REJECTS):
             changes.create(table)
-
-
-def serve(warehouse: Warehouse) -> None:
-    """Let the Spark catalog show the latest version: a namespace per layer, the tables, and the gold views on them."""
-    create_namespaces(warehouse)
-    register_tables(warehouse)
+    warehouse.register()
     create_gold_views(warehouse)
 
 
-def create_warehouse(warehouse: Warehouse) -> None:
-    """Create the typed silver tables, the catalog's namespaces and the gold views. Existing data stays."""
-    _create_tables(warehouse)
-    serve(warehouse)
-
-
 def _log_run(warehouse: Warehouse, record: RunRecord) -> None:
     with warehouse.transaction() as changes:
         totals = {"run_no": changes.row_count(RUN_LOG) + 1, "bronze_rows": changes.row_count(BRONZE)}
@@ -83,7 +72,5 @@ def load_new_exports(warehouse: Warehouse, landing: str) -> RunRecord:
 
 def run(warehouse: Warehouse, landing: str) -> RunRecord:
     """The main entry point: create what is absent, load what is new, and let the gold views show it."""
-    _create_tables(warehouse)
-    record = load_new_exports(warehouse, landing)
-    serve(warehouse)
-    return record
+    create_warehouse(warehouse)
+    return load_new_exports(warehouse, landing)

@@ -78,20 +78,25 @@ def constraint_report(staging: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def reconciliation(bronze: DataFrame, staging: DataFrame) -> DataFrame:
     """Per source file, the bronze rows staged never, once or more, and the staged rows that outlived bronze."""
-    raw = bronze.select("raw_id", "source_file")
     staged = staging.groupBy(F.col("bronze_raw_id").alias("raw_id"), "source_file").agg(F.count("*").alias("copies"))
-    times_staged = staged.groupBy("raw_id").agg(F.sum("copies").alias("times"))
-    in_bronze = raw.join(times_staged, "raw_id", "left").select(
+    times_staged = staging.groupBy(F.col("bronze_raw_id").alias("raw_id")).agg(F.count("*").alias("times"))
+    raw_rows = bronze.join(times_staged, "raw_id", "left").select(
         "source_file", F.coalesce("times", F.lit(0)).alias("times")
     )
-    orphans = staged.join(raw, "raw_id", "left_anti").select("source_file", "copies")
+    staged_rows = staged.join(bronze.select("raw_id", F.lit(True).alias("in_bronze")), "raw_id", "left").select(
+        "source_file", F.when(F.col("in_bronze").isNull(), F.col("copies")).alias("orphans")
+    )
     times = F.col("times")
-    counts = in_bronze.unionByName(orphans, allowMissingColumns=True).groupBy("source_file").agg(
-        F.count(times).alias("bronze_rows"),
-        F.count_if(times > 0).alias("staged_rows"),
-        F.count_if(times == 0).alias("pending_rows"),
-        F.count_if(times > 1).alias("staged_twice"),
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("orphan_rows"),
+    counts = (
+        raw_rows.unionByName(staged_rows, allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(
+            F.count(times).alias("bronze_rows"),
+            F.count_if(times > 0).alias("staged_rows"),
+            F.count_if(times == 0).alias("pending_rows"),
+            F.count_if(times > 1).alias("staged_twice"),
+            F.coalesce(F.sum("orphans"), F.lit(0)).alias("orphan_rows"),
+        )
     )
     status = (
         F.when(F.col("bronze_rows") == 0, "archived")

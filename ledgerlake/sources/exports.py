@@ -42,10 +42,10 @@ def decoded(content: Column) -> Column:
 def archived_files(archive: DataFrame) -> DataFrame:
     """A table of ``file_name`` and ``content`` as pieces, one per file.
 
-    Parsing is slow for its bytes, so a table of few partitions is spread over all cores first.
+    Parsing is slow for its bytes, so a table of few Parquet files is spread over all cores first.
     """
     files, cores = archive.select("file_name", "content"), archive.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    if len(files.inputFiles()) < cores:
         files = files.repartition(cores, "file_name")
     return files.withColumns({"piece": F.lit(0).cast("bigint"), "fault": F.lit(None).cast("string")})
 

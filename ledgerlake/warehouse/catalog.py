@@ -1,23 +1,21 @@
-"""The warehouse in the Spark catalog, for SQL users and dashboard tools."""
+"""A warehouse's names in the Spark catalog, for SQL users and dashboard tools."""
 
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from ledgerlake.schema import SILVER_TABLES, Table
-from ledgerlake.warehouse.store import Warehouse
+from pyspark.sql import SparkSession
 
-LAYERS = ("bronze", "silver", "gold", "ops")
+from ledgerlake.schema import Table
 
+LAYERS = ("bronze", "silver", "gold", "ops")
 
-def catalog_name(warehouse: Warehouse, name: str) -> str:
-    """What the catalog calls ``layer`` or ``layer.table``."""
-    return f"{warehouse.catalog_prefix}{name}"
+_COMMENT = "Layer of the warehouse at "
 
 
-def create_namespaces(warehouse: Warehouse) -> None:
-    for layer in LAYERS:
-        location = f"{warehouse.root}/{layer}".replace("'", "\\'")
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog_name(warehouse, layer)} LOCATION '{location}'")
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 def _select(table: Table, paths: Iterable[str]) -> str:
@@ -25,22 +23,43 @@ def _select(table: Table, paths: Iterable[str]) -> str:
     for path in paths:
         parent, _, name = path.rpartition("/")
         siblings[parent].append(name)
-    if not siblings:
-        return table.select_nothing
     columns = ", ".join(f"`{column}`" for column in table.columns)
-    return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.`{parent}/{{{','.join(names)}}}`" for parent, names in siblings.items()
-    )
+    patterns = [f"{parent}/{{{','.join(names)}}}" for parent, names in siblings.items()]
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in patterns) or table.select_nothing
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """One namespace per layer of the warehouse at ``root``. ``prefix`` tells several warehouses apart."""
 
+    spark: SparkSession
+    root: str
+    prefix: str
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Point the catalog's names at the latest published version.
+    def name(self, name: str) -> str:
+        """What the catalog calls ``layer`` or ``layer.table``."""
+        return f"{self.prefix}{name}"
 
-    Dimensions go first, so that a reader who comes in between never meets a fact without its dimension row.
-    """
-    version = warehouse.latest()
-    tables = [*version.tables, *(table for table in SILVER_TABLES if not version.has(table))]
-    for table in sorted(tables, key=lambda table: ".dim_" not in table.name):
+    def owner(self) -> str | None:
+        """The root of the warehouse that has these namespaces; None if they are absent. Those made by hand are ours."""
+        if not self.spark.catalog.databaseExists(self.name("silver")):
+            return None
+        comment = self.spark.catalog.getDatabase(self.name("silver")).description or ""
+        return comment.removeprefix(_COMMENT) if comment.startswith(_COMMENT) else self.root
+
+    def create_namespaces(self) -> None:
+        if (owner := self.owner()) not in (None, self.root):
+            raise ValueError(f"The namespace {self.name('silver')} serves {owner}; choose another catalog prefix")
+        for layer in LAYERS:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} "
+                f"COMMENT {_literal(_COMMENT + self.root)} LOCATION {_literal(f'{self.root}/{layer}')}"
+            )
+
+    def register(self, table: Table, paths: Iterable[str]) -> None:
+        """Point the table's name at its folders. Tables outside the layers are the jobs' own and stay unnamed."""
         if table.name.partition(".")[0] in LAYERS:
-            query = _select(table, version.parts(table).values())
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(warehouse, table.name)} AS {query}")
+            self.create_view(table.name, _select(table, paths))
+
+    def create_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS\n{query}")

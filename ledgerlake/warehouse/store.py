@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from ledgerlake.schema import Table
 from ledgerlake.scratch import new_folder, observed, temporary_tables
 from ledgerlake.sources.folders import Folders
+from ledgerlake.warehouse.catalog import Catalog
 
 log = logging.getLogger(__name__)
 
+_CATALOG_PREFIX = "catalog.prefix"
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load changed the same table first. Nothing was published, and the load can be run again."""
@@ -171,6 +174,9 @@ class Transaction(Version):
     def set_mark(self, name: str, value) -> None:
         self._marks[name] = value
 
+    def changed_tables(self) -> list[Table]:
+        return [table for table in self.tables if self._tables[table.name] != self._base._tables.get(table.name)]
+
     def manifest_over(self, latest: Version) -> dict | None:
         """The manifest that applies these changes to ``latest``; None if there are no changes."""
 
@@ -200,15 +206,22 @@ class Transaction(Version):
 
 
 class Warehouse:
-    """The tables under ``root``. ``catalog_prefix`` tells several warehouses apart in one Spark catalog."""
+    """The tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
+    ``catalog_prefix`` tells several warehouses apart in one Spark catalog. Once registered, it is remembered.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = spark
-        self.catalog_prefix = catalog_prefix
+        self._catalog_prefix = catalog_prefix
         self._folders = Folders(spark)
         self.root = self._folders.qualify(root)
         self.manifests = f"{self.root}/manifests"
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        return Catalog(self.spark, self.root, self._catalog_prefix or self.latest().mark(_CATALOG_PREFIX, ""))
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
@@ -218,7 +231,7 @@ class Warehouse:
 
     def reopen(self) -> "Warehouse":
         """The same warehouse as a new process finds it."""
-        return Warehouse(self.spark, self.root, self.catalog_prefix)
+        return Warehouse(self.spark, self.root, self._catalog_prefix)
 
     def latest(self) -> Version:
         """The published tables. Reads through one ``Version`` are consistent with each other."""
@@ -235,9 +248,19 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's changes if it ends without an error, and nothing otherwise."""
         with temporary_tables(self.spark):
-            changes = Transaction(self.root, self.latest())
+            base = self.latest()
+            changes = Transaction(self.root, base)
             yield changes
             self._publish(changes)
+        if base.mark(_CATALOG_PREFIX) is not None and self.catalog.owner() == self.root:
+            self._register(changes.changed_tables())
+
+    def register(self) -> None:
+        """Name all tables in the Spark catalog. From then on the names follow whatever is published."""
+        self.catalog.create_namespaces()
+        with self.transaction() as changes:
+            changes.set_mark(_CATALOG_PREFIX, self.catalog.prefix)
+        self._register(changes.tables)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of the table ``name`` and return the stored table."""
@@ -250,6 +273,12 @@ class Warehouse:
         """Where to save a newly fitted model. Earlier ones stay, and the folders sort by age."""
         return f"{self.root}/models/{name}/{datetime.now():%Y%m%d-%H%M%S-%f}"
 
+    def _register(self, tables: list[Table]) -> None:
+        """Dimensions go first, so that a reader who comes in between never meets a fact without its dimension row."""
+        version = self.latest()
+        for table in sorted(tables, key=lambda table: not table.short_name.startswith("dim_")):
+            self.catalog.register(table, version.parts(table).values())
+
     def _publish(self, changes: Transaction) -> None:
         while manifest := changes.manifest_over(latest := self.latest()):
             path = f"{self.manifests}/{latest.number + 1:012d}.json"

@@ -65,7 +65,8 @@ def test_from_exports_to_reports(landing, root, result_of, capsys):
 
 
 def test_snapshot_is_taken_over_once(awkward, root, result_of):
-    main(["init", root, "--snapshot", awkward])
+    main(["init", root, "--snapshot", awkward, "--catalog-prefix", "second_"])
+    assert len(result_of("sql", root, "SELECT * FROM second_silver.dim_instrument")) == 9
     expected = run_sql(awkward, specification_sql("rule_coverage_report"))
     assert_same_rows(result_of("query", "rule_coverage_report", root), expected)
     with pytest.raises(ValueError, match="holds rows already"):
@@ -76,3 +77,8 @@ def test_failed_load_ends_in_an_error(landing, root):
     (landing / "1.csv").write_bytes(export("2024-01-01", headers=["Datum"]))
     with pytest.raises(MissingColumnsError, match="Konto"):
         main(["load-bronze", str(landing), root])
+
+
+def test_mistyped_warehouse_is_refused(root):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["load-silver", root])

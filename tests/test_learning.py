@@ -116,6 +116,11 @@ def test_fee_terms_of_large_accounts_with_lopsided_noise(spark, tmp_path):
     assert_best_terms(spark, write_snapshot(tmp_path, stg_transactions=staged(*trades)))
 
 
+def test_fee_terms_of_trades_without_value(spark, tmp_path):
+    trades = [{"transaction_type": BUY, "amount": -fee, "fee": fee} for fee in (5, 9, 9) * 4]
+    assert_best_terms(spark, write_snapshot(tmp_path, stg_transactions=staged(*trades)))
+
+
 def test_planted_errors_are_flagged_with_their_reason(spark, tmp_path):
     pick = random.Random(4)
 

@@ -29,7 +29,6 @@ from ledgerlake.silver.staging import ConstraintError, check_new_rows
 from ledgerlake.sources import database
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.specification import specification_sql
-from ledgerlake.warehouse.catalog import catalog_name
 from tests.awkward import RECORD, SALE
 from tests.plain_exports import new_files, read_files, records_of
 from tests.support import assert_same_rows, export, frame, read_rows, rows_of, run_sql, staged, write_snapshot
@@ -140,7 +139,7 @@ def test_life_of_a_warehouse(spark, warehouse, landing):
     (landing / "1.csv").write_bytes(export(RECORD, DEPOSIT, FAULTY))
     (landing / "2.csv").write_bytes(b"\xff")
     assert run(warehouse, str(landing)).rows_loaded == 3
-    assert spark.table(catalog_name(warehouse, STAGING.name)).dtypes == list(STAGING.types.items())
+    assert spark.table(warehouse.catalog.name(STAGING.name)).dtypes == list(STAGING.types.items())
     assert column(warehouse, REJECTS, "reason") == ["bad_date", "not_whole"]
     assert column(warehouse, FILE_LOG, "status") == ["bad_encoding", "ok"]
 

@@ -1,10 +1,12 @@
 """Every query that SQL can state gives what DuckDB gives for its statement."""
 
+import re
+
 import pytest
 
 from ledgerlake.queries import QUERIES
 from ledgerlake.specification import specification_sql, specified_names
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 STATED = sorted(specified_names() & set(QUERIES))
 
@@ -16,7 +18,9 @@ STATED_ON_BOTH_SNAPSHOTS = [name for name in STATED if name != "suggest_naming_r
 def test_query_matches_its_statement(spark, snapshot, name):
     expected = run_sql(snapshot, specification_sql(name))
     assert expected, "the snapshot should give the query something to find"
-    assert_same_rows(QUERIES[name](spark, snapshot), expected)
+    result = QUERIES[name](spark, snapshot)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

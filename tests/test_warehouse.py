@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schema import Table
 from ledgerlake.scratch import materialize, new_folder, temporary_tables
-from ledgerlake.warehouse.store import ConcurrentLoadError
+from ledgerlake.warehouse.store import ConcurrentLoadError, Warehouse
 from ledgerlake.warehouse.upkeep import compact, unlisted_folders
 
 FIRST = Table("silver.first", {"id": "bigint"})
@@ -96,3 +96,15 @@ def test_compaction_merges_small_folders_and_removes_nothing(spark, warehouse):
     assert len(kept) == 2 and large in kept
     assert ids(warehouse.read(FIRST)) == ids(before.read(FIRST)) == list(range(13))
     assert unlisted_folders(warehouse) == sorted([first_small, second_small])
+
+
+def test_catalog_follows_what_is_published_and_serves_one_warehouse(spark, warehouse, tmp_path):
+    warehouse.store(FIRST.name, spark.range(2))
+    warehouse.register()
+    with Warehouse(spark, warehouse.root).transaction() as changes:
+        changes.append(FIRST, spark.range(2, 3))
+        changes.replace_partitions(SECOND, spark.range(2), F.col("id"))
+        assert ids(spark.table(warehouse.catalog.name(FIRST.name))) == [0, 1]
+    assert [ids(spark.table(warehouse.catalog.name(table.name))) for table in (FIRST, SECOND)] == [[0, 1, 2], [0, 1]]
+    with pytest.raises(ValueError, match="another catalog prefix"):
+        Warehouse(spark, str(tmp_path), warehouse.catalog.prefix).register()
