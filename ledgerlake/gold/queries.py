@@ -67,6 +67,11 @@ def gold_net_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return _view("net_income_by_year", spark, folder)
 
 
+def gold_trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades, active accounts, wins and losses of every calendar day, quiet days included."""
+    return _view("trading_calendar", spark, folder)
+
+
 def gold_result_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The stored cube of result and active accounts by year, asset, direction and issuer."""
     snapshot = Snapshot(spark, folder)

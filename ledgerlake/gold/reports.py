@@ -1,4 +1,4 @@
-"""The gold views. Each is a Spark SQL file in the ``views`` folder, written over the silver facts and dimension."""
+"""The gold views. Each is a Spark SQL file in the ``views`` folder, written over the silver facts and dimensions."""
 
 from pathlib import Path
 
@@ -8,6 +8,7 @@ from ledgerlake.functions.names import LEVERAGE_WORD, with_name_attributes
 from ledgerlake.schema import (
     CHARGE,
     DEPOSIT,
+    DIM_DATE,
     DIM_INSTRUMENT,
     DIVIDEND,
     FACT_CASH,
@@ -16,10 +17,12 @@ from ledgerlake.schema import (
     TAX,
     WITHDRAWAL,
 )
+from ledgerlake.silver.dimensions import calendar
 from ledgerlake.silver.facts import cash_facts, trade_facts
 from ledgerlake.warehouse.store import Warehouse
 
 _FOLDER = Path(__file__).parent / "views"
+_SOURCES = (FACT_TRADES, FACT_CASH, DIM_INSTRUMENT, DIM_DATE)
 _CONSTANTS = {
     "deposit": DEPOSIT,
     "withdrawal": WITHDRAWAL,
@@ -41,7 +44,7 @@ def _definition(view: str, **sources: str) -> str:
 def create_gold_views(warehouse: Warehouse) -> None:
     """Create the views in the gold namespace. They name the silver tables, and so follow them from load to load."""
     catalog = warehouse.catalog
-    sources = {table.short_name: catalog.name(table.name) for table in (FACT_TRADES, FACT_CASH, DIM_INSTRUMENT)}
+    sources = {table.short_name: catalog.name(table.name) for table in _SOURCES}
     for view in VIEWS:
         catalog.create_view(f"gold.{view}", _definition(view, **sources))
 
@@ -59,6 +62,7 @@ def publish_session_view(view: str, staging: DataFrame, dimension: DataFrame) ->
         "fact_trades": lambda: trade_facts(staging),
         "fact_cash_movements": lambda: cash_facts(staging),
         "dim_instrument": lambda: with_name_attributes(dimension),
+        "dim_date": lambda: calendar(staging),
     }
     definition = _definition(view, **{source: f"silver_{source}" for source in derivations})
     for source, derive in derivations.items():

@@ -39,7 +39,7 @@ def flag_unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_losing_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability that each purchase ends in a loss."""
+    """The probability that each purchase ends in a loss. The quality on later purchases is stored."""
     snapshot = Snapshot(spark, folder)
     examples = trade_outcomes.purchase_examples(snapshot.staging, snapshot.instruments)
-    return trade_outcomes.loss_probabilities(examples, snapshot.results.new_model_folder("trade_outcomes"))
+    return trade_outcomes.loss_probabilities(examples, snapshot.results)

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import BEAR, BULL, leverage
-from ledgerlake.operators.joins import lookup, lookup_as_of
+from ledgerlake.operators.joins import lookup, values_as_of
 from ledgerlake.portfolio.holdings import POSITION
 from ledgerlake.portfolio.lots import summarize_trips, trades_in_trips
 from ledgerlake.scratch import materialize
 from ledgerlake.silver.dimensions import described_instruments
+from ledgerlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,8 @@ _PRIOR_TRIPS = 2.0
 _RECORDS = {"account": ["account"], "instrument": ["isin"], "account_direction": ["account", "direction"]}
 
 
-def _with_track_record(purchases: DataFrame, closed: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Add the log odds of a loss among the trips with the same ``keys`` that closed before the purchase's day."""
+def _track_records(purchases: DataFrame, closed: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and day of a purchase, the log odds of a loss among the trips that had closed before that day."""
     so_far = Window.partitionBy(*keys).orderBy("known_from")
     losses, wins = (F.sum(column).over(so_far) + _PRIOR_TRIPS for column in ("losses", "wins"))
     history = (
@@ -40,7 +41,7 @@ def _with_track_record(purchases: DataFrame, closed: DataFrame, name: str, keys:
         .agg(F.count_if("ended_in_loss").alias("losses"), F.count_if(~F.col("ended_in_loss")).alias("wins"))
         .select(*keys, "known_from", F.log(losses / wins).alias(f"{name}_loss_odds"))
     )
-    return lookup_as_of(purchases, history, keys, "transaction_date", "known_from").drop("known_from")
+    return values_as_of(purchases, history, keys, "transaction_date", "known_from").drop("known_from")
 
 
 def _features() -> dict[str, Column]:
@@ -50,6 +51,7 @@ def _features() -> dict[str, Column]:
         "is_bear": F.col("direction") == BEAR,
         "log_leverage": F.log1p(leverage(F.col("instrument_name"))),
         "log_size": F.log1p(size),
+        "log_units": F.log1p("change"),
         "fee_share": F.least(F.coalesce(F.try_divide(F.abs("fee"), size), F.lit(0.0)), F.lit(0.1)),
         "adds_to_position": F.col("position") != F.col("change"),
     }
@@ -66,20 +68,14 @@ def purchase_examples(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     purchases = numbered.where(~F.col("is_sell"))
     examples = lookup(purchases, closed.drop("direction"), [*POSITION, "trip_no"])
     for name, keys in _RECORDS.items():
-        days = _with_track_record(purchases.select(*keys, "transaction_date").distinct(), closed, name, keys)
-        examples = lookup(examples, days, [*keys, "transaction_date"])
+        examples = lookup(examples, _track_records(purchases, closed, name, keys), [*keys, "transaction_date"])
     features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
     return materialize(
         examples.select("stg_transaction_id", *POSITION, "transaction_date", "close_date", "ended_in_loss", *features)
     )
 
 
-def loss_probabilities(examples: DataFrame, model_folder: str) -> DataFrame:
-    """Train on the past, save the model, and give every purchase its ``loss_probability``.
-
-    ``role`` is 'training', 'test' for closed purchases from the cut-off day on, 'open' where the outcome is not known
-    yet, and 'unused' for purchases that were still open on the cut-off day.
-    """
+def _with_roles(examples: DataFrame) -> DataFrame:
     day, outcome = F.col("transaction_date"), F.col("ended_in_loss")
     cut_day = F.percentile(F.when(outcome.isNotNull(), F.unix_date(day)), _TRAINING_SHARE)
     cut_off = F.date_from_unix_date(F.lit(examples.agg(cut_day.cast("int")).first()[0]).cast("int"))
@@ -89,32 +85,52 @@ def loss_probabilities(examples: DataFrame, model_folder: str) -> DataFrame:
         .when(day >= cut_off, "test")
         .otherwise("unused")
     )
-    examples = examples.withColumns({"role": role, "label": outcome.cast("double")})
-    training = examples.where(F.col("role") == "training")
-    count, losses = training.agg(F.count("*"), F.count_if(outcome)).first()
+    return examples.withColumns({"role": role, "label": outcome.cast("double")})
+
+
+def _train(training: DataFrame, model_folder: str) -> PipelineModel:
+    stages = [
+        VectorAssembler(inputCols=list(_features()), outputCol="features"),
+        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+    ]
+    Pipeline(stages=stages).fit(training).save(model_folder)
+    return PipelineModel.load(model_folder)
+
+
+def _report_quality(warehouse: Warehouse, test: DataFrame) -> None:
+    """Store how well the later purchases were ranked and classified, beside the share of losses among them."""
+    area = BinaryClassificationEvaluator().evaluate(test)
+    quality = test.agg(
+        F.count("*").alias("test_purchases"),
+        F.avg("label").alias("loss_share"),
+        F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy"),
+        F.lit(area).alias("area_under_roc"),
+    )
+    log.info("On later purchases: %s", warehouse.store("ops.trade_outcome_quality", quality).first().asDict())
 
+
+def loss_probabilities(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Train on the past, store the model and its quality, and give every purchase its ``loss_probability``.
+
+    ``role`` is 'training', 'test' for closed purchases from the cut-off day on, 'open' where the outcome is not known
+    yet, and 'unused' for purchases that were still open on the cut-off day.
+    """
+    examples = _with_roles(examples)
+    training = examples.where(F.col("role") == "training")
+    count, losses = training.agg(F.count("*"), F.count_if("ended_in_loss")).first()
     if 0 < losses < count:
-        stages = [
-            VectorAssembler(inputCols=list(_features()), outputCol="features"),
-            LogisticRegression(regParam=0.01, maxIter=25),
-        ]
-        Pipeline(stages=stages).fit(training).save(model_folder)
-        scored = (
-            PipelineModel.load(model_folder)
-            .transform(examples)
-            .withColumn("loss_probability", vector_to_array(F.col("probability"))[1])
-        )
-        area = BinaryClassificationEvaluator().evaluate(scored.where(F.col("role") == "test"))
-        log.info("Trained on %d purchases; area under the ROC curve on later ones: %.3f", count, area)
+        examples = _train(training, warehouse.new_model_folder("trade_outcomes")).transform(examples)
+        _report_quality(warehouse, examples.where(F.col("role") == "test"))
+        probability = vector_to_array(F.col("probability"))[1]
     else:
         log.warning("The %d closed purchases do not show both outcomes, so all get the same probability", count)
-        scored = examples.withColumn("loss_probability", F.lit((losses + _PRIOR_TRIPS) / (count + 2 * _PRIOR_TRIPS)))
-    return scored.select(
+        probability = F.lit((losses + _PRIOR_TRIPS) / (count + 2 * _PRIOR_TRIPS))
+    return examples.select(
         "stg_transaction_id",
         *POSITION,
-        day,
-        "loss_probability",
-        (F.col("loss_probability") > 0.5).alias("predicted_loss"),
-        outcome,
+        "transaction_date",
+        probability.alias("loss_probability"),
+        (probability > 0.5).alias("predicted_loss"),
+        "ended_in_loss",
         "role",
     )

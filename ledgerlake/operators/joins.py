@@ -23,21 +23,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
-    """Add to each row the columns of the latest ``history`` row with its ``keys`` on or before its ``day``.
+def values_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
+    """For each ``keys`` and ``day`` among ``rows``, the columns of the latest ``history`` row on or before that day.
 
     ``history`` has one row per key and ``valid_from`` date. Only the distinct days that are asked for are sorted in
-    with it, so the window over a key is no longer than twice the calendar, however many rows have that key. The answers
-    are written down: if they turn out few, as for exchange rates, Spark knows it in time not to shuffle ``rows``.
+    with it, so the window over a key is no longer than twice the calendar, however many rows have that key.
     """
     found = [column for column in history.columns if column not in keys]
     known = history.select(*keys, F.col(valid_from).alias(day), F.struct(*found).alias("_found"))
     asked = rows.where(F.col(day).isNotNull()).select(*keys, day).distinct()
     so_far = Window.partitionBy(*keys).orderBy(day, F.col("_found").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
+    return (
         known.unionByName(asked, allowMissingColumns=True)
         .withColumn("_latest", F.last("_found", ignorenulls=True).over(so_far))
         .where(F.col("_found").isNull())
         .select(*keys, day, "_latest.*")
     )
-    return lookup(rows, materialize(answers), [*keys, day])
+
+
+def lookup_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
+    """Add its ``values_as_of`` to each row.
+
+    They are written down first: if they are few, as exchange rates are, Spark knows it in time not to shuffle ``rows``.
+    """
+    return lookup(rows, materialize(values_as_of(rows, history, keys, day, valid_from)), [*keys, day])

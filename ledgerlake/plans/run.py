@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.gold.reports import create_gold_views
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze, local_time
 from ledgerlake.plans.silver import load_silver_if_due
-from ledgerlake.schema import BRONZE, REJECTS, RUN_LOG, SILVER_TABLES
+from ledgerlake.schema import BRONZE, DIM_DATE, REJECTS, RUN_LOG, SILVER_TABLES
 from ledgerlake.sources.exports import ScanSummary
 from ledgerlake.warehouse.store import Warehouse
 
@@ -35,7 +35,7 @@ class RunRecord:
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create the typed silver tables, the catalog's namespaces and the gold views. Existing data stays."""
     with warehouse.transaction() as changes:
-        for table in (*SILVER_TABLES, REJECTS):
+        for table in (*SILVER_TABLES, REJECTS, DIM_DATE):
             changes.create(table)
     warehouse.register()
     create_gold_views(warehouse)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.portfolio import holdings, lots, performance, prices, returns, taxes
+from ledgerlake.portfolio import holdings, lots, money_weighted, performance, prices, taxes, time_weighted
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.snapshot import Snapshot
 
@@ -50,13 +50,13 @@ def convert_amounts_to_sek(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_money_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
     """The money-weighted rate of return of each closed position."""
-    return returns.money_weighted_returns(Snapshot(spark, folder).staging)
+    return money_weighted.money_weighted_returns(Snapshot(spark, folder).staging)
 
 
 def account_time_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's total return, free of the effect of deposits and withdrawals."""
     snapshot = Snapshot(spark, folder)
-    return returns.time_weighted_returns(snapshot.staging, materialize(prices.exchange_rates(snapshot.bronze)))
+    return time_weighted.time_weighted_returns(snapshot.staging, materialize(prices.exchange_rates(snapshot.bronze)))
 
 
 def open_positions(spark: SparkSession, folder: str) -> DataFrame:

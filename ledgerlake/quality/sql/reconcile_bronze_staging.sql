@@ -1,6 +1,9 @@
 -- Per source file, the rows that were never staged or staged twice.
 WITH members AS (
-    SELECT source_file, (SELECT count(*) FROM stg_transactions WHERE bronze_raw_id = raw_id) AS times, false AS is_orphan
+    SELECT
+        source_file,
+        (SELECT count(*) FROM stg_transactions WHERE bronze_raw_id = raw_id) AS times,
+        false AS is_orphan
     FROM bronze_transactions
     UNION ALL
     SELECT source_file, NULL, bronze_raw_id NOT IN (SELECT raw_id FROM bronze_transactions) FROM stg_transactions

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import lookup
 from ledgerlake.schema import BRONZE
 from ledgerlake.scratch import is_single_process, materialize, new_folder, temporary_tables
 
@@ -122,7 +123,7 @@ def append_new_files(bronze: DataFrame, database: Database) -> int:
     _write(offered.limit(0), database, database.table, "ignore")
     with temporary_tables(spark):
         loaded = read_table(spark, database).select("source_file").distinct()
-        rows = materialize(offered.join(loaded, "source_file", "left_anti").select(*BRONZE.columns))
+        rows = materialize(lookup(offered, loaded, ["source_file"], "left_anti"))
         count = rows.count()
         if count and not any(_send_once(rows, count, database) for _ in range(_SEND_ATTEMPTS)):
             raise RuntimeError(f"The rows did not arrive exactly once in {_SEND_ATTEMPTS} attempts; none was appended.")

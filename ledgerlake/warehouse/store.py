@@ -217,6 +217,7 @@ class Warehouse:
         self._folders = Folders(spark)
         self.root = self._folders.qualify(root)
         self.manifests = f"{self.root}/manifests"
+        self._last_seen = 0
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -235,11 +236,15 @@ class Warehouse:
 
     def latest(self) -> Version:
         """The published tables. Reads through one ``Version`` are consistent with each other."""
-        names = [name for name in self._folders.names(self.manifests) if name.endswith(".json")]
-        if not names:
-            return Version(self.spark, 0, {})
-        manifest = json.loads(self._folders.read_text(f"{self.manifests}/{names[-1]}"))
-        return Version(self.spark, int(names[-1].removesuffix(".json")), manifest)
+        if not self._last_seen:
+            names = [name for name in self._folders.names(self.manifests) if name.endswith(".json")]
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._last_seen
+        while self._folders.exists(self._manifest(number + 1)):
+            number += 1
+        self._last_seen = number
+        manifest = json.loads(self._folders.read_text(self._manifest(number))) if number else {}
+        return Version(self.spark, number, manifest)
 
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
@@ -273,6 +278,9 @@ class Warehouse:
         """Where to save a newly fitted model. Earlier ones stay, and the folders sort by age."""
         return f"{self.root}/models/{name}/{datetime.now():%Y%m%d-%H%M%S-%f}"
 
+    def _manifest(self, number: int) -> str:
+        return f"{self.manifests}/{number:012d}.json"
+
     def _register(self, tables: list[Table]) -> None:
         """Dimensions go first, so that a reader who comes in between never meets a fact without its dimension row."""
         version = self.latest()
@@ -281,7 +289,7 @@ class Warehouse:
 
     def _publish(self, changes: Transaction) -> None:
         while manifest := changes.manifest_over(latest := self.latest()):
-            path = f"{self.manifests}/{latest.number + 1:012d}.json"
+            path = self._manifest(latest.number + 1)
             try:
                 self._folders.publish_text(path, json.dumps(manifest, indent=1))
                 return

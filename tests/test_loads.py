@@ -12,6 +12,7 @@ from ledgerlake.plans import queries, silver
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze
 from ledgerlake.plans.corrections import replace_corrected_files
 from ledgerlake.plans.monthly_summary import ACCOUNT_MONTHS, refresh_account_months
+from ledgerlake.plans.replay import take_over
 from ledgerlake.plans.run import run
 from ledgerlake.schema import (
     BRONZE,
@@ -154,6 +155,7 @@ def test_life_of_a_warehouse(spark, warehouse, landing):
     assert column(warehouse, DIM_INSTRUMENT, "instrument_name") == ["BULL OLJA X5 NRV", "Ny Aktie"]
     assert len(column(warehouse, REJECTS, "reason")) == 2
     assert read_gold_view(warehouse, "result_by_direction_issuer_month").agg(F.sum("trade_count")).first()[0] == 3
+    silver.load_dim_date(warehouse)
     assert all(not read_gold_view(warehouse, view).isEmpty() for view in VIEWS)
 
     (landing / "1.csv").write_bytes(export(DEPOSIT.replace("1 000", "2 000")))
@@ -180,10 +182,10 @@ def test_column_that_no_new_file_has_fails_the_run(warehouse, landing):
     assert load_bronze(warehouse, str(landing)).records == 1
 
 
-def test_unreadable_bronze_is_an_error_and_not_an_empty_table(warehouse, landing, tmp_path):
+def test_unreadable_bronze_is_an_error_and_not_an_empty_table(spark, warehouse, landing, tmp_path):
     (landing / "1.csv").write_bytes(export(RECORD))
-    with warehouse.transaction() as changes:
-        changes.adopt(BRONZE, str(tmp_path / "lost"))
+    take_over(warehouse, Snapshot(spark, write_snapshot(tmp_path, bronze_transactions=as_bronze([{}], 0))), BRONZE)
+    (tmp_path / "bronze_transactions.parquet").unlink()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load_bronze(warehouse, str(landing))
 

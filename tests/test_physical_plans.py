@@ -11,11 +11,12 @@ from tests.support import plan_of
 
 @pytest.mark.parametrize("view", VIEWS)
 def test_view_prunes_and_filters_its_scans_of_staging(spark, sample, view):
+    """Only the calendar reads bookings of every type, and it reads nothing but their dates."""
     plan = plan_of(QUERIES[f"gold_{view}"](spark, sample))
     scans = [node for node in plan.split("\n\n") if "Scan parquet" in node and "stg_transactions" in node]
     assert scans
     for scan in scans:
-        assert re.search(r"PushedFilters: .*transaction_type", scan)
+        assert re.search(r"PushedFilters: .*transaction_type|ReadSchema: struct<transaction_date:date>", scan)
         assert not re.search(r"ReadSchema: .*(source_file|instrument_name|loaded_at)", scan)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.portfolio import queries
-from ledgerlake.schema import BUY, DEPOSIT, DIVIDEND, SELL, WITHDRAWAL
+from ledgerlake.schema import BUY, CHARGE, DEPOSIT, DIVIDEND, SELL, WITHDRAWAL
 from ledgerlake.specification import specification_sql
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, staged, write_snapshot
 
@@ -145,6 +145,20 @@ def test_time_weighted_return_ignores_how_much_money_was_at_work(spark, tmp_path
     }
 
 
+def test_charges_on_an_emptied_account_do_not_wipe_out_its_return(spark, tmp_path):
+    rows = staged(
+        cash("2023-12-01", -70, transaction_type=CHARGE),
+        cash("2024-01-01", 10_000),
+        trade("2024-01-01", 100, 100),
+        trade("2024-02-01", -100, 110),
+        cash("2024-02-02", -10_950),
+        cash("2024-03-01", -50, transaction_type=CHARGE),
+        cash("2024-04-01", 10_000),
+    )
+    (row,) = rows_of(queries.account_time_weighted_return(spark, write_snapshot(tmp_path, stg_transactions=rows)))
+    assert row["total_return"] == pytest.approx(0.1)
+
+
 def test_time_weighted_return_is_defined_on_dirty_data(spark, snapshot):
     returns = [row["total_return"] for row in rows_of(queries.account_time_weighted_return(spark, snapshot))]
     assert returns and all(value is None or -1 <= value < math.inf for value in returns)

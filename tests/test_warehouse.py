@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.numbering import with_row_number
 from ledgerlake.schema import Table
 from ledgerlake.scratch import materialize, new_folder, temporary_tables
 from ledgerlake.warehouse.store import ConcurrentLoadError, Warehouse
@@ -38,6 +40,21 @@ def test_write_that_dies_in_a_task_leaves_the_old_table(spark, warehouse):
     assert ids(warehouse.read(FIRST)) == [0, 1]
 
 
+def test_tasks_that_die_halfway_and_are_retried_write_and_count_each_row_once(spark, warehouse):
+    def die_on_first_try(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost")
+            yield batch
+
+    table = Table("silver.numbered", {"id": "bigint", "number": "bigint"}, ids=("number",))
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(die_on_first_try, "id bigint")
+    with warehouse.transaction() as changes:
+        numbered = with_row_number(rows, ["id"], "number").coalesce(2).mapInArrow(die_on_first_try, table.ddl)
+        assert changes.append(table, numbered) == changes.highest(table, "number") == 100_000
+    assert ids(warehouse.read(table).where("number = id + 1")) == list(range(100_000))
+
+
 def test_storing_again_replaces_the_table_without_disturbing_a_reader(spark, warehouse):
     earlier = warehouse.store(FIRST.name, spark.range(2))
     assert ids(warehouse.store(FIRST.name, spark.range(5, 6))) == [5]
