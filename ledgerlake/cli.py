@@ -187,8 +187,16 @@ def _summary(function: Callable) -> str:
     return getdoc(function).splitlines()[0]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ledgerlake", description="Load and analyse brokerage transaction exports.")
+    parser.add_argument(
+        "--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (command, arguments) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=_summary(command), description=_summary(command))
@@ -206,7 +214,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
     command, _ = _COMMANDS[options.command]
     with temporary_tables(spark):
         result = command(spark, options)

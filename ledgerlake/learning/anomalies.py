@@ -5,13 +5,12 @@ the greatest of them. Quartiles are used because the errors looked for would dis
 logarithms rounded to two decimals, which keeps the values per group few however many bookings it has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import is_trade, units
 from ledgerlake.operators.joins import lookup
+from ledgerlake.scratch import materialize
 
 FLAG_SCORE = 5.0
 
@@ -20,6 +19,14 @@ _QUARTILE_RANGE_PER_DEVIATION = 1.349
 # A sign is telling only where the type nearly always has the other; then it counts as this many deviations.
 _RARE_SIGN_SHARE = 0.05
 _RARE_SIGN_SCORE = 6.0
+# In powers of ten. Among peers that are all alike, a small difference would otherwise score without limit.
+_LEAST_SIZE_SPREAD = 0.35
+_LEAST_MISMATCH_SPREAD = 0.05
+
+_KIND = ["transaction_type", "transaction_currency"]
+_CURRENCIES = ["transaction_currency", "instrument_currency"]
+_SIZES = ["amount_size", "fee_size"]
+_SIGNS = ["amount_sign", "quantity_sign"]
 
 
 def _magnitude(value: Column) -> Column:
@@ -27,13 +34,42 @@ def _magnitude(value: Column) -> Column:
     return F.when(value.isNotNull(), F.round(F.log10(F.greatest(F.abs(value.cast("double")), F.lit(0.001))), 2))
 
 
-def _norms(bookings: DataFrame, peers: Sequence[str], measures: Sequence[str], suffix: str) -> DataFrame:
-    """Per peer group, the quartiles of each measure for which it has enough values."""
-    quartiles = (
-        F.when(F.count(name) >= _MIN_PEERS, F.percentile(name, [0.25, 0.5, 0.75])).alias(f"{name}_{suffix}")
-        for name in measures
+def _with_measures(staging: DataFrame) -> DataFrame:
+    before_fee = F.col("amount") + F.coalesce("fee", F.lit(0))
+    mismatch = F.round(_magnitude(before_fee) - _magnitude(units() * F.col("price")), 2)
+    is_comparable = is_trade() & F.col("quantity").isNotNull() & F.concat(*_CURRENCIES).isNotNull()
+    return staging.withColumns(
+        {
+            "amount_size": _magnitude(F.col("amount")),
+            "fee_size": _magnitude(F.nullifzero("fee")),
+            "amount_mismatch": F.when(is_comparable, mismatch),
+            "amount_sign": F.signum(F.nullifzero("amount")),
+            "quantity_sign": F.signum(F.nullifzero("quantity")),
+        }
+    )
+
+
+def _quartiles(measure: str, suffix: str) -> Column:
+    """Aggregate: null unless the peers have enough values."""
+    return F.when(F.count(measure) >= _MIN_PEERS, F.percentile(measure, [0.25, 0.5, 0.75])).alias(f"{measure}_{suffix}")
+
+
+def _with_norms(bookings: DataFrame) -> DataFrame:
+    """Add what is normal for the booking's account (``_own``) and for everybody (``_common``).
+
+    One type or currency can hold most bookings. The norms per type and currency are therefore written down first, so
+    that Spark sees how few they are and does not shuffle the bookings by those keys.
+    """
+    own = bookings.groupBy("account", *_KIND).agg(*(_quartiles(size, "own") for size in _SIZES))
+    compared = lookup(bookings, own, ["account", *_KIND])
+    common_norms = (
+        (_KIND, [_quartiles(size, "common") for size in _SIZES]),
+        (_CURRENCIES, [_quartiles("amount_mismatch", "common")]),
+        (["transaction_type"], [F.avg(sign).alias(f"{sign}_common") for sign in _SIGNS]),
     )
-    return bookings.groupBy(*peers).agg(*quartiles)
+    for peers, norms in common_norms:
+        compared = lookup(compared, materialize(bookings.groupBy(*peers).agg(*norms)), peers)
+    return compared
 
 
 def _deviation(measure: str, quartiles: Column, least_spread: float) -> Column:
@@ -41,53 +77,27 @@ def _deviation(measure: str, quartiles: Column, least_spread: float) -> Column:
     return F.abs(F.col(measure) - quartiles[1]) / spread
 
 
+def _signals() -> dict[str, Column]:
+    sizes = {size: _deviation(size, F.coalesce(f"{size}_own", f"{size}_common"), _LEAST_SIZE_SPREAD) for size in _SIZES}
+    mismatch = _deviation("amount_mismatch", F.col("amount_mismatch_common"), _LEAST_MISMATCH_SPREAD)
+    same_sign_shares = {sign: (1 + F.col(sign) * F.col(f"{sign}_common")) / 2 for sign in _SIGNS}
+    signs = {sign: F.when(share <= _RARE_SIGN_SHARE, _RARE_SIGN_SCORE) for sign, share in same_sign_shares.items()}
+    return sizes | {"amount_mismatch": mismatch} | signs
+
+
 def score_bookings(staging: DataFrame) -> DataFrame:
-    """Per booking, its ``score``, the signal behind it as ``reason``, and whether it ``is_flagged`` for review.
+    """Per booking, its ``score``, the signal behind it as ``reason``, and whether it ``is_flagged`` for a closer look.
 
     - 'amount_size' and 'fee_size': against the account's bookings of the same type, or everybody's if it has few.
     - 'amount_mismatch': the amount against quantity times price, as is usual for the pair of currencies.
     - 'amount_sign' and 'quantity_sign': a sign that the type hardly ever has.
     """
-    notional = units() * F.col("price")
-    bookings = staging.withColumns(
-        {
-            "amount_size": _magnitude(F.col("amount")),
-            "fee_size": _magnitude(F.when(F.col("fee") != 0, F.col("fee"))),
-            "amount_mismatch": F.when(
-                is_trade()
-                & F.col("quantity").isNotNull()
-                & F.col("instrument_currency").isNotNull()
-                & F.col("transaction_currency").isNotNull(),
-                F.round(_magnitude(F.col("amount") + F.coalesce("fee", F.lit(0))) - _magnitude(notional), 2),
-            ),
-        }
-    )
-    kind, sizes = ["transaction_type", "transaction_currency"], ["amount_size", "fee_size"]
-    currencies = ["transaction_currency", "instrument_currency"]
-    signs = bookings.groupBy("transaction_type").agg(
-        *(
-            F.avg(F.signum(F.nullif(F.col(column), F.lit(0)))).alias(f"{column}_lean")
-            for column in ("amount", "quantity")
-        )
-    )
-    compared = lookup(bookings, _norms(bookings, ["account", *kind], sizes, "own"), ["account", *kind])
-    compared = lookup(compared, _norms(bookings, kind, sizes, "common"), kind)
-    compared = lookup(compared, _norms(bookings, currencies, ["amount_mismatch"], "common"), currencies)
-    compared = lookup(compared, signs, ["transaction_type"])
-
-    signals = {name: _deviation(name, F.coalesce(f"{name}_own", f"{name}_common"), 0.35) for name in sizes}
-    signals["amount_mismatch"] = _deviation("amount_mismatch", F.col("amount_mismatch_common"), 0.05)
-    for column in ("amount", "quantity"):
-        own_share = (1 + F.signum(column) * F.col(f"{column}_lean")) / 2
-        signals[f"{column}_sign"] = F.when(own_share <= _RARE_SIGN_SHARE, _RARE_SIGN_SCORE)
-    strongest = F.greatest(
-        *(
-            F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(name).alias("reason"))
-            for name, score in signals.items()
-        )
-    )
+    named_scores = [
+        F.struct(F.zeroifnull(score).alias("score"), F.lit(name).alias("reason")) for name, score in _signals().items()
+    ]
+    scored = _with_norms(_with_measures(staging)).withColumn("strongest", F.greatest(*named_scores))
     score = F.col("strongest.score")
-    return compared.withColumn("strongest", strongest).select(
+    return scored.select(
         "stg_transaction_id",
         "account",
         "transaction_date",

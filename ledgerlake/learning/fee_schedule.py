@@ -20,7 +20,8 @@ from ledgerlake.scratch import materialize
 
 _BOOK = ["account", "transaction_currency"]
 
-# Up to this many trades are fitted as they are. Beyond it, cells start two percent wide in value and in fee.
+# Up to this many trades are fitted as they are. Beyond it, cells start two percent wide in value and in fee, so
+# that the range of the money type bounds their number.
 _UNMERGED_TRADES = 300
 _CELL_WIDTH = 0.02
 # A fit is final when its error is this close to the floor.
@@ -47,9 +48,8 @@ def _best_terms(cells: Column) -> Column:
     def fit(band, value, fee, weight):
         places = np.append(0.0, value[np.append(band[1:] != band[:-1], True)])
         best = (np.inf, 0.0, 0.0)
-        for bend in np.array_split(
-            places[:, None], min(len(places), 1 + len(places) * len(value) // _ELEMENTS_PER_STEP)
-        ):
+        steps = min(len(places), 1 + len(places) * len(value) // _ELEMENTS_PER_STEP)
+        for bend in np.array_split(places[:, None], steps):
             is_below, billed = value <= bend, np.maximum(value, bend)
             bent_rate = medians(fee / np.maximum(billed, 1e-9), weight * billed)
             minimum = np.vstack([medians(fee, weight * is_below), bent_rate * bend])
@@ -96,9 +96,8 @@ def fee_schedules(staging: DataFrame, min_trades: int = 10) -> DataFrame:
     sizes = charged.groupBy(*_BOOK).count().where(F.col("count") >= min_trades)
 
     def cell_along(column: str) -> Column:
-        return F.when(F.col("count") <= _UNMERGED_TRADES, F.col(column)).otherwise(
-            F.floor(F.log1p(column) / _CELL_WIDTH)
-        )
+        merged = F.floor(F.log1p(column) / _CELL_WIDTH)
+        return F.when(F.col("count") <= _UNMERGED_TRADES, F.col(column)).otherwise(merged)
 
     points = lookup(charged, sizes, _BOOK, "inner").select(
         *charged.columns, cell_along("value").alias("band"), cell_along("fee").alias("level"), F.lit("").alias("sides")

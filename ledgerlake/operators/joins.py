@@ -23,6 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def upserted(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with each row of ``updates`` added, or put in place of the row with its ``keys``."""
+    return lookup(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
+
+
 def values_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
     """For each ``keys`` and ``day`` among ``rows``, the columns of the latest ``history`` row on or before that day.
 

@@ -49,6 +49,22 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """A test for the rows of hot groups, and the number of segments to cut them into; 0 if there are none.
+
+    Rows are counted by a hash of their keys, which takes one pass and a shuffle of counters only. No more counters can
+    be hot, and be collected, than there are shuffle partitions. Groups that share a hot counter are cut along with it.
+    """
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    least_rows = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    counter = F.pmod(F.xxhash64(*keys), F.lit(partitions * _COUNTERS_PER_PARTITION))
+    counts = rows.groupBy(counter.alias("counter")).count()
+    task_rows = counts.agg(F.greatest(F.sum("count") / partitions, F.lit(least_rows))).scalar()
+    hot = dict(counts.select("counter", (F.col("count") / task_rows).alias("tasks")).where("tasks > 1").collect())
+    return counter.isin(list(hot)), int(_SEGMENTS_PER_TASK * sum(hot.values()))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
@@ -63,18 +79,11 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the hot groups in one pass over a fixed number of hash counters, and segment them."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        counter = F.pmod(F.xxhash64(*keys), F.lit(partitions * _COUNTERS_PER_PARTITION))
-        counts = dict(rows.groupBy(counter).count().collect())
-        task_rows = max(int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), sum(counts.values()) // partitions)
-        hot = {number: count for number, count in counts.items() if count > task_rows}
-        if not hot:
+        """Find the hot groups and segment them."""
+        is_hot, segment_count = _find_hot_groups(rows, keys)
+        if not segment_count:
             return cls(rows.withColumn(SEGMENT, F.lit(0)), tuple(keys), tuple(order), False)
 
-        is_hot = counter.isin(list(hot))
-        segment_count = _SEGMENTS_PER_TASK * sum(hot.values()) // task_rows
         segments = rows.where(is_hot).repartitionByRange(segment_count, *keys, *order)
         segments = materialize(segments.withColumn(SEGMENT, F.spark_partition_id() + 1))
         ordinary = rows.where(~is_hot).withColumn(SEGMENT, F.lit(0))
@@ -93,7 +102,7 @@ class OrderedGroups:
 
     def accumulate(self, **columns: Running) -> "OrderedGroups":
         """Add one column for each running aggregate."""
-        window = self.segment_window()
+        window = Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
         local = {
             name: running.aggregate(running.value).over(window.rowsBetween(Window.unboundedPreceding, running.last_row))
             for name, running in columns.items()
@@ -108,16 +117,13 @@ class OrderedGroups:
             .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
         )
         carried = {
-            f"_carried_{name}": running.aggregate(F.col(name)).over(self.earlier_segments())
+            f"_carried_{name}": running.aggregate(F.col(name)).over(self._earlier_segments())
             for name, running in columns.items()
         }
         combined = {name: running.combine(F.col(f"_carried_{name}"), F.col(name)) for name, running in columns.items()}
         return replace(self, segmented=self.carry(result, totals, carried).withColumns(combined).drop(*carried))
 
-    def segment_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
-
-    def earlier_segments(self) -> WindowSpec:
+    def _earlier_segments(self) -> WindowSpec:
         """The window, over one row per segment, of the segments that precede it in its group."""
         return Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -126,6 +132,6 @@ class OrderedGroups:
 
         At most one group continues into each range of the sort order, which bounds the broadcast by the segment count.
         """
-        continues = F.count("*").over(self.earlier_segments()) > 0
+        continues = F.count("*").over(self._earlier_segments()) > 0
         starts = totals.withColumns(carried | {"_continues": continues}).where("_continues")
         return lookup(rows, F.broadcast(starts.select(*self.keys, SEGMENT, *carried)), [*self.keys, SEGMENT])

@@ -1,8 +1,15 @@
-"""The first-order recurrence ``x = factor * previous x + term`` along ordered groups."""
+"""The first-order recurrence ``x = factor * previous x + term`` along ordered groups.
+
+No built-in window computes this, and the closed form by running products underflows on long groups. Steps compose into
+steps, though, so each segment of a hot group is reduced on its own to ``x = scale * start + shift``, and the segments
+are then chained by the same recurrence.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -10,27 +17,20 @@ from ledgerlake.operators.ordered import SEGMENT, OrderedGroups
 from ledgerlake.scratch import materialize
 
 
-def with_previous_value(groups: OrderedGroups, factor: str, term: str, name: str) -> DataFrame:
-    """Add ``name``: the value of x before each row, which is 0 on a group's first row.
-
-    No built-in window computes this, and the closed form by running products underflows on long groups. Steps
-    compose into steps, though, so each segment is reduced on its own to ``x = scale * start + shift`` and only
-    the segments' last steps have to be chained.
-    """
-    segment_keys = [*groups.keys, SEGMENT]
-    is_first = F.row_number().over(groups.segment_window()) == 1
-    in_order = groups.segmented.withColumn("_first", is_first).sortWithinPartitions(*segment_keys, *groups.order)
+def _with_earlier_steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], factor: str, term: str
+) -> DataFrame:
+    """Add ``_scale`` and ``_shift``: the steps of the earlier rows with the same ``keys``, composed into one."""
 
     def compose(batches):
         carried_scale, carried_shift = 1.0, 0.0
         for batch in (batch for batch in batches if batch.num_rows):
-            first, factors, terms = (
-                batch.column(column).to_numpy(zero_copy_only=False) for column in ("_first", factor, term)
-            )
+            first, factors, terms = (np.asarray(batch.column(column)) for column in ("_first", factor, term))
             scale = np.where(first, 1.0, np.append(carried_scale, factors[:-1]))
             shift = np.where(first, 0.0, np.append(carried_shift, terms[:-1]))
             row = np.arange(batch.num_rows)
             depth = row - np.maximum.accumulate(np.where(first, row, 0))
+            # Each pass doubles the number of earlier steps that a row has taken in.
             reach = 1
             while (later := row[depth >= reach]).size:
                 shift[later] += scale[later] * shift[later - reach]
@@ -39,22 +39,27 @@ def with_previous_value(groups: OrderedGroups, factor: str, term: str, name: str
             carried_scale, carried_shift = factors[-1] * scale[-1], factors[-1] * shift[-1] + terms[-1]
             yield batch.append_column("_scale", pa.array(scale)).append_column("_shift", pa.array(shift))
 
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    in_order = rows.withColumn("_first", is_first).sortWithinPartitions(*keys, *order)
     added = [StructField("_scale", DoubleType()), StructField("_shift", DoubleType())]
-    composed = in_order.mapInArrow(compose, StructType(in_order.schema.fields + added))
-    previous = F.col("_shift")
-    if groups.is_split:
-        composed = materialize(composed)
-        whole_segment = F.struct(
-            (F.col(factor) * F.col("_scale")).alias("scale"),
-            (F.col(factor) * F.col("_shift") + F.col(term)).alias("shift"),
-        )
-        totals = (
-            composed.where(F.col(SEGMENT) > 0)
-            .groupBy(*segment_keys)
-            .agg(F.max_by(whole_segment, F.struct(*groups.order)).alias("step"))
-        )
-        earlier = F.collect_list("step").over(groups.earlier_segments())
-        start = F.aggregate(earlier, F.lit(0.0), lambda value, step: step["scale"] * value + step["shift"])
-        composed = groups.carry(composed, totals, {"_start": start})
-        previous += F.col("_scale") * F.coalesce("_start", F.lit(0.0))
-    return composed.select(*groups.rows.columns, previous.alias(name))
+    return in_order.mapInArrow(compose, StructType(in_order.schema.fields + added))
+
+
+def with_previous_value(groups: OrderedGroups, factor: str, term: str, name: str) -> DataFrame:
+    """Add ``name``: the value of x before each row, which is 0 on a group's first row."""
+    segment_keys, scale, shift = [*groups.keys, SEGMENT], F.col("_scale"), F.col("_shift")
+    composed = _with_earlier_steps(groups.segmented, segment_keys, groups.order, factor, term)
+    if not groups.is_split:
+        return composed.select(*groups.rows.columns, shift.alias(name))
+
+    composed = materialize(composed)
+    through_row = F.struct((F.col(factor) * scale).alias("factor"), (F.col(factor) * shift + F.col(term)).alias("term"))
+    segments = (
+        composed.where(F.col(SEGMENT) > 0)
+        .groupBy(*segment_keys)
+        .agg(F.max_by(through_row, F.struct(*groups.order)).alias("step"))
+        .select(*segment_keys, "step.*")
+    )
+    chained = _with_earlier_steps(segments, groups.keys, [SEGMENT], "factor", "term")
+    previous = scale * F.coalesce("_start", F.lit(0.0)) + shift
+    return groups.carry(composed, chained, {"_start": shift}).select(*groups.rows.columns, previous.alias(name))

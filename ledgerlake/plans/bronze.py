@@ -50,12 +50,12 @@ def bronze_rows(scan: ExportScan, after_id: int) -> DataFrame:
     return scan.numbered_records("raw_id", after_id).withColumn("loaded_at", local_time(datetime.now()))
 
 
-def append_scan(changes: Transaction, scan: ExportScan, after_id: int) -> None:
+def append_scan(changes: Transaction, scan: ExportScan) -> None:
     """Append the scan's records to bronze, and each file's status and number of records to the file log."""
     if scan.summary.files:
         changes.append(FILE_LOG, scan.report.withColumn("read_at", local_time(datetime.now())))
     if scan.summary.records:
-        changes.append(BRONZE, bronze_rows(scan, after_id))
+        changes.append(BRONZE, bronze_rows(scan, highest_raw_id(changes)))
         changes.set_mark(APPENDED_THROUGH, changes.highest(BRONZE, "raw_id"))
 
 
@@ -74,6 +74,6 @@ def load_bronze(warehouse: Warehouse, landing: str) -> ScanSummary:
     """
     with warehouse.transaction() as changes:
         scan = scan_new_files(changes, landing)
-        append_scan(changes, scan, highest_raw_id(changes))
+        append_scan(changes, scan)
     log.info("Loaded %d rows into %s", scan.summary.records, BRONZE.name)
     return scan.summary

@@ -17,9 +17,9 @@ def _rows_per_file(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("source_file").agg(F.count("*").alias(name))
 
 
-def _report(before: Version, after: Version, highest_old_id: int) -> DataFrame:
+def _report(before: Version, after: Version) -> DataFrame:
     added = (
-        after.read_above(BRONZE, "raw_id", highest_old_id)
+        after.read_above(BRONZE, "raw_id", highest_raw_id(before))
         .groupBy("source_file")
         .agg(F.count("*").alias("rows_added"), F.count_distinct("isin").alias("isin_count"))
     )
@@ -54,8 +54,7 @@ def replace_corrected_files(warehouse: Warehouse, landing: str) -> DataFrame:
         exports = list_files(warehouse.spark, landing).where(is_export(F.col("file_name")))
         redelivered = exports.join(loaded_names(changes.read(BRONZE)), "file_name", "left_semi")
         scan = ExportScan(read_files(redelivered, landing))
-        highest_old_id = highest_raw_id(changes)
         if scan.summary.records:
             _remove_files(changes, scan.report.where(F.col("status") == "ok"))
-        append_scan(changes, scan, highest_old_id)
-    return _report(before, warehouse.latest(), highest_old_id)
+        append_scan(changes, scan)
+    return _report(before, warehouse.latest())

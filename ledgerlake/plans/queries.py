@@ -36,7 +36,7 @@ def _midnight(day: str) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def _both_facts(version: Version, *columns: str) -> DataFrame:
+def _both_facts(version: Version, *columns: Column | str) -> DataFrame:
     trades, cash = (
         version.read(fact).select(F.lit(fact.short_name).alias("fact_table"), *columns)
         for fact in (FACT_TRADES, FACT_CASH)
@@ -57,9 +57,7 @@ def first_run_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     run.run(warehouse, landing_folder(Snapshot(spark, folder).export_files))
     version = warehouse.latest()
-    facts = _both_facts(
-        version, "bronze_raw_id", "amount", "instrument_id"
-    ).withColumnRenamed("bronze_raw_id", "raw_id")
+    facts = _both_facts(version, F.col("bronze_raw_id").alias("raw_id"), "amount", "instrument_id")
     rejected = version.read(REJECTS).select("raw_id", F.lit(True).alias("is_rejected")).distinct()
     rows = (
         version.read(BRONZE)
@@ -138,9 +136,8 @@ def resume_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 def replace_corrected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the exports that came again under a loaded name. Per correction, the rows removed and added."""
     snapshot = Snapshot(spark, folder)
-    return corrections.replace_corrected_files(
-        restore(snapshot, BRONZE, STAGING), landing_folder(snapshot.export_files)
-    )
+    warehouse = restore(snapshot, BRONZE, STAGING)
+    return corrections.replace_corrected_files(warehouse, landing_folder(snapshot.export_files))
 
 
 def load_bronze_to_database(spark: SparkSession, folder: str, first_run_on: str = "2026-03-01") -> DataFrame:

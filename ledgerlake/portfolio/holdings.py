@@ -91,9 +91,7 @@ def opposed_periods(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     Instead of pairing holdings, this counts the bull and the bear isins held as they are opened and closed.
     """
     day = F.col("transaction_date")
-    certificates = having_values(
-        described_instruments(dimension), "asset", "direction"
-    ).select("isin", "asset", "direction")
+    certificates = described_instruments(dimension).select("isin", "asset", "direction").dropna()
     changes = (
         lookup(trades(staging, *POSITION, "transaction_date"), certificates, ["isin"], "inner")
         .groupBy(*POSITION, "asset", "direction", day)

@@ -68,13 +68,12 @@ def trailing_performance(staging: DataFrame, window_days: int = 30) -> DataFrame
         "result": F.sum(result),
         "fee": F.sum("fee"),
     }
+    traded_again = F.lead(day).over(Window.partitionBy(*_BOOK, "isin").orderBy(day))
     per_instrument = (
         trades(staging, "account", "transaction_date")
         .groupBy(*_BOOK, "isin", day)
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumn(
-            "leaves", F.least(day + window_days, F.lead(day).over(Window.partitionBy(*_BOOK, "isin").orderBy(day)))
-        )
+        .withColumn("leaves", F.least(day + window_days, traded_again))
     )
     is_entry = F.col("step") == 1
     days = (
@@ -130,9 +129,7 @@ def streaks(staging: DataFrame) -> DataFrame:
 
     def longest(name: str) -> list[Column]:
         best = F.min(F.when(outcome == name, F.struct(-F.col("length"), "start", "length")))
-        return [
-            F.coalesce(best["length"], F.lit(0)).alias(f"longest_{name}"), best["start"].alias(f"longest_{name}_start")
-        ]
+        return [F.zeroifnull(best["length"]).alias(f"longest_{name}"), best["start"].alias(f"longest_{name}_start")]
 
     return runs.groupBy("account").agg(
         F.count("*").alias("streak_count"),

@@ -70,16 +70,11 @@ def described_instruments(dimension: DataFrame) -> DataFrame:
 
 def calendar(staging: DataFrame) -> DataFrame:
     """One row per day of every year from that of the first booking to that of the last."""
-    span = staging.agg(
-        F.year(F.min("transaction_date")).alias("first"), F.year(F.max("transaction_date")).alias("last")
-    )
-    year, day = F.col("calendar_year"), F.col("calendar_date")
-    days = span.select(F.explode(F.sequence("first", "last")).alias("calendar_year")).select(
-        year,
-        dates.each_day(
-            F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))
-        ).alias("calendar_date"),
-    )
+    booked, year, day = F.year("transaction_date"), F.col("calendar_year"), F.col("calendar_date")
+    span = staging.agg(F.min(booked).alias("first"), F.max(booked).alias("last"))
+    years = span.select(F.explode(F.sequence("first", "last")).alias("calendar_year"))
+    new_year, year_end = F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))
+    days = years.select(year, dates.each_day(new_year, year_end).alias("calendar_date"))
     return days.select(
         dates.date_key(day).alias("date_key"),
         day,

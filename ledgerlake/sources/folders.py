@@ -43,6 +43,7 @@ class Folders:
             raise FileExistsError(target)
 
     def remove(self, path: str) -> None:
+        """Only for the intermediate tables that this process has written under names of its own making."""
         system, location = self._locate(path)
         system.delete(location, True)
 

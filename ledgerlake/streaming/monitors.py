@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import lookup, upserted
 from ledgerlake.operators.numbering import with_running_total
 from ledgerlake.operators.ordered import OrderedGroups, running_max
 from ledgerlake.schema import Table
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import materialize, materialize_observed
 from ledgerlake.streaming.runner import StreamJob
 from ledgerlake.warehouse.store import Transaction
 
@@ -71,10 +71,9 @@ def _alert(changes: Transaction, bookings: DataFrame) -> None:
     )
     in_order = OrderedGroups.of(loads, ["account"], ["loaded_at"])
     loads = materialize(in_order.accumulate(known_until=running_max(F.col("latest")).before()).rows)
-    judged = lookup(bookings, loads, ["account", "loaded_at"]).withColumn(
-        "days_late", F.datediff("known_until", "transaction_date")
-    )
-    changes.append(LATE_ALERTS, judged.where(F.col("days_late") > LATE_AFTER_DAYS))
+    days_late = F.datediff("known_until", "transaction_date")
+    late = lookup(bookings, loads, ["account", "loaded_at"]).where(days_late > LATE_AFTER_DAYS)
+    changes.append(LATE_ALERTS, late.withColumn("days_late", days_late))
     newest = loads.groupBy("account").agg(F.max(F.struct("loaded_at", "latest", "known_until")).alias("load"))
     changes.replace(_PROGRESS, newest.select("account", "load.*"))
 
@@ -85,34 +84,41 @@ def _slot(moment: str) -> Column:
     return F.floor(minutes / QUIET_MINUTES)
 
 
+def _merged_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
+    return stretches.groupBy(*keys).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
+    )
+
+
+def _run_numbers(stretches: DataFrame) -> DataFrame:
+    """The ``run_no`` of each slot. A slot starts a run unless it follows closely on the slot before."""
+    slots = _merged_stretches(stretches, "slot")
+    previous = slots.select((F.col("slot") + 1).alias("slot"), F.col("last").alias("previous_end"))
+    continues = F.col("first") <= F.col("previous_end") + F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")
+    starts = slots.join(previous, "slot", "left").select("slot", F.when(continues, 0).otherwise(1).alias("starts"))
+    return with_running_total(starts, ["slot"], "starts", "run_no")
+
+
 def _sessionize(changes: Transaction, rows: DataFrame) -> None:
     """Runs span all files and accounts, so there is no key to spread them by. Rows are reduced to time slots."""
-    first, last, quiet = F.col("first"), F.col("last"), F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")
     arrived = rows.groupBy("source_file", _slot("loaded_at").alias("slot")).agg(
         F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), F.count("*").alias("rows")
     )
     # The open run is one unbroken stretch, so it can stand in the slot of its end.
     open_run = changes.read(_OPEN_RUN)
-    pieces = materialize(arrived.unionByName(open_run.withColumn("slot", open_run.agg(F.max(_slot("last"))).scalar())))
-    slots = pieces.groupBy("slot").agg(F.min(first).alias("first"), F.max(last).alias("last"))
-    previous = slots.select((F.col("slot") + 1).alias("slot"), last.alias("previous_end"))
-    continues = F.coalesce(first <= F.col("previous_end") + quiet, F.lit(False))
-    starts = slots.join(previous, "slot", "left").select("slot", (~continues).cast("int").alias("starts"))
-    numbered = with_running_total(starts, ["slot"], "starts", "run_no")
-    files = materialize(
-        lookup(pieces, numbered, ["slot"])
-        .groupBy("run_no", "source_file")
-        .agg(F.min(first).alias("first"), F.max(last).alias("last"), F.sum("rows").alias("rows"))
-    )
+    open_run = open_run.withColumn("slot", open_run.agg(F.max(_slot("last"))).scalar())
+    stretches = materialize(arrived.unionByName(open_run))
+    numbered = lookup(stretches, _run_numbers(stretches), ["slot"])
+    files, totals = materialize_observed(_merged_stretches(numbered, "run_no", "source_file"), last_run=F.max("run_no"))
     runs = files.groupBy("run_no").agg(
-        F.min(first).alias("run_start"),
-        F.max(last).alias("run_end"),
+        F.min("first").alias("run_start"),
+        F.max("last").alias("run_end"),
         F.sum("rows").alias("row_count"),
         F.count("source_file").alias("file_count"),
         F.sum(F.when(F.col("source_file").isNull(), F.col("rows")).otherwise(0)).alias("unnamed_rows"),
-    ).drop("run_no")
-    changes.replace(RUNS, changes.read(RUNS).join(runs, "run_start", "left_anti").unionByName(runs))
-    changes.replace(_OPEN_RUN, files.where(F.col("run_no") == files.agg(F.max("run_no")).scalar()))
+    )
+    changes.replace(RUNS, upserted(changes.read(RUNS), runs.drop("run_no"), ["run_start"]))
+    changes.replace(_OPEN_RUN, files.where(F.col("run_no") == totals["last_run"]))
 
 
 # An alert for each booking dated over a month before what earlier loads had already told of its account.

@@ -16,20 +16,18 @@ BATCHES = 3
 
 def _batch_number(rows: DataFrame, arrival: str, batches: int) -> Column:
     """Cuts the rows into about equal, consecutive stretches of the timestamp ``arrival``."""
-    cuts = F.percentile_approx(arrival, [number / batches for number in range(1, batches)]).cast("array<string>")
-    return sum(
-        ((F.col(arrival) > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in rows.agg(cuts).first()[0] or []),
-        F.lit(0),
-    )
+    shares = [number / batches for number in range(1, batches)]
+    (cuts,) = rows.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()
+    is_after = [F.col(arrival) > F.lit(cut).cast("timestamp_ntz") for cut in cuts or []]
+    return sum((flag.cast("int") for flag in is_after), F.lit(0))
 
 
 def replay_rows(warehouse: Warehouse, job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> None:
     """Deliver the rows to a watched folder batch by batch. The job stops after each and resumes from its checkpoint."""
     spark = warehouse.spark
     folders, feed = Folders(spark), new_folder(spark, "feed")
-    rows.withColumn(
-        "batch", _batch_number(rows, "loaded_at", batches)
-    ).write.partitionBy("batch").parquet(f"{feed}/waiting")
+    numbered = rows.withColumn("batch", _batch_number(rows, "loaded_at", batches))
+    numbered.write.partitionBy("batch").parquet(f"{feed}/waiting")
     folders.create(f"{feed}/arrived")
     source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{feed}/arrived")
     for number in range(batches):

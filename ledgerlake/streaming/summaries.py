@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values, money_total, trades
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import upserted
 from ledgerlake.schema import Table
 from ledgerlake.silver.dimensions import TRACKED_COLUMNS, latest_sighting
 from ledgerlake.streaming.runner import StreamJob
@@ -33,10 +33,6 @@ WEEKLY_TOTALS = Table(
 )
 
 
-def _upserted(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
 def _instrument_spans(staging: DataFrame) -> DataFrame:
     return having_values(staging, "isin").groupBy("isin").agg(
         *(latest_sighting(column)["value"].alias(column) for column in TRACKED_COLUMNS),
@@ -47,7 +43,7 @@ def _instrument_spans(staging: DataFrame) -> DataFrame:
 
 
 def _merge_instruments(changes: Transaction, updates: DataFrame) -> None:
-    changes.replace(INSTRUMENT_SPANS, _upserted(changes.read(INSTRUMENT_SPANS), updates, ["isin"]))
+    changes.replace(INSTRUMENT_SPANS, upserted(changes.read(INSTRUMENT_SPANS), updates, ["isin"]))
 
 
 def _weekly_totals(staging: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def _merge_weeks(changes: Transaction, updates: DataFrame) -> None:
     """Only the quarters with a revised week are rewritten."""
     quarter = F.trunc("week_start", "quarter").cast("string")
     stored = changes.read_parts(WEEKLY_TOTALS, [row[0] for row in updates.select(quarter).distinct().collect()])
-    changes.replace_partitions(WEEKLY_TOTALS, _upserted(stored, updates, list(_WEEK)), quarter)
+    changes.replace_partitions(WEEKLY_TOTALS, upserted(stored, updates, list(_WEEK)), quarter)
 
 
 # Each instrument's latest name and currency and its span of dates. An old booking that arrives late renames nothing.

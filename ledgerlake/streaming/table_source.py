@@ -19,6 +19,8 @@ from ledgerlake.schema import Table
 from ledgerlake.sources.landing import listing_of, open_folder
 from ledgerlake.warehouse.store import Warehouse
 
+_BELOW_ALL_IDS = -(2**63)
+
 
 class _TableReader(DataSourceStreamReader):
     def __init__(self, manifests: str, table: str, id_column: str, schema: pa.Schema):
@@ -27,26 +29,25 @@ class _TableReader(DataSourceStreamReader):
         self._id = id_column
         self._schema = schema
 
-    def _published_parts(self) -> list[dict]:
+    def _published(self) -> dict:
+        """What the latest manifest says of the table."""
         names = [name for name in listing_of(self._manifests)["file_name"].to_pylist() if name.endswith(".json")]
         if not names:
-            return []
+            return {}
         system, path = open_folder(self._manifests)
         with system.open_input_file(f"{path}/{max(names)}") as manifest:
-            tables = json.loads(manifest.read())["tables"]
-        return list(tables[self._table]["parts"].values()) if self._table in tables else []
+            return json.loads(manifest.read())["tables"].get(self._table, {})
 
     def initialOffset(self) -> dict:
-        return {"through": -(2**63)}
+        return {"through": _BELOW_ALL_IDS}
 
     def latestOffset(self) -> dict:
-        parts = self._published_parts()
-        return {"through": max(part[self._id] for part in parts)} if parts else self.initialOffset()
+        return {"through": self._published().get("highest", {}).get(self._id, _BELOW_ALL_IDS)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         """One task for each file of the folders that reach above the batch's start."""
         tasks = []
-        for part in self._published_parts():
+        for part in self._published().get("parts", {}).values():
             if part[self._id] > start["through"]:
                 system, path = open_folder(part["path"])
                 files = dataset.dataset(path, self._schema, "parquet", system).files

@@ -51,10 +51,9 @@ class Catalog:
         if (owner := self.owner()) not in (None, self.root):
             raise ValueError(f"The namespace {self.name('silver')} serves {owner}; choose another catalog prefix")
         for layer in LAYERS:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} "
-                f"COMMENT {_literal(_COMMENT + self.root)} LOCATION {_literal(f'{self.root}/{layer}')}"
-            )
+            # Apart from the data, since dropping a namespace removes its location.
+            comment, location = _literal(_COMMENT + self.root), _literal(f"{self.root}/namespaces/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} COMMENT {comment} LOCATION {location}")
 
     def register(self, table: Table, paths: Iterable[str]) -> None:
         """Point the table's name at its folders. Tables outside the layers are the jobs' own and stay unnamed."""

@@ -65,8 +65,8 @@ class Version:
         return self.read(table).count() if None in counts else sum(counts)
 
     def highest(self, table: Table, id_column: str) -> int:
-        """The highest value in one of the table's ``ids``; 0 if there are no rows."""
-        return max((part[id_column] for part in self._parts(table).values()), default=0)
+        """The highest value that one of the table's ``ids`` has had, or 0. Deleting rows does not free their ids."""
+        return self._highest(table).get(id_column, 0)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never created. Any other trouble is an error."""
@@ -97,6 +97,9 @@ class Version:
     def _parts(self, table: Table) -> dict[str, dict]:
         return self._tables[table.name]["parts"] if self.has(table) else {}
 
+    def _highest(self, table: Table) -> dict[str, int]:
+        return self._tables[table.name]["highest"] if self.has(table) else {}
+
 
 class Transaction(Version):
     """Unpublished changes on top of a version. Its own reads see them."""
@@ -191,7 +194,9 @@ class Transaction(Version):
         return None if (tables, marks) == (latest._tables, latest._marks) else {"tables": tables, "marks": marks}
 
     def _set_parts(self, table: Table, parts: dict[str, dict]) -> None:
-        self._tables[table.name] = {"types": table.types, "ids": list(table.ids), "parts": parts}
+        noted = [totals for totals in (self._highest(table), *parts.values()) if totals]
+        highest = {column: max(totals[column] for totals in noted) for column in table.ids if noted}
+        self._tables[table.name] = {"types": table.types, "ids": list(table.ids), "highest": highest, "parts": parts}
 
     def _add_part(self, table: Table, path: str, totals: dict) -> None:
         added = {uuid.uuid4().hex: {"path": path} | totals} if totals["rows"] else {}

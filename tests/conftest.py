@@ -11,7 +11,7 @@ from tests.awkward import write_awkward_snapshot
 from tests.support import settings, write_snapshot
 
 # The test data is too small to repay the optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,8 @@
 """The command line tool, run within the session of the tests."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,6 +36,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_landing_folder_is_inspected_without_a_warehouse(landing, result_of, capsys):
     (landing / "1.csv").write_bytes(export(RECORD, SALE))
     (landing / "2.csv").write_bytes(b"")

@@ -100,6 +100,9 @@ def test_counts_and_highest_ids_are_known_without_reading_the_history(spark, war
     assert (version.row_count(table), version.highest(table, "id")) == (7, 13)
     newer = version.read_above(table, "id", 11)
     assert (ids(newer), len(newer.inputFiles())) == ([12, 13], 1)
+    with warehouse.transaction() as changes:
+        changes.delete(table, newer)
+    assert (changes.row_count(table), changes.highest(table, "id")) == (5, 13)
 
 
 def test_compaction_merges_small_folders_and_removes_nothing(spark, warehouse):
