@@ -18,7 +18,9 @@ def trimmed(text: Column) -> Column:
 
 def plain_number(text: Column) -> Column:
     """Swedish number text in plain form: '−1 234,50' becomes '-1234.50'."""
-    return F.translate(text, f",{MINUS_SIGN} {NO_BREAK_SPACE}", ".-")
+    for written, plain in ((",", "."), (MINUS_SIGN, "-"), (" ", ""), (NO_BREAK_SPACE, "")):
+        text = F.replace(text, F.lit(written), F.lit(plain))
+    return text
 
 
 def is_number(plain: Column) -> Column:

@@ -20,7 +20,7 @@ _GRAM_LENGTH = 4
 
 
 def split_labels(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable labels for training, and those held out to judge the model."""
+    """The usable labels for training, and those held out to test the model."""
     usable = having_values(labels, "instrument_name", "asset_class")
     is_held_out = F.col("label_id") % _HELD_OUT_ONE_IN == 0
     return usable.where(~is_held_out), usable.where(is_held_out)

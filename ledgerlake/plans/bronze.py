@@ -14,7 +14,7 @@ from ledgerlake.warehouse.store import Transaction, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The highest raw id that a load has appended. Silver is due until it has judged the rows up to it.
+# The highest raw id that a load has appended. Silver is due until it has checked the rows up to it.
 APPENDED_THROUGH = "bronze.appended_through_raw_id"
 
 

@@ -24,7 +24,6 @@ from ledgerlake.schema import (
     STAGING,
     Table,
 )
-from ledgerlake.silver.staging import faults_of, judge
 from ledgerlake.sources import database
 from ledgerlake.sources.exports import scan_folder
 from ledgerlake.sources.landing import place_files
@@ -172,7 +171,7 @@ def quarantine_bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store every field that keeps a pending bronze row out of staging, without staging anything."""
     warehouse = restore(Snapshot(spark, folder), BRONZE, STAGING)
     with warehouse.transaction() as changes:
-        changes.append(REJECTS, faults_of(judge(silver.unjudged_rows(changes, changes.read(BRONZE)))))
+        silver.quarantine_rows(changes)
     return warehouse.read(REJECTS).drop("source_file")
 
 

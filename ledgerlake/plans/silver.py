@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.numbering import number_sorted_ranges
 from ledgerlake.plans.bronze import APPENDED_THROUGH
 from ledgerlake.schema import BRONZE, DIM_DATE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, REJECTS, STAGING, Table
+from ledgerlake.scratch import materialize
 from ledgerlake.silver import dimensions, facts, staging
 from ledgerlake.warehouse.store import Transaction, Version, Warehouse, table_of
 
 log = logging.getLogger(__name__)
 
-JUDGED_THROUGH = "silver.judged_through_raw_id"
+CHECKED_THROUGH = "silver.checked_through_raw_id"
 LOADED_THROUGH = "silver.loaded_through_staging_id"
 _IS_UNFINISHED = "silver.is_unfinished"
 _SIGHTINGS = "state.instrument_sightings"
 
 
-def unjudged_rows(version: Version, bronze: DataFrame, above: int | None = None) -> DataFrame:
+def unchecked_rows(version: Version, bronze: DataFrame, above: int | None = None) -> DataFrame:
     """The rows of ``bronze`` that have been neither staged nor rejected. All their ids must be ``above``, if given."""
     pending = staging.pending_rows(bronze, version.read_above(STAGING, "bronze_raw_id", above))
     return pending.join(version.read_above(REJECTS, "raw_id", above).select("raw_id"), "raw_id", "left_anti")
@@ -34,16 +35,24 @@ def stage_rows(changes: Transaction, bronze: DataFrame, above: int | None = None
     """Append the acceptable new rows of ``bronze`` to staging, in load order, and quarantine the others."""
     highest_id, is_rejected = changes.highest(STAGING, "stg_transaction_id"), F.col("is_rejected")
     # Cut into ranges first, so that the sampling behind the cut does not clean every row a second time.
-    judged = staging.judge(unjudged_rows(changes, bronze, above).repartitionByRange("raw_id"))
-    in_order = judged.sortWithinPartitions(is_rejected, "bronze_raw_id")
+    typed = staging.typed_rows(unchecked_rows(changes, bronze, above).repartitionByRange("raw_id"))
+    in_order = typed.sortWithinPartitions(F.when(~is_rejected, F.col("bronze_raw_id")).asc_nulls_last())
     numbered = number_sorted_ranges(in_order, "stg_transaction_id", highest_id, ~is_rejected)
     changes.append(STAGING, numbered.where(~is_rejected))
     changes.append(REJECTS, staging.faults_of(numbered.where(is_rejected)))
     staging.check_new_rows(changes.added(STAGING), highest_id)
 
 
+def quarantine_rows(changes: Transaction) -> None:
+    """Record the faults of the bronze rows that staging would refuse, without staging the others."""
+    typed = staging.typed_rows(unchecked_rows(changes, changes.read(BRONZE)))
+    # Written down first, or the filter for rejected rows would repeat the cleaning for each of its terms.
+    verdicts = materialize(typed.select("bronze_raw_id", "source_file", "is_rejected", "raw_fields"))
+    changes.append(REJECTS, staging.faults_of(verdicts))
+
+
 def load_staging(changes: Transaction) -> None:
-    mark = changes.mark(JUDGED_THROUGH)
+    mark = changes.mark(CHECKED_THROUGH)
     stage_rows(changes, changes.read_above(BRONZE, "raw_id", mark), mark)
 
 
@@ -98,7 +107,7 @@ def load_silver(warehouse: Warehouse, steps: tuple[Callable[[Transaction], None]
             for step in steps:
                 log.info("Silver step: %s", step.__name__)
                 step(changes)
-            changes.set_mark(JUDGED_THROUGH, changes.highest(BRONZE, "raw_id"))
+            changes.set_mark(CHECKED_THROUGH, changes.highest(BRONZE, "raw_id"))
             changes.set_mark(LOADED_THROUGH, changes.highest(STAGING, "stg_transaction_id"))
             changes.set_mark(_IS_UNFINISHED, False)
     except Exception as error:
@@ -108,8 +117,8 @@ def load_silver(warehouse: Warehouse, steps: tuple[Callable[[Transaction], None]
 
 def is_due(version: Version) -> bool:
     """Whether a bronze load has appended rows that silver has not seen, or a silver load did not finish."""
-    appended, judged = version.mark(APPENDED_THROUGH), version.mark(JUDGED_THROUGH)
-    has_new_rows = appended is not None and (judged is None or appended > judged)
+    appended, checked = version.mark(APPENDED_THROUGH), version.mark(CHECKED_THROUGH)
+    has_new_rows = appended is not None and (checked is None or appended > checked)
     return has_new_rows or version.mark(_IS_UNFINISHED, False)
 
 

@@ -1,2 +1,2 @@
 -- Store every field that keeps a pending bronze row out of staging, without staging anything.
-SELECT raw_id, column_name, raw_value, reason FROM $judged_fields WHERE reason IS NOT NULL
+SELECT raw_id, column_name, raw_value, reason FROM $checked_fields WHERE reason IS NOT NULL

@@ -1,7 +1,7 @@
 -- The rows that the staging step adds: pending bronze rows, cleaned, typed and numbered.
 WITH accepted AS (
     SELECT raw_id, map(list(column_name), list(clean)) AS field
-    FROM $judged_fields
+    FROM $checked_fields
     GROUP BY raw_id
     HAVING count(reason) = 0
 )

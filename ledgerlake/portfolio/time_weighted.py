@@ -82,7 +82,7 @@ def _holdings(bookings: DataFrame, last_day: Column) -> DataFrame:
 
 
 def _cash_days(bookings: DataFrame) -> DataFrame:
-    """Per account and day: the cash ``level``, and the money ``paid_in`` and ``paid_out``.
+    """Per account and day: the cash ``level``, the money ``paid_in`` and ``paid_out``, and the largest ``stake``.
 
     Tax and charges that the account had no cash for were met from outside, and count as passing through.
     """
@@ -99,35 +99,41 @@ def _cash_days(bookings: DataFrame) -> DataFrame:
             total(is_external & (cash > 0)).alias("paid_in"),
             total(is_external & (cash < 0)).alias("paid_out"),
             total(~is_external & F.col("change").isNull() & (cash < 0)).alias("costs"),
+            F.max(F.when(F.col("change") > 0, -cash)).alias("stake"),
         )
     )
     return _floored(days, "cash", _by_day("account")).select(
         "account",
         "day",
         "level",
+        "stake",
         (F.col("paid_in") + top_up).alias("paid_in"),
         (F.col("paid_out") + F.least("costs", top_up)).alias("paid_out"),
     )
 
 
 def _valuation_days(cash_days: DataFrame, holdings: DataFrame, last_day: Column) -> DataFrame:
-    """The days on which each account has to be valued, with its ``cash`` and the money that moved on them."""
+    """The days that end an account's periods, with its ``cash``, the money moved and the period's largest ``stake``."""
     day, top_up = F.col("day"), F.col("top_up")
     brought_in = holdings.where(top_up > 0).select("account", day, (top_up * F.col("unit_value")).alias("paid_in"))
     movements = cash_days.unionByName(brought_in, allowMissingColumns=True)
     money_moved = (F.col("paid_in") > 0) | (F.col("paid_out") > 0)
     valued_on = F.when(money_moved, F.array(day - 1, day, last_day)).otherwise(F.array(last_day))
     marks = movements.select("account", F.explode(valued_on).alias("day"), F.lit(True).alias("is_valued"))
+    earlier_days = _by_day("account").rowsBetween(Window.unboundedPreceding, -1)
     return (
         movements.unionByName(marks, allowMissingColumns=True)
         .groupBy("account", day)
         .agg(
             F.max("level").alias("level"),
+            F.max("stake").alias("stake"),
             F.sum("paid_in").alias("paid_in"),
             F.sum("paid_out").alias("paid_out"),
             F.bool_or("is_valued").alias("is_valued"),
         )
         .withColumn("cash", F.last("level", ignorenulls=True).over(_by_day("account")))
+        .withColumn("period_no", F.count("is_valued").over(earlier_days))
+        .withColumn("stake", F.max("stake").over(Window.partitionBy("account", "period_no")))
         .where("is_valued")
     )
 
@@ -158,13 +164,15 @@ def _invested(valuations: DataFrame, holdings: DataFrame, quotes: DataFrame) ->
 
 
 def _chained(valuations: DataFrame) -> DataFrame:
+    """A period's capital is at least its largest purchase, since a day trade leaves no trace of the cash behind it."""
     day, value, capital, growth = F.col("day"), F.col("value"), F.col("capital"), F.col("growth")
+    opening = F.lag(value, 1, 0.0).over(_by_day("account")) + F.col("paid_in")
     usual_capital = F.median(F.when(capital >= 1, capital)).over(Window.partitionBy("account"))
     is_active = capital >= F.greatest(usual_capital * _DORMANT_SHARE, F.lit(1))
     periods = (
         valuations.withColumn("value", F.col("cash") + F.col("invested"))
-        .withColumn("capital", F.lag(value, 1, 0.0).over(_by_day("account")) + F.col("paid_in"))
-        .withColumn("growth", F.when(is_active, (value + F.col("paid_out")) / capital))
+        .withColumns({"gain": value + F.col("paid_out") - opening, "capital": F.greatest(opening, "stake")})
+        .withColumn("growth", F.when(is_active, 1 + F.col("gain") / capital))
     )
     first_date = F.min(F.when(growth.isNotNull(), day))
     years = (F.datediff(F.max(day), first_date) + 1) / _DAYS_PER_YEAR

@@ -1,4 +1,4 @@
--- Every judged field of the pending bronze rows, with its cleaned text and what is wrong with it, if anything.
+-- Every checked field of the pending bronze rows, with its cleaned text and what is wrong with it, if anything.
 WITH fields AS (
     SELECT raw_id, column_name, raw_value
     FROM (FROM bronze_transactions WHERE raw_id NOT IN (SELECT bronze_raw_id FROM stg_transactions))

@@ -1,5 +1,8 @@
 """Cleaning and typing of bronze rows, and the constraints of the staging table."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,6 @@ from ledgerlake.functions import cleaning
 from ledgerlake.functions.dates import to_milliseconds
 from ledgerlake.schema import MAX_LENGTHS, REQUIRED_COLUMNS, STAGED_FIELDS, Field
 
-_JUDGED_COLUMNS = [field.raw for field in STAGED_FIELDS] + ["source_file"]
-
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a constraint of their table."""
@@ -19,6 +20,14 @@ def pending_rows(bronze: DataFrame, staging: DataFrame) -> DataFrame:
     return bronze.join(staging.select(F.col("bronze_raw_id").alias("raw_id")).distinct(), "raw_id", "left_anti")
 
 
+def _text(field: Field) -> Column:
+    return F.col(f"_text_{field.raw}")
+
+
+def _value(field: Field) -> Column:
+    return F.col(f"_value_{field.raw}")
+
+
 def _cleaned(field: Field) -> Column:
     text = cleaning.trimmed(F.col(field.raw))
     if field.type in ("string", "date"):
@@ -26,7 +35,8 @@ def _cleaned(field: Field) -> Column:
     return cleaning.plain_number(text)
 
 
-def _typed(field: Field, text: Column) -> Column:
+def _typed(field: Field) -> Column:
+    text = _text(field)
     if field.type == "string":
         return F.when(F.length(text) <= field.max_length, text)
     if field.type == "date":
@@ -34,8 +44,9 @@ def _typed(field: Field, text: Column) -> Column:
     return cleaning.parse_int(text) if field.type == "int" else cleaning.parse_decimal(text, field.type)
 
 
-def _reason(field: Field, text: Column) -> Column:
-    """Why ``text`` gave no typed value."""
+def _reason(field: Field) -> Column:
+    """Why the field's text gave no typed value."""
+    text = _text(field)
     if field.type in ("string", "date"):
         return F.lit("too_long" if field.type == "string" else "bad_date")
     reason = F.when(~cleaning.is_number(text), "bad_number")
@@ -44,46 +55,54 @@ def _reason(field: Field, text: Column) -> Column:
     return reason.otherwise("out_of_range")
 
 
-def judge(bronze: DataFrame) -> DataFrame:
-    """Each bronze row with its typed staging columns, ``is_rejected``, and the ``faults`` of a rejected row.
+def _with_values(bronze: DataFrame) -> DataFrame:
+    """Add each field's cleaned text and its typed value."""
+    cleaned = bronze.withColumns({f"_text_{field.raw}": _cleaned(field) for field in STAGED_FIELDS})
+    return cleaned.withColumns({f"_value_{field.raw}": _typed(field) for field in STAGED_FIELDS})
+
+
+def _is_faulty(field: Field) -> Column:
+    return _text(field).isNotNull() & _value(field).isNull()
+
+
+def _lineage_fault() -> Column:
+    name = F.col("source_file")
+    return F.when(name.isNull(), "missing").when(F.length(name) > MAX_LENGTHS["source_file"], "too_long")
+
+
+def typed_rows(bronze: DataFrame) -> DataFrame:
+    """Each bronze row with its typed staging columns and ``is_rejected``. A rejected one keeps its ``raw_fields``.
 
     Text is trimmed, codes are upper-cased, and numbers may be written the Swedish way. A missing value is no fault.
     """
-    text = {field: F.col(f"_text_{field.raw}") for field in STAGED_FIELDS}
-    value = {field: F.col(f"_value_{field.raw}") for field in STAGED_FIELDS}
-    source_file = F.col("source_file")
-    reasons = {
-        f"_reason_{field.raw}": F.when(text[field].isNotNull() & value[field].isNull(), _reason(field, text[field]))
-        for field in STAGED_FIELDS
-    }
-    reasons["_reason_source_file"] = F.when(source_file.isNull(), "missing").when(
-        F.length(source_file) > MAX_LENGTHS["source_file"], "too_long"
-    )
-    verdicts = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), F.col(f"_reason_{name}").alias("reason")
-        )
-        for name in _JUDGED_COLUMNS
-    ]
-    is_rejected = F.coalesce(*reasons).isNotNull()
+    is_rejected = reduce(or_, map(_is_faulty, STAGED_FIELDS), _lineage_fault().isNotNull())
     return (
-        bronze.withColumns({f"_text_{field.raw}": _cleaned(field) for field in STAGED_FIELDS})
-        .withColumns({f"_value_{field.raw}": _typed(field, text[field]) for field in STAGED_FIELDS})
-        .withColumns(reasons)
+        _with_values(bronze)
+        .withColumn("is_rejected", is_rejected)
         .select(
             F.col("raw_id").alias("bronze_raw_id"),
-            *(value[field].alias(field.staged) for field in STAGED_FIELDS),
-            source_file,
+            *(_value(field).alias(field.staged) for field in STAGED_FIELDS),
+            "source_file",
             to_milliseconds(F.col("loaded_at")).alias("loaded_at"),
-            is_rejected.alias("is_rejected"),
-            F.when(is_rejected, F.array(*verdicts)).alias("faults"),
+            "is_rejected",
+            F.when(F.col("is_rejected"), F.array(*(field.raw for field in STAGED_FIELDS))).alias("raw_fields"),
         )
     )
 
 
-def faults_of(judged: DataFrame) -> DataFrame:
-    """One row for each field that keeps a row out of staging, with its raw text and the reason."""
-    fields = judged.select(F.col("bronze_raw_id").alias("raw_id"), F.inline_outer("faults"), "source_file")
+def faults_of(typed: DataFrame) -> DataFrame:
+    """One row for each field that keeps a row out of staging, with its raw text and the reason.
+
+    Reasons are worked out here, for the few rejected rows, which keeps the code that runs on all rows short.
+    """
+    raw_fields = (F.col("raw_fields")[place].alias(field.raw) for place, field in enumerate(STAGED_FIELDS))
+    rejected = typed.where("is_rejected").select(F.col("bronze_raw_id").alias("raw_id"), "source_file", *raw_fields)
+    reasons = {field.raw: F.when(_is_faulty(field), _reason(field)) for field in STAGED_FIELDS}
+    verdicts = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), reason.alias("reason"))
+        for name, reason in (reasons | {"source_file": _lineage_fault()}).items()
+    ]
+    fields = _with_values(rejected).select("raw_id", F.inline_outer(F.array(*verdicts)), "source_file")
     return fields.where(F.col("reason").isNotNull())
 
 

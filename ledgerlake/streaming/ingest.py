@@ -18,8 +18,8 @@ def exports_to_bronze(landing: str) -> StreamJob:
     """
 
     def append(changes: Transaction, listing: DataFrame) -> None:
-        judged = changes.read(FILE_LOG).where(F.col("status") != "io_error").select("file_name")
-        unseen = bronze.new_files(listing.join(judged, "file_name", "left_anti"), changes.read(BRONZE))
+        checked = changes.read(FILE_LOG).where(F.col("status") != "io_error").select("file_name")
+        unseen = bronze.new_files(listing.join(checked, "file_name", "left_anti"), changes.read(BRONZE))
         bronze.append_scan(changes, ExportScan(read_files(unseen, landing)))
 
     return StreamJob("exports_to_bronze", lambda listing: listing, append)

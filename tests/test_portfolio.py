@@ -159,6 +159,12 @@ def test_charges_on_an_emptied_account_do_not_wipe_out_its_return(spark, tmp_pat
     assert row["total_return"] == pytest.approx(0.1)
 
 
+def test_day_trade_without_a_known_deposit_is_measured_against_its_stake(spark, tmp_path):
+    rows = staged(trade("2024-01-01", 100, 100), trade("2024-01-01", -100, 97))
+    (row,) = rows_of(queries.account_time_weighted_return(spark, write_snapshot(tmp_path, stg_transactions=rows)))
+    assert row["total_return"] == pytest.approx(-0.03)
+
+
 def test_time_weighted_return_is_defined_on_dirty_data(spark, snapshot):
     returns = [row["total_return"] for row in rows_of(queries.account_time_weighted_return(spark, snapshot))]
     assert returns and all(value is None or -1 <= value < math.inf for value in returns)
