@@ -10,6 +10,7 @@ from ledgerlake.functions.isin import isin_status
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.medians import median_summary
 from ledgerlake.schema import DIVIDEND
+from ledgerlake.scratch import materialize
 
 
 def amount_mismatches(staging: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
@@ -36,8 +37,8 @@ def price_outliers(staging: DataFrame, factor: int = 5, min_peers: int = 3) -> D
     priced = trades(staging, "isin", "transaction_date").where(price > 0).select(
         "stg_transaction_id", "isin", F.trunc("transaction_date", "month").alias("month_start"), price
     )
-    # Few months hold an outlier at all, which usually leaves a table small enough to be broadcast.
-    suspect_months = (
+    # Few months hold an outlier at all, so Spark usually finds this table small enough to broadcast.
+    suspect_months = materialize(
         median_summary(priced, peers, "price")
         .withColumn("median_price", F.col("median").cast("decimal(11,5)"))
         .where((F.col("count") >= min_peers) & ((F.col("high") > median * factor) | (F.col("low") * factor < median)))

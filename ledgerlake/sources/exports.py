@@ -180,10 +180,12 @@ class ExportScan:
     def numbered_records(self, name: str, after: int) -> DataFrame:
         """The records, also numbered through by file name and place, from just above ``after``.
 
-        Only the pieces are sorted: a record's number is that of its line plus the records of the pieces before.
+        Only the pieces are sorted: a record's number is that of its line plus the records of the pieces before. They
+        are written down so that Spark knows their size, and the records are not shuffled unless the pieces are many.
         """
         pieces = with_running_total(self._loadable_pieces(), ["file_name", "piece"], "piece_records", "through", after)
-        return self._records_of(pieces, (F.col("through") - F.col("piece_records") + F.col("line_no")).alias(name))
+        number = F.col("through") - F.col("piece_records") + F.col("line_no")
+        return self._records_of(materialize(pieces), number.alias(name))
 
     def _loadable_pieces(self) -> DataFrame:
         loadable = self._tallies.where(F.col("status") == "ok")

@@ -12,7 +12,7 @@ from ledgerlake.plans import queries, silver
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze
 from ledgerlake.plans.corrections import replace_corrected_files
 from ledgerlake.plans.monthly_summary import ACCOUNT_MONTHS, refresh_account_months
-from ledgerlake.plans.replay import take_over
+from ledgerlake.plans.replay import restore, take_over
 from ledgerlake.plans.run import run
 from ledgerlake.schema import (
     BRONZE,
@@ -34,6 +34,7 @@ from tests.awkward import RECORD, SALE
 from tests.plain_exports import new_files, read_files, records_of
 from tests.support import assert_same_rows, export, frame, read_rows, rows_of, run_sql, staged, write_snapshot
 
+# Made-up records. The second has an impossible date and a fractional quantity on purpose.
 DEPOSIT = "2024-01-05;ISK 1;Insättning;Lön;;;1 000,00;SEK;;;;;"
 FAULTY = "2024-02-30;ISK 1;Köp;X;1,5;1;1;SEK;;;SEK;;"
 
@@ -200,6 +201,20 @@ def test_silver_load_that_ran_already_changes_nothing(warehouse, landing):
         assert_same_rows(warehouse.read(table), first[table.name])
 
 
+def test_silver_loaded_bit_by_bit_equals_silver_loaded_at_once(spark, awkward):
+    snapshot = Snapshot(spark, awkward)
+    at_once, bit_by_bit = restore(snapshot, BRONZE, STAGING, DIM_INSTRUMENT), restore(snapshot, STAGING, DIM_INSTRUMENT)
+    silver.load_silver(at_once)
+    for arrived in ("raw_id < 600", "raw_id >= 600"):
+        with bit_by_bit.transaction() as changes:
+            changes.append(BRONZE, snapshot.bronze.where(arrived))
+        silver.load_silver(bit_by_bit)
+    for table in (*SILVER_TABLES, REJECTS):
+        # New instruments are numbered in the order in which they turn up.
+        whole, stepwise = (warehouse.read(table).drop("instrument_id") for warehouse in (at_once, bit_by_bit))
+        assert_same_rows(stepwise, rows_of(whole))
+
+
 @pytest.mark.parametrize(
     "fault, constraint",
     [

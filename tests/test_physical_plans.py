@@ -1,4 +1,4 @@
-"""What the plans of the gold views read and how they join, which is what decides their cost on large tables."""
+"""What the plans read and how they join, which is what decides their cost on large tables."""
 
 import re
 
@@ -6,6 +6,8 @@ import pytest
 
 from ledgerlake.gold.reports import VIEWS
 from ledgerlake.queries import QUERIES
+from ledgerlake.sources.exports import ExportScan, archived_files
+from ledgerlake.sources.snapshot import Snapshot
 from tests.support import plan_of
 
 
@@ -24,5 +26,10 @@ def test_view_that_needs_no_instrument_joins_nothing(spark, sample):
     assert "Join" not in plan_of(QUERIES["gold_trade_stats"](spark, sample))
 
 
+def test_records_get_their_ids_without_being_shuffled(spark, sample):
+    scan = ExportScan(archived_files(Snapshot(spark, sample).export_files))
+    assert "partitioning(" not in plan_of(scan.numbered_records("raw_id", after=0))
+
+
 def test_best_instruments_are_cut_to_three_before_their_shuffle(spark, sample):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(QUERIES["gold_best_and_worst_instruments"](spark, sample)))
