@@ -9,8 +9,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgerlake.session import settings
 from ledgerlake.sources.folders import Folders
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -43,7 +47,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = new_folder(spark, "intermediate")
     if (made := _intermediates.get()) is not None:
         made.append(path)
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

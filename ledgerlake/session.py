@@ -1,5 +1,8 @@
 """The Spark session that the jobs run best in. They give the same results in any other."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,3 +26,24 @@ SETTINGS = {
 def build_session(name: str = "ledgerlake", settings: dict[str, str] | None = None) -> SparkSession:
     """Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or from ``settings``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Named in a ``repartition``, this keeps Spark from merging partitions that are small but costly to process."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
