@@ -46,7 +46,7 @@ def test_a_huge_budget_is_met_exactly_and_in_proportion():
     assert taken[15_000:].sum() == pytest.approx(0.3 * counts[15_000:].sum(), rel=0.05)
 
 
-def test_sample_meets_every_target(spark, sample):
+def test_sample_comes_as_near_to_every_target_as_any_choice_can(spark, sample):
     docs = read_rows(sample, "documents")
     sizes = {row["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "")) for row in docs}
     totals, taken = Counter(), Counter()
@@ -58,7 +58,13 @@ def test_sample_meets_every_target(spark, sample):
         assert (row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source]))
         assert row.taken in [copies * row.size for copies in range(4)]
         taken[row.source] += row.taken
-    assert taken == pytest.approx(targets, abs=0.5)
+    for source, target in targets.items():
+        passes, budget = divmod(round(target), totals[source])
+        sums = 1
+        for size in (row.size for row in mix if row.source == source):
+            sums |= sums << size
+        least_miss = min(abs(total - budget) for total, bit in enumerate(f"{sums:b}"[::-1]) if bit == "1")
+        assert abs(taken[source] - passes * totals[source] - budget) == least_miss
 
 
 def test_caps_ties_odd_rows_and_reruns(spark):
