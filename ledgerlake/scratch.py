@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,20 +38,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return Folders(spark).qualify(f"{_shared_root(spark)}/ledgerlake/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table and read it back, in ``spark`` if given.
-
-    This cuts the lineage, fixes values that could differ on a retry, and tells the optimizer the true size.
-    """
-    spark = spark or rows.sparkSession
+def _intermediate_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "intermediate")
     if (made := _intermediates.get()) is not None:
         made.append(path)
+    return path
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table and read it back, in ``spark`` if given.
+
+    This cuts the lineage, fixes values that could differ on a retry, and tells the optimizer the true size.
+    """
+    spark = spark or rows.sparkSession
+    return _written(rows, _intermediate_folder(spark), spark)
+
+
 def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """``rows`` set up so that writing them also computes ``aggregates``, without a second pass."""
     observation = Observation()
@@ -76,3 +84,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         folders = Folders(spark)
         for path in made:
             folders.remove(path)
+
+
+def materialize_released(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the intermediate tables that it wrote on the way."""
+    path = _intermediate_folder(spark)
+    with temporary_tables(spark):
+        return _written(compute(), path, spark)
