@@ -22,13 +22,13 @@ from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.batches import computed, group_bounds, whole_groups
 from ledgerlake.llm.documents import document_key, utf8
-from ledgerlake.llm.shingles import shingle_hashes
+from ledgerlake.llm.shingles import combined_hashes
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import lookup
 from ledgerlake.scratch import materialize
 
 _TILE = ["group", "probe_block", "member_block"]
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -47,18 +47,18 @@ class MinHash:
 
 
 def _signatures(texts: pa.Array, scheme: MinHash) -> pa.Array:
-    """The permutations are x -> ax + b modulo 2^64 with odd a, whose upper halves are a universal hash family."""
+    """The permutations are x -> ax + b modulo 2^32 with odd a, the universal multiply-add-shift family."""
     drawn = [xxh64_intdigest(str(number).encode(), scheme.seed) for number in range(2 * scheme.permutations)]
-    factors, offsets = np.array(drawn, np.uint64).reshape(2, -1, 1)
-    factors |= np.uint64(1)
-    least = np.full((len(texts), scheme.permutations), np.iinfo(np.uint64).max, np.uint64)
+    factors, offsets = np.array(drawn, np.uint64).astype(np.uint32).reshape(2, -1, 1)
+    factors |= np.uint32(1)
+    least = np.full((len(texts), scheme.permutations), np.iinfo(np.uint32).max, np.uint32)
     for row, text in zip(least, texts.to_pylist()):
-        for hashes in shingle_hashes(text, scheme.shingle_words):
+        for hashes in combined_hashes(text, scheme.shingle_words):
             for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-                permuted = factors * hashes[start : start + _SHINGLES_AT_ONCE]
+                permuted = factors * hashes[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
                 permuted += offsets
                 np.minimum(row, permuted.min(axis=1), out=row)
-    values = (least >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()
+    values = least.view(np.int32).ravel()
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, scheme.permutations), values)
 
 
@@ -79,7 +79,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 def _shingle_set(text: bytes, length: int) -> np.ndarray:
     """Texts without words have one shingle that no other has, so that they equal each other."""
-    return np.unique(np.concatenate([*shingle_hashes(text, length)] or [np.zeros(1, np.uint64)]))
+    return np.unique(np.concatenate([*combined_hashes(text, length)] or [np.zeros(1, np.uint64)]))
 
 
 def _spanning_links(tile: pa.RecordBatch, scheme: MinHash) -> Iterator[tuple[int, int]]:

@@ -1,7 +1,11 @@
-"""Hashes of the overlapping word sequences of a text."""
+"""Hashes of a text's shingles, its overlapping runs of a given number of words.
+
+Words lie between ASCII white space, and A-Z count as a-z. A text with fewer words has them all as its one shingle; a
+text without words has none.
+"""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -12,20 +16,32 @@ _SECTION_BYTES = 1 << 15
 _SPACE = re.compile(rb"\s|\Z")
 
 
-def shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
-    """XXH64 of every run of ``length`` words, joined by a space, in order and a few thousand at a time.
-
-    Words lie between ASCII white space, and A-Z count as a-z. A text with fewer words has them all as its one
-    shingle; a text without words has none.
-    """
+def _word_runs(text: bytes, length: int) -> Iterator[list[bytes]]:
+    """The words, a few thousand at a time, overlapping so that every run of ``length`` is in exactly one list."""
     words, start, is_short = [], 0, True
     while start < len(text):
         end = _SPACE.search(text, start + _SECTION_BYTES).end()
         words += text[start:end].lower().split()
-        if (count := len(words) - length + 1) > 0:
-            shingles = map(b" ".join, zip(*(words[skip:] for skip in range(length))))
-            yield np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, count)
-            words, is_short = words[count:], False
+        if len(words) >= length:
+            yield words
+            words, is_short = words[len(words) - length + 1 :], False
         start = end
     if words and is_short:
-        yield np.array([xxh64_intdigest(b" ".join(words), HASH_SEED)], np.uint64)
+        yield words
+
+
+def _hashes(strings: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, strings, repeat(HASH_SEED)), np.uint64)
+
+
+def shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
+    """XXH64 of every shingle, its words joined by a space."""
+    for words in _word_runs(text, length):
+        yield _hashes(map(b" ".join, zip(*(words[skip:] for skip in range(min(length, len(words)))))))
+
+
+def combined_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
+    """A cheaper 64-bit hash of every shingle: the sum of its words' hashes, each times an odd factor for its place."""
+    factors = _hashes(b"%d" % place for place in range(length)) | np.uint64(1)
+    for words in _word_runs(text, length):
+        yield np.correlate(_hashes(words), factors[: len(words)])
