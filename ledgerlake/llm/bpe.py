@@ -52,9 +52,11 @@ class Codec:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         model, added = settings["model"], settings["added_tokens"]
-        self._splitter = tokenizers.Tokenizer.from_str(
+        splitter = tokenizers.Tokenizer.from_str(
             json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []})
         )
+        self._normalize = (splitter.normalizer or tokenizers.normalizers.Sequence([])).normalize_str
+        self._split = (splitter.pre_tokenizer or tokenizers.pre_tokenizers.Sequence([])).pre_tokenize_str
         self._check_supported(settings)
         ids = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -64,9 +66,9 @@ class Codec:
             for suffix in ("", model.get("end_of_word_suffix") or "")
         )
         specials = {token["content"]: token["id"] for token in added}
-        self._specials = {content: number.to_bytes(_ID_BYTES, "little") for content, number in specials.items()}
         self._special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
-        self._remembered: dict[str, bytes] = {}
+        self._special_ids = {content: number.to_bytes(_ID_BYTES, "little") for content, number in specials.items()}
+        self._remembered = dict(self._special_ids)
 
         self._is_byte_decoded = settings["decoder"] is not None
         spelled = {number: token.encode() for token, number in (ids | specials).items()}
@@ -79,7 +81,7 @@ class Codec:
 
     def _check_supported(self, settings: dict) -> None:
         model, probe = settings["model"], " It's 12  o'clock.\n\n中 \n x\t y  "
-        words = self._words(probe) if self._splitter.pre_tokenizer else [probe]
+        words = self._words(probe)
         if (
             model.get("type") != "BPE"
             or any(model.get(option) for option in _UNSUPPORTED_MODEL_OPTIONS)
@@ -92,33 +94,24 @@ class Codec:
             raise ValueError("Only plain byte-level BPE vocabularies whose words end at white space are supported.")
 
     def _words(self, text: str) -> list[str]:
-        normalizer = self._splitter.normalizer
-        normalized = normalizer.normalize_str(text) if normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normalized)]
+        return [word for word, _ in self._split(self._normalize(text))]
 
     def _remember(self, chunks: set[str]) -> None:
-        """Split each chunk into special tokens, which come as their packed ids, and words; then merge all the words."""
-        pieces = {
-            chunk: [
-                piece
-                for place, part in enumerate(self._special.split(chunk))
-                for piece in ([self._specials[part]] if place % 2 else self._words(part))
-            ]
-            for chunk in chunks
-        }
-        words = list({*chain.from_iterable(pieces.values())}.difference(self._specials.values()))
+        """Encode new chunks, merging all their distinct words together."""
+        split = [*map(self._words, chunks)]
+        words = list({*chain.from_iterable(split)})
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols, last = np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), np.cumsum(lengths) - 1
         parts = self._inner_ids[symbols]
         parts[last] = self._final_ids[symbols[last]]
-        tokens = dict(zip(words, self._merges.apply(parts, lengths))) | {ids: ids for ids in self._specials.values()}
-        self._remembered |= {chunk: b"".join(map(tokens.get, own)) for chunk, own in pieces.items()}
+        ids_of = dict(zip(words, self._merges.apply(parts, lengths))).get
+        self._remembered.update(zip(chunks, [b"".join(map(ids_of, own)) for own in split]))
 
     def _encode_sections(self, texts: Sequence[str]) -> list[bytes]:
         if len(self._remembered) > _REMEMBERED_CHUNKS:
             # Frequent chunks turn up early, so the older half is the one to keep.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_CHUNKS // 2))
-        chunked = [_CHUNK.findall(text) for text in texts]
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_CHUNKS // 2)) | self._special_ids
+        chunked = [[*chain.from_iterable(map(_CHUNK.findall, self._special.split(text)))] for text in texts]
         if unknown := {*chain.from_iterable(chunked)}.difference(self._remembered):
             self._remember(unknown)
         return [b"".join(map(self._remembered.get, chunks)) for chunks in chunked]
