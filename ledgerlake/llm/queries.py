@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerlake.llm.batches import computed, portions
+from ledgerlake.llm.batches import portions
 from ledgerlake.llm.bit_slices import build_index, search
-from ledgerlake.llm.bpe import Tokenizer
+from ledgerlake.llm.bpe import Codec, Tokenizer
 from ledgerlake.llm.chat import format_conversations
 from ledgerlake.llm.chat_templates import parse_instructions, unescape
+from ledgerlake.llm.documents import valid_text
 from ledgerlake.llm.main_text import fit_page_model, label_by_markup, main_text
 from ledgerlake.llm.mixing import cycled_weights, plan_mix
 from ledgerlake.llm.quality import QualityModel, fit_quality_model, quality_score
@@ -110,20 +111,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
-def _id_digests(ids: pa.Array) -> pa.Array:
-    return pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids])
+def _round_trip_digests(codec: Codec, texts: pa.Array) -> pa.Array:
+    encoded = codec.encode(texts)
+    outputs = {
+        "ids_sha256": (ids.values.to_numpy().astype("<u4") for ids in encoded),
+        "decoded_sha256": (text.as_buffer() for text in codec.decode(encoded)),
+    }
+    digests = {name: [sha256(value).hexdigest() for value in values] for name, values in outputs.items()}
+    return pa.record_batch({"n_tokens": encoded.value_lengths().cast(pa.int64())} | digests).to_struct_array()
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded, and decoded again."""
-    tokenizer = production_tokenizer(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        computed(_id_digests, "string", F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    """Every document encoded, and decoded again. One worker does both, so that only the digests leave it."""
+    columns = "struct<n_tokens long, ids_sha256 string, decoded_sha256 string>"
+    report = production_tokenizer(spark).computed(_round_trip_digests, columns, valid_text("text"))
+    return read_table(spark, folder, "documents").select("doc_id", report.alias("report")).select("doc_id", "report.*")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
