@@ -23,7 +23,8 @@ LAYOUTS = {
         <footer>{NOISE}</footer></article><section><article><p>{NOISE}</p></article></section></main><footer>{NOISE}""",
     "classes": f"""<body class="comments-open"><div id="cookieBanner"><p>{NOISE}</p></div><div class="page has-sidebar">
         <div class="entry-content"><h2>{TITLE}</h2><p>{FIRST}</p><div class="ad-slot"><p>{NOISE}</p></div>
-        <p>{SECOND}</p><p style="display: none">{NOISE}</p><p>{LAST}</p></div><div id=comments><p>{CHATTER}</p></div></div>""",
+        <p>{SECOND}</p><p style="display: none">{NOISE}</p><p>{LAST}</p></div>
+        <div id=comments><p>{CHATTER}</p></div></div>""",
     "unnamed": f"""<div><div>{NOISE}</div></div><div><ul>{LINKS}</ul></div><div><div><h1>{TITLE}</h1><p>{FIRST}</p>
         <p>{SECOND}</p><p>{LAST}</p></div></div><div><div><ul>{LINKS}</ul></div></div><div>{NOISE}</div>""",
     "table": f"""<table><tr><td>{NOISE}<tr><td><ul>{LINKS}</ul><td><b>{TITLE}</b><br><br>{FIRST}<br>{SECOND}<br>{LAST}
