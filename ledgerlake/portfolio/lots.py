@@ -63,23 +63,25 @@ def fifo_lots(staging: DataFrame) -> DataFrame:
 def costed_sales(staging: DataFrame) -> DataFrame:
     """Each sale with its cost by the moving average method, and what remains. Units that were not held cost nothing.
 
-    A holding that stops at zero is the plain running sum lifted by its deepest deficit so far.
+    A holding that stops at zero is the plain running sum lifted by its deepest deficit so far. A purchase without an
+    amount is taken at the average cost until then; ``unvalued_buys`` counts those that came before the sale.
     """
     change, is_sell = F.col("change"), F.col("is_sell")
     before, after = F.col("units_before"), F.col("units_after")
+    is_unvalued_buy = ~is_sell & F.col("amount").isNull()
 
     def share_of_holding(part: Column) -> Column:
         return F.when(before > 0, part / before).otherwise(0.0)
 
     steps = (
-        OrderedGroups.of(_movements(staging, "amount", "result").dropna(subset="amount"), POSITION, _BUYS_FIRST)
-        .accumulate(net=running_sum(change))
+        OrderedGroups.of(_movements(staging, "amount", "result"), POSITION, _BUYS_FIRST)
+        .accumulate(net=running_sum(change), unvalued_buys=running_sum(is_unvalued_buy.cast("int")))
         .accumulate(deficit=running_min(F.col("net")).before())
         .with_columns(units_before=F.col("net") - change - F.least("deficit", F.lit(0)))
         .with_columns(units_after=F.greatest(before + change, F.lit(0)))
         .with_columns(
-            kept=F.when(is_sell, share_of_holding(after)).otherwise(1.0),
-            paid=F.when(is_sell, 0.0).otherwise(F.abs("amount").cast("double")),
+            kept=F.when(is_sell | is_unvalued_buy, share_of_holding(after)).otherwise(1.0),
+            paid=F.when(is_sell | is_unvalued_buy, 0.0).otherwise(F.abs("amount").cast("double")),
         )
     )
     cost = F.col("cost_before")
@@ -96,7 +98,8 @@ def costed_sales(staging: DataFrame) -> DataFrame:
 def average_costs(staging: DataFrame) -> DataFrame:
     """The recomputed cost of each sale beside the result that the broker reported for it."""
     figures = ("covered_quantity", "cost_basis", "units_after", "cost_after")
-    return costed_sales(staging).select("stg_transaction_id", *figures, F.col("result").alias("reported_result"))
+    sales = costed_sales(staging.dropna(subset="amount"))
+    return sales.select("stg_transaction_id", *figures, F.col("result").alias("reported_result"))
 
 
 def trades_in_trips(staging: DataFrame, *columns: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.portfolio import holdings, lots, money_weighted, performance, prices, taxes, time_weighted
+from ledgerlake.portfolio import holdings, lots, money_weighted, performance, prices, taxes, time_weighted, valuation
+from ledgerlake.schema import MARKET_PRICES
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.snapshot import Snapshot
 
@@ -59,6 +60,13 @@ def account_time_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
     return time_weighted.time_weighted_returns(snapshot.staging, materialize(prices.exchange_rates(snapshot.bronze)))
 
 
+def daily_account_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily cash and holdings of every account at market prices, with the money moved in and out."""
+    snapshot = Snapshot(spark, folder)
+    rates, closes = prices.exchange_rates(snapshot.bronze), snapshot.read(MARKET_PRICES)
+    return snapshot.results.store("gold.daily_account_values", valuation.daily_values(snapshot.staging, rates, closes))
+
+
 def open_positions(spark: SparkSession, folder: str) -> DataFrame:
     """What each account still holds, at the latest traded prices."""
     return holdings.current_positions(Snapshot(spark, folder).staging)

@@ -6,23 +6,29 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.bookings import money_total, trades
 from ledgerlake.portfolio.lots import costed_sales
 from ledgerlake.portfolio.prices import with_home_rate
+from ledgerlake.schema import HOME_CURRENCY
 
 
 def capital_gains(staging: DataFrame, rates: DataFrame) -> DataFrame:
     """Per account, year and isin sold: the units, what they fetched, what they had cost, and the gain.
 
     Each trade is converted at the rate of its own day, so the gain includes that on the currency. Units sold without a
-    known purchase are shown as ``uncovered_units`` and stay out of the amounts. Trades that have no amount, or no
-    exchange rate yet, cannot be valued and are left out.
+    known purchase are shown as ``uncovered_units`` and stay out of the amounts.
+
+    A trade that has no amount, or no exchange rate yet, still moves its units. Such a sale adds neither proceeds nor
+    cost, and such a purchase is taken at the average cost so far. ``unvalued_trades`` counts the year's sales and all
+    earlier purchases of that kind, so a row where it is not 0 needs checking. A missing currency is SEK.
     """
-    valued = with_home_rate(trades(staging), rates, "transaction_currency")
+    traded = trades(staging).fillna({"transaction_currency": HOME_CURRENCY})
+    valued = with_home_rate(traded, rates, "transaction_currency")
     sales = costed_sales(valued.withColumn("amount", F.col("amount") * F.col("sek_rate")))
-    sold, covered = -F.col("change"), F.col("covered_quantity")
+    sold, covered, is_valued = -F.col("change"), F.col("covered_quantity"), F.col("amount").isNotNull()
     totals = sales.groupBy("account", F.year("transaction_date").alias("tax_year"), "isin").agg(
         F.count("*").alias("sale_count"),
         F.sum(covered).alias("covered_units"),
         F.sum(sold - covered).alias("uncovered_units"),
+        (F.count_if(~is_valued) + F.max("unvalued_buys")).alias("unvalued_trades"),
         money_total(F.abs("amount").cast("double") * covered / sold).alias("proceeds_sek"),
-        money_total("cost_basis").alias("cost_sek"),
+        money_total(F.when(is_valued, F.col("cost_basis"))).alias("cost_sek"),
     )
     return totals.withColumn("gain_sek", F.col("proceeds_sek") - F.col("cost_sek"))

@@ -3,33 +3,29 @@
 An account is valued, as cash plus holdings at the latest traded prices, just before and after every day on which money
 moved in or out, and the growth of the periods in between is chained. Money comes in at the start of its day and leaves
 at the end. Histories are incomplete, so what the bookings cannot explain counts as moved rather than earned: cash that
-an account spent without having it, units that it sold without having them, and bookings that cannot be valued.
+an account spent without having it, units that it sold without having them, and the net effect of a trade whose figures
+cannot be trusted. The return is after commissions, and before tax and account charges: those are the holder's, whatever
+is invested, and count as money taken out.
 
 Bookings are summed per day first, so no window or list here outgrows the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values, is_buy, is_trade, money, signed_units, units
 from ledgerlake.operators.joins import lookup, lookup_as_of
 from ledgerlake.portfolio.holdings import POSITION
 from ledgerlake.portfolio.prices import with_home_rate
-from ledgerlake.schema import CHARGE, DEPOSIT, DIVIDEND, HOME_CURRENCY, INTEREST, TAX, WITHDRAWAL
+from ledgerlake.portfolio.valuation import by_day, floored
+from ledgerlake.schema import DEPOSIT, DIVIDEND, HOME_CURRENCY, INTEREST, WITHDRAWAL
 from ledgerlake.scratch import materialize, materialize_observed
 
 # A trade whose price and amount disagree by more than this factor is an export error, and gives no price.
 _TOLERATED_MISMATCH = 2.0
-# An account is dormant while it holds less than this share of its usual capital. A fixed charge or a late dividend
-# would then count as a huge return, so such periods are left out.
-_DORMANT_SHARE = 0.05
 _DAYS_PER_YEAR = 365.25
 
 
-def _by_day(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("day")
-
-
 def _with_sek(bookings: DataFrame, rates: DataFrame, column: str, currency: str) -> DataFrame:
     in_sek = (F.col(column) * F.col("sek_rate")).cast("double")
     return with_home_rate(bookings, rates, currency).withColumn(f"{column}_sek", in_sek).drop("sek_rate", "rate_date")
@@ -37,114 +33,109 @@ def _with_sek(bookings: DataFrame, rates: DataFrame, column: str, currency: str)
 
 def _bookings_in_sek(staging: DataFrame, rates: DataFrame) -> DataFrame:
     """Per booking: ``cash`` in SEK, the ``change`` in units, their ``unit_value``, and whether it ``is_external``."""
-    bookings = having_values(staging, "transaction_date").fillna({"transaction_currency": HOME_CURRENCY})
+    bookings = staging.fillna({"transaction_currency": HOME_CURRENCY})
     bookings = _with_sek(bookings, rates, "amount", "transaction_currency")
     bookings = _with_sek(bookings, rates, "price", "instrument_currency")
     kind, booked = F.col("transaction_type"), F.col("amount_sek")
     quoted, paid_per_unit = F.when(F.col("price_sek") > 0, F.col("price_sek")), F.try_divide(F.abs(booked), units())
     agree = F.try_divide(paid_per_unit, quoted).between(1 / _TOLERATED_MISMATCH, _TOLERATED_MISMATCH)
     is_sound_trade = is_trade() & F.col("isin").isNotNull() & (paid_per_unit > 0) & (quoted.isNull() | agree)
-    is_explained = is_sound_trade | kind.isin(DIVIDEND, INTEREST, TAX, CHARGE)
+    is_earned = is_sound_trade | kind.isin(DIVIDEND, INTEREST)
     cash = (
         F.when(is_buy() | (kind == WITHDRAWAL), -F.abs(booked))
         .when(is_trade() | (kind == DEPOSIT), F.abs(booked))
         .otherwise(booked)
     )
-    return bookings.where(booked.isNotNull()).select(
+    return bookings.select(
         *POSITION,
         F.col("transaction_date").alias("day"),
-        cash.alias("cash"),
-        F.when(is_sound_trade, signed_units()).alias("change"),
+        money(cash).alias("cash"),
+        F.when(is_trade() & F.col("isin").isNotNull(), F.nullifzero(signed_units())).alias("change"),
         F.when(is_sound_trade, F.coalesce(quoted, paid_per_unit)).alias("unit_value"),
-        (~is_explained.eqNullSafe(True)).alias("is_external"),
+        (~is_earned.eqNullSafe(True)).alias("is_external"),
+        F.when(is_trade(), ~is_sound_trade.eqNullSafe(True)).otherwise(booked.isNull()).alias("is_unvalued"),
     )
 
 
-def _floored(changes: DataFrame, change: str, window: WindowSpec) -> DataFrame:
-    """Add ``level``, the running sum kept from going below 0, and ``top_up``, what that took on each row."""
-    net, deficit = F.col("net"), F.col("deficit")
-    return (
-        changes.withColumn("net", F.sum(change).over(window))
-        .withColumn("deficit", F.greatest(-F.min(net).over(window), F.lit(0)))
-        .withColumns({"level": net + deficit, "top_up": deficit - F.lag(deficit, 1, 0).over(window)})
-    )
+def _with_transfers(bookings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add the ``transfer`` in each booking. The units of a trade without a price of its own take the market's."""
+    is_unpriced = F.col("change").isNotNull() & F.col("unit_value").isNull()
+    repriced = lookup_as_of(bookings.where(is_unpriced), quotes, ["isin"], "day", "quote_day")
+    repriced = repriced.withColumn("unit_value", F.zeroifnull("quote")).select(*bookings.columns)
+    net_effect = F.col("cash") + F.zeroifnull(F.col("change") * F.col("unit_value"))
+    priced = having_values(bookings.where(~is_unpriced).union(repriced), "account")
+    return priced.withColumn("transfer", F.when(F.col("is_external"), net_effect).otherwise(0.0))
 
 
 def _holdings(bookings: DataFrame, last_day: Column) -> DataFrame:
-    """The ``level`` of each position from each ``day`` on which it changed ``until`` the eve of the next."""
-    days = (
-        having_values(bookings, "account", "change")
-        .groupBy(*POSITION, "day")
-        .agg(F.sum("change").alias("change"), F.avg("unit_value").alias("unit_value"))
+    """The ``level`` of each position from each ``day`` on which it changed ``until`` the eve of the next.
+
+    The ``stake`` is what was paid for units that were sold again within the day.
+    """
+    window, change, level = by_day(*POSITION), F.col("change"), F.col("level")
+    days = having_values(bookings, "change").groupBy(*POSITION, "day").agg(
+        F.sum(change).alias("change"),
+        F.avg("unit_value").alias("unit_value"),
+        F.sum(F.when(change > 0, change)).alias("bought"),
+        F.sum(F.when(change > 0, change * F.col("unit_value"))).alias("paid"),
+    )
+    return floored(days.withColumn("net", F.sum(change).over(window)), window).withColumns(
+        {
+            "until": F.coalesce(F.date_sub(F.lead("day").over(window), 1), last_day),
+            "stake": F.when(level < F.col("bought"), F.col("paid") * (1 - level / F.col("bought"))),
+        }
     )
-    until = F.coalesce(F.date_sub(F.lead("day").over(_by_day(*POSITION)), 1), last_day)
-    return _floored(days, "change", _by_day(*POSITION)).withColumn("until", until)
 
 
-def _cash_days(bookings: DataFrame) -> DataFrame:
-    """Per account and day: the cash ``level``, the money ``paid_in`` and ``paid_out``, and the largest ``stake``.
+def _cash_days(bookings: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Per account and day: the cash ``level``, and the money ``paid_in`` and ``paid_out``.
 
-    Tax and charges that the account had no cash for were met from outside, and count as passing through.
+    A day trade leaves no trace of the cash behind it. The part of its stake that the account's own cash could not
+    pay counts as lent for the day.
     """
-    cash, is_external, top_up = F.col("cash"), F.col("is_external"), F.col("top_up")
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.abs(cash)).otherwise(0.0))
-
-    days = (
-        having_values(bookings, "account")
-        .groupBy("account", "day")
-        .agg(
-            F.sum(cash).alias("cash"),
-            total(is_external & (cash > 0)).alias("paid_in"),
-            total(is_external & (cash < 0)).alias("paid_out"),
-            total(~is_external & F.col("change").isNull() & (cash < 0)).alias("costs"),
-            F.max(F.when(F.col("change") > 0, -cash)).alias("stake"),
-        )
+    window, transfer = by_day("account"), F.col("transfer")
+    stakes = having_values(holdings, "stake").select("account", "day", "stake")
+    days = bookings.unionByName(stakes, allowMissingColumns=True).groupBy("account", "day").agg(
+        F.sum("cash").alias("cash"),
+        F.sum(F.greatest(transfer, F.lit(0))).alias("paid_in"),
+        F.sum(F.greatest(-transfer, F.lit(0))).alias("paid_out"),
+        F.max("stake").alias("stake"),
     )
-    return _floored(days, "cash", _by_day("account")).select(
-        "account",
-        "day",
-        "level",
-        "stake",
-        (F.col("paid_in") + top_up).alias("paid_in"),
-        (F.col("paid_out") + F.least("costs", top_up)).alias("paid_out"),
+    paid_in = F.col("paid_in") + F.col("top_up")
+    lent = F.greatest(F.col("stake") - F.lag("level", 1, 0).over(window) - paid_in, F.lit(0))
+    return floored(days.withColumn("net", F.sum("cash").over(window)), window).select(
+        "account", "day", "level", (paid_in + lent).alias("paid_in"), (F.col("paid_out") + lent).alias("paid_out")
     )
 
 
 def _valuation_days(cash_days: DataFrame, holdings: DataFrame, last_day: Column) -> DataFrame:
-    """The days that end an account's periods, with its ``cash``, the money moved and the period's largest ``stake``."""
+    """The days that end an account's periods, with its ``cash`` and the money moved."""
     day, top_up = F.col("day"), F.col("top_up")
     brought_in = holdings.where(top_up > 0).select("account", day, (top_up * F.col("unit_value")).alias("paid_in"))
     movements = cash_days.unionByName(brought_in, allowMissingColumns=True)
     money_moved = (F.col("paid_in") > 0) | (F.col("paid_out") > 0)
     valued_on = F.when(money_moved, F.array(day - 1, day, last_day)).otherwise(F.array(last_day))
     marks = movements.select("account", F.explode(valued_on).alias("day"), F.lit(True).alias("is_valued"))
-    earlier_days = _by_day("account").rowsBetween(Window.unboundedPreceding, -1)
     return (
         movements.unionByName(marks, allowMissingColumns=True)
         .groupBy("account", day)
         .agg(
             F.max("level").alias("level"),
-            F.max("stake").alias("stake"),
             F.sum("paid_in").alias("paid_in"),
             F.sum("paid_out").alias("paid_out"),
             F.bool_or("is_valued").alias("is_valued"),
         )
-        .withColumn("cash", F.last("level", ignorenulls=True).over(_by_day("account")))
-        .withColumn("period_no", F.count("is_valued").over(earlier_days))
-        .withColumn("stake", F.max("stake").over(Window.partitionBy("account", "period_no")))
+        .withColumn("cash", F.last("level", ignorenulls=True).over(by_day("account")))
         .where("is_valued")
     )
 
 
 def _quotes(bookings: DataFrame) -> DataFrame:
-    """The volume-weighted price of each isin on each day on which any account traded it."""
-    size = F.abs("change")
-    return (
-        having_values(bookings, "unit_value")
-        .groupBy("isin", F.col("day").alias("quote_day"))
-        .agg((F.sum(size * F.col("unit_value")) / F.sum(size)).alias("quote"))
+    """The volume-weighted price of each isin on each day on which it was traded. The first also holds before."""
+    size, is_first = F.abs("change"), F.row_number().over(by_day("isin")) == 1
+    days = having_values(bookings, "unit_value").groupBy("isin", "day")
+    return days.agg((F.sum(size * F.col("unit_value")) / F.sum(size)).alias("quote")).select(
+        "isin", F.when(~is_first, F.col("day")).alias("quote_day"), "quote"
     )
 
 
@@ -164,15 +155,13 @@ def _invested(valuations: DataFrame, holdings: DataFrame, quotes: DataFrame) ->
 
 
 def _chained(valuations: DataFrame) -> DataFrame:
-    """A period's capital is at least its largest purchase, since a day trade leaves no trace of the cash behind it."""
+    """A period's capital is its opening value plus the money brought in. Without any, a gain has no rate."""
     day, value, capital, growth = F.col("day"), F.col("value"), F.col("capital"), F.col("growth")
-    opening = F.lag(value, 1, 0.0).over(_by_day("account")) + F.col("paid_in")
-    usual_capital = F.median(F.when(capital >= 1, capital)).over(Window.partitionBy("account"))
-    is_active = capital >= F.greatest(usual_capital * _DORMANT_SHARE, F.lit(1))
+    closing = value + F.col("paid_out")
     periods = (
         valuations.withColumn("value", F.col("cash") + F.col("invested"))
-        .withColumns({"gain": value + F.col("paid_out") - opening, "capital": F.greatest(opening, "stake")})
-        .withColumn("growth", F.when(is_active, 1 + F.col("gain") / capital))
+        .withColumn("capital", F.lag(value, 1, 0.0).over(by_day("account")) + F.col("paid_in"))
+        .withColumn("growth", F.when(money(capital) > 0, closing / capital))
     )
     first_date = F.min(F.when(growth.isNotNull(), day))
     years = (F.datediff(F.max(day), first_date) + 1) / _DAYS_PER_YEAR
@@ -184,14 +173,21 @@ def _chained(valuations: DataFrame) -> DataFrame:
         money(F.max_by(value, day)).alias("end_value_sek"),
         (F.product(growth) - 1).alias("total_return"),
         F.when(years >= 1, F.pow(F.product(growth), 1 / years) - 1).alias("annual_return"),
+        money(F.sum(F.when(growth.isNull(), closing))).alias("gain_without_capital_sek"),
     )
 
 
 def time_weighted_returns(staging: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each account's total return up to the last day of the data, and per year if its history is that long."""
+    """Each account's total return up to the last day of the data, and per year if its history is that long.
+
+    ``unvalued_bookings`` counts those without a date, an amount or a rate, and trades whose figures disagree.
+    """
     bookings, totals = materialize_observed(_bookings_in_sek(staging, rates), last_day=F.max("day").cast("string"))
-    last_day = F.lit(totals["last_day"]).cast("date")
-    holdings = materialize(_holdings(bookings, last_day))
-    valuations = materialize(_valuation_days(_cash_days(bookings), holdings, last_day))
-    invested = _invested(valuations, holdings, _quotes(bookings))
-    return _chained(valuations.join(invested, ["account", "day"], "left").fillna(0.0))
+    last_day, dated = F.lit(totals["last_day"]).cast("date"), having_values(bookings, "day")
+    quotes = materialize(_quotes(dated))
+    transfers = _with_transfers(dated, quotes)
+    holdings = materialize(_holdings(transfers, last_day))
+    valuations = materialize(_valuation_days(_cash_days(transfers, holdings), holdings, last_day))
+    returns = _chained(valuations.join(_invested(valuations, holdings, quotes), ["account", "day"], "left").fillna(0.0))
+    unvalued = F.count_if(F.col("is_unvalued") | F.col("day").isNull()).alias("unvalued_bookings")
+    return returns.join(having_values(bookings, "account").groupBy("account").agg(unvalued), "account", "right")

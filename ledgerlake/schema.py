@@ -64,11 +64,13 @@ class Table:
     """A warehouse table: ``layer.name`` and its columns with their Spark SQL types.
 
     ``ids`` are the columns that rise from load to load. Each write notes their highest values for the next one.
+    ``dated_by`` is a date column by whose year the rows of each write are kept apart, so date filters skip files.
     """
 
     name: str
     types: dict[str, str]
     ids: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def short_name(self) -> str:
@@ -110,6 +112,11 @@ BRONZE = Table(
     ids=("raw_id",),
 )
 
+BRONZE_ARCHIVE = Table("bronze.archived_transactions", BRONZE.types)
+
+# The name of every file that has ever had rows in bronze.
+LOADED_FILES = Table("bronze.loaded_files", {"file_name": "string"})
+
 STAGING = Table(
     "silver.stg_transactions",
     _STAGING_IDS | {field.staged: field.type for field in STAGED_FIELDS} | _LINEAGE,
@@ -165,6 +172,7 @@ FACT_TRADES = Table(
         "transaction_currency": "string",
     },
     ids=("stg_transaction_id",),
+    dated_by="transaction_date",
 )
 
 FACT_CASH = Table(
@@ -178,6 +186,7 @@ FACT_CASH = Table(
         "transaction_currency": "string",
     },
     ids=("stg_transaction_id",),
+    dated_by="transaction_date",
 )
 
 # An archive of the landing folder, one row per file.
@@ -200,9 +209,23 @@ RULES = Table(
 
 LABELS = Table("silver.instrument_labels", {"label_id": "bigint", "instrument_name": "string", "asset_class": "string"})
 
+MARKET_PRICES = Table(
+    "silver.market_prices",
+    {"price_id": "bigint", "isin": "string", "price_date": "date", "close_sek": "decimal(10,4)"},
+)
+
 FILE_LOG = Table(
     "ops.file_log",
-    {"file_name": "string", "status": "string", "record_count": "bigint", "read_at": "timestamp_ntz"},
+    {
+        "run_no": "int",
+        "file_name": "string",
+        "status": "string",
+        "rows_loaded": "bigint",
+        "error_line": "bigint",
+        "error_text": "string",
+        "missing_columns": "string",
+        "read_at": "timestamp_ntz",
+    },
 )
 
 RUN_LOG = Table(

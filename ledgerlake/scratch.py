@@ -33,9 +33,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    return Folders(spark).qualify(f"{_shared_root(spark)}/ledgerlake/{name}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return Folders(spark).qualify(f"{_shared_root(spark)}/ledgerlake/{purpose}-{uuid.uuid4().hex}")
+    return shared_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def _intermediate_folder(spark: SparkSession) -> str:

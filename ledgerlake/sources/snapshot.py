@@ -1,11 +1,13 @@
 """The source tables at one moment, which is what every query takes as its input."""
 
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.names import ATTRIBUTES
-from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, LABELS, RULES, STAGING, Table
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, LABELS, MARKET_PRICES, RULES, STAGING, Table
+from ledgerlake.scratch import shared_folder
 from ledgerlake.warehouse.store import Warehouse
 
 # What a folder of plain Parquet tables calls each of them.
@@ -16,8 +18,11 @@ FILE_NAMES = {
     DIM_INSTRUMENT.name: "dim_instrument",
     RULES.name: "instrument_rules",
     LABELS.name: "instrument_labels",
+    MARKET_PRICES.name: "market_prices",
 }
 
+DASHBOARD_SETTING = "spark.ledgerlake.dashboardDir"
+
 
 class Snapshot:
     """``folder`` is the root of a warehouse, whose latest version is read, or holds each table as ``<name>.parquet``.
@@ -36,6 +41,16 @@ class Snapshot:
         """Where queries store their tables and models: in the warehouse that they read, or else in a scratch one."""
         return self._warehouse if self.is_warehouse else Warehouse.scratch(self.spark)
 
+    @property
+    def dashboard_folder(self) -> str:
+        """Where extracts go: as set, or within the warehouse, or else to a shared folder of this snapshot's own."""
+        root = self._warehouse.root
+        if configured := self.spark.conf.get(DASHBOARD_SETTING, None):
+            return configured
+        if self.is_warehouse:
+            return f"{root}/dashboard"
+        return shared_folder(self.spark, f"dashboard-{sha256(root.encode()).hexdigest()[:12]}")
+
     def paths(self, table: Table) -> list[str]:
         if self.is_warehouse:
             return list(self._version.parts(table).values())

@@ -265,4 +265,13 @@ def write_awkward_snapshot(folder: Path) -> str:
             {"label_id": number, "instrument_name": name, "asset_class": pick.choice(["equity", "commodity", None])}
             for number, name in enumerate(NAMES * 2)
         ],
+        market_prices=[
+            {
+                "price_id": number,
+                "isin": booking["isin"],
+                "price_date": booking["transaction_date"],
+                "close_sek": _decimal(pick, "0", "-1", "1.5", "2.0001", "17", "999999.9999"),
+            }
+            for number, booking in enumerate(_staging(pick)[:150])
+        ],
     )

@@ -4,11 +4,11 @@ from pathlib import Path
 import pytest
 
 from ledgerlake.operators.ordered import HOT_ROWS_SETTING
-from ledgerlake.session import build_session
+from ledgerlake.session import build_session, settings
 from ledgerlake.sources.pieces import PIECE_BYTES_SETTING
 from ledgerlake.warehouse.store import Warehouse
 from tests.awkward import write_awkward_snapshot
-from tests.support import settings, write_snapshot
+from tests.support import write_snapshot
 
 # The test data is too small to repay the optimising compiler.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A snapshot of realistic data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the snapshot sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

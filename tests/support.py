@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from ledgerlake.functions.names import ATTRIBUTES
-from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, HEADERS, LABELS, RULES, STAGING
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, HEADERS, LABELS, MARKET_PRICES, RULES, STAGING
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -33,6 +33,7 @@ SNAPSHOT_TABLES = {
     "dim_instrument": {column: kind for column, kind in DIM_INSTRUMENT.types.items() if column not in ATTRIBUTES},
     "instrument_rules": RULES.types,
     "instrument_labels": LABELS.types,
+    "market_prices": MARKET_PRICES.types,
 }
 
 
@@ -122,15 +123,3 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
             and math.isclose(got[column], wanted[column], rel_tol=1e-9, abs_tol=1e-9)
         }
         assert got | close == wanted
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

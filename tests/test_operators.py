@@ -13,7 +13,8 @@ from ledgerlake.operators.medians import median_summary
 from ledgerlake.operators.numbering import with_row_number, with_running_total
 from ledgerlake.operators.ordered import HOT_ROWS_SETTING, SEGMENT, OrderedGroups, running_max, running_sum
 from ledgerlake.operators.recurrence import with_previous_value
-from tests.support import assert_same_rows, frame, rows_of, settings
+from ledgerlake.session import settings
+from tests.support import assert_same_rows, frame, rows_of
 
 TYPES = {"key": "string", "step": "bigint", "value": "bigint"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -7,16 +7,16 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.portfolio import queries
-from ledgerlake.schema import BUY, CHARGE, DEPOSIT, DIVIDEND, SELL, WITHDRAWAL
+from ledgerlake.schema import BUY, CHARGE, DEPOSIT, DIVIDEND, INTEREST, SELL, TAX, WITHDRAWAL
 from ledgerlake.specification import specification_sql
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, staged, write_snapshot
 
 
-def bookings_by_position(folder: str, types: tuple[str, ...]) -> dict[tuple, list[dict]]:
+def bookings_by_position(folder: str, types: tuple[str, ...], needed: str = "amount") -> dict[tuple, list[dict]]:
     positions = defaultdict(list)
     for row in read_rows(folder, "stg_transactions"):
         if row["transaction_type"] in types and None not in (
-            row["account"], row["isin"], row["transaction_date"], row["amount"]
+            row["account"], row["isin"], row["transaction_date"], row[needed]
         ):
             positions[row["account"], row["isin"]].append(row)
     return positions
@@ -138,11 +138,29 @@ def test_time_weighted_return_ignores_how_much_money_was_at_work(spark, tmp_path
         {"account": "undated", "transaction_type": DEPOSIT, "amount": 1},
     )
     result = rows_of(queries.account_time_weighted_return(spark, write_snapshot(tmp_path, stg_transactions=rows)))
-    expected = {"steady": -0.01, "late": -0.01, "early": 0.2, "patchy": -0.01, "idle": 0.0}
+    expected = {"steady": -0.01, "late": -0.01, "early": 0.2, "patchy": -0.01, "idle": 0.0, "undated": None}
     assert {row["account"]: row["total_return"] for row in result} == pytest.approx(expected)
     assert {row["account"]: row["end_value_sek"] for row in result} == {
-        "steady": 990, "late": 9900, "early": 0, "patchy": 990, "idle": 5550
+        "steady": 990, "late": 9900, "early": 0, "patchy": 1089, "idle": 5550, "undated": None
     }
+    assert {row["account"] for row in result if row["unvalued_bookings"]} == {"patchy", "undated"}
+
+
+def test_what_happens_after_a_gain_does_not_change_its_return(spark, tmp_path):
+    doubling = [cash("2024-01-01", 1000), trade("2024-01-02", 10, 100), trade("2024-02-01", -10, 200)]
+    sequels = {
+        "nothing": [],
+        "deposits": [cash("2024-03-01", 100_000), cash("2024-04-01", 100), cash("2024-05-01", 100)],
+        "buys again": [trade("2024-03-01", 10, 200)],
+        "trades within a day": [trade("2024-03-01", 500, 200), trade("2024-03-01", -500, 200)],
+        "has no amount": [trade("2024-03-01", 3, 200, amount=None)],
+    }
+    rows = staged(*(row | {"account": name} for name, sequel in sequels.items() for row in doubling + sequel))
+    result = rows_of(queries.account_time_weighted_return(spark, write_snapshot(tmp_path, stg_transactions=rows)))
+    assert {row["account"]: row["total_return"] for row in result} == pytest.approx(dict.fromkeys(sequels, 1.0))
+    assert [(row["account"], row["end_value_sek"]) for row in result if row["unvalued_bookings"]] == [
+        ("has no amount", 2600)
+    ]
 
 
 def test_charges_on_an_emptied_account_do_not_wipe_out_its_return(spark, tmp_path):
@@ -174,26 +192,28 @@ def test_capital_gains_match_a_walk_through_the_converted_trades(spark, snapshot
     converted = run_sql(snapshot, specification_sql("convert_amounts_to_sek"))
     rates = {row["stg_transaction_id"]: row["sek_rate"] for row in converted}
     expected = defaultdict(Counter)
-    for (account, isin), rows in bookings_by_position(snapshot, (BUY, SELL)).items():
-        units, cost = 0, Decimal(0)
+    for (account, isin), rows in bookings_by_position(snapshot, (BUY, SELL), needed="quantity").items():
+        units, cost, unvalued_buys, unvalued_sales = 0, Decimal(0), 0, Counter()
         for row in sorted(rows, key=buys_first):
-            size, rate = abs(row["quantity"] or 0), rates[row["stg_transaction_id"]]
-            if not size or rate is None:
-                continue
-            value = abs(row["amount"]) * rate
-            if row["transaction_type"] == BUY:
-                units, cost = units + size, cost + value
-                continue
-            covered = min(size, units)
-            removed, proceeds = cost * covered / (units or 1), value * covered / size
-            units, cost = units - covered, cost - removed
-            expected[account, row["transaction_date"].year, isin].update(
-                sale_count=1,
-                covered_units=covered,
-                uncovered_units=size - covered,
-                proceeds_sek=proceeds,
-                cost_sek=removed,
-            )
+            size, year = abs(row["quantity"]), row["transaction_date"].year
+            rate = 1 if row["transaction_currency"] is None else rates[row["stg_transaction_id"]]
+            is_valued = None not in (rate, row["amount"])
+            value = abs(row["amount"]) * rate if is_valued else cost * size / (units or 1)
+            if size and row["transaction_type"] == BUY:
+                units, cost, unvalued_buys = units + size, cost + value, unvalued_buys + (not is_valued)
+            elif size:
+                covered = min(size, units)
+                removed, proceeds = cost * covered / (units or 1), value * covered / size
+                units, cost = units - covered, cost * (units - covered) / (units or 1)
+                unvalued_sales[year] += not is_valued
+                expected[account, year, isin].update(
+                    sale_count=1,
+                    covered_units=covered,
+                    uncovered_units=size - covered,
+                    proceeds_sek=proceeds * is_valued,
+                    cost_sek=removed * is_valued,
+                )
+                expected[account, year, isin]["unvalued_trades"] = unvalued_buys + unvalued_sales[year]
     result = rows_of(queries.yearly_capital_gains(spark, snapshot))
     assert len(result) == len(expected) > 0
     half_a_cent = Decimal("0.00501")
@@ -201,3 +221,47 @@ def test_capital_gains_match_a_walk_through_the_converted_trades(spark, snapshot
         figures = expected[row["account"], row["tax_year"], row["isin"]]
         assert all(abs(row[name] - exact) <= half_a_cent for name, exact in figures.items())
         assert row["gain_sek"] == row["proceeds_sek"] - row["cost_sek"]
+
+
+def test_daily_values_match_a_walk_through_every_day(spark, snapshot):
+    converted = run_sql(snapshot, specification_sql("convert_amounts_to_sek"))
+    amounts = {row["stg_transaction_id"]: row["amount_sek"] or 0 for row in converted}
+    quotes, bookings = defaultdict(dict), defaultdict(lambda: defaultdict(list))
+    for row in sorted(read_rows(snapshot, "market_prices"), key=lambda row: row["price_id"]):
+        is_sound = row["isin"] is not None and (row["close_sek"] or 0) > 0
+        quotes[row["price_date"]] |= {row["isin"]: row["close_sek"]} if is_sound else {}
+    turns = {DEPOSIT: 0, BUY: 1, SELL: 2}
+    rows = [row for row in read_rows(snapshot, "stg_transactions") if row["account"] is not None]
+    for row in sorted(rows, key=lambda row: (turns.get(row["transaction_type"], 3), row["stg_transaction_id"])):
+        bookings[row["transaction_date"]][row["account"]].append(row)
+
+    prices, balances, holdings, expected = {}, Counter(), defaultdict(Counter), []
+    for day in sorted((quotes.keys() | bookings) - {None}):
+        prices |= quotes.get(day, {})
+        for account in bookings[day].keys() | (balances if day in quotes else ()):
+            held, transfers, unvalued = holdings[account], [], 0
+            for row in bookings[day].get(account, []):
+                kind, amount = row["transaction_type"], amounts[row["stg_transaction_id"]]
+                price = prices.get(row["isin"], 0)
+                if sign := {BUY: 1, SELL: -1}.get(kind):
+                    amount, change = -sign * abs(amount), sign * abs(row["quantity"] or 0)
+                    if not (amount and change and price):
+                        transfers, unvalued = [*transfers, amount + change * price], unvalued + 1
+                    transfers.append(max(-held[row["isin"]] - change, 0) * price)
+                    held[row["isin"]] = max(held[row["isin"]] + change, 0)
+                elif kind not in (DIVIDEND, INTEREST, TAX, CHARGE):
+                    transfers.append(amount)
+                transfers.append(max(-balances[account] - amount, 0))
+                balances[account] = max(balances[account] + amount, 0)
+            expected.append(
+                {
+                    "account": account,
+                    "value_date": day,
+                    "cash_value": balances[account],
+                    "holdings_value": sum(units * prices.get(isin, 0) for isin, units in held.items() if units),
+                    "moved_in": sum(transfer for transfer in transfers if transfer > 0),
+                    "moved_out": -sum(transfer for transfer in transfers if transfer < 0),
+                    "unvalued_trades": unvalued,
+                }
+            )
+    assert_same_rows(queries.daily_account_value(spark, snapshot), expected)
