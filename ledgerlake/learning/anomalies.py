@@ -14,7 +14,8 @@ from ledgerlake.scratch import materialize
 
 FLAG_SCORE = 5.0
 
-_MIN_PEERS = 8
+# What is normal for everybody weighs as much as this many of an account's own bookings.
+_COMMON_WEIGHT = 8
 _QUARTILE_RANGE_PER_DEVIATION = 1.349
 # A sign is telling only where the type nearly always has the other; then it counts as this many deviations.
 _RARE_SIGN_SHARE = 0.05
@@ -50,8 +51,14 @@ def _with_measures(staging: DataFrame) -> DataFrame:
 
 
 def _quartiles(measure: str, suffix: str) -> Column:
-    """Aggregate: null unless the peers have enough values."""
-    return F.when(F.count(measure) >= _MIN_PEERS, F.percentile(measure, [0.25, 0.5, 0.75])).alias(f"{measure}_{suffix}")
+    return F.percentile(measure, [0.25, 0.5, 0.75]).alias(f"{measure}_{suffix}")
+
+
+def _blended_quartiles(size: str) -> Column:
+    """Between the account's own quartiles and everybody's, the nearer to its own the more bookings they rest on."""
+    share = F.col(f"{size}_peers") / (F.col(f"{size}_peers") + _COMMON_WEIGHT)
+    own, common = F.col(f"{size}_own"), F.col(f"{size}_common")
+    return F.array(*(share * own[quartile] + (1 - share) * common[quartile] for quartile in range(3)))
 
 
 def _with_norms(bookings: DataFrame) -> DataFrame:
@@ -60,7 +67,9 @@ def _with_norms(bookings: DataFrame) -> DataFrame:
     One type or currency can hold most bookings. The norms per type and currency are therefore written down first, so
     that Spark sees how few they are and does not shuffle the bookings by those keys.
     """
-    own = bookings.groupBy("account", *_KIND).agg(*(_quartiles(size, "own") for size in _SIZES))
+    own = bookings.groupBy("account", *_KIND).agg(
+        *(_quartiles(size, "own") for size in _SIZES), *(F.count(size).alias(f"{size}_peers") for size in _SIZES)
+    )
     compared = lookup(bookings, own, ["account", *_KIND])
     common_norms = (
         (_KIND, [_quartiles(size, "common") for size in _SIZES]),
@@ -78,7 +87,7 @@ def _deviation(measure: str, quartiles: Column, least_spread: float) -> Column:
 
 
 def _signals() -> dict[str, Column]:
-    sizes = {size: _deviation(size, F.coalesce(f"{size}_own", f"{size}_common"), _LEAST_SIZE_SPREAD) for size in _SIZES}
+    sizes = {size: _deviation(size, _blended_quartiles(size), _LEAST_SIZE_SPREAD) for size in _SIZES}
     mismatch = _deviation("amount_mismatch", F.col("amount_mismatch_common"), _LEAST_MISMATCH_SPREAD)
     same_sign_shares = {sign: (1 + F.col(sign) * F.col(f"{sign}_common")) / 2 for sign in _SIGNS}
     signs = {sign: F.when(share <= _RARE_SIGN_SHARE, _RARE_SIGN_SCORE) for sign, share in same_sign_shares.items()}
@@ -88,7 +97,8 @@ def _signals() -> dict[str, Column]:
 def score_bookings(staging: DataFrame) -> DataFrame:
     """Per booking, its ``score``, the signal behind it as ``reason``, and whether it ``is_flagged`` for a closer look.
 
-    - 'amount_size' and 'fee_size': against the account's bookings of the same type, or everybody's if it has few.
+    - 'amount_size' and 'fee_size': against the account's bookings of the same type, of which there are
+      ``peer_count``, blended with everybody's.
     - 'amount_mismatch': the amount against quantity times price, as is usual for the pair of currencies.
     - 'amount_sign' and 'quantity_sign': a sign that the type hardly ever has.
     """
@@ -103,6 +113,7 @@ def score_bookings(staging: DataFrame) -> DataFrame:
         "transaction_date",
         "transaction_type",
         "amount",
+        F.col("amount_size_peers").alias("peer_count"),
         score.alias("score"),
         F.when(score > 0, F.col("strongest.reason")).alias("reason"),
         (score >= FLAG_SCORE).alias("is_flagged"),

@@ -20,9 +20,7 @@ from ledgerlake.scratch import materialize
 
 _BOOK = ["account", "transaction_currency"]
 
-# Up to this many trades are fitted as they are. Beyond it, cells start two percent wide in value and in fee, so
-# that the range of the money type bounds their number.
-_UNMERGED_TRADES = 300
+# Cells start two percent wide in value and in fee, so that the range of the money type bounds their number.
 _CELL_WIDTH = 0.02
 # A fit is final when its error is this close to the floor.
 _RELATIVE_GAP = 0.01
@@ -96,8 +94,7 @@ def fee_schedules(staging: DataFrame, min_trades: int = 10) -> DataFrame:
     sizes = charged.groupBy(*_BOOK).count().where(F.col("count") >= min_trades)
 
     def cell_along(column: str) -> Column:
-        merged = F.floor(F.log1p(column) / _CELL_WIDTH)
-        return F.when(F.col("count") <= _UNMERGED_TRADES, F.col(column)).otherwise(merged)
+        return F.floor(F.log1p(column) / _CELL_WIDTH)
 
     points = lookup(charged, sizes, _BOOK, "inner").select(
         *charged.columns, cell_along("value").alias("band"), cell_along("fee").alias("level"), F.lit("").alias("sides")
@@ -112,7 +109,7 @@ def fee_schedules(staging: DataFrame, min_trades: int = 10) -> DataFrame:
         finished.append(fits.where(is_final).select(*_BOOK, "trade_count", "minimum_fee", "fee_rate", "mean_error"))
         if fits.where(~is_final).isEmpty():
             return reduce(DataFrame.union, finished)
-        points = (
+        points = materialize(
             _with_terms(points, fits.where(~is_final))
             .withColumn("sides", F.concat("sides", side))
             .select(*points.columns)

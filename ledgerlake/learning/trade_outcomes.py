@@ -1,7 +1,7 @@
 """Which purchases are likely to end in a loss, learnt from the round trips that have closed.
 
-A purchase is described only by what was known the evening before it, and the model is trained only on trips that had
-closed before a cut-off day. Purchases from that day on are therefore a fair test of it.
+A purchase is described only by its own terms and by what was known the evening before it, and the model is trained
+only on trips that had closed before a cut-off day. Purchases from that day on are therefore a fair test of it.
 """
 
 import logging
@@ -18,6 +18,7 @@ from ledgerlake.functions.names import BEAR, BULL, leverage
 from ledgerlake.operators.joins import lookup, values_as_of
 from ledgerlake.portfolio.holdings import POSITION
 from ledgerlake.portfolio.lots import summarize_trips, trades_in_trips
+from ledgerlake.portfolio.prices import daily_prices
 from ledgerlake.scratch import materialize
 from ledgerlake.silver.dimensions import described_instruments
 from ledgerlake.warehouse.store import Warehouse
@@ -29,7 +30,12 @@ _TRAINING_SHARE = 0.75
 _PRIOR_TRIPS = 2.0
 
 # Whose past trips count as the track record of a purchase.
-_RECORDS = {"account": ["account"], "instrument": ["isin"], "account_direction": ["account", "direction"]}
+_RECORDS = {
+    "account": ["account"],
+    "instrument": ["isin"],
+    "account_direction": ["account", "direction"],
+    "asset_direction": ["asset", "direction"],
+}
 
 
 def _track_records(purchases: DataFrame, closed: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -44,6 +50,19 @@ def _track_records(purchases: DataFrame, closed: DataFrame, name: str, keys: lis
     return values_as_of(purchases, history, keys, "transaction_date", "known_from").drop("known_from")
 
 
+def _price_trends(purchases: DataFrame, staging: DataFrame) -> DataFrame:
+    """Per isin and day of a purchase, the price on the last earlier day of trading and its ratio to the one before."""
+    history = daily_prices(staging).select(
+        "isin", F.date_add("transaction_date", 1).alias("known_from"), "average_price", "price_ratio"
+    )
+    return values_as_of(purchases, history, ["isin"], "transaction_date", "known_from").drop("known_from")
+
+
+def _move(ratio: Column) -> Column:
+    """A change in price, softened so that a misplaced decimal mark weighs no more than a large move."""
+    return F.tanh(F.log(ratio))
+
+
 def _features() -> dict[str, Column]:
     size = F.abs("amount").cast("double")
     return {f"{name}_loss_odds": F.col(f"{name}_loss_odds") for name in _RECORDS} | {
@@ -53,22 +72,25 @@ def _features() -> dict[str, Column]:
         "log_size": F.log1p(size),
         "log_units": F.log1p("change"),
         "fee_share": F.least(F.coalesce(F.try_divide(F.abs("fee"), size), F.lit(0.0)), F.lit(0.1)),
+        "last_move": _move(F.col("price_ratio")),
+        "move_since": _move(F.try_divide("price", "average_price")),
         "adds_to_position": F.col("position") != F.col("change"),
     }
 
 
 def purchase_examples(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every purchase with its features, and whether its round trip ``ended_in_loss``; null while that is open."""
-    instruments = described_instruments(dimension).select("isin", "instrument_name", "direction")
-    numbered = materialize(lookup(trades_in_trips(staging, "fee"), instruments, ["isin"]))
+    instruments = described_instruments(dimension).select("isin", "instrument_name", "asset", "direction")
+    numbered = materialize(lookup(trades_in_trips(staging, "fee", "price"), instruments, ["isin"]))
     trips = summarize_trips(numbered).where(F.col("close_date").isNotNull())
     closed = trips.select(*POSITION, "trip_no", "close_date", (F.col("net_amount") < 0).alias("ended_in_loss"))
     closed = materialize(lookup(closed, instruments.drop("instrument_name"), ["isin"]))
 
     purchases = numbered.where(~F.col("is_sell"))
-    examples = lookup(purchases, closed.drop("direction"), [*POSITION, "trip_no"])
+    examples = lookup(purchases, closed.drop("asset", "direction"), [*POSITION, "trip_no"])
     for name, keys in _RECORDS.items():
         examples = lookup(examples, _track_records(purchases, closed, name, keys), [*keys, "transaction_date"])
+    examples = lookup(examples, _price_trends(purchases, staging), ["isin", "transaction_date"])
     features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
     return materialize(
         examples.select("stg_transaction_id", *POSITION, "transaction_date", "close_date", "ended_in_loss", *features)

@@ -189,3 +189,15 @@ def test_coin_flips_cannot_be_predicted_so_no_outcome_leaks(spark, tmp_path):
     assert accuracy_on_later_purchases(
         spark, write_snapshot(tmp_path, stg_transactions=trips(lambda _: pick.random() < 0.5))
     ) < 0.62
+
+
+def test_later_purchases_of_the_sample_are_judged_better_than_by_the_base_rate(spark, sample):
+    result = rows_of(queries.predict_losing_trades(spark, sample))
+    base_rate = np.mean([row["ended_in_loss"] for row in result if row["role"] == "training"])
+    later = [(row["ended_in_loss"], row["loss_probability"]) for row in result if row["role"] == "test"]
+    lost, predicted = np.array(later).T
+
+    def log_loss(probability) -> float:
+        return -np.log(np.where(lost, probability, 1 - probability)).mean()
+
+    assert log_loss(predicted) < log_loss(base_rate)
