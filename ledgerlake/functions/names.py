@@ -14,18 +14,20 @@ _DIRECTION = rf"\A({BULL}|{BEAR})(?![^ ])"
 _ISSUER = rf"(?<![^ ])({'|'.join(ISSUERS)})\z"
 LEVERAGE_WORD = r"(?<![^ ])X([0-9]++)(?![^ ])"
 
+_WORDS = "trim(regexp_replace(upper(instrument_name), '  +', ' '))"
+_OTHER_WORDS = f"regexp_replace({_WORDS}, r'{_DIRECTION}|{_ISSUER}|{LEVERAGE_WORD}', '')"
 
-def single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, " {2,}", " "))
+# The direction is the first word and the issuer the last. The asset is what remains without them and the leverage.
+ATTRIBUTE_SQL = {
+    "asset": f"nullif(trim(regexp_replace({_OTHER_WORDS}, '  +', ' ')), '')",
+    "direction": f"nullif(regexp_extract({_WORDS}, r'{_DIRECTION}', 1), '')",
+    "issuer": f"nullif(regexp_extract({_WORDS}, r'{_ISSUER}', 1), '')",
+}
 
 
 def normalised(name: Column) -> Column:
     """Upper case, with one space between words and none around them."""
-    return single_spaced(F.upper(name))
-
-
-def _or_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+    return F.trim(F.regexp_replace(F.upper(name), "  +", " "))
 
 
 def leverage(name: Column) -> Column:
@@ -34,21 +36,5 @@ def leverage(name: Column) -> Column:
 
 
 def with_name_attributes(rows: DataFrame) -> DataFrame:
-    """Set ``asset``, ``direction`` and ``issuer`` from ``instrument_name``; what is not found stays null.
-
-    The direction is the first word and the issuer the last. The asset is what remains without them and the leverage.
-    """
-    words = F.col("_words")
-    return (
-        rows.withColumn("_words", normalised(F.col("instrument_name")))
-        .withColumns(
-            {
-                "asset": _or_null(
-                    single_spaced(F.regexp_replace(words, f"{_DIRECTION}|{_ISSUER}|{LEVERAGE_WORD}", ""))
-                ),
-                "direction": _or_null(F.regexp_extract(words, _DIRECTION, 1)),
-                "issuer": _or_null(F.regexp_extract(words, _ISSUER, 1)),
-            }
-        )
-        .drop("_words")
-    )
+    """Set ``asset``, ``direction`` and ``issuer`` from ``instrument_name``; what is not found stays null."""
+    return rows.withColumns({attribute: F.expr(sql) for attribute, sql in ATTRIBUTE_SQL.items()})

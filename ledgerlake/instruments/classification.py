@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.bookings import trades
+from ledgerlake.functions.bookings import having_values, trades
 from ledgerlake.functions.names import ATTRIBUTES, with_name_attributes
+from ledgerlake.instruments.identity import with_variants
+from ledgerlake.operators.joins import lookup
 from ledgerlake.scratch import materialize
 
+MAX_COMPILED_RULES = 500
 _ANCHOR_LENGTH = 3
 
 
@@ -38,20 +41,21 @@ def _pieces(text: Column) -> Column:
 def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Each name beside each rule whose pattern covers it in upper case: '%' is any run of characters, '_' any one.
 
-    Names meet rules by an equality join on the rule's anchor, so only plausible pairs are tried and the rule table need
-    not fit anywhere. ``precedence`` is least for the rule that should win.
+    A rule table of hand-kept size is compiled into one expression, which the names pass through. A larger
+    one meets them by an equality join on each rule's anchor. ``precedence`` is least for the rule that should win.
     """
-    anchored = rules.where(F.col("name_pattern").isNotNull()).withColumn("anchor", _anchor(F.col("name_pattern")))
-    pieces = names.withColumn("upper_name", F.upper("instrument_name")).withColumn(
-        "anchor", F.explode(_pieces(F.col("upper_name")))
-    )
-    without_escapes = F.replace(F.col("name_pattern"), F.lit("\\"), F.lit("\\\\"))
+    upper_name, pattern = F.col("upper_name"), F.replace(F.col("name_pattern"), F.lit("\\"), F.lit("\\\\"))
+    rules, named = having_values(rules, "name_pattern"), names.withColumn("upper_name", F.upper("instrument_name"))
+    listed = rules.select("rule_id", pattern).take(MAX_COMPILED_RULES + 1)
+    if 0 < len(listed) <= MAX_COMPILED_RULES:
+        hits = F.array(*(F.when(upper_name.like(text), rule_id).cast("bigint") for rule_id, text in listed))
+        matches = named.withColumn("rule_id", F.explode(F.array_compact(hits))).join(F.broadcast(rules), "rule_id")
+    else:
+        pieces = named.withColumn("anchor", F.explode(_pieces(upper_name)))
+        anchored = rules.withColumn("anchor", _anchor(F.col("name_pattern")))
+        matches = pieces.join(anchored, "anchor").where(F.like(upper_name, pattern))
     precedence = F.struct(F.col("rule_priority").isNull(), "rule_priority", "rule_id", "assigned_value")
-    return (
-        pieces.join(anchored, "anchor")
-        .where(F.like(F.col("upper_name"), without_escapes))
-        .select(*names.columns, "rule_id", "target_attribute", precedence.alias("precedence"))
-    )
+    return matches.select(*names.columns, "rule_id", "target_attribute", precedence.alias("precedence"))
 
 
 def classify_by_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
@@ -70,6 +74,18 @@ def classify_by_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def with_ruled_attributes(dimension: DataFrame, rules: DataFrame) -> DataFrame:
+    """Set each attribute to the value of its winning rule, even a null one, or else to what the name says."""
+    ruled = classify_by_rules(dimension.select("instrument_name").distinct(), rules)
+    ruled = ruled.withColumnsRenamed({name: f"ruled_{name}" for name in ATTRIBUTES})
+    derived = with_name_attributes(dimension)
+    chosen = {
+        name: F.when(F.col(f"{name}_rule_id").isNull(), F.col(name)).otherwise(F.col(f"ruled_{name}"))
+        for name in ATTRIBUTES
+    }
+    return lookup(derived, ruled, ["instrument_name"]).withColumns(chosen).select(*derived.columns)
+
+
 def rule_coverage(staging: DataFrame, rules: DataFrame) -> DataFrame:
     """How many names each rule matches and wins, which exposes the 'unused' and the 'shadowed' ones."""
     rivals = Window.partitionBy("instrument_name", "target_attribute")
@@ -108,30 +124,42 @@ def unclassified_backlog(staging: DataFrame, rules: DataFrame, size: int = 100)
     )
 
 
-def rule_suggestions(staging: DataFrame, rules: DataFrame, min_names: int = 2) -> DataFrame:
-    """Rows for the rule table: one for each asset that several certificates name and that no rule recognises in them.
+def _meant_assets(spellings: DataFrame, asset_rules: DataFrame) -> DataFrame:
+    """For each ``asset`` that is within one edit of a value that the rules assign, the first such ``known_asset``."""
+    known = asset_rules.select(F.col("assigned_value").alias("known_asset")).dropna().distinct()
+    near = with_variants(spellings).join(with_variants(known), "variant")
+    near = near.where(F.levenshtein("asset", "known_asset", 1) >= 0)
+    return near.groupBy("asset").agg(F.min("known_asset").alias("known_asset"))
+
 
-    A single name is more often a typo than a new asset. Every name that is counted matches the suggested pattern.
+def rule_suggestions(staging: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows for the rule table: one for each asset that a certificate names and that no rule recognises in it.
+
+    A spelling one edit from a known asset is assigned that asset; any other ``is_new_asset``. The counts are of all
+    names that have no asset rule yet and that the pattern matches, which is what adopting it last would classify.
     """
-    asset = F.col("asset")
-    # Written down first, or the filter would be pushed below the grouping and parse the name of every trade.
-    certificates = materialize(classify_by_pattern(staging)).where(
+    asset, asset_rules = F.col("asset"), rules.where(F.col("target_attribute") == "asset")
+    # Written down first, or the filters would be pushed below the grouping and parse the name of every trade.
+    names = materialize(classify_by_pattern(staging))
+    unruled = names.join(rule_matches(names.select("instrument_name"), asset_rules), "instrument_name", "left_anti")
+    spellings = unruled.where(
         F.col("direction").isNotNull()
         & F.upper("instrument_name").contains(F.concat(F.lit(" "), asset, F.lit(" ")))
         & ~asset.rlike("[%_]")
     )
-    recognised = rule_matches(certificates, rules.where(F.col("target_attribute") == "asset"))
-    return (
-        certificates.join(recognised.select("instrument_name"), "instrument_name", "left_anti")
-        .groupBy(
-            F.lit("asset").alias("target_attribute"),
-            F.concat(F.lit("% "), asset, F.lit(" %")).alias("name_pattern"),
-            asset.alias("assigned_value"),
-        )
-        .agg(
-            F.count("*").alias("name_count"),
-            F.sum("trade_count").alias("trade_count"),
-            F.min("instrument_name").alias("example_name"),
-        )
-        .where(F.col("name_count") >= min_names)
+    spellings = spellings.select(asset).distinct()
+    suggested = spellings.join(_meant_assets(spellings, asset_rules), "asset", "left").select(
+        F.monotonically_increasing_id().alias("rule_id"),
+        F.lit(None).cast("int").alias("rule_priority"),
+        F.lit("asset").alias("target_attribute"),
+        F.concat(F.lit("% "), asset, F.lit(" %")).alias("name_pattern"),
+        F.coalesce("known_asset", asset).alias("assigned_value"),
+        F.col("known_asset").isNull().alias("is_new_asset"),
+    )
+    suggested = materialize(suggested)
+    counts = rule_matches(unruled.select("instrument_name", "trade_count"), suggested).groupBy("rule_id").agg(
+        F.count("*").alias("name_count"),
+        F.sum("trade_count").alias("trade_count"),
+        F.min("instrument_name").alias("example_name"),
     )
+    return suggested.join(counts, "rule_id").drop("rule_id", "rule_priority")

@@ -40,7 +40,7 @@ def name_history(staging: DataFrame) -> DataFrame:
     )
 
 
-def _with_variants(spellings: DataFrame) -> DataFrame:
+def with_variants(spellings: DataFrame) -> DataFrame:
     """One row for a spelling and for each way to leave out one character. Spellings one edit apart share a variant."""
     text = F.col(spellings.columns[0])
 
@@ -73,8 +73,8 @@ def suggest_instruments(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     wanted, offered = unlinked.select("spelling").distinct(), known.select("known_spelling").distinct()
     is_exact = F.col("spelling") == F.col("known_spelling")
     near = (
-        _with_variants(wanted.join(offered, is_exact, "left_anti"))
-        .join(_with_variants(offered), "variant")
+        with_variants(wanted.join(offered, is_exact, "left_anti"))
+        .join(with_variants(offered), "variant")
         .where(F.levenshtein("spelling", "known_spelling", 1) == 1)
         .select("spelling", "known_spelling")
         .distinct()

@@ -1,9 +1,10 @@
-"""Suggested naming rules."""
+"""Naming rules, and suggestions for more."""
 
-from ledgerlake.instruments import queries
+from collections import Counter
+
+from ledgerlake.instruments import classification, queries
 from ledgerlake.schema import BUY
 from ledgerlake.specification import specification_sql
-from tests.awkward import NAMES
 from tests.support import assert_same_rows, rows_of, run_sql, staged, write_snapshot
 
 
@@ -12,15 +13,24 @@ def test_suggestions_match_their_statement(spark, snapshot):
     assert_same_rows(queries.suggest_naming_rules(spark, snapshot), expected)
 
 
-def test_adopting_the_suggestions_leaves_nothing_to_suggest(spark, tmp_path):
-    names = [*NAMES, "BEAR GULD X3 VQX", "BULL KAFFE X2", "BULL 5% X2", "BEAR 5% X2"]
+def test_each_suggestion_classifies_what_it_counts_and_typos_are_no_new_assets(spark, tmp_path):
+    names = ["BULL OLJA X2", "bear olja x3", "MINI L OLJA 7", "BULL KFFE X2", "BULL TE X2", "KAFFE", "BULL 5% X2"]
     trades = staged(*({"transaction_type": BUY, "instrument_name": name} for name in names))
-    rules = [{"rule_id": 0, "target_attribute": "asset", "name_pattern": "%GULD%", "assigned_value": "GULD"}]
+    rules = [{"rule_id": 0, "target_attribute": "asset", "name_pattern": "%KAFFE%", "assigned_value": "KAFFE"}]
     folder = write_snapshot(tmp_path, stg_transactions=trades, instrument_rules=rules)
     suggested = rows_of(queries.suggest_naming_rules(spark, folder))
-    assert [(row["name_pattern"], row["name_count"]) for row in suggested] == [("% OLJA %", 3)]
+    found = {row["name_pattern"]: (row["assigned_value"], row["is_new_asset"], row["name_count"]) for row in suggested}
+    assert found == {"% OLJA %": ("OLJA", True, 3), "% KFFE %": ("KAFFE", False, 1), "% TE %": ("TE", True, 1)}
     assert_same_rows(suggested, run_sql(folder, specification_sql("suggest_naming_rules")))
 
     rules += [row | {"rule_id": number} for number, row in enumerate(suggested, 1)]
     folder = write_snapshot(tmp_path, stg_transactions=trades, instrument_rules=rules)
+    assets = Counter(row["asset"] for row in rows_of(queries.classify_instruments_by_rules(spark, folder)))
+    assert assets == {"OLJA": 3, "KAFFE": 2, "TE": 1, None: 1}
     assert queries.suggest_naming_rules(spark, folder).isEmpty()
+
+
+def test_a_rule_table_too_large_to_compile_gives_the_same_matches(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(classification, "MAX_COMPILED_RULES", 3)
+    expected = run_sql(snapshot, specification_sql("rule_coverage_report"))
+    assert_same_rows(queries.rule_coverage_report(spark, snapshot), expected)
