@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,37 +95,54 @@ def read_table(spark: SparkSession, database: Database) -> DataFrame:
     )
 
 
-def _send_once(rows: DataFrame, expected: int, database: Database) -> bool:
-    """Send the rows to a side table and move them over in one statement, unless a retried task has doubled some."""
-    spark = rows.sparkSession
-    side_table = f"{database.table}_{uuid.uuid4().hex[:12]}"
-    _write(rows.limit(0), database, side_table, "error")
-    try:
-        _write(rows, database, side_table, "append")
-        if _single_row(spark, database, "COUNT(*) AS row_count", side_table) != (expected,):
-            return False
-        columns = ", ".join(_quoted(spark, database, column) for column in rows.columns)
-        with _statement(spark, database) as statement:
-            statement.executeUpdate(f"INSERT INTO {database.table} ({columns}) SELECT {columns} FROM {side_table}")
-        return True
-    finally:
-        with _statement(spark, database) as statement:
-            statement.executeUpdate(f"DROP TABLE {side_table}")
+def _run(spark: SparkSession, database: Database, statements: list[str]) -> None:
+    """Run the statements as one transaction."""
+    with _statement(spark, database) as statement:
+        connection = statement.getConnection()
+        connection.setAutoCommit(False)
+        try:
+            for text in statements:
+                statement.executeUpdate(text)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+
+
+def _send_once(spark: SparkSession, additions: dict[str, DataFrame], database: Database) -> bool:
+    """Send each table's rows to a side table and move them over together, unless a retried task has doubled some."""
+    moves = []
+    with ExitStack() as side_tables:
+        for table, rows in additions.items():
+            side_table = f"{table}_{uuid.uuid4().hex[:12]}"
+            _write(rows.limit(0), database, side_table, "error")
+            side_tables.callback(_run, spark, database, [f"DROP TABLE {side_table}"])
+            _write(rows, database, side_table, "append")
+            if _single_row(spark, database, "COUNT(*) AS row_count", side_table) != (rows.count(),):
+                return False
+            columns = ", ".join(_quoted(spark, database, column) for column in rows.columns)
+            moves.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side_table}")
+        _run(spark, database, moves)
+    return True
 
 
 def append_new_files(bronze: DataFrame, database: Database) -> int:
     """Append the rows of the files that the table lacks, all or none, and return their number.
 
-    The table is created if absent. Names are compared in Spark, since a database may ignore case or trailing spaces.
+    The table is created if absent, and beside it ``<table>_files`` with one row per file, so that only the first run
+    reads the names off the table's own rows. They are compared in Spark, since a database may ignore case or spaces.
     """
-    spark = bronze.sparkSession
+    spark, files_table = bronze.sparkSession, f"{database.table}_files"
     offered = bronze.where(F.col("source_file").isNotNull()).select(*BRONZE.columns)
     _write(offered.limit(0), database, database.table, "ignore")
+    _write(offered.select("source_file").limit(0), database, files_table, "ignore")
     with temporary_tables(spark):
-        loaded = read_table(spark, database).select("source_file").distinct()
-        rows = materialize(lookup(offered, loaded, ["source_file"], "left_anti"))
-        count = rows.count()
-        if count and not any(_send_once(rows, count, database) for _ in range(_SEND_ATTEMPTS)):
+        listed = materialize(spark.read.jdbc(database.url, files_table, properties=database.properties))
+        unlisted = (read_table(spark, database) if listed.isEmpty() else listed.limit(0)).select("source_file")
+        rows = materialize(lookup(offered, listed.union(unlisted).distinct(), ["source_file"], "left_anti"))
+        names = materialize(rows.select("source_file").union(unlisted).distinct())
+        count, additions = rows.count(), {database.table: rows, files_table: names}
+        if not names.isEmpty() and not any(_send_once(spark, additions, database) for _ in range(_SEND_ATTEMPTS)):
             raise RuntimeError(f"The rows did not arrive exactly once in {_SEND_ATTEMPTS} attempts; none was appended.")
     log.info("Appended %d rows to %s", count, database.table)
     return count
