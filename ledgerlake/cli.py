@@ -7,19 +7,20 @@ from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import bronze, corrections, monthly_summary, run, silver
+from ledgerlake.gold.dashboard import publish_dashboard
+from ledgerlake.plans import archive, bronze, calendar, corrections, monthly_summary, run, silver
 from ledgerlake.plans.replay import take_over
-from ledgerlake.quality.exports import preview
+from ledgerlake.quality.exports import load_queue, preview
 from ledgerlake.queries import QUERIES
-from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, LABELS, RULES, STAGING
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, EXPORT_ARCHIVE, LABELS, MARKET_PRICES, RULES, STAGING
 from ledgerlake.scratch import temporary_tables
 from ledgerlake.session import build_session
 from ledgerlake.sources import database, exports
 from ledgerlake.sources.folders import Folders
+from ledgerlake.sources.landing import list_files
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.streaming import ingest, monitors, positions, reexports, summaries
-from ledgerlake.streaming.landing_source import watch_landing
-from ledgerlake.streaming.table_source import follow_table
+from ledgerlake.streaming.sources import TableFeed, watch_landing
 from ledgerlake.warehouse import upkeep
 from ledgerlake.warehouse.store import Warehouse
 
@@ -39,6 +40,7 @@ _STREAMS = {
         (monitors.LATE_BOOKINGS, STAGING),
     )
 }
+_REVISED_TABLES = (summaries.INSTRUMENT_SPANS, summaries.WEEKLY_TOTALS)
 
 
 def _existing(spark: SparkSession, options: Options) -> Warehouse:
@@ -61,7 +63,7 @@ def _init(spark: SparkSession, options: Options) -> None:
     warehouse = Warehouse(spark, options.warehouse, options.catalog_prefix)
     if options.snapshot:
         snapshot, folders = Snapshot(spark, options.snapshot), Folders(spark)
-        tables = (EXPORT_ARCHIVE, BRONZE, STAGING, DIM_INSTRUMENT, RULES, LABELS)
+        tables = (EXPORT_ARCHIVE, BRONZE, STAGING, DIM_INSTRUMENT, RULES, LABELS, MARKET_PRICES)
         present = [table for table in tables if any(map(folders.exists, snapshot.paths(table)))]
         if not present:
             raise FileNotFoundError(f"There are no tables in {options.snapshot}")
@@ -81,7 +83,38 @@ def _load_silver(spark: SparkSession, options: Options) -> None:
 
 def _build_calendar(spark: SparkSession, options: Options) -> None:
     """Build the date dimension for all years that have bookings."""
-    silver.load_dim_date(_existing(spark, options))
+    calendar.load_dim_date(_existing(spark, options))
+
+
+def _extend_calendar(spark: SparkSession, options: Options) -> str:
+    """Add the days that the date dimension lacks."""
+    return f"{calendar.extend_dim_date(_existing(spark, options))} bookings were not covered"
+
+
+def _archive(spark: SparkSession, options: Options) -> str:
+    """Move the fully staged exports that were loaded before a day out of bronze."""
+    return f"{archive.archive_files(_existing(spark, options), options.day)} rows archived"
+
+
+def _reclassify(spark: SparkSession, options: Options) -> None:
+    """Let the rule table set asset, direction and issuer in the instrument dimension, from now on."""
+    warehouse = _existing(spark, options)
+    if options.rules:
+        with warehouse.transaction() as changes:
+            changes.replace(RULES, spark.read.parquet(options.rules))
+    silver.reclassify_instruments(warehouse)
+
+
+def _publish(spark: SparkSession, options: Options) -> str:
+    """Publish facts, dimensions and the core gold views as plain Parquet tables at fixed paths."""
+    folder = Snapshot(spark, options.warehouse).dashboard_folder
+    return "\n".join(f"{folder}/{name}" for name in publish_dashboard(_existing(spark, options), folder))
+
+
+def _new_files(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the exports that the next load would read, from the folder's listing alone."""
+    listing = list_files(spark, options.landing).select("file_name", "size_bytes")
+    return load_queue(listing, bronze.loaded_names(Warehouse(spark, options.warehouse).latest()))
 
 
 def _correct(spark: SparkSession, options: Options) -> DataFrame:
@@ -97,12 +130,15 @@ def _link_facts(spark: SparkSession, options: Options) -> None:
 def _refresh_summary(spark: SparkSession, options: Options) -> None:
     """Merge newly staged rows into the monthly account summary."""
     warehouse = _existing(spark, options)
-    monthly_summary.refresh_account_months(warehouse, warehouse.read(STAGING), "stg_transaction_id")
+    monthly_summary.refresh_account_months(warehouse, warehouse.read(STAGING))
 
 
 def _compact(spark: SparkSession, options: Options) -> str:
     """Merge the folders of small loads, and list the folders that are no longer used."""
     warehouse = _existing(spark, options)
+    for table in (*_REVISED_TABLES, monitors.PROGRESS):
+        with warehouse.transaction() as changes:
+            table.drop_superseded(changes)
     upkeep.compact(warehouse)
     return "\n".join(upkeep.unlisted_folders(warehouse))
 
@@ -124,7 +160,13 @@ def _watch(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the rows that loads publish."""
     warehouse, (job, table) = _existing(spark, options), _STREAMS[options.job]
-    job.start(warehouse, follow_table(warehouse, table), options.every).awaitTermination()
+    feed = TableFeed(warehouse, table, job.name)
+    feed.forward()
+    query = job.start(warehouse, feed.stream(), options.every)
+    if options.every:
+        feed.forward_every(options.every)
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
 
 
 def _preview(spark: SparkSession, options: Options) -> DataFrame:
@@ -145,7 +187,11 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run Spark SQL over the tables and views of bronze, silver, gold and ops."""
-    run.create_warehouse(_existing(spark, options))
+    warehouse = _existing(spark, options)
+    run.create_warehouse(warehouse)
+    for table in _REVISED_TABLES:
+        if warehouse.latest().has(table.revisions):
+            table.create_view(warehouse.catalog)
     return spark.sql(options.statement)
 
 
@@ -157,6 +203,8 @@ _ARGUMENTS = {
     "name": {"choices": list(QUERIES), "metavar": "name"},
     "job": {"choices": list(_STREAMS)},
     "statement": {},
+    "day": {"help": "a date such as 2026-01-15"},
+    "--rules": {"help": "a Parquet table of rules that replaces the stored one"},
     "--snapshot": {"help": "a snapshot folder whose tables are used where they lie"},
     "--catalog-prefix": {"help": "put before the names of the layers, where warehouses share a catalog"},
     "--every": {"help": "an interval such as '30 seconds'; without one, take what has arrived and stop"},
@@ -169,6 +217,11 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "load-bronze": (_load_bronze, ["landing", "warehouse"]),
     "load-silver": (_load_silver, ["warehouse"]),
     "build-calendar": (_build_calendar, ["warehouse"]),
+    "extend-calendar": (_extend_calendar, ["warehouse"]),
+    "archive": (_archive, ["warehouse", "day"]),
+    "reclassify": (_reclassify, ["warehouse", "--rules"]),
+    "publish": (_publish, ["warehouse"]),
+    "new-files": (_new_files, ["landing", "warehouse", "--output"]),
     "correct": (_correct, ["landing", "warehouse", "--output"]),
     "link-facts": (_link_facts, ["warehouse"]),
     "refresh-summary": (_refresh_summary, ["warehouse"]),

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.gold import extracts, sketches
+from ledgerlake.gold import dashboard, extracts, sketches
 from ledgerlake.gold.reports import publish_session_view
 from ledgerlake.sources.snapshot import Snapshot
 
 
 def _view(name: str, spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = Snapshot(spark, folder)
-    return publish_session_view(name, snapshot.staging, snapshot.instruments)
+    return publish_session_view(name, Snapshot(spark, folder))
 
 
 def gold_result_by_direction_issuer_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,11 +77,13 @@ def gold_result_cube(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.results.store("gold.result_cube", extracts.result_cube(snapshot.staging, snapshot.instruments))
 
 
-def gold_trade_details(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard extract of all trades, as read back from its folder. In a warehouse it replaces the last one."""
+def gold_trade_details(spark: SparkSession, folder: str, dashboard_folder: str | None = None) -> DataFrame:
+    """The dashboard extract of all trades, as read back from its fixed folder, where it replaces the last one."""
     snapshot = Snapshot(spark, folder)
+    dashboard_folder = dashboard_folder or snapshot.dashboard_folder
     details = extracts.trade_details(snapshot.staging, snapshot.instruments)
-    return snapshot.results.store("gold.trade_details", details)
+    dashboard.publish_tables(spark, {"gold_trade_details": details}, dashboard_folder)
+    return spark.read.schema(details.schema).parquet(f"{dashboard_folder}/gold_trade_details")
 
 
 def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The gold views. Each is a Spark SQL file in the ``views`` folder, written over the silver facts and dimensions."""
 
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.functions.names import LEVERAGE_WORD, with_name_attributes
+from ledgerlake.functions.names import ATTRIBUTE_SQL, LEVERAGE_WORD
 from ledgerlake.schema import (
+    BUY,
     CHARGE,
     DEPOSIT,
     DIM_DATE,
@@ -14,15 +16,20 @@ from ledgerlake.schema import (
     FACT_CASH,
     FACT_TRADES,
     INTEREST,
+    SELL,
+    STAGING,
     TAX,
     WITHDRAWAL,
+    Table,
 )
-from ledgerlake.silver.dimensions import calendar
-from ledgerlake.silver.facts import cash_facts, trade_facts
+from ledgerlake.silver.dimensions import CALENDAR_SQL
+from ledgerlake.sources.snapshot import Snapshot
+from ledgerlake.warehouse.catalog import select_from_folders
 from ledgerlake.warehouse.store import Warehouse
 
 _FOLDER = Path(__file__).parent / "views"
 _SOURCES = (FACT_TRADES, FACT_CASH, DIM_INSTRUMENT, DIM_DATE)
+_SERVED_DEFINITIONS = "gold.view_definitions"
 _CONSTANTS = {
     "deposit": DEPOSIT,
     "withdrawal": WITHDRAWAL,
@@ -31,6 +38,7 @@ _CONSTANTS = {
     "tax": TAX,
     "charge": CHARGE,
     "leverage": LEVERAGE_WORD,
+    "named_attributes": ", ".join(ATTRIBUTE_SQL.values()),
 }
 
 VIEWS = sorted(path.stem for path in _FOLDER.glob("*.sql"))
@@ -41,32 +49,59 @@ def _definition(view: str, **sources: str) -> str:
     return text.format(**_CONSTANTS, **sources)
 
 
-def create_gold_views(warehouse: Warehouse) -> None:
-    """Create the views in the gold namespace. They name the silver tables, and so follow them from load to load."""
+def serve_gold_views(warehouse: Warehouse) -> None:
+    """Name the tables and the views in the catalog. The views name the silver tables, and so follow every load."""
     catalog = warehouse.catalog
     sources = {table.short_name: catalog.name(table.name) for table in _SOURCES}
-    for view in VIEWS:
-        catalog.create_view(f"gold.{view}", _definition(view, **sources))
+    definitions = {f"gold.{view}": _definition(view, **sources) for view in VIEWS}
+    digest = sha256(repr(definitions).encode()).hexdigest()
+    catalog.create_namespaces()
+    with warehouse.transaction() as changes:
+        for table in _SOURCES:
+            changes.create(table)
+        # Only when needed, and before the names show rows: Spark opens a file of every table behind a new view.
+        if changes.mark(_SERVED_DEFINITIONS) != digest or not definitions.keys() <= catalog.views("gold"):
+            catalog.register([DIM_DATE], lambda table: changes.parts(table).values())
+            for name, definition in definitions.items():
+                catalog.create_view(name, definition)
+            changes.set_mark(_SERVED_DEFINITIONS, digest)
+    warehouse.register()
 
 
 def read_gold_view(warehouse: Warehouse, view: str) -> DataFrame:
     return warehouse.spark.table(warehouse.catalog.name(f"gold.{view}"))
 
 
-def publish_session_view(view: str, staging: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Publish ``gold_<view>`` in the session over staging rows that have no stored facts, and return it.
+def gold_view_of(view: str, sources: dict[str, DataFrame]) -> DataFrame:
+    """The rows of a view over the given facts and dimensions, by their short names."""
+    definition = _definition(view, **{name: f"{{{name}}}" for name in sources})
+    return sources[FACT_TRADES.short_name].sparkSession.sql(definition, **sources)
 
-    Its sources are the session views ``silver_<table>``, which derive the facts as they are read.
-    """
-    derivations = {
-        "fact_trades": lambda: trade_facts(staging),
-        "fact_cash_movements": lambda: cash_facts(staging),
-        "dim_instrument": lambda: with_name_attributes(dimension),
-        "dim_date": lambda: calendar(staging),
+
+def _derived_sources(snapshot: Snapshot) -> dict[str, str]:
+    """Subqueries that derive the facts and dimensions from a snapshot's folders, which hold no stored facts."""
+    names = Table(DIM_INSTRUMENT.name, {name: DIM_INSTRUMENT.types[name] for name in DIM_INSTRUMENT.columns[:3]})
+    staging, instruments = (f"({select_from_folders(table, snapshot.paths(table))})" for table in (STAGING, names))
+    is_trade, side = f"transaction_type IN ('{BUY}', '{SELL}')", f"if(transaction_type = '{BUY}', 'buy', 'sell')"
+    attributes = ", ".join(f"{sql} AS {attribute}" for attribute, sql in ATTRIBUTE_SQL.items())
+    return {
+        FACT_TRADES.short_name: f"(SELECT *, {side} AS side FROM {staging} WHERE {is_trade})",
+        FACT_CASH.short_name: f"(SELECT * FROM {staging} WHERE transaction_type IS NULL OR NOT {is_trade})",
+        DIM_INSTRUMENT.short_name: f"(SELECT *, {attributes} FROM {instruments})",
+        DIM_DATE.short_name: f"({CALENDAR_SQL.format(staging=staging)})",
     }
-    definition = _definition(view, **{source: f"silver_{source}" for source in derivations})
-    for source, derive in derivations.items():
-        if f"silver_{source}" in definition:
-            derive().createOrReplaceTempView(f"silver_{source}")
-    staging.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW gold_{view} AS\n{definition}")
-    return staging.sparkSession.table(f"gold_{view}")
+
+
+def publish_session_view(view: str, snapshot: Snapshot) -> DataFrame:
+    """Publish ``gold_<view>`` in the session and return its rows.
+
+    It is stored as SQL text, over a warehouse's own view or over a snapshot's folders, so every read of it sees the
+    rows that the source tables hold by then.
+    """
+    if snapshot.is_warehouse:
+        serve_gold_views(snapshot.results)
+        definition = f"SELECT * FROM {snapshot.results.catalog.name(f'gold.{view}')}"
+    else:
+        definition = _definition(view, **_derived_sources(snapshot))
+    snapshot.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW gold_{view} AS\n{definition}")
+    return snapshot.spark.table(f"gold_{view}")

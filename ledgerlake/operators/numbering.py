@@ -25,8 +25,8 @@ def _with_range_offset(ranged: DataFrame, weight: Column, start: int) -> DataFra
     return ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(table)), "_range")
 
 
-def number_sorted_ranges(ranges: DataFrame, name: str, after: int, is_counted: Column) -> DataFrame:
-    """Number, without gaps, rows that are partitioned by range and sorted within their partitions already.
+def number_in_place(ranges: DataFrame, name: str, after: int, is_counted: Column) -> DataFrame:
+    """Number, without gaps, the rows in the order in which they lie: partition by partition.
 
     Rows for which ``is_counted`` is false must come last in their partition, and get no number.
     """
@@ -38,12 +38,20 @@ def number_sorted_ranges(ranges: DataFrame, name: str, after: int, is_counted: C
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows in ``order`` without gaps, starting just above ``after``."""
-    return number_sorted_ranges(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, after, F.lit(True))
+    return number_in_place(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, after, F.lit(True))
 
 
-def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str, after: int = 0) -> DataFrame:
-    """Add ``after`` plus the sum of the whole number ``weight`` up to and including each row."""
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` cut into ranges of ``order``, to be written down for ``running_total_of_ranges``."""
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+
+
+def running_total_of_ranges(ranged: DataFrame, order: Sequence[str], weight: str, name: str, after: int) -> DataFrame:
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum(weight).over(so_far)
-    return _with_range_offset(ranged, F.col(weight), after).select(*rows.columns, total.alias(name))
+    return _with_range_offset(ranged, F.col(weight), after).withColumn(name, total).drop("_range", "_offset")
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str, after: int = 0) -> DataFrame:
+    """Add ``after`` plus the sum of the whole number ``weight`` up to and including each row."""
+    return running_total_of_ranges(materialize(in_ranges(rows, order)), order, weight, name, after)

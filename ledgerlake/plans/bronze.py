@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.schema import BRONZE, FILE_LOG, STAGING
+from ledgerlake.schema import BRONZE, FILE_LOG, LOADED_FILES, STAGING
 from ledgerlake.sources.exports import ExportScan, ScanSummary
+from ledgerlake.sources.faults import with_errors
 from ledgerlake.sources.landing import is_export, list_files
 from ledgerlake.sources.pieces import read_files
 from ledgerlake.warehouse.store import Transaction, Version, Warehouse
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 
 # The highest raw id that a load has appended. Silver is due until it has checked the rows up to it.
 APPENDED_THROUGH = "bronze.appended_through_raw_id"
+_NAMED_THROUGH = "bronze.named_through_raw_id"
+_RUNS = "bronze.runs"
 
 
 class MissingColumnsError(ValueError):
@@ -31,13 +34,29 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(timespec="milliseconds")).cast("timestamp_ntz")
 
 
-def loaded_names(bronze: DataFrame) -> DataFrame:
+def names_in(bronze: DataFrame) -> DataFrame:
     return bronze.select(F.col("source_file").alias("file_name")).dropna().distinct()
 
 
-def new_files(files: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The exports among ``files`` whose names bronze does not hold. Content plays no role."""
-    return files.where(is_export(F.col("file_name"))).join(loaded_names(bronze), "file_name", "left_anti")
+def _unrecorded_names(version: Version) -> DataFrame:
+    return names_in(version.read_above(BRONZE, "raw_id", version.mark(_NAMED_THROUGH)))
+
+
+def loaded_names(version: Version) -> DataFrame:
+    """The files that bronze holds or has held. Only rows that no load has seen yet, such as adopted ones, are read."""
+    return version.read(LOADED_FILES).union(_unrecorded_names(version))
+
+
+def record_loaded_names(changes: Transaction) -> None:
+    highest = changes.highest(BRONZE, "raw_id")
+    if changes.parts(BRONZE) and highest != changes.mark(_NAMED_THROUGH):
+        changes.append(LOADED_FILES, _unrecorded_names(changes))
+        changes.set_mark(_NAMED_THROUGH, highest)
+
+
+def new_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The exports among ``files`` whose names are not among the ``loaded`` ones. Content plays no role."""
+    return files.where(is_export(F.col("file_name"))).join(loaded, "file_name", "left_anti")
 
 
 def highest_raw_id(version: Version) -> int:
@@ -50,30 +69,46 @@ def bronze_rows(scan: ExportScan, after_id: int) -> DataFrame:
     return scan.numbered_records("raw_id", after_id).withColumn("loaded_at", local_time(datetime.now()))
 
 
-def append_scan(changes: Transaction, scan: ExportScan) -> None:
-    """Append the scan's records to bronze, and each file's status and number of records to the file log."""
+def _log_files(changes: Transaction, scan: ExportScan, landing: str, missing_columns: str | None = None) -> None:
+    """Append each file's outcome and error to the file log. With ``missing_columns``, sound files are 'held_back'."""
+    changes.set_mark(_RUNS, changes.mark(_RUNS, 0) + 1)
     if scan.summary.files:
-        changes.append(FILE_LOG, scan.report.withColumn("read_at", local_time(datetime.now())))
+        outcomes = scan.outcomes.replace("ok", "held_back" if missing_columns else "loaded", "status")
+        logged = {
+            "run_no": F.lit(changes.mark(_RUNS)),
+            "rows_loaded": F.when(F.col("status") == "loaded", F.col("record_count")).otherwise(0),
+            "missing_columns": F.lit(missing_columns),
+            "read_at": local_time(datetime.now()),
+        }
+        changes.append(FILE_LOG, with_errors(outcomes, landing).withColumns(logged))
+
+
+def append_scan(changes: Transaction, scan: ExportScan, landing: str) -> None:
+    """Append the scan's records to bronze, their names to the loaded files, and each file's outcome to the file log."""
+    _log_files(changes, scan, landing)
     if scan.summary.records:
         changes.append(BRONZE, bronze_rows(scan, highest_raw_id(changes)))
         changes.set_mark(APPENDED_THROUGH, changes.highest(BRONZE, "raw_id"))
+    record_loaded_names(changes)
 
 
 def scan_new_files(version: Version, landing: str) -> ExportScan:
-    """Read the exports that bronze lacks, and check that every expected column is in at least one of them."""
-    scan = ExportScan(read_files(new_files(list_files(version.spark, landing), version.read(BRONZE)), landing))
-    if scan.summary.missing_headers:
-        raise MissingColumnsError(scan.summary)
-    return scan
+    return ExportScan(read_files(new_files(list_files(version.spark, landing), loaded_names(version)), landing))
 
 
 def load_bronze(warehouse: Warehouse, landing: str) -> ScanSummary:
     """Load and publish all new files together; ``records`` of the result is the number of rows loaded.
 
-    Unreadable files are left out and tried again next time.
+    Unreadable files are left out and tried again next time. If an expected column is in none of the readable ones,
+    nothing is loaded, and ``MissingColumnsError`` is raised once the file log says so.
     """
     with warehouse.transaction() as changes:
         scan = scan_new_files(changes, landing)
-        append_scan(changes, scan)
+        if missing := scan.summary.missing_headers:
+            _log_files(changes, scan, landing, ", ".join(missing))
+        else:
+            append_scan(changes, scan, landing)
+    if missing:
+        raise MissingColumnsError(scan.summary)
     log.info("Loaded %d rows into %s", scan.summary.records, BRONZE.name)
     return scan.summary

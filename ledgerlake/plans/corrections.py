@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.bronze import append_scan, highest_raw_id, loaded_names
-from ledgerlake.plans.monthly_summary import SUMMARISED_THROUGH
-from ledgerlake.plans.silver import LOADED_THROUGH
+from ledgerlake.plans.bronze import append_scan, highest_raw_id, names_in
+from ledgerlake.plans.monthly_summary import mark_months_stale
+from ledgerlake.plans.silver import redo_sightings
 from ledgerlake.schema import BRONZE, FACT_CASH, FACT_TRADES, REJECTS, STAGING
+from ledgerlake.scratch import materialize
 from ledgerlake.sources.exports import ExportScan
 from ledgerlake.sources.landing import is_export, list_files
 from ledgerlake.sources.pieces import read_files
@@ -33,28 +34,29 @@ def _report(before: Version, after: Version) -> DataFrame:
 
 def _remove_files(changes: Transaction, files: DataFrame) -> None:
     names = files.select(F.col("file_name").alias("source_file"))
-    stale = changes.read(STAGING).join(names, "source_file", "left_semi").select("stg_transaction_id")
+    stale = changes.read(STAGING).join(names, "source_file", "left_semi")
+    stale = materialize(stale.select("stg_transaction_id", "isin", "transaction_date"))
     for fact in (FACT_TRADES, FACT_CASH):
-        changes.delete(fact, stale)
+        changes.delete(fact, stale.select("stg_transaction_id"))
     for table in (BRONZE, STAGING, REJECTS):
         changes.delete(table, names)
-    # Instrument names and monthly totals may rest on removed rows, so both jobs have to look at all rows again.
-    for mark in (LOADED_THROUGH, SUMMARISED_THROUGH):
-        changes.set_mark(mark, None)
+    redo_sightings(changes, stale.select("isin").dropna().distinct())
+    mark_months_stale(changes, stale)
 
 
 def replace_corrected_files(warehouse: Warehouse, landing: str) -> DataFrame:
     """Swap the bronze rows of each corrected file for its new records, and report the rows removed and added.
 
     Everything that silver derived from the old rows goes in the same transaction, and the next silver load stages the
-    new ones. An unreadable or empty delivery removes nothing.
+    new ones. Only the Parquet files that hold old rows are rewritten, and only their instruments and months are redone.
+    An unreadable or empty delivery removes nothing, and an archived file cannot be corrected.
     """
     before = warehouse.latest()
     with warehouse.transaction() as changes:
         exports = list_files(warehouse.spark, landing).where(is_export(F.col("file_name")))
-        redelivered = exports.join(loaded_names(changes.read(BRONZE)), "file_name", "left_semi")
+        redelivered = exports.join(names_in(changes.read(BRONZE)), "file_name", "left_semi")
         scan = ExportScan(read_files(redelivered, landing))
         if scan.summary.records:
             _remove_files(changes, scan.report.where(F.col("status") == "ok"))
-        append_scan(changes, scan)
+        append_scan(changes, scan, landing)
     return _report(before, warehouse.latest())

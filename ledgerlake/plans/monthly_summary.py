@@ -1,6 +1,6 @@
 """A stored summary per account and month that takes in new rows without reading the old ones again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values, money_total
@@ -11,9 +11,9 @@ from ledgerlake.warehouse.store import Transaction, Warehouse
 _GROUP = {"account": "string", "transaction_currency": "string", "month_start": "date"}
 _TOTALS = {"amount_total": "amount", "fee_total": "fee", "result_total": "result"}
 _REFRESHES = "gold.account_months.refreshes"
-
+_STALE_MONTHS = "gold.account_months.stale"
 # How far the summary has come. Without this mark the next refresh builds it anew.
-SUMMARISED_THROUGH = "gold.account_months.through"
+_SUMMARISED_THROUGH = "gold.account_months.through"
 
 ACCOUNT_MONTHS = Table(
     "gold.account_months",
@@ -32,8 +32,9 @@ def _add_new_isins(changes: Transaction, rows: DataFrame, months: list[str]) ->
     columns = ACCOUNT_MONTH_ISINS.columns
     known = changes.read(ACCOUNT_MONTH_ISINS).where(F.col("month_start").isin(months))
     unknown = lookup(having_values(rows, "isin").select(*columns).distinct(), known, columns, "left_anti")
+    earlier = changes.parts(ACCOUNT_MONTH_ISINS)
     changes.append(ACCOUNT_MONTH_ISINS, unknown.sortWithinPartitions("month_start"))
-    return changes.added(ACCOUNT_MONTH_ISINS)
+    return changes.read_parts(ACCOUNT_MONTH_ISINS, changes.parts(ACCOUNT_MONTH_ISINS).keys() - earlier)
 
 
 def _merge(changes: Transaction, rows: DataFrame, months: list[str], refresh_no: int) -> None:
@@ -61,24 +62,44 @@ def _merge(changes: Transaction, rows: DataFrame, months: list[str], refresh_no:
     changes.replace_partitions(ACCOUNT_MONTHS, totals, F.col("month_start").cast("string"))
 
 
-def refresh_account_months(warehouse: Warehouse, staging: DataFrame, arrival: str = "loaded_at") -> None:
+def _months() -> Column:
+    return F.collect_set(F.trunc("transaction_date", "MM")).cast("array<string>")
+
+
+def mark_months_stale(changes: Transaction, removed: DataFrame) -> None:
+    """Have the next refresh build anew the months from which staging rows were ``removed``."""
+    if changes.mark(_SUMMARISED_THROUGH):
+        changes.set_mark(_STALE_MONTHS, sorted({*changes.mark(_STALE_MONTHS, []), *removed.agg(_months()).first()[0]}))
+
+
+def _drop_months(changes: Transaction, months: list[str]) -> None:
+    is_stale = F.col("month_start").isin(months)
+    changes.drop_parts(ACCOUNT_MONTHS, months)
+    changes.rewrite(ACCOUNT_MONTH_ISINS, lambda rows: rows.where(is_stale), lambda rows: rows.where(~is_stale))
+    changes.set_mark(_STALE_MONTHS, [])
+
+
+def refresh_account_months(warehouse: Warehouse, staging: DataFrame, arrival: str = "stg_transaction_id") -> None:
     """Merge in the staging rows that came since the last refresh. Only the months that they fall in are rewritten.
 
-    ``arrival`` is a column that is higher on every row that came later: ``loaded_at`` or ``stg_transaction_id``.
+    ``arrival`` must be higher on every row that was staged later. ``loaded_at`` is so only in a history that is played
+    back by that column.
     """
     with warehouse.transaction() as changes:
         rows = having_values(staging, "transaction_date").withColumn("month_start", F.trunc("transaction_date", "MM"))
-        if through := (changes.mark(SUMMARISED_THROUGH) or {}).get(arrival):
-            rows = rows.where(F.col(arrival) > F.lit(through).cast(staging.schema[arrival].dataType))
+        mark = (changes.mark(_SUMMARISED_THROUGH) or {}).get(arrival)
+        through = F.lit(mark).cast(staging.schema[arrival].dataType)
+        if stale := changes.mark(_STALE_MONTHS, []):
+            _drop_months(changes, stale)
+        if mark:
+            rows = rows.where((F.col(arrival) > through) | F.col("month_start").isin(stale))
         else:
             changes.clear(ACCOUNT_MONTHS)
             changes.clear(ACCOUNT_MONTH_ISINS)
-        months, newest = rows.agg(
-            F.collect_set("month_start").cast("array<string>"), F.max(arrival).cast("string")
-        ).first()
+        months, newest = rows.agg(_months(), F.greatest(F.max(arrival), through).cast("string")).first()
         if months:
             changes.set_mark(_REFRESHES, changes.mark(_REFRESHES, 0) + 1)
-            changes.set_mark(SUMMARISED_THROUGH, {arrival: newest})
+            changes.set_mark(_SUMMARISED_THROUGH, {arrival: newest})
             _merge(changes, rows, months, changes.mark(_REFRESHES))
 
 

@@ -6,26 +6,32 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.bookings import MONEY, money_total
-from ledgerlake.gold.reports import read_gold_view
+from ledgerlake.functions.bookings import MONEY, is_trade, money_total
+from ledgerlake.gold.dashboard import publish_dashboard
+from ledgerlake.gold.reports import read_gold_view, serve_gold_views
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans import bronze, corrections, drills, monthly_summary, run, silver
-from ledgerlake.plans.replay import landing_folder, restore
+from ledgerlake.plans import archive, bronze, calendar, corrections, drills, monthly_summary, run, silver
+from ledgerlake.plans.replay import landing_folder, restore, take_over
 from ledgerlake.schema import (
     BRONZE,
+    BRONZE_ARCHIVE,
     DIM_DATE,
     DIM_INSTRUMENT,
     FACT_CASH,
     FACT_TRADES,
+    FILE_LOG,
+    HEADERS,
     RAW_COLUMNS,
     REJECTS,
+    RULES,
     RUN_LOG,
     SILVER_TABLES,
     STAGING,
     Table,
 )
+from ledgerlake.scratch import materialize
 from ledgerlake.sources import database
-from ledgerlake.sources.exports import scan_folder
+from ledgerlake.sources.exports import READABLE, archived_files, parse_lines, scan_folder, tally_pieces
 from ledgerlake.sources.landing import place_files
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.warehouse.store import Version, Warehouse, table_of
@@ -132,6 +138,60 @@ def resume_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(files, older, ["source_file"]).fillna({"is_new": True})
 
 
+def retry_failed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery drill: the file log of three bronze loads, with each failed file's own error.
+
+    The first sees only faulty exports, the second all, and the third those in Latin-1 after their conversion to UTF-8.
+    """
+    snapshot = Snapshot(spark, folder)
+    warehouse, files = restore(snapshot, BRONZE), snapshot.export_files
+    lacks_result = F.getbit("columns_found", F.lit(HEADERS.index("Resultat"))) == 0
+    checked = tally_pieces(parse_lines(archived_files(files)))
+    faulty = materialize(checked.where(~F.col("status").isin(*READABLE) | lacks_result).select("file_name"))
+    landing = landing_folder(files.join(faulty, "file_name", "left_semi"))
+
+    def scheduled_load() -> None:
+        with suppress(bronze.MissingColumnsError):
+            bronze.load_bronze(warehouse.reopen(), landing)
+
+    scheduled_load()
+    place_files(files.join(faulty, "file_name", "left_anti"), landing)
+    scheduled_load()
+    in_latin_1 = files.where(~F.is_valid_utf8(F.col("content").cast("string")))
+    place_files(in_latin_1.withColumn("content", F.decode("content", "ISO-8859-1").cast("binary")), landing)
+    scheduled_load()
+    return warehouse.read(FILE_LOG).drop("missing_columns", "read_at")
+
+
+def archive_bronze_files(spark: SparkSession, folder: str, loaded_before: str = "2026-01-15") -> DataFrame:
+    """Archive the old, fully staged exports, then load the landing folder. Per file, where its rows are and why."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = restore(snapshot, BRONZE, STAGING)
+    archive.archive_files(warehouse, loaded_before)
+    highest_old_id = bronze.highest_raw_id(warehouse.latest())
+    bronze.load_bronze(warehouse.reopen(), landing_folder(snapshot.export_files))
+
+    version = warehouse.latest()
+    kept, moved = (
+        version.read(table).withColumn("is_archived", F.lit(table == BRONZE_ARCHIVE))
+        for table in (BRONZE, BRONZE_ARCHIVE)
+    )
+    files = kept.union(moved).groupBy("source_file").agg(
+        F.count_if(~F.col("is_archived")).alias("bronze_rows"),
+        F.count_if("is_archived").alias("archived_rows"),
+        F.count_distinct("isin").alias("isin_count"),
+        F.min("raw_id").alias("first_id"),
+    )
+    status = (
+        F.when(F.col("archived_rows") > 0, "archived")
+        .when(F.col("first_id") > highest_old_id, "loaded")
+        .when(F.col("is_pending"), "pending")
+        .otherwise("kept")
+    )
+    pending = archive.pending_files(version).withColumn("is_pending", F.lit(True))
+    return lookup(files, pending, ["source_file"]).withColumn("status", status).drop("first_id", "is_pending")
+
+
 def replace_corrected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the exports that came again under a loaded name. Per correction, the rows removed and added."""
     snapshot = Snapshot(spark, folder)
@@ -228,10 +288,69 @@ def link_late_instruments(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension for all years that have bookings."""
     warehouse = restore(Snapshot(spark, folder), STAGING)
-    silver.load_dim_date(warehouse)
+    calendar.load_dim_date(warehouse)
     return warehouse.read(DIM_DATE)
 
 
+def extend_dim_date(spark: SparkSession, folder: str, first_build_on: str = "2024-01-01") -> DataFrame:
+    """The date dimension, built before ``first_build_on`` and extended now. Per month, the days and bookings gained."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = restore(snapshot, STAGING)
+    calendar.load_dim_date(warehouse, snapshot.staging.where(F.col("loaded_at") < _midnight(first_build_on)))
+    before = warehouse.latest()
+    calendar.extend_dim_date(warehouse)
+
+    version = warehouse.latest()
+    added = version.added_since(before, DIM_DATE).select("calendar_date", F.lit(True).alias("is_added"))
+    booked = version.read(STAGING).groupBy(F.col("transaction_date").alias("calendar_date"))
+    booked = booked.agg(F.count("*").alias("bookings"), F.count_if(is_trade()).alias("trades"))
+    days = version.read(DIM_DATE).join(added, "calendar_date", "left").join(booked, "calendar_date", "left").fillna(0)
+    return days.groupBy(F.trunc("calendar_date", "month").alias("month_start")).agg(
+        F.count("*").cast("int").alias("day_count"),
+        F.count("is_added").cast("int").alias("added_days"),
+        F.sum("trades").alias("trade_count"),
+        F.sum(F.col("bookings") - F.col("trades")).alias("cash_count"),
+        F.sum(F.when(F.col("is_added"), F.col("bookings")).otherwise(0)).alias("uncovered_count"),
+    )
+
+
+def reclassify_dim_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Let the rule table set the dimension's attributes after the facts are loaded, and read the gold view of them."""
+    warehouse = restore(Snapshot(spark, folder), STAGING, DIM_INSTRUMENT, RULES)
+    silver.load_silver(warehouse, silver.STEPS[1:])
+    silver.reclassify_instruments(warehouse)
+    serve_gold_views(warehouse)
+    return read_gold_view(warehouse, "result_by_classification")
+
+
+def _control_totals(spark: SparkSession, folder: str, name: str, edition_no: int) -> DataFrame:
+    rows = spark.read.parquet(f"{folder}/{name}")
+    summed = [column for column in ("amount", "net_amount", "result_total", "fee_total") if column in rows.columns]
+    return rows.agg(
+        F.lit(edition_no).alias("edition_no"),
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (money_total(summed[0]) if summed else F.lit(None).cast(MONEY)).alias("control_total"),
+    )
+
+
+def publish_dashboard_tables(spark: SparkSession, folder: str, dashboard_folder: str | None = None) -> DataFrame:
+    """Publish the dashboard's tables before and after bronze is staged. Per edition and table, what the folder held."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = restore(snapshot, STAGING, DIM_INSTRUMENT)
+    dashboard_folder = dashboard_folder or f"{snapshot.dashboard_folder}/rehearsal"
+
+    def edition(number: int) -> DataFrame:
+        silver.load_silver(warehouse)
+        names = publish_dashboard(warehouse, dashboard_folder)
+        totals = [_control_totals(spark, dashboard_folder, name, number) for name in names]
+        return materialize(reduce(DataFrame.union, totals))
+
+    first = edition(1)
+    take_over(warehouse, snapshot, BRONZE)
+    return first.union(edition(2))
+
+
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The whole silver load. Per fact table and linked instrument, the rows and amount published."""
     warehouse = restore(Snapshot(spark, folder), BRONZE, STAGING, DIM_INSTRUMENT)
@@ -275,9 +394,10 @@ def refresh_gold_incrementally(spark: SparkSession, folder: str, first_build_on:
     """The monthly account summary, built from the rows loaded before ``first_build_on`` and refreshed with the rest."""
     staging = Snapshot(spark, folder).staging
     warehouse = Warehouse.scratch(spark)
-    monthly_summary.refresh_account_months(warehouse, staging.where(F.col("loaded_at") < _midnight(first_build_on)))
+    early = staging.where(F.col("loaded_at") < _midnight(first_build_on))
+    monthly_summary.refresh_account_months(warehouse, early, arrival="loaded_at")
     first_build = monthly_summary.refreshes_done(warehouse)
-    monthly_summary.refresh_account_months(warehouse, staging)
+    monthly_summary.refresh_account_months(warehouse, staging, arrival="loaded_at")
     state = (
         F.when(F.col("last_refresh") <= first_build, "kept")
         .when(F.col("first_refresh") > first_build, "added")

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from ledgerlake.gold.reports import create_gold_views
+from ledgerlake.gold.reports import serve_gold_views
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze, local_time
+from ledgerlake.plans.calendar import extend_dim_date
 from ledgerlake.plans.silver import load_silver_if_due
 from ledgerlake.schema import BRONZE, DIM_DATE, REJECTS, RUN_LOG, SILVER_TABLES
 from ledgerlake.sources.exports import ScanSummary
@@ -37,8 +38,7 @@ def create_warehouse(warehouse: Warehouse) -> None:
     with warehouse.transaction() as changes:
         for table in (*SILVER_TABLES, REJECTS, DIM_DATE):
             changes.create(table)
-    warehouse.register()
-    create_gold_views(warehouse)
+    serve_gold_views(warehouse)
 
 
 def _log_run(warehouse: Warehouse, record: RunRecord) -> None:
@@ -57,7 +57,7 @@ def load_new_exports(warehouse: Warehouse, landing: str) -> RunRecord:
         record.count_files(scan)
         record.rows_loaded = scan.records
         record.silver_ran = load_silver_if_due(warehouse)
-        record.status = "loaded" if record.silver_ran else "skipped"
+        record.status = "loaded" if record.rows_loaded else "skipped"
     except Exception as error:
         if isinstance(error, MissingColumnsError):
             record.count_files(error.summary)
@@ -73,4 +73,7 @@ def load_new_exports(warehouse: Warehouse, landing: str) -> RunRecord:
 def run(warehouse: Warehouse, landing: str) -> RunRecord:
     """The main entry point: create what is absent, load what is new, and let the gold views show it."""
     create_warehouse(warehouse)
-    return load_new_exports(warehouse, landing)
+    record = load_new_exports(warehouse, landing)
+    if record.silver_ran:
+        extend_dim_date(warehouse)
+    return record

@@ -6,13 +6,15 @@ only. The history is not read, and a load costs what its new rows and the dimens
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.numbering import number_sorted_ranges
+from ledgerlake.instruments.classification import with_ruled_attributes
+from ledgerlake.operators.numbering import number_in_place
 from ledgerlake.plans.bronze import APPENDED_THROUGH
-from ledgerlake.schema import BRONZE, DIM_DATE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, REJECTS, STAGING, Table
+from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, REJECTS, RULES, STAGING, Table
 from ledgerlake.scratch import materialize
 from ledgerlake.silver import dimensions, facts, staging
 from ledgerlake.warehouse.store import Transaction, Version, Warehouse, table_of
@@ -22,6 +24,7 @@ log = logging.getLogger(__name__)
 CHECKED_THROUGH = "silver.checked_through_raw_id"
 LOADED_THROUGH = "silver.loaded_through_staging_id"
 _IS_UNFINISHED = "silver.is_unfinished"
+_FOLLOWS_RULES = "silver.dimension_follows_rules"
 _SIGHTINGS = "state.instrument_sightings"
 
 
@@ -32,12 +35,11 @@ def unchecked_rows(version: Version, bronze: DataFrame, above: int | None = None
 
 
 def stage_rows(changes: Transaction, bronze: DataFrame, above: int | None = None) -> None:
-    """Append the acceptable new rows of ``bronze`` to staging, in load order, and quarantine the others."""
+    """Append the acceptable new rows of ``bronze`` to staging, and quarantine the others."""
     highest_id, is_rejected = changes.highest(STAGING, "stg_transaction_id"), F.col("is_rejected")
-    # Cut into ranges first, so that the sampling behind the cut does not clean every row a second time.
-    typed = staging.typed_rows(unchecked_rows(changes, bronze, above).repartitionByRange("raw_id"))
+    typed = staging.typed_rows(unchecked_rows(changes, bronze, above))
     in_order = typed.sortWithinPartitions(F.when(~is_rejected, F.col("bronze_raw_id")).asc_nulls_last())
-    numbered = number_sorted_ranges(in_order, "stg_transaction_id", highest_id, ~is_rejected)
+    numbered = number_in_place(in_order, "stg_transaction_id", highest_id, ~is_rejected)
     changes.append(STAGING, numbered.where(~is_rejected))
     changes.append(REJECTS, staging.faults_of(numbered.where(is_rejected)))
     staging.check_new_rows(changes.added(STAGING), highest_id)
@@ -72,7 +74,24 @@ def merged_dimension(changes: Transaction) -> DataFrame:
 
 
 def load_dim_instrument(changes: Transaction) -> None:
-    changes.replace(DIM_INSTRUMENT, merged_dimension(changes))
+    merged = merged_dimension(changes)
+    follows_rules = changes.mark(_FOLLOWS_RULES, False)
+    changes.replace(DIM_INSTRUMENT, with_ruled_attributes(merged, changes.read(RULES)) if follows_rules else merged)
+
+
+def reclassify_instruments(warehouse: Warehouse) -> None:
+    """Let the stored rule table set the dimension's attributes, now and in every later load. Ids and facts stay."""
+    with warehouse.transaction() as changes:
+        changes.set_mark(_FOLLOWS_RULES, True)
+        changes.replace(DIM_INSTRUMENT, with_ruled_attributes(changes.read(DIM_INSTRUMENT), changes.read(RULES)))
+
+
+def redo_sightings(changes: Transaction, isins: DataFrame) -> None:
+    """Find the latest sightings of some ``isins`` again, after staging has lost rows of theirs."""
+    if changes.mark(LOADED_THROUGH) is not None:
+        sightings = dimensions.instrument_sightings(changes.read(STAGING).join(isins, "isin", "left_semi"))
+        changes.delete(table_of(_SIGHTINGS, sightings), isins)
+        changes.append(table_of(_SIGHTINGS, sightings), sightings)
 
 
 def fact_rows(version: Version, fact: Table, staged: DataFrame) -> DataFrame:
@@ -107,7 +126,8 @@ def load_silver(warehouse: Warehouse, steps: tuple[Callable[[Transaction], None]
             for step in steps:
                 log.info("Silver step: %s", step.__name__)
                 step(changes)
-            changes.set_mark(CHECKED_THROUGH, changes.highest(BRONZE, "raw_id"))
+            if changes.parts(BRONZE):
+                changes.set_mark(CHECKED_THROUGH, changes.highest(BRONZE, "raw_id"))
             changes.set_mark(LOADED_THROUGH, changes.highest(STAGING, "stg_transaction_id"))
             changes.set_mark(_IS_UNFINISHED, False)
     except Exception as error:
@@ -134,16 +154,10 @@ def load_silver_if_due(warehouse: Warehouse) -> bool:
 def link_late_instruments(warehouse: Warehouse) -> None:
     """Give their ``instrument_id`` to facts that were loaded before the dimension knew their isin.
 
-    Only the folders that hold such facts are rewritten. A link that exists is never changed.
+    Only the files that hold such facts are rewritten. A link that exists is never changed.
     """
     with warehouse.transaction() as changes:
         dimension = changes.read(DIM_INSTRUMENT)
+        linkable, relinked = (partial(step, dimension=dimension) for step in (facts.linkable, facts.relinked))
         for fact in (FACT_TRADES, FACT_CASH):
-            affected = changes.parts_with(fact, lambda rows: facts.linkable(rows, dimension))
-            changes.rewrite(fact, affected, lambda rows: facts.relinked(rows, dimension))
-
-
-def load_dim_date(warehouse: Warehouse) -> None:
-    """Rebuild the date dimension. It changes once a year, so it is no part of the regular load."""
-    with warehouse.transaction() as changes:
-        changes.replace(DIM_DATE, dimensions.calendar(changes.read(STAGING)))
+            changes.rewrite(fact, linkable, relinked)

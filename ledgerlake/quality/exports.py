@@ -18,9 +18,9 @@ _FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _TYPES = ("empty", "integer", "float", "text")
 
 
-def load_queue(listing: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The listed files that the next load would read, with their ``load_order`` and their number."""
-    queue = with_row_number(new_files(listing, bronze), ["file_name"], "load_order")
+def load_queue(listing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The listed exports that are not ``loaded`` yet, with their ``load_order`` and their number."""
+    queue = with_row_number(new_files(listing, loaded), ["file_name"], "load_order")
     return queue.withColumn("new_files", F.lit(queue.count()).cast("bigint"))
 
 

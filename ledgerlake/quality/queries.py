@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.plans.bronze import names_in
 from ledgerlake.quality import bookings, exports, loads, overlaps
 from ledgerlake.sources.exports import archived_files
 from ledgerlake.sources.snapshot import Snapshot
@@ -12,7 +13,7 @@ def discover_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """The exports that have not been loaded yet, in load order."""
     snapshot = Snapshot(spark, folder)
     listing = snapshot.export_files.select("file_name", F.length("content").cast("bigint").alias("size_bytes"))
-    return exports.load_queue(listing, snapshot.bronze)
+    return exports.load_queue(listing, names_in(snapshot.bronze))
 
 
 def export_file_report(spark: SparkSession, folder: str) -> DataFrame:

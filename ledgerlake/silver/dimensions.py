@@ -3,13 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import dates
 from ledgerlake.functions.names import with_name_attributes
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.numbering import with_row_number
 
 TRACKED_COLUMNS = ("instrument_name", "instrument_currency")
 
+CALENDAR_SQL = """
+SELECT
+    year(calendar_date) * 10000 + month(calendar_date) * 100 + day(calendar_date) AS date_key,
+    calendar_date,
+    year(calendar_date) AS calendar_year,
+    quarter(calendar_date) AS calendar_quarter,
+    month(calendar_date) AS calendar_month,
+    date_format(make_date(2000, month(calendar_date), 15), 'MMMM') AS month_name,
+    extract(YEAROFWEEK FROM calendar_date) AS iso_year,
+    weekofyear(calendar_date) AS iso_week,
+    weekday(calendar_date) + 1 AS iso_weekday,
+    weekday(calendar_date) >= 5 AS is_weekend
+FROM (
+    SELECT
+        unix_date(make_date(year(min(transaction_date)), 1, 1)) AS first_day,
+        unix_date(make_date(year(max(transaction_date)), 12, 31)) AS last_day
+    FROM {staging}
+)
+LATERAL VIEW explode(transform(sequence(first_day, last_day), day -> date_from_unix_date(day))) AS calendar_date
+"""
+
 
 def latest_sighting(column: str) -> Column:
     """Aggregate: the latest non-null value of a staging column, as ``value`` behind the fields that order it.
@@ -70,20 +90,4 @@ def described_instruments(dimension: DataFrame) -> DataFrame:
 
 def calendar(staging: DataFrame) -> DataFrame:
     """One row per day of every year from that of the first booking to that of the last."""
-    booked, year, day = F.year("transaction_date"), F.col("calendar_year"), F.col("calendar_date")
-    span = staging.agg(F.min(booked).alias("first"), F.max(booked).alias("last"))
-    years = span.select(F.explode(F.sequence("first", "last")).alias("calendar_year"))
-    new_year, year_end = F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))
-    days = years.select(year, dates.each_day(new_year, year_end).alias("calendar_date"))
-    return days.select(
-        dates.date_key(day).alias("date_key"),
-        day,
-        year,
-        F.quarter(day).alias("calendar_quarter"),
-        F.month(day).alias("calendar_month"),
-        F.date_format(F.make_date(F.lit(2000), F.month(day), F.lit(15)), "MMMM").alias("month_name"),
-        dates.iso_year(day).alias("iso_year"),
-        F.weekofyear(day).alias("iso_week"),
-        (F.weekday(day) + 1).alias("iso_weekday"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-    )
+    return staging.sparkSession.sql(CALENDAR_SQL, staging=staging)

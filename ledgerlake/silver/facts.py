@@ -28,8 +28,13 @@ def cash_facts(staging: DataFrame) -> DataFrame:
 
 
 def with_instrument_id(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """A fact with a missing or unknown isin stays, with a null ``instrument_id``."""
-    return lookup(facts, instrument_ids(dimension), ["isin"])
+    """A fact with a missing or unknown isin stays, with a null ``instrument_id``.
+
+    Most cash facts have no isin. They cannot match, and would all meet in one task, so they go around the join.
+    """
+    has_isin = F.col("isin").isNotNull()
+    linked = lookup(facts.where(has_isin), instrument_ids(dimension), ["isin"])
+    return linked.unionByName(facts.where(~has_isin), allowMissingColumns=True)
 
 
 def linkable(facts: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.numbering import with_running_total
+from ledgerlake.operators.numbering import in_ranges, running_total_of_ranges
 from ledgerlake.schema import HEADERS, MISSING_MARKS, RAW_COLUMNS
 from ledgerlake.scratch import materialize, materialize_observed
 from ledgerlake.sources.landing import is_export, list_files
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 FAULTS = ("not_csv", "io_error", "bad_encoding", "empty", "open_quote", "long_record")
 READABLE = ("ok", "header_only")
 
+_PIECE = ["file_name", "piece"]
+_MAX_BROADCAST_PIECES = 100_000
+
 # All repetition is possessive, which keeps matching linear and off the stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN_QUOTE = r'(?<=[^;\n])"'
@@ -114,7 +117,9 @@ def tally_pieces(lines: DataFrame, *further: Column) -> DataFrame:
     """
     faults = F.lit(list(FAULTS))
     counted = lines.groupBy("file_name", "piece").agg(
-        F.min(F.array_position(faults, F.col("fault")).cast("int")).alias("fault_no"),
+        F.min(F.array_position(faults, F.substring_index("fault", ":", 1)).cast("int")).alias("fault_no"),
+        F.min(F.regexp_substr("fault", F.lit("(?s)(?<=: ).*"))).alias("read_error"),
+        F.min(F.when(F.col("fault") == "long_record", F.col("line_no"))).alias("long_record_no"),
         F.max("line_no").alias("piece_records"),
         F.count_if("is_short").alias("short_records"),
         F.max("columns_found").alias("columns_found"),
@@ -128,8 +133,9 @@ def tally_pieces(lines: DataFrame, *further: Column) -> DataFrame:
             "record_count": F.when(fault.isNull(), records),
             "short_records": F.when(fault.isNull(), F.sum("short_records").over(whole_file)),
             "records_before": F.sum("piece_records").over(whole_file.orderBy("piece")) - F.col("piece_records"),
+            "read_error": F.min("read_error").over(whole_file),
         }
-    )
+    ).withColumn("long_record_no", F.min(F.col("records_before") + F.col("long_record_no")).over(whole_file))
 
 
 def file_report(tallies: DataFrame) -> DataFrame:
@@ -139,10 +145,14 @@ def file_report(tallies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ScanSummary:
-    """``missing_headers`` are the expected columns that none of the readable files has."""
+    """``unopened_files`` are those of the unreadable ones that gave an I/O error.
+
+    ``missing_headers`` are the expected columns that none of the readable files has.
+    """
 
     files: int
     unreadable_files: int
+    unopened_files: int
     records: int
     missing_headers: tuple[str, ...]
 
@@ -154,16 +164,19 @@ class ExportScan:
         is_first, is_readable = F.col("piece") == 0, F.col("status").isin(*READABLE)
         self._lines = materialize(parse_lines(pieces))
         self._tallies, totals = materialize_observed(
-            tally_pieces(self._lines),
+            in_ranges(tally_pieces(self._lines), _PIECE),
+            pieces=F.count("*"),
             files=F.count_if(is_first),
             unreadable=F.count_if(is_first & ~is_readable),
+            unopened=F.count_if(is_first & (F.col("status") == "io_error")),
             records=F.coalesce(F.sum(F.when(is_readable, F.col("piece_records"))), F.lit(0)),
             columns_found=F.bit_or(F.when(is_readable, F.col("columns_found"))),
             example=F.min(F.when(~is_readable, F.format_string("%s (%s)", "file_name", "status"))),
         )
+        self._is_broadcast = totals["pieces"] <= _MAX_BROADCAST_PIECES
         found, readable = totals["columns_found"], totals["files"] - totals["unreadable"]
         missing = tuple(header for index, header in enumerate(HEADERS) if readable and not found >> index & 1)
-        self.summary = ScanSummary(totals["files"], totals["unreadable"], totals["records"], missing)
+        self.summary = ScanSummary(*(totals[name] for name in ("files", "unreadable", "unopened", "records")), missing)
         log.info("Read %d records from %d of %d files", totals["records"], readable, totals["files"])
         if totals["unreadable"]:
             log.warning("Skipped %d unreadable files, the first being %s", totals["unreadable"], totals["example"])
@@ -172,6 +185,12 @@ class ExportScan:
     def report(self) -> DataFrame:
         return file_report(self._tallies)
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Each file's ``status`` and ``record_count``, with the ``read_error`` or first ``long_record_no`` if any."""
+        files = self._tallies.where(F.col("piece") == 0)
+        return files.select("file_name", "status", "record_count", "read_error", "long_record_no")
+
     @property
     def records(self) -> DataFrame:
         """The data records of the readable files, as text, numbered from 1 within their ``source_file``."""
@@ -180,19 +199,19 @@ class ExportScan:
     def numbered_records(self, name: str, after: int) -> DataFrame:
         """The records, also numbered through by file name and place, from just above ``after``.
 
-        Only the pieces are sorted: a record's number is that of its line plus the records of the pieces before. They
-        are written down so that Spark knows their size, and the records are not shuffled unless the pieces are many.
+        Only the pieces are sorted: a record's number is that of its line plus the records of the pieces before.
         """
-        pieces = with_running_total(self._loadable_pieces(), ["file_name", "piece"], "piece_records", "through", after)
+        pieces = running_total_of_ranges(self._loadable_pieces(), _PIECE, "piece_records", "through", after)
         number = F.col("through") - F.col("piece_records") + F.col("line_no")
-        return self._records_of(materialize(pieces), number.alias(name))
+        return self._records_of(pieces, number.alias(name))
 
     def _loadable_pieces(self) -> DataFrame:
-        loadable = self._tallies.where(F.col("status") == "ok")
-        return loadable.select("file_name", "piece", "piece_records", "records_before")
+        return self._tallies.where(F.col("status") == "ok")
 
     def _records_of(self, pieces: DataFrame, *further: Column) -> DataFrame:
-        records = self._lines.where(F.col("line_no") > 0).join(pieces, ["file_name", "piece"])
+        """The records are not shuffled unless the pieces are too many to broadcast."""
+        pieces = (F.broadcast(pieces) if self._is_broadcast else pieces).drop("columns_found")
+        records = self._lines.where(F.col("line_no") > 0).join(pieces, _PIECE)
         record_no = F.col("records_before") + F.col("line_no")
         return records.select(
             F.col("file_name").alias("source_file"), record_no.alias("record_no"), *further, *RAW_COLUMNS

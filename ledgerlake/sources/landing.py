@@ -20,9 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.sources.folders import Folders
 
-LISTING = "file_name string, size_bytes bigint"
-NAMES_PER_BATCH = 100_000
-
+_NAMES_PER_BATCH = 100_000
 _BYTES_PER_BATCH = 16 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -42,19 +40,23 @@ def open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def listing_of(qualified: str) -> pa.Table:
-    """The names and sizes of the files directly in a folder, given with its scheme. Runs inside a task."""
-    system, path = open_folder(qualified)
-    entries = [entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file]
-    names = pa.array([entry.base_name for entry in entries], pa.string())
-    return pa.table({"file_name": names, "size_bytes": pa.array([entry.size for entry in entries], pa.int64())})
+def listed_for_each(rows: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, ``size_bytes`` and ``modified_ns`` of the files directly in ``folder``, for each of ``rows``."""
+    system, path = open_folder(Folders(rows.sparkSession).qualify(folder))
+
+    def listings(batches):
+        for _ in range(sum(batch.num_rows for batch in batches)):
+            entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            if files := [(entry.base_name, entry.size, entry.mtime_ns or 0) for entry in entries if entry.is_file]:
+                listing = pa.table([*map(list, zip(*files))], ["file_name", "size_bytes", "modified_ns"])
+                yield from listing.to_batches(_NAMES_PER_BATCH)
+
+    return rows.mapInArrow(listings, "file_name string, size_bytes bigint, modified_ns bigint")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``size_bytes`` of the files directly in ``folder``; no rows if it does not exist."""
-    qualified = Folders(spark).qualify(folder)
-    one_task = spark.range(1, numPartitions=1)
-    return one_task.mapInArrow(lambda _: listing_of(qualified).to_batches(NAMES_PER_BATCH), LISTING)
+    """The files directly in ``folder``; no rows if it does not exist."""
+    return listed_for_each(spark.range(1, numPartitions=1), folder)
 
 
 def map_ranges(
@@ -62,8 +64,8 @@ def map_ranges(
 ) -> DataFrame:
     """Add ``columns``, as ``read(file, row)`` gives them, to listed files with a byte range ``start`` to ``end``.
 
-    Rows that have a ``fault`` are not read. A row gets the fault 'io_error' if its file cannot be read or no longer has
-    the listed size, which is the sign of a file that is still being written.
+    Rows that have a ``fault`` are not read. A row gets the fault 'io_error', followed by the error's text, if its file
+    cannot be read or no longer has the listed size, which is the sign of a file that is still being written.
     """
     system, path = open_folder(Folders(ranges.sparkSession).qualify(folder))
     schema = StructType(ranges.schema.fields + StructType.fromDDL(columns).fields).toNullable()
@@ -75,8 +77,8 @@ def map_ranges(
                 if file.size() != row["size_bytes"]:
                     raise OSError("The file has changed since it was listed")
                 return read(io.BufferedReader(file), row)
-        except OSError:
-            return {"fault": "io_error"}
+        except OSError as error:
+            return {"fault": f"io_error: {error}"}
 
     def read_all(batches):
         done, size = [], 0

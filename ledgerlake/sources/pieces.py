@@ -26,7 +26,7 @@ _OPENING_BYTES = 64 << 10
 
 # A quote in the middle of a field is plain text; one at its start opens a stretch that a single quote closes.
 _QUOTE = rb'(?<=[^;\n])"|"(?:[^"]++|"")*+"'
-_ALL_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTE)
+ALL_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTE)
 _ONE_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTE)
 
 _PROBE = "cut_if_closed bigint, cut_if_open bigint, opens boolean, stays_open boolean, is_utf8 boolean"
@@ -52,8 +52,8 @@ def _probe(file: io.BufferedReader, block: dict) -> dict:
     return {
         "cut_if_closed": first_line if lines else None,
         "cut_if_open": first_line + continued.end() - 1 if continued else None,
-        "opens": not _ALL_CLOSED.fullmatch(lines if start else lines.removeprefix(BOM_UTF8)),
-        "stays_open": not _ALL_CLOSED.fullmatch(b'"' + lines),
+        "opens": not ALL_CLOSED.fullmatch(lines if start else lines.removeprefix(BOM_UTF8)),
+        "stays_open": not ALL_CLOSED.fullmatch(b'"' + lines),
         "is_utf8": lines.decode(errors="ignore").encode() == lines,
     }
 
@@ -69,7 +69,7 @@ def _cut(probes: DataFrame) -> DataFrame:
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     settled = F.last(F.when(opens == stays_open, opens.cast("int") + flips), ignorenulls=True).over(so_far)
     fault = (
-        F.when(F.count("fault").over(whole_file) > 0, "io_error")
+        F.when(F.count("fault").over(whole_file) > 0, F.min("fault").over(whole_file))
         .when(~F.bool_and("is_utf8").over(whole_file), "bad_encoding")
         .when(F.max_by("ends_open", "start").over(whole_file), "open_quote")
     )
@@ -95,7 +95,7 @@ def _header(file: io.BufferedReader) -> bytes:
     if file.read(len(BOM_UTF8)) != BOM_UTF8:
         file.seek(0)
     header = next((line for line in file if line not in (b"\n", b"\r\n")), b"")
-    while not _ALL_CLOSED.fullmatch(header) and (line := file.readline()):
+    while not ALL_CLOSED.fullmatch(header) and (line := file.readline()):
         header += line
     return header
 

@@ -6,23 +6,33 @@ from pyspark.sql import functions as F
 from ledgerlake.plans import bronze, silver
 from ledgerlake.schema import BRONZE, FACT_CASH, FACT_TRADES, FILE_LOG, STAGING
 from ledgerlake.sources.exports import ExportScan
+from ledgerlake.sources.landing import list_files
 from ledgerlake.sources.pieces import read_files
 from ledgerlake.streaming.runner import StreamJob
 from ledgerlake.warehouse.store import Transaction
 
+_HAS_UNOPENED_FILES = "stream.exports_to_bronze.has_unopened_files"
+
 
 def exports_to_bronze(landing: str) -> StreamJob:
     """Append each new export of ``watch_landing`` to bronze. Absent columns are null.
 
-    A broken file is logged once, and one that could not be opened is tried again with the next batch.
+    A broken file is logged and tried again when it changes; one that could not be opened, with the next batch.
     """
 
-    def append(changes: Transaction, listing: DataFrame) -> None:
-        checked = changes.read(FILE_LOG).where(F.col("status") != "io_error").select("file_name")
-        unseen = bronze.new_files(listing.join(checked, "file_name", "left_anti"), changes.read(BRONZE))
-        bronze.append_scan(changes, ExportScan(read_files(unseen, landing)))
-
-    return StreamJob("exports_to_bronze", lambda listing: listing, append)
+    def append(changes: Transaction, arrived: DataFrame) -> None:
+        files = arrived
+        if changes.mark(_HAS_UNOPENED_FILES):
+            last_run = changes.read_parts(FILE_LOG, list(changes.parts(FILE_LOG))[-1:])
+            unopened = last_run.where(F.col("status") == "io_error").join(arrived, "file_name", "left_anti")
+            files = arrived.union(list_files(changes.spark, landing).join(unopened, "file_name", "left_semi"))
+        elif arrived.isEmpty():
+            return
+        scan = ExportScan(read_files(bronze.new_files(files, bronze.loaded_names(changes)), landing))
+        bronze.append_scan(changes, scan, landing)
+        changes.set_mark(_HAS_UNOPENED_FILES, scan.summary.unopened_files > 0)
+
+    return StreamJob("exports_to_bronze", lambda listing: listing, append, is_idempotent=True)
 
 
 def _route(changes: Transaction, rows: DataFrame) -> None:

@@ -10,6 +10,7 @@ from ledgerlake.operators.ordered import OrderedGroups, running_max
 from ledgerlake.schema import Table
 from ledgerlake.scratch import materialize, materialize_observed
 from ledgerlake.streaming.runner import StreamJob
+from ledgerlake.warehouse.revisions import RevisedTable
 from ledgerlake.warehouse.store import Transaction
 
 LATE_AFTER_DAYS = 30
@@ -39,9 +40,10 @@ RUNS = Table(
 
 # An account's newest load with the latest date in it, and the latest date before it. Both are needed, since the next
 # batch may bring more rows of that same load.
-_PROGRESS = Table(
+PROGRESS = RevisedTable(
     "state.account_progress",
     {"account": "string", "loaded_at": "timestamp_ntz", "latest": "date", "known_until": "date"},
+    keys=("account",),
 )
 
 # The files of the run that is still open, which is all that a later batch can change.
@@ -59,7 +61,7 @@ def _dated_bookings(staging: DataFrame) -> DataFrame:
 
 def _alert(changes: Transaction, bookings: DataFrame) -> None:
     # What was known before the stored load enters as a load without a time, which sorts first.
-    remembered = changes.read(_PROGRESS).select(
+    remembered = PROGRESS.current(changes, of=bookings).select(
         "account",
         F.stack(F.lit(2), "loaded_at", "latest", F.lit(None), "known_until").alias("loaded_at", "transaction_date"),
     )
@@ -75,7 +77,7 @@ def _alert(changes: Transaction, bookings: DataFrame) -> None:
     late = lookup(bookings, loads, ["account", "loaded_at"]).where(days_late > LATE_AFTER_DAYS)
     changes.append(LATE_ALERTS, late.withColumn("days_late", days_late))
     newest = loads.groupBy("account").agg(F.max(F.struct("loaded_at", "latest", "known_until")).alias("load"))
-    changes.replace(_PROGRESS, newest.select("account", "load.*"))
+    PROGRESS.revise(changes, newest.select("account", "load.*"))
 
 
 def _slot(moment: str) -> Column:

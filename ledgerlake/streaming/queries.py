@@ -9,13 +9,14 @@ from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.streaming import ingest, monitors, positions, reexports, summaries
 from ledgerlake.streaming.replay import replay_exports, replay_rows
 from ledgerlake.streaming.runner import StreamJob
+from ledgerlake.warehouse.revisions import RevisedTable
 from ledgerlake.warehouse.store import Warehouse
 
 
-def _after_replay(job: StreamJob, rows: DataFrame, table: Table) -> DataFrame:
+def _after_replay(job: StreamJob, rows: DataFrame, table: Table | RevisedTable) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     replay_rows(warehouse, job, rows)
-    return warehouse.read(table)
+    return table.current(warehouse.latest()) if isinstance(table, RevisedTable) else warehouse.read(table)
 
 
 def stream_exports_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from ledgerlake.scratch import new_folder
 from ledgerlake.sources.folders import Folders
 from ledgerlake.sources.landing import place_files
 from ledgerlake.streaming.ingest import exports_to_bronze
-from ledgerlake.streaming.landing_source import watch_landing
 from ledgerlake.streaming.runner import StreamJob
+from ledgerlake.streaming.sources import watch_landing
 from ledgerlake.warehouse.store import Warehouse
 
 BATCHES = 3

@@ -15,12 +15,14 @@ from ledgerlake.warehouse.store import Transaction, Warehouse
 class StreamJob:
     """``prepare`` is the streaming plan; ``apply`` writes one micro-batch of its output into the warehouse.
 
-    The plan runs in update mode: of an aggregation, a batch holds the groups that its rows have changed.
+    The plan runs in update mode: of an aggregation, a batch holds the groups that its rows have changed. A job that
+    ``is_idempotent`` is given replayed batches too, since its source may have more to tell the second time.
     """
 
     name: str
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Transaction, DataFrame], None]
+    is_idempotent: bool = False
 
     def commit_batch(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Publish the batch's writes together with its id, so that a batch replayed after a crash changes nothing."""
@@ -29,7 +31,9 @@ class StreamJob:
             # Computed exactly once, even when replayed: that is what commits the stream's own state. Read back in the
             # warehouse's session, it is planned like any table, with adaptive execution and its true size.
             rows = materialize(batch, warehouse.spark)
-            if batch_id > changes.mark(progress, -1):
+            if self.is_idempotent:
+                self.apply(changes, rows)
+            elif batch_id > changes.mark(progress, -1):
                 self.apply(changes, rows)
                 changes.set_mark(progress, batch_id)
 

@@ -1,16 +1,17 @@
-"""Summary tables kept current by streaming aggregation. There is no watermark: no booking is too late to count."""
+"""Summary tables kept current by streaming aggregation. There is no watermark: no booking is too late to count.
+
+A batch writes the groups that its rows have changed, and no others.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values, money_total, trades
-from ledgerlake.operators.joins import upserted
-from ledgerlake.schema import Table
 from ledgerlake.silver.dimensions import TRACKED_COLUMNS, latest_sighting
 from ledgerlake.streaming.runner import StreamJob
-from ledgerlake.warehouse.store import Transaction
+from ledgerlake.warehouse.revisions import RevisedTable
 
-INSTRUMENT_SPANS = Table(
+INSTRUMENT_SPANS = RevisedTable(
     "silver.instrument_spans",
     {
         "isin": "string",
@@ -20,16 +21,18 @@ INSTRUMENT_SPANS = Table(
         "last_date": "date",
         "row_count": "bigint",
     },
+    keys=("isin",),
 )
 
 _WEEK = {"account": "string", "transaction_currency": "string", "week_start": "date"}
 
-WEEKLY_TOTALS = Table(
+WEEKLY_TOTALS = RevisedTable(
     "gold.weekly_results",
     _WEEK
     | {"trade_count": "bigint", "win_count": "bigint"}
     | dict.fromkeys(("turnover", "result_total", "fee_total"), "decimal(20,2)")
     | {"last_loaded_at": "timestamp_ntz"},
+    keys=tuple(_WEEK),
 )
 
 
@@ -42,10 +45,6 @@ def _instrument_spans(staging: DataFrame) -> DataFrame:
     )
 
 
-def _merge_instruments(changes: Transaction, updates: DataFrame) -> None:
-    changes.replace(INSTRUMENT_SPANS, upserted(changes.read(INSTRUMENT_SPANS), updates, ["isin"]))
-
-
 def _weekly_totals(staging: DataFrame) -> DataFrame:
     monday = F.date_sub("transaction_date", F.weekday("transaction_date"))
     return trades(staging, "transaction_date").groupBy(
@@ -60,15 +59,8 @@ def _weekly_totals(staging: DataFrame) -> DataFrame:
     )
 
 
-def _merge_weeks(changes: Transaction, updates: DataFrame) -> None:
-    """Only the quarters with a revised week are rewritten."""
-    quarter = F.trunc("week_start", "quarter").cast("string")
-    stored = changes.read_parts(WEEKLY_TOTALS, [row[0] for row in updates.select(quarter).distinct().collect()])
-    changes.replace_partitions(WEEKLY_TOTALS, upserted(stored, updates, list(_WEEK)), quarter)
-
-
 # Each instrument's latest name and currency and its span of dates. An old booking that arrives late renames nothing.
-INSTRUMENT_UPSERT = StreamJob("instrument_upsert", _instrument_spans, _merge_instruments)
+INSTRUMENT_UPSERT = StreamJob("instrument_upsert", _instrument_spans, INSTRUMENT_SPANS.revise)
 
 # Result, turnover and fees per account and week. A late trade revises its week.
-WEEKLY_RESULTS = StreamJob("weekly_results", _weekly_totals, _merge_weeks)
+WEEKLY_RESULTS = StreamJob("weekly_results", _weekly_totals, WEEKLY_TOTALS.revise)

@@ -1,14 +1,20 @@
-"""A warehouse's names in the Spark catalog, for SQL users and dashboard tools."""
+"""A warehouse's names in the Spark catalog, for SQL users and dashboard tools.
+
+A catalog changes one name at a time. So the silver tables that have to change together are fixed views of one view,
+``silver.published``, which holds the rows of them all, and a load replaces only that. Spark prunes it to the table
+that a query asks for.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.schema import Table
+from ledgerlake.schema import SILVER_TABLES, Table
 
 LAYERS = ("bronze", "silver", "gold", "ops")
+PUBLISHED_SILVER = "silver.published"
 
 _COMMENT = "Layer of the warehouse at "
 
@@ -18,13 +24,14 @@ def _literal(text: str) -> str:
     return f"'{escaped}'"
 
 
-def _select(table: Table, paths: Iterable[str]) -> str:
-    siblings = defaultdict(list)
+def select_from_folders(table: Table, paths: Iterable[str]) -> str:
+    """SQL for the table's rows in ``paths``. The files are listed anew whenever a view with this text is read."""
+    below_home = defaultdict(list)
     for path in paths:
-        parent, _, name = path.rpartition("/")
-        siblings[parent].append(name)
+        root, home, rest = path.rpartition(f"/{table.folder}/" if f"/{table.folder}/" in path else "/")
+        below_home[root + home].append(rest)
     columns = ", ".join(f"`{column}`" for column in table.columns)
-    patterns = [f"{parent}/{{{','.join(names)}}}" for parent, names in siblings.items()]
+    patterns = [f"{home}{{{','.join(rests)}}}" for home, rests in below_home.items()]
     return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in patterns) or table.select_nothing
 
 
@@ -40,6 +47,11 @@ class Catalog:
         """What the catalog calls ``layer`` or ``layer.table``."""
         return f"{self.prefix}{name}"
 
+    def views(self, layer: str) -> set[str]:
+        """The layer's views, as ``layer.view``."""
+        listed = self.spark.sql(f"SHOW VIEWS IN {self.name(layer)}").collect()
+        return {f"{layer}.{view.viewName}" for view in listed if not view.isTemporary}
+
     def owner(self) -> str | None:
         """The root of the warehouse that has these namespaces; None if they are absent. Those made by hand are ours."""
         if not self.spark.catalog.databaseExists(self.name("silver")):
@@ -48,17 +60,40 @@ class Catalog:
         return comment.removeprefix(_COMMENT) if comment.startswith(_COMMENT) else self.root
 
     def create_namespaces(self) -> None:
+        """Create the layers, and in a new catalog the fixed silver names, which show no rows yet."""
         if (owner := self.owner()) not in (None, self.root):
             raise ValueError(f"The namespace {self.name('silver')} serves {owner}; choose another catalog prefix")
         for layer in LAYERS:
             # Apart from the data, since dropping a namespace removes its location.
             comment, location = _literal(_COMMENT + self.root), _literal(f"{self.root}/namespaces/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} COMMENT {comment} LOCATION {location}")
-
-    def register(self, table: Table, paths: Iterable[str]) -> None:
-        """Point the table's name at its folders. Tables outside the layers are the jobs' own and stay unnamed."""
-        if table.name.partition(".")[0] in LAYERS:
-            self.create_view(table.name, _select(table, paths))
+        if not {table.name for table in SILVER_TABLES} | {PUBLISHED_SILVER} <= self.views("silver"):
+            self._switch_silver(lambda _: [])
+            for table in SILVER_TABLES:
+                rows = f"FROM {self.name(PUBLISHED_SILVER)} WHERE table_name = '{table.short_name}'"
+                self.create_view(table.name, f"SELECT {', '.join(table.columns)} {rows}")
+
+    def register(self, tables: Iterable[Table], paths: Callable[[Table], Iterable[str]]) -> None:
+        """Point the tables' names at their folders. Tables outside the layers are the jobs' own and stay unnamed."""
+        together = {table.name for table in SILVER_TABLES}
+        named = {table.name: table for table in tables if table.name.partition(".")[0] in LAYERS}
+        if named.keys() & together:
+            self._switch_silver(paths)
+        for name in sorted(named.keys() - together):
+            self.create_view(name, select_from_folders(named[name], paths(named[name])))
 
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS\n{query}")
+
+    def _switch_silver(self, paths: Callable[[Table], Iterable[str]]) -> None:
+        all_types = {column: kind for table in SILVER_TABLES for column, kind in table.types.items()}
+
+        def rows_of(table: Table) -> str:
+            columns = ", ".join(
+                column if column in table.types else f"CAST(NULL AS {kind}) AS {column}"
+                for column, kind in all_types.items()
+            )
+            source = select_from_folders(table, paths(table))
+            return f"SELECT '{table.short_name}' AS table_name, {columns} FROM ({source})"
+
+        self.create_view(PUBLISHED_SILVER, "\nUNION ALL\n".join(map(rows_of, SILVER_TABLES)))

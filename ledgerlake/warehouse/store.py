@@ -7,11 +7,13 @@ wrote is never listed. Nothing published is overwritten or deleted, so running r
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ log = logging.getLogger(__name__)
 
 _CATALOG_PREFIX = "catalog.prefix"
 
+RowChange = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load changed the same table first. Nothing was published, and the load can be run again."""
@@ -40,6 +44,18 @@ def _part_totals(table: Table) -> dict[str, Column]:
     return {"rows": F.count("*")} | {column: F.max(column) for column in table.ids}
 
 
+def _literally(path: str) -> str:
+    """Spark takes paths as patterns."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
+
+def _only_files(path: str, files: Collection[str]) -> str:
+    """A path pattern for some of the ``files`` that the folder or pattern ``path`` holds."""
+    folder = re.sub(r"/(year=\*|\{.*\})$", "", path)
+    names = sorted(file.partition(f"{urlsplit(folder).path}/")[2] for file in files)
+    return folder + "/{" + ",".join(map(_literally, names)) + "}"
+
+
 class Version:
     """All tables as one manifest lists them, with the marks in which the jobs record their progress."""
 
@@ -51,7 +67,10 @@ class Version:
 
     @property
     def tables(self) -> list[Table]:
-        return [Table(name, entry["types"], tuple(entry["ids"])) for name, entry in self._tables.items()]
+        return [
+            Table(name, entry["types"], tuple(entry["ids"]), entry.get("dated_by"))
+            for name, entry in self._tables.items()
+        ]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -87,9 +106,8 @@ class Version:
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def added_since(self, earlier: "Version", table: Table) -> DataFrame:
-        """The rows written to the table after ``earlier``, without reading the others."""
-        known = set(earlier.parts(table).values())
-        return self.read_parts(table, [key for key, path in self.parts(table).items() if path not in known])
+        """The rows appended to the table after ``earlier``, without reading the others."""
+        return self.read_parts(table, self.parts(table).keys() - earlier.parts(table))
 
     def mark(self, name: str, default=None):
         return self._marks.get(name, default)
@@ -127,8 +145,11 @@ class Transaction(Version):
         """Add ``rows`` by column name, creating the table if need be, and return their number."""
         folder = self._new_folder(table)
         watched, totals = observed(self._conform(table, rows), **_part_totals(table))
-        watched.write.parquet(folder)
-        self._add_part(table, folder, written := totals.get)
+        if table.dated_by:
+            watched.withColumn("year", F.year(table.dated_by)).write.partitionBy("year").parquet(folder)
+        else:
+            watched.write.parquet(folder)
+        self._add_part(table, f"{folder}/year=*" if table.dated_by else folder, written := totals.get)
         log.info("Wrote %d rows for %s", written["rows"], table.name)
         return written["rows"]
 
@@ -149,30 +170,42 @@ class Transaction(Version):
         written = {name.removeprefix("part="): {"path": f"{folder}/{name}"} for name in names}
         self._set_parts(table, self._parts(table) | written)
 
-    def rewrite(self, table: Table, keys: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put ``change`` of the rows of some folders in their place."""
-        if keys:
-            rows = change(self.read_parts(table, keys))
-            self._set_parts(table, {key: part for key, part in self._parts(table).items() if key not in keys})
-            self.append(table, rows)
-
-    def parts_with(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """The keys of the folders from which the filter ``pick`` lets any row through."""
-        labelled = [self.read_parts(table, [key]).withColumn("part", F.lit(key)) for key in self._parts(table)]
-        if not labelled:
-            return set()
-        return {row.part for row in pick(reduce(DataFrame.union, labelled)).select("part").distinct().collect()}
+    def drop_parts(self, table: Table, keys: Collection[str]) -> None:
+        """Take some folders out of the table. Their files stay where they are."""
+        self._set_parts(table, {key: part for key, part in self._parts(table).items() if key not in keys})
+
+    def rewrite(self, table: Table, pick: RowChange, change: RowChange) -> None:
+        """Put ``change`` of their rows in place of the files from which the filter ``pick`` lets any row through."""
+        if not self._parts(table):
+            return
+        located = self.read(table).withColumn("file", F.col("_metadata.file_path"))
+        affected = [row.file for row in pick(located).select("file").distinct().collect()]
+        if not affected:
+            return
+        replaced = {unquote(urlsplit(file).path) for file in affected}
+        for key, part in self._parts(table).items():
+            files = {unquote(urlsplit(file).path) for file in self.read_parts(table, [key]).inputFiles()}
+            if files <= replaced:
+                self.drop_parts(table, [key])
+            elif files & replaced:
+                rest = {column: part[column] for column in table.ids}
+                rest["path"] = _only_files(part["path"], files - replaced)
+                self._set_parts(table, self._parts(table) | {key: rest})
+        rows = self.spark.read.schema(table.ddl).parquet(*(_literally(unquote(file)) for file in affected))
+        self.append(table, change(rows))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Remove the rows that match ``keys`` on all its columns, rewriting only the folders that hold any."""
-        affected = self.parts_with(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
-        self.rewrite(table, affected, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+        """Remove the rows that match ``keys`` on all its columns, rewriting only the files that hold any."""
+        on = keys.columns
+        self.rewrite(table, lambda rows: rows.join(keys, on, "semi"), lambda rows: rows.join(keys, on, "anti"))
 
     def compact(self, table: Table, small_rows: int) -> None:
         """Merge the appended folders of fewer than ``small_rows`` rows into one, with files of an even size."""
         small = [key for key, part in self._parts(table).items() if part.get("rows", small_rows) < small_rows]
         if len(small) > 1:
-            self.rewrite(table, small, lambda rows: rows.hint("rebalance"))
+            rows = self.read_parts(table, small)
+            self.drop_parts(table, small)
+            self.append(table, rows.hint("rebalance"))
 
     def set_mark(self, name: str, value) -> None:
         self._marks[name] = value
@@ -196,7 +229,8 @@ class Transaction(Version):
     def _set_parts(self, table: Table, parts: dict[str, dict]) -> None:
         noted = [totals for totals in (self._highest(table), *parts.values()) if totals]
         highest = {column: max(totals[column] for totals in noted) for column in table.ids if noted}
-        self._tables[table.name] = {"types": table.types, "ids": list(table.ids), "highest": highest, "parts": parts}
+        declared = {"types": table.types, "ids": list(table.ids), "dated_by": table.dated_by}
+        self._tables[table.name] = declared | {"highest": highest, "parts": parts}
 
     def _add_part(self, table: Table, path: str, totals: dict) -> None:
         added = {uuid.uuid4().hex: {"path": path} | totals} if totals["rows"] else {}
@@ -287,10 +321,8 @@ class Warehouse:
         return f"{self.manifests}/{number:012d}.json"
 
     def _register(self, tables: list[Table]) -> None:
-        """Dimensions go first, so that a reader who comes in between never meets a fact without its dimension row."""
         version = self.latest()
-        for table in sorted(tables, key=lambda table: not table.short_name.startswith("dim_")):
-            self.catalog.register(table, version.parts(table).values())
+        self.catalog.register(tables, lambda table: version.parts(table).values())
 
     def _publish(self, changes: Transaction) -> None:
         while manifest := changes.manifest_over(latest := self.latest()):

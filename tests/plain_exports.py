@@ -20,6 +20,7 @@ class PlainFile:
     header: list[str] = field(default_factory=list)
     lines: list[list[str]] = field(default_factory=list)
     arrived_at: datetime | None = None
+    error_line: int | None = None
 
     @property
     def is_readable(self) -> bool:
@@ -42,18 +43,22 @@ def read_file(name: str, content: bytes) -> PlainFile:
     if not name.endswith(".csv"):
         return PlainFile(name, "not_csv")
     try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return PlainFile(name, "bad_encoding")
+        text = content.decode().removeprefix("\ufeff")
+    except UnicodeDecodeError as error:
+        return PlainFile(name, "bad_encoding", error_line=content.count(b"\n", 0, error.start) + 1)
     # An unclosed quote swallows the line that is added at the end.
-    *lines, last = [line for line in csv.reader(io.StringIO(f"{text}\n{_END}", newline=""), delimiter=";") if line]
+    source, parsed, start = io.StringIO(f"{text}\n{_END}", newline=""), {}, 0
+    for line in csv.reader(source, delimiter=";"):
+        parsed |= {start: line} if line else {}
+        start = source.tell()
+    *lines, last = parsed.values()
     if last != [_END]:
-        return PlainFile(name, "open_quote")
+        return PlainFile(name, "open_quote", error_line=text.count("\n", 0, max(parsed)) + 1)
     if not lines:
         return PlainFile(name, "empty")
     header, *records = lines
-    if any(any(record[len(header) :]) for record in records):
-        return PlainFile(name, "long_record")
+    if too_long := [start for start, record in parsed.items() if any(record[len(header) :])]:
+        return PlainFile(name, "long_record", error_line=text.count("\n", 0, too_long[0]) + 1)
     return PlainFile(name, "ok" if records else "header_only", header, records)
 
 

@@ -56,13 +56,14 @@ def test_from_exports_to_reports(landing, root, result_of, capsys):
     assert len(result_of("query", "gold_trade_details", root)) == 2
     for command in (["refresh-summary"], ["build-calendar"], ["stream", "position_changes"]):
         main([*command, root])
+    main(["stream", "weekly_results", root])
 
     (landing / "1.csv").write_bytes(export(RECORD))
     assert [row["rows_removed"] for row in result_of("correct", str(landing), root)] == [2]
     for command in (["load-silver"], ["refresh-summary"], ["link-facts"], ["query", "gold_trade_details"], ["compact"]):
         main([*command, root])
     sizes = {
-        "gold.trade_details": 1,
+        "gold.weekly_results": 2,
         "gold.account_months": 1,
         "gold.result_by_instrument": 1,
         "gold.position_changes": 2,
@@ -71,6 +72,13 @@ def test_from_exports_to_reports(landing, root, result_of, capsys):
     statement = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS size FROM {name}" for name in sizes)
     assert {row["name"]: row["size"] for row in result_of("sql", root, statement)} == sizes
 
+    for command in (["extend-calendar", root], ["reclassify", root], ["archive", root, "2999-01-01"]):
+        main(command)
+    main(["publish", root])
+    assert [len(pq.read_table(f"{root}/dashboard/{name}")) for name in ("gold_trade_details", "fact_trades")] == [1, 1]
+    (landing / "2.csv").write_bytes(b"")
+    assert [row["file_name"] for row in result_of("new-files", str(landing), root)] == ["2.csv"]
+
 
 def test_snapshot_is_taken_over_once(awkward, root, result_of):
     main(["init", root, "--snapshot", awkward, "--catalog-prefix", "second_"])

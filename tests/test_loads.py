@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from ledgerlake.gold.reports import VIEWS, read_gold_view
 from ledgerlake.plans import queries, silver
+from ledgerlake.plans.archive import archive_files
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze
+from ledgerlake.plans.calendar import extend_dim_date
 from ledgerlake.plans.corrections import replace_corrected_files
 from ledgerlake.plans.monthly_summary import ACCOUNT_MONTHS, refresh_account_months
 from ledgerlake.plans.replay import restore, take_over
-from ledgerlake.plans.run import run
+from ledgerlake.plans.run import create_warehouse, load_new_exports, run
 from ledgerlake.schema import (
     BRONZE,
+    BRONZE_ARCHIVE,
+    DIM_DATE,
     DIM_INSTRUMENT,
     FACT_CASH,
     FACT_TRADES,
@@ -30,8 +34,9 @@ from ledgerlake.silver.staging import ConstraintError, check_new_rows
 from ledgerlake.sources import database
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.specification import specification_sql
+from ledgerlake.warehouse.catalog import Catalog
 from tests.awkward import RECORD, SALE
-from tests.plain_exports import new_files, read_files, records_of
+from tests.plain_exports import new_files, read_file, read_files, records_of
 from tests.support import assert_same_rows, export, frame, read_rows, rows_of, run_sql, staged, write_snapshot
 
 # Made-up records. The second has an impossible date and a fractional quantity on purpose.
@@ -143,7 +148,7 @@ def test_life_of_a_warehouse(spark, warehouse, landing):
     assert run(warehouse, str(landing)).rows_loaded == 3
     assert spark.table(warehouse.catalog.name(STAGING.name)).dtypes == list(STAGING.types.items())
     assert column(warehouse, REJECTS, "reason") == ["bad_date", "not_whole"]
-    assert column(warehouse, FILE_LOG, "status") == ["bad_encoding", "ok"]
+    assert column(warehouse, FILE_LOG, "status") == ["bad_encoding", "loaded"]
 
     before = warehouse.latest()
     assert run(warehouse, str(landing)).status == "skipped"
@@ -156,13 +161,14 @@ def test_life_of_a_warehouse(spark, warehouse, landing):
     assert column(warehouse, DIM_INSTRUMENT, "instrument_name") == ["BULL OLJA X5 NRV", "Ny Aktie"]
     assert len(column(warehouse, REJECTS, "reason")) == 2
     assert read_gold_view(warehouse, "result_by_direction_issuer_month").agg(F.sum("trade_count")).first()[0] == 3
-    silver.load_dim_date(warehouse)
+    assert warehouse.read(DIM_DATE).count() == 365 + 366
     assert all(not read_gold_view(warehouse, view).isEmpty() for view in VIEWS)
 
     (landing / "1.csv").write_bytes(export(DEPOSIT.replace("1 000", "2 000")))
     (landing / "2.csv").write_bytes(export())
     replace_corrected_files(warehouse, str(landing))
-    assert run(warehouse, str(landing)).silver_ran
+    catching_up = run(warehouse, str(landing))
+    assert (catching_up.silver_ran, catching_up.status) == (True, "skipped")
     assert column(warehouse, FACT_CASH, "amount") == [Decimal(2000)]
     assert column(warehouse, FACT_TRADES, "side") == ["buy", "sell"]
     assert column(warehouse, DIM_INSTRUMENT, "instrument_name") == ["Ny Aktie", "Old X5 NRV"]
@@ -178,6 +184,8 @@ def test_column_that_no_new_file_has_fails_the_run(warehouse, landing):
     (logged,) = rows_of(warehouse.read(RUN_LOG))
     assert (logged["status"], logged["new_files"], logged["silver_ran"]) == ("failed", 1, False)
     assert "Resultat" in logged["error"]
+    (held,) = rows_of(warehouse.read(FILE_LOG))
+    assert (held["status"], held["rows_loaded"], held["missing_columns"]) == ("held_back", 0, "Resultat")
 
     (landing / "2.csv").write_bytes(export())
     assert load_bronze(warehouse, str(landing)).records == 1
@@ -210,9 +218,19 @@ def test_silver_loaded_bit_by_bit_equals_silver_loaded_at_once(spark, awkward):
             changes.append(BRONZE, snapshot.bronze.where(arrived))
         silver.load_silver(bit_by_bit)
     for table in (*SILVER_TABLES, REJECTS):
-        # New instruments are numbered in the order in which they turn up.
-        whole, stepwise = (warehouse.read(table).drop("instrument_id") for warehouse in (at_once, bit_by_bit))
+        # New instruments and rows are numbered in the order in which they turn up.
+        numbers = ("instrument_id", "stg_transaction_id")
+        whole, stepwise = (warehouse.read(table).drop(*numbers) for warehouse in (at_once, bit_by_bit))
         assert_same_rows(stepwise, rows_of(whole))
+    assert column(at_once, STAGING, "stg_transaction_id") == column(bit_by_bit, STAGING, "stg_transaction_id")
+
+
+def test_staged_rows_match_their_statement_and_are_numbered_without_gaps(spark, snapshot):
+    result = rows_of(queries.stage_bronze_rows(spark, snapshot))
+    expected = run_sql(snapshot, specification_sql("stage_bronze_rows"))
+    given, due = (sorted(row.pop("stg_transaction_id") for row in rows) for rows in (result, expected))
+    assert given == due != []
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -234,7 +252,7 @@ def test_refresh_rewrites_only_the_months_with_new_rows(spark, warehouse):
     rows = staged(
         {"transaction_date": "2024-01-10", "isin": "X", "amount": 1},
         {"transaction_date": "2024-02-10", "isin": "X", "amount": 2},
-        {"transaction_date": "2024-01-20", "isin": "X", "amount": 4, "loaded_at": datetime(2025, 6, 1)},
+        {"transaction_date": "2024-01-20", "isin": "X", "amount": 4, "loaded_at": datetime(2024, 6, 1)},
     )
     refresh_account_months(warehouse, frame(spark, STAGING.types, rows[:2]))
     first = warehouse.latest()
@@ -249,6 +267,121 @@ def test_refresh_rewrites_only_the_months_with_new_rows(spark, warehouse):
     assert warehouse.latest().number == second.number
 
 
+def test_correction_redoes_only_its_own_months_and_instruments(warehouse, landing):
+    may = SALE.replace("2024-04", "2024-05")
+    (landing / "1.csv").write_bytes(export(RECORD, may))
+    (landing / "2.csv").write_bytes(export(SALE, may.replace("Ny Aktie", "Fel namn")))
+    run(warehouse, str(landing))
+    refresh_account_months(warehouse, warehouse.read(STAGING))
+    before = warehouse.latest()
+
+    corrected = landing / "corrected"
+    corrected.mkdir()
+    (corrected / "2.csv").write_bytes(export(DEPOSIT))
+    replace_corrected_files(warehouse, str(corrected))
+    assert warehouse.latest().mark(silver.LOADED_THROUGH) == before.mark(silver.LOADED_THROUGH)
+    silver.load_silver(warehouse)
+    refresh_account_months(warehouse, warehouse.read(STAGING))
+    assert warehouse.latest().parts(ACCOUNT_MONTHS)["2024-03-01"] == before.parts(ACCOUNT_MONTHS)["2024-03-01"]
+    assert column(warehouse, ACCOUNT_MONTHS, "amount_total") == [-16, 24, 1000]
+    assert column(warehouse, ACCOUNT_MONTHS, "instrument_count") == [0, 1, 1]
+    assert column(warehouse, DIM_INSTRUMENT, "instrument_name") == ["BULL OLJA X5 NRV", "Ny Aktie"]
+
+
+def test_sql_readers_see_all_of_silver_change_at_once(spark, warehouse, landing, monkeypatch):
+    (landing / "1.csv").write_bytes(export(RECORD, DEPOSIT))
+    run(warehouse, str(landing))
+    create_view, seen = Catalog.create_view, set()
+
+    def create_and_read(catalog, name, query):
+        create_view(catalog, name, query)
+        seen.add(tuple(spark.table(catalog.name(table.name)).count() for table in SILVER_TABLES))
+
+    monkeypatch.setattr(Catalog, "create_view", create_and_read)
+    (landing / "2.csv").write_bytes(export(SALE, DEPOSIT))
+    load_new_exports(warehouse, str(landing))
+    assert seen == {(2, 1, 1, 1), (4, 2, 2, 2)}
+
+
+def test_later_loads_do_not_open_the_bronze_history(spark, warehouse, landing, tmp_path):
+    history = write_snapshot(tmp_path, bronze_transactions=as_bronze([{"source_file": "old.csv"}], 0))
+    take_over(warehouse, Snapshot(spark, history), BRONZE)
+    (landing / "old.csv").write_bytes(export(RECORD))
+    assert load_bronze(warehouse, str(landing)).files == 0
+    (tmp_path / "bronze_transactions.parquet").unlink()
+    assert load_bronze(warehouse, str(landing)).files == 0
+    (landing / "new.csv").write_bytes(export(RECORD))
+    assert load_bronze(warehouse, str(landing)).records == 1
+
+
+def test_facts_lie_by_year_and_the_calendar_view_needs_no_dimension(spark, warehouse, landing):
+    (landing / "1.csv").write_bytes(export(RECORD, RECORD.replace("2024", "2022"), RECORD.removeprefix("2024-03-01")))
+    create_warehouse(warehouse)
+    load_new_exports(warehouse, str(landing))
+    years = sorted(path.split("/")[-2] for path in warehouse.read(FACT_TRADES).inputFiles())
+    assert years == ["year=2022", "year=2024", "year=__HIVE_DEFAULT_PARTITION__"]
+    assert warehouse.read(DIM_DATE).isEmpty()
+    assert read_gold_view(warehouse, "trading_calendar").agg(F.sum("trade_count")).first()[0] == 2
+
+    assert extend_dim_date(warehouse) == 2
+    extended = warehouse.latest()
+    assert (extend_dim_date(warehouse), warehouse.latest().number) == (0, extended.number)
+    assert extended.row_count(DIM_DATE) == 365 + 365 + 366
+
+
+def test_failed_exports_are_logged_with_their_line_and_loaded_once_repaired(spark, snapshot):
+    contents = {row["file_name"]: row["content"] for row in read_rows(snapshot, "export_files")}
+    waiting, expected = new_files(snapshot), []
+    for run_no in (1, 2, 3):
+        if run_no == 3:
+            waiting = [
+                read_file(file.name, contents[file.name].decode("latin-1").encode())
+                if file.status == "bad_encoding"
+                else file
+                for file in waiting
+            ]
+        seen = [file for file in waiting if run_no > 1 or "Resultat" not in file.header]
+        headers = [file.header for file in seen if file.is_readable]
+        passes = not headers or all(any(name in header for header in headers) for name in HEADERS)
+        for file in seen:
+            status = file.status.replace("ok", "loaded" if passes else "held_back")
+            counts = {"rows_loaded": len(file.lines) * passes, "error_line": file.error_line}
+            outcome = {"status": status, "has_error": not file.is_readable} | counts
+            expected.append({"run_no": run_no, "file_name": file.name} | outcome)
+        waiting = [file for file in waiting if not (passes and file.lines and file in seen)]
+    log = queries.retry_failed_exports(spark, snapshot)
+    assert_same_rows(log.withColumn("has_error", F.col("error_text").isNotNull()).drop("error_text"), expected)
+
+
+def test_archived_files_leave_bronze_and_are_not_loaded_again(spark, snapshot):
+    staged_ids, files = {row["bronze_raw_id"] for row in read_rows(snapshot, "stg_transactions")}, defaultdict(list)
+    for row in read_rows(snapshot, "bronze_transactions") + records_of(new_files(snapshot)):
+        files[row["source_file"]].append(row)
+
+    def outcome(name: str | None, rows: list[dict]) -> dict:
+        if "raw_id" not in rows[0]:
+            status = "loaded"
+        elif any(row["raw_id"] not in staged_ids for row in rows):
+            status = "pending"
+        else:
+            is_old = name is not None and max(row["loaded_at"] for row in rows) < datetime(2026, 1, 15)
+            status = "archived" if is_old else "kept"
+        archived, isins = len(rows) * (status == "archived"), {row["isin"] for row in rows} - {None}
+        counts = {"bronze_rows": len(rows) - archived, "archived_rows": archived, "isin_count": len(isins)}
+        return {"source_file": name, "status": status} | counts
+
+    assert_same_rows(queries.archive_bronze_files(spark, snapshot), [outcome(*file) for file in files.items()])
+
+
+def test_an_emptied_bronze_keeps_its_names_and_ids(warehouse, landing):
+    (landing / "1.csv").write_bytes(export(RECORD, SALE))
+    load_new_exports(warehouse, str(landing))
+    assert [archive_files(warehouse, "2999-01-01") for _ in range(2)] == [2, 0]
+    (landing / "2.csv").write_bytes(export(DEPOSIT))
+    assert load_bronze(warehouse.reopen(), str(landing)).files == 1
+    assert (column(warehouse, BRONZE_ARCHIVE, "raw_id"), column(warehouse, BRONZE, "raw_id")) == ([1, 2], [3])
+
+
 def test_database_holds_each_row_once_and_unchanged(spark, awkward):
     bronze, target = Snapshot(spark, awkward).bronze, database.Database.embedded(spark)
     named = [row for row in read_rows(awkward, "bronze_transactions") if row["source_file"] is not None]

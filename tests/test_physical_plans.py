@@ -5,13 +5,15 @@ import re
 import pytest
 
 from ledgerlake.gold.reports import VIEWS
+from ledgerlake.plans.replay import restore
 from ledgerlake.queries import QUERIES
+from ledgerlake.schema import DIM_INSTRUMENT, STAGING
 from ledgerlake.sources.exports import ExportScan, archived_files
 from ledgerlake.sources.snapshot import Snapshot
 from tests.support import plan_of
 
 
-@pytest.mark.parametrize("view", VIEWS)
+@pytest.mark.parametrize("view", [view for view in VIEWS if f"gold_{view}" in QUERIES])
 def test_view_prunes_and_filters_its_scans_of_staging(spark, sample, view):
     """Only the calendar reads bookings of every type, and it reads nothing but their dates."""
     plan = plan_of(QUERIES[f"gold_{view}"](spark, sample))
@@ -28,7 +30,16 @@ def test_view_that_needs_no_instrument_joins_nothing(spark, sample):
 
 def test_records_get_their_ids_without_being_shuffled(spark, sample):
     scan = ExportScan(archived_files(Snapshot(spark, sample).export_files))
-    assert "partitioning(" not in plan_of(scan.numbered_records("raw_id", after=0))
+    _, *nodes = plan_of(scan.numbered_records("raw_id", after=0)).split("\n\n")
+    carrying_records = [node for node in nodes if "belopp" in node]
+    assert carrying_records and not any("Exchange" in node for node in carrying_records)
+
+
+def test_a_silver_name_scans_only_its_own_table(spark, sample):
+    warehouse = restore(Snapshot(spark, sample), STAGING, DIM_INSTRUMENT)
+    warehouse.register()
+    plan = plan_of(spark.table(warehouse.catalog.name(DIM_INSTRUMENT.name)).where("isin = 'X'"))
+    assert "EqualTo(isin,X)" in plan and "Union" not in plan
 
 
 def test_best_instruments_are_cut_to_three_before_their_shuffle(spark, sample):

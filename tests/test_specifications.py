@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 STATED = sorted(specified_names() & set(QUERIES))
 
 # The awkward snapshot has a rule for every name, which leaves none to suggest; see test_instruments for this one.
-STATED_ON_BOTH_SNAPSHOTS = [name for name in STATED if name != "suggest_naming_rules"]
+# Staged rows may be numbered in any order; see test_loads for that one.
+STATED_ON_BOTH_SNAPSHOTS = [name for name in STATED if name not in ("suggest_naming_rules", "stage_bronze_rows")]
 
 
 @pytest.mark.parametrize("name", STATED_ON_BOTH_SNAPSHOTS)
@@ -29,4 +30,4 @@ def test_query_copes_with_empty_tables(spark, empty, name):
     if name in STATED:
         assert_same_rows(rows, run_sql(empty, specification_sql(name)))
     else:
-        assert len(rows) == (3 if name == "gated_runs_log" else 0)
+        assert len(rows) == {"gated_runs_log": 3, "publish_dashboard_tables": 18}.get(name, 0)

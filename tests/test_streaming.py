@@ -1,23 +1,26 @@
 """Where batches end, and whether one is delivered twice, makes no difference."""
 
+import time
+from dataclasses import replace
+from datetime import datetime
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.plans.replay import restore
-from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, FILE_LOG, REJECTS, STAGING
+from ledgerlake.schema import BRONZE, BUY, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, FILE_LOG, REJECTS, STAGING
 from ledgerlake.scratch import materialize
+from ledgerlake.sources.landing import list_files
 from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.specification import specification_sql
 from ledgerlake.streaming import ingest, monitors, positions, queries, reexports, runner, summaries
-from ledgerlake.streaming.landing_source import watch_landing
 from ledgerlake.streaming.replay import replay_rows
-from ledgerlake.streaming.table_source import follow_table
+from ledgerlake.streaming.sources import TableFeed, watch_landing
 from ledgerlake.warehouse.upkeep import compact
 from tests.awkward import RECORD
 from tests.plain_exports import new_files, records_of
-from tests.support import arrow_table, assert_same_rows, export, frame, read_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, export, frame, read_rows, rows_of, run_sql, staged
 
 ORDERED_JOBS = {
     "stream_position_changes": (positions.POSITION_CHANGES, STAGING, positions.POSITION_EVENTS),
@@ -80,9 +83,8 @@ def test_crash_between_publishing_and_checkpointing_counts_nothing_twice(spark,
     monkeypatch.setattr(runner.StreamJob, "start", start_until_it_holds)
     replay_rows(warehouse, summaries.INSTRUMENT_UPSERT, Snapshot(spark, awkward).staging)
     assert crashed
-    assert_same_rows(
-        warehouse.read(summaries.INSTRUMENT_SPANS), run_sql(awkward, specification_sql("stream_instrument_upsert"))
-    )
+    expected = run_sql(awkward, specification_sql("stream_instrument_upsert"))
+    assert_same_rows(summaries.INSTRUMENT_SPANS.current(warehouse.latest()), expected)
 
 
 def test_watched_folder_gives_each_record_once(spark, snapshot):
@@ -93,35 +95,91 @@ def test_watched_folder_gives_each_record_once(spark, snapshot):
     assert_same_rows(queries.stream_exports_to_bronze(spark, snapshot), expected)
 
 
-def test_running_watcher_takes_files_as_they_come(spark, warehouse, landing):
-    query = ingest.exports_to_bronze(str(landing)).start(
-        warehouse, watch_landing(spark, str(landing)), interval="100 milliseconds"
-    )
+def deliver(landing, name: str, content: bytes) -> None:
+    (landing.parent / "draft").write_bytes(content)
+    (landing.parent / "draft").rename(landing / name)
+
+
+def wait_until(condition) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_running_watcher_takes_files_as_they_come_and_retries_changed_ones(spark, warehouse, landing):
+    job, batches = ingest.exports_to_bronze(str(landing)), []
+
+    def note_and_apply(changes, arrived):
+        batches.append([row.file_name for row in arrived.collect()])
+        job.apply(changes, arrived)
+
+    deliveries = [
+        ("_zero.csv", b""),
+        ("[1].csv", export("2024-01-01;A", headers=["Datum", "Konto"])),
+        ("_zero.csv", export(RECORD)),
+    ]
+    query = replace(job, apply=note_and_apply).start(warehouse, watch_landing(spark, str(landing)), "100 milliseconds")
     try:
-        for name, content in (
-            ("zero.csv", b""),
-            ("[1].csv", export("2024-01-01;A", headers=["Datum", "Konto"])),
-            ("b.csv", export(RECORD)),
-        ):
-            (landing / "draft").write_bytes(content)
-            (landing / "draft").rename(landing / name)
-            query.processAllAvailable()
+        for count, delivery in enumerate(deliveries, 1):
+            deliver(landing, *delivery)
+            wait_until(lambda count=count: warehouse.reopen().latest().row_count(FILE_LOG) == count)
     finally:
         query.stop()
+    assert [names for names in batches if names] == [[name] for name, _ in deliveries]
     assert sorted(row["konto"] for row in rows_of(warehouse.read(BRONZE))) == ["A", "ISK 1"]
-    assert sorted(row["status"] for row in rows_of(warehouse.read(FILE_LOG))) == ["empty", "ok", "ok"]
+    assert sorted(row["status"] for row in rows_of(warehouse.read(FILE_LOG))) == ["empty", "loaded", "loaded"]
+
+
+def test_file_that_could_not_be_opened_keeps_its_error_and_is_loaded_once(spark, warehouse, landing):
+    job = ingest.exports_to_bronze(str(landing))
+    deliver(landing, "a.csv", export(RECORD))
+    listing = materialize(list_files(spark, str(landing)))
+    (landing / "a.csv").rename(landing / "away")
+    job.commit_batch(warehouse, listing, 0)
+    (landing / "away").rename(landing / "a.csv")
+    job.commit_batch(warehouse, listing.limit(0), 1)
+    job.commit_batch(warehouse, listing, 1)
+    failed, loaded = rows_of(warehouse.read(FILE_LOG).orderBy("run_no"))
+    assert (failed["status"], loaded["status"], warehouse.read(BRONZE).count()) == ("io_error", "loaded", 1)
+    assert "No such file" in failed["error_text"]
 
 
 def test_followed_table_gives_each_published_row_once(spark, awkward, warehouse):
     rows = sorted(read_rows(awkward, "stg_transactions"), key=lambda row: row["stg_transaction_id"])
-    source = follow_table(warehouse, STAGING)
-    for start, end in pairwise([0, 0, 400, len(rows)]):
+    feed = TableFeed(warehouse, STAGING, "weekly")
+    for start, end in pairwise([0, 0, 400, 400, len(rows)]):
         with pytest.raises(RuntimeError), warehouse.transaction() as changes:
             changes.append(STAGING, frame(spark, STAGING.types, rows))
             raise RuntimeError("never published")
         with warehouse.transaction() as changes:
             changes.append(STAGING, frame(spark, STAGING.types, rows[start:end]))
         compact(warehouse)
-        summaries.WEEKLY_RESULTS.start(warehouse, source).awaitTermination()
+        forwarding = feed.forward_every("100 milliseconds")
+        wait_until(lambda query=forwarding: query.lastProgress)
+        forwarding.stop()
+        summaries.WEEKLY_RESULTS.start(warehouse, feed.stream()).awaitTermination()
     expected = run_sql(awkward, specification_sql("stream_weekly_results"))
-    assert_same_rows(warehouse.read(summaries.WEEKLY_TOTALS), expected)
+    with warehouse.transaction() as changes:
+        summaries.WEEKLY_TOTALS.drop_superseded(changes)
+    assert changes.row_count(summaries.WEEKLY_TOTALS.revisions) == len(expected)
+    assert_same_rows(summaries.WEEKLY_TOTALS.current(warehouse.latest()), expected)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (summaries.WEEKLY_RESULTS, summaries.WEEKLY_TOTALS),
+        (summaries.INSTRUMENT_UPSERT, summaries.INSTRUMENT_SPANS),
+        (monitors.LATE_BOOKINGS, monitors.PROGRESS),
+    ],
+)
+def test_one_late_row_writes_one_row(spark, warehouse, tmp_path, job, table):
+    trade = {"transaction_type": BUY, "transaction_date": "2024-01-10"}
+    history = [trade | {"account": str(number), "isin": str(number)} for number in range(20)]
+    rows = staged(*history, history[3] | {"loaded_at": datetime(2026, 1, 1)})
+    for number, batch in enumerate((rows[:-1], rows[-1:])):
+        pq.write_table(arrow_table(STAGING.types, batch), tmp_path / f"{number}.parquet")
+        job.start(warehouse, spark.readStream.schema(STAGING.ddl).parquet(str(tmp_path))).awaitTermination()
+    version = warehouse.latest()
+    assert (version.row_count(table.revisions), table.current(version).count()) == (21, 20)

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -81,6 +83,22 @@ def test_delete_rewrites_only_the_parts_that_hold_the_rows(spark, warehouse):
     assert untouched in warehouse.latest().parts(FIRST).values()
 
 
+def test_delete_leaves_the_other_files_of_a_folder_in_place(spark, warehouse, tmp_path):
+    table, folder = Table("silver.numbered", {"id": "bigint"}, ids=("id",)), tmp_path / "old 100% rows"
+    folder.mkdir()
+    for number, name in enumerate(["a 1", "b,[2]", "c", "d"]):
+        pq.write_table(pa.table({"id": [2 * number, 2 * number + 1]}), folder / f"{name}.parquet")
+    with warehouse.transaction() as changes:
+        changes.adopt(table, str(folder))
+        for deleted in (0, 4):
+            changes.delete(table, spark.range(deleted, deleted + 1))
+        assert ids(changes.read_parts(table, list(changes.parts(table))[1:])) == [1, 5]
+        changes.delete(table, spark.range(2, 3))
+    warehouse.register()
+    assert ids(warehouse.read(table)) == ids(spark.table(warehouse.catalog.name(table.name))) == [1, 3, 5, 6, 7]
+    assert warehouse.latest().row_count(table) == 5
+
+
 def test_intermediates_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert new_folder(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
     kept = materialize(spark.range(3))
