@@ -137,7 +137,9 @@ def _verified_links(members: DataFrame, texts: DataFrame, scheme: MinHash) -> Da
     probes_here = F.col("is_probe") & (F.col("probe_block") == own("probe_blocks"))
     tiled = placed.select(*_TILE, "node", "text", probes_here.alias("is_probe"))
     link = texts.select("node", F.col("node").alias("other")).schema
-    return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(partial(_link_tiles, scheme=scheme), link)
+    # In full order, so that a task that is run again picks the same links.
+    in_order = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+    return in_order.mapInArrow(partial(_link_tiles, scheme=scheme), link)
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:

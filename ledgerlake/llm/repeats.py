@@ -26,7 +26,7 @@ from ledgerlake.llm.documents import utf8
 from ledgerlake.llm.minimizers import cut_pieces
 from ledgerlake.llm.run_length_index import RunLengthIndex
 from ledgerlake.scratch import materialize
-from ledgerlake.session import shuffle_partitions
+from ledgerlake.session import settings, shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
 _DOCUMENT = ["rank", "variant"]
@@ -34,6 +34,8 @@ _PLACE = [*_DOCUMENT, "start"]
 _PLACE_TYPES = "rank long, variant int, start int"
 # Each lane has an alphabet of its own: a separator and the 256 bytes.
 _LANE_SYMBOLS = 257
+# Which anchors are salted depends on the order of the rows, and a task that is run again may get them in another.
+_REDO_CHANGED_SHUFFLES = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 
 
 def _document_columns() -> list[Column]:
@@ -173,7 +175,8 @@ def _marked_edges(docs: DataFrame, window: int, max_anchor_pieces: int) -> DataF
     listed = partial(_list_anchors, window=window, gram=grams[0])
     anchors = texts.mapInArrow(listed, f"{_PLACE_TYPES}, end int, anchor long, is_shared boolean")
     counted = anchors.withColumn("pieces", F.count("*").over(Window.partitionBy("anchor")))
-    shared = materialize(_edges(counted.where(F.col("is_shared") | (F.col("pieces") > 1)), "edges"))
+    with settings(docs.sparkSession, _REDO_CHANGED_SHUFFLES):
+        shared = materialize(_edges(counted.where(F.col("is_shared") | (F.col("pieces") > 1)), "edges"))
 
     regions = texts.join(shared.hint("shuffle_hash"), _DOCUMENT)
     pieces = reduce(DataFrame.unionByName, _uncrowded_pieces(regions, window, grams, max_anchor_pieces))
