@@ -6,7 +6,7 @@ calibration (Platt, "Probabilistic Outputs for Support Vector Machines", 1999).
 
 Texts are compressed in short chunks, because within a long one the text's own past soon outweighs any dictionary. A
 chunk that only repeats itself needs no dictionary, and its difference says nothing; so the calibration also sees how
-well the text compresses at all. It is fitted on texts that the dictionaries at hand were not built from.
+well the text compresses without one. It is fitted on texts that the dictionaries at hand were not built from.
 """
 
 import zlib
@@ -31,7 +31,8 @@ _FRAME_BYTES = 5
 # So many chunks from all over each text are offered to the dictionaries, lest long texts fill them.
 _TRAINING_CHUNKS = 16
 # Every text counts as this much longer, in neutral content, which keeps a few words from looking decisive.
-_NEUTRAL_BYTES = 64
+_NEUTRAL_BYTES = 256
+_NEUTRAL_RATIO = 0.6
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
 
 
 def _features(texts: list[bytes], dictionaries: Dictionaries) -> np.ndarray:
-    good, bad = _compressed_sizes(texts, dictionaries.good), _compressed_sizes(texts, dictionaries.bad)
+    good, bad, alone = (_compressed_sizes(texts, each) for each in (dictionaries.good, dictionaries.bad, b""))
     length = np.array([len(text) for text in texts]) + _NEUTRAL_BYTES
-    return np.column_stack([(bad - good) / length, np.log((np.maximum(good, bad) + _NEUTRAL_BYTES / 2) / length)])
+    return np.column_stack([(bad - good) / length, np.log((alone + _NEUTRAL_BYTES * _NEUTRAL_RATIO) / length)])
 
 
 def _unseen_features(texts: pa.Array, folds: pa.Array, without_fold: list[Dictionaries]) -> pa.Array:
@@ -119,7 +120,7 @@ def _calibration(features: np.ndarray, is_good: np.ndarray) -> tuple[float, ...]
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 8000, dictionary_bytes: int = 1 << 17, seed: int = 1
+    docs: DataFrame, labels: DataFrame, max_documents: int = 8000, dictionary_bytes: int = 1 << 19, seed: int = 1
 ) -> QualityModel:
     """Learn from the texts of ``docs`` that have a ``quality`` of 1 (good) or 0 (bad) in ``labels``, by ``doc_id``.
 
