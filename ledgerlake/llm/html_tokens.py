@@ -1,21 +1,26 @@
 """A web page as a sequence of tags and runs of words, each with the feature that it is weighed by.
 
-A feature is a *zone* and a *kind*. The zone is what the markup says about the place:
+A feature is a *zone* and a *kind*. The zone is what the markup suggests about the place:
 
-- ``article``: inside the element that is marked as the article; ``insert``: in furniture within that element;
-- ``outside``: elsewhere on a page that has such an element; ``open``: on a page that has none;
-- ``furniture``: in a menu, header, footer, sidebar, notice, advert, form or comment, by tag, role, class or id.
+- ``article``: inside the element that is marked as the article; ``outside``: elsewhere on such a page;
+- ``dense``: on a page without that mark, in the container that directly holds the most text, or in one like it;
+  ``open``: elsewhere on such a page;
+- ``furniture``: in a menu, header, footer, sidebar, notice, advert, form or comment, by tag, role, class or id;
+  ``insert``: in furniture within the article or a dense container.
 
-The kind of a tag is its group, and that of words is the group of the link or block that holds them. Broken markup is
-read leniently, in one pass and without recursion.
+The kind of a tag is its group, and that of words is the group of their block, or ``link`` for links outside running
+text. Broken markup is read leniently, in one pass and without recursion.
 """
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+FURNITURE_ZONES = ("furniture", "insert")
+
 # The HTML elements by their part in a page. Any other is a container.
 _GROUPS = {
     "inline": "abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small "
@@ -29,6 +34,7 @@ _GROUPS = {
     "table": "caption col colgroup table tbody td tfoot th thead tr",
 }
 _GROUP = {name: group for group, names in _GROUPS.items() for name in names.split()}
+_RUNNING_TEXT = {"paragraph", "heading"}
 _WITHIN_A_LINE = {"inline", "link", "media", "control"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_MARKUP = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.I) for name in ("script", "style", "textarea", "title")}
@@ -46,7 +52,8 @@ _FURNITURE_WORDS = set(
     "share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 _HEADER_WORDS = {"head", "header"}
-_ARTICLE_WORDS = set("article articlebody content entry main post story".split())
+_ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
+_CONTENT_WORDS = {"content", "main"}
 _STATE_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
@@ -70,7 +77,10 @@ class Token(NamedTuple):
 
 @dataclass(eq=False)
 class _Element:
-    """``words`` leaves out those of links, and ``prose`` also those of furniture."""
+    """``words`` leaves out those of links, and ``prose`` also those of furniture.
+
+    ``own_words`` are those that no container within the element holds. Containers with the same ``shape`` are alike.
+    """
 
     name: str
     group: str
@@ -78,7 +88,9 @@ class _Element:
     mark: str | None = None
     block: "_Element | None" = None
     is_linked: bool = False
+    shape: tuple = (0,)
     words: int = 0
+    own_words: int = 0
     prose: int = 0
     has_headline: bool = False
     has_main: bool = False
@@ -95,12 +107,11 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return words
 
 
-def _mark(name: str, group: str, attribute_text: str) -> str | None:
-    """What an element says it is: ``furniture``, a ``header``, or the ``article``."""
+def _mark(name: str, group: str, attributes: dict[str, str]) -> str | None:
+    """What an element says it is: ``furniture``, a ``header``, the ``article``, or just main ``content``."""
     if name in ("html", "body"):
         return None
-    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    words = _name_words(attributes) if attributes and group not in _WITHIN_A_LINE else set()
+    words = _name_words(attributes) if attributes and group not in (*_WITHIN_A_LINE, "heading") else set()
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     if is_hidden or name in _FURNITURE_TAGS or group == "control" or words & _FURNITURE_WORDS:
         return "furniture"
@@ -108,7 +119,18 @@ def _mark(name: str, group: str, attribute_text: str) -> str | None:
         return None
     if name == "header" or (words & _HEADER_WORDS and group == "container"):
         return "header"
-    return "article" if name in ("article", "main") or words & _ARTICLE_WORDS else None
+    if name == "article" or words & _ARTICLE_WORDS:
+        return "article"
+    return "content" if name == "main" or words & _CONTENT_WORDS else None
+
+
+def _child(parent: _Element, name: str, group: str, attribute_text: str) -> _Element:
+    attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
+    element = _Element(name, group, parent, _mark(name, group, attributes))
+    element.block = parent.block if group in _WITHIN_A_LINE and group != "control" else element
+    element.is_linked = parent.is_linked or (name == "a" and "href" in attributes)
+    element.shape = (parent.shape[0] + 1, name, attributes.get("class"), attributes.get("id"))
+    return element
 
 
 def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, int]]]:
@@ -146,9 +168,7 @@ def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
                 current = close("a")
             while group not in _WITHIN_A_LINE and name != "br" and current.block.name in ("p", *_ENDS.get(name, ())):
                 current = close(current.block.name)
-            element = _Element(name, group, current, _mark(name, group, tag[3]))
-            element.block = current.block if group in _WITHIN_A_LINE and group != "control" else element
-            element.is_linked = current.is_linked or name == "a" and "href" in tag[3].lower()
+            element = _child(current, name, group, tag[3])
             elements.append(element)
             events.append((element, None, 0))
             if name not in _VOID and not tag[3].endswith(('"/', "'/", " /")) and tag[3] != "/":
@@ -157,11 +177,11 @@ def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
     return elements, events
 
 
-def _marked_article(elements: list[_Element]) -> _Element | None:
-    """The element that the markup points to, if it holds a fair part of the prose. Settles what is furniture."""
+def _sum_up(elements: list[_Element]) -> None:
+    """Carry the counts from children to parents, and settle on the way what is furniture."""
     page_words = sum(element.words for element in elements)
     for element in elements:
-        element.prose = element.words
+        element.own_words = element.prose = element.words
         element.has_headline, element.has_main = element.name == "h1", element.name == "main"
     for element in reversed(elements[1:]):
         # A form around the whole page, or a wrapper named after the sidebar in it, is no furniture.
@@ -170,26 +190,50 @@ def _marked_article(elements: list[_Element]) -> _Element | None:
             element.mark = None
         parent = element.parent
         parent.words += element.words
-        parent.prose += 0 if element.mark == "furniture" else element.prose
         parent.has_headline |= element.has_headline
         parent.has_main |= element.has_main
-    _assign_zones(elements, None)
+        if element.mark != "furniture":
+            parent.prose += element.prose
+            parent.own_words += 0 if _is_container(element) else element.own_words
+
+
+def _is_container(element: _Element) -> bool:
+    return element.group == "container" or element.name == "td"
+
+
+def _marked_article(candidates: list[_Element], page_prose: int) -> _Element | None:
+    """The element that the markup points to most plainly, among those that hold a fair part of the prose."""
     fair = [
         element
-        for element in elements
-        if (element.mark, element.zone) == ("article", "open")
-        and element.prose > elements[0].prose * (0.1 if element.has_headline else 0.5)
+        for element in candidates
+        if element.mark and element.prose > page_prose * (0.1 if element.has_headline else 0.5)
     ]
-    return max(fair, key=lambda marked: (marked.name == "article", marked.name == "main", marked.prose), default=None)
+    return max(fair, key=lambda each: (each.name == "article", each.mark == "article", each.prose), default=None)
+
+
+def _dense_containers(candidates: list[_Element]) -> set[_Element]:
+    """The container with the most words of its own, a headline making up for many, and the others of its shape.
+
+    A parent that adds only a headline and a lead takes its place.
+    """
+    containers = [element for element in candidates if _is_container(element)]
+
+    def with_heading(element: _Element) -> _Element:
+        parent = element.parent
+        is_titled_above = parent and parent.has_headline and not element.has_headline
+        return parent if is_titled_above and parent.prose == parent.own_words + element.prose else element
+
+    densest = max(containers, key=lambda element: element.own_words * (4 if with_heading(element).has_headline else 1))
+    alike = (each for each in containers if (each.parent, each.shape) == (densest.parent, densest.shape))
+    return {with_heading(densest), *(() if densest.has_headline or densest.name == "td" else alike)}
 
 
-def _assign_zones(elements: list[_Element], article: _Element | None) -> None:
-    elements[0].zone = "outside" if article else "open"
-    for element in elements[1:]:
-        element.zone = "article" if element is article else element.parent.zone
-        if element.zone == "article" and element.mark == "furniture":
+def _assign_zones(elements: list[_Element], centres: Collection[_Element], within: str, elsewhere: str) -> None:
+    for element in elements:
+        element.zone = within if element in centres else element.parent.zone if element.parent else elsewhere
+        if element.zone == within and element.mark == "furniture":
             element.zone = "insert"
-        elif element.zone in ("outside", "open") and element.mark in ("furniture", "header"):
+        elif element.zone == elsewhere and element.mark in ("furniture", "header"):
             element.zone = "furniture"
 
 
@@ -199,14 +243,21 @@ def tokenize(html: str, trust_article: bool = True) -> list[Token]:
     Without ``trust_article`` the page is read as if no element were marked as the article.
     """
     elements, events = _scan(html)
-    article = _marked_article(elements)
-    if article and trust_article:
-        _assign_zones(elements, article)
+    _sum_up(elements)
+    _assign_zones(elements, (), "dense", "open")
+    candidates = [element for element in elements if element.zone == "open"]
+    if trust_article and (article := _marked_article(candidates, elements[0].prose)):
+        _assign_zones(elements, {article}, "article", "outside")
+    else:
+        _assign_zones(elements, _dense_containers(candidates), "dense", "open")
+
     tokens, line = [], 0
     for element, text, words in events:
         if text is not None:
-            tokens.append(Token(element.zone, "link" if element.is_linked else element.block.group, text, words, line))
-        elif element.parent.zone not in ("furniture", "insert"):
+            is_link = element.is_linked and element.block.group not in _RUNNING_TEXT
+            tokens.append(Token(element.zone, "link" if is_link else element.block.group, text, words, line))
+        elif element.parent.zone not in FURNITURE_ZONES:
             line += element.group not in _WITHIN_A_LINE
-            tokens.append(Token(element.zone, element.group, None, 0, line))
+            zone = element.zone if element.zone in FURNITURE_ZONES else element.parent.zone
+            tokens.append(Token(zone, element.group, None, 0, line))
     return tokens

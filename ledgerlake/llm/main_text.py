@@ -3,7 +3,7 @@
 Every word scores the probability that words with its feature are main text. Every tag scores minus ``tag_cost`` times
 the probability that tags with its feature lie outside the main text. One linear scan finds the contiguous region with
 the highest sum (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation",
-2009). The blocks of text that it touches are the result, less any furniture that is nested among them.
+2009). The blocks of text that it touches are the result, less any furniture and bare links nested among them.
 
 The probabilities are counted on labelled pages, starting from priors for the features that those pages lack.
 """
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import computed, portions
 from ledgerlake.llm.documents import seeded_sample, valid_text
-from ledgerlake.llm.html_tokens import Token, tokenize
+from ledgerlake.llm.html_tokens import FURNITURE_ZONES, Token, tokenize
 
 Feature = tuple[bool, str, str]
 """Whether a token is a tag, its zone and its kind."""
 
 # How likely a token is to lie in the main text before any page has been seen: by zone, or on open pages by kind.
-_ZONE_PRIORS = {"article": 0.98, "outside": 0.05, "furniture": 0.001}
-_WORD_PRIORS = {"paragraph": 0.9, "heading": 0.8, "link": 0.05}
+_ZONE_PRIORS = {"article": 0.98, "dense": 0.98, "outside": 0.05, "furniture": 0.001}
+_WORD_PRIORS = {"paragraph": 0.35, "heading": 0.9, "link": 0.05}
 _TAG_PRIORS = {"inline": 0.98, "paragraph": 0.95, "heading": 0.9, "container": 0.3}
 # A prior weighs as much as this many labelled tokens.
 _PRIOR_TOKENS = 50
@@ -37,8 +37,8 @@ _PRIOR_TOKENS = 50
 def _prior(is_tag: bool, zone: str, kind: str) -> float:
     if zone == "insert":
         return _ZONE_PRIORS["article" if is_tag else "furniture"]
-    if zone == "open" or (zone, kind, is_tag) == ("article", "link", False):
-        return _TAG_PRIORS.get(kind, 0.85) if is_tag else _WORD_PRIORS.get(kind, 0.6)
+    if zone == "open" or (kind == "link" and not is_tag):
+        return _TAG_PRIORS.get(kind, 0.85) if is_tag else _WORD_PRIORS.get(kind, 0.25)
     return _ZONE_PRIORS[zone]
 
 
@@ -68,10 +68,14 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _lines(tokens: Iterable[Token]) -> dict[int, str]:
-    """The text of each block outside furniture, with its white space as single spaces."""
-    texts = (token for token in tokens if token.text and token.zone not in ("furniture", "insert"))
-    joined = {line: "".join(token.text for token in own).split() for line, own in groupby(texts, attrgetter("line"))}
-    return {line: " ".join(words) for line, words in joined.items() if words}
+    """The text of each block that is neither furniture nor links alone, with its white space as single spaces."""
+    texts = (token for token in tokens if token.text and token.zone not in FURNITURE_ZONES)
+    blocks = ((line, list(own)) for line, own in groupby(texts, attrgetter("line")))
+    return {
+        line: " ".join("".join(token.text for token in own).split())
+        for line, own in blocks
+        if any(token.words and token.kind != "link" for token in own)
+    }
 
 
 def extract(html: str, model: PageModel) -> str:
@@ -116,7 +120,7 @@ def _observations(tokens: list[Token], wanted: set[str]) -> Iterator[tuple[Featu
     inside = [place for place, token in enumerate(tokens) if first <= token.line <= last]
     for place, token in enumerate(tokens):
         if token.text is not None:
-            is_main = token.line in main and token.zone not in ("furniture", "insert")
+            is_main = token.line in main and token.zone not in FURNITURE_ZONES
             yield (False, token.zone, token.kind), is_main, token.words
         elif place not in (inside[0], inside[-1] + 1):
             yield (True, token.zone, token.kind), first <= token.line <= last, 1

@@ -27,6 +27,15 @@ LAYOUTS = {
         <div id=comments><p>{CHATTER}</p></div></div>""",
     "unnamed": f"""<div><div>{NOISE}</div></div><div><ul>{LINKS}</ul></div><div><div><h1>{TITLE}</h1><p>{FIRST}</p>
         <p>{SECOND}</p><p>{LAST}</p></div></div><div><div><ul>{LINKS}</ul></div></div><div>{NOISE}</div>""",
+    "unnamed comments": f"""<div class="a1"><ul>{LINKS}</ul></div><div class="b2"><h1>{TITLE}</h1><div class="c3">
+        <p>{FIRST}</p><div><a href="/offer">{NOISE}</a></div><p>{SECOND}</p><p>{LAST}</p></div></div><div class="d4">
+        {f'<div class="e5"><div>Someone, today</div><p>{prose(7, 50)}</p></div>' * 9}</div><div>{NOISE}</div>""",
+    "wrapped paragraphs": f"""<div><div>{NOISE}</div><ul>{LINKS}</ul></div>
+        <div><div class="x"><p>{TITLE}<p>{FIRST}</div>
+        <div class="x"><p>{SECOND}</div><div class="x"><p>{LAST}</div></div><div><p>{NOISE}</p></div>""",
+    "nested article": f"""<div id="content"><div class="post"><div><div><h1><a href="/">{TITLE}</a></h1></div></div>
+        <div><div><p>{FIRST}<ul><li>{SECOND}</ul></div></div><h2 id="related-work">{LAST}</h2></div>
+        <div><p>{NOISE}</p></div></div>""",
     "table": f"""<table><tr><td>{NOISE}<tr><td><ul>{LINKS}</ul><td><b>{TITLE}</b><br><br>{FIRST}<br>{SECOND}<br>{LAST}
         <td><ul>{LINKS}</ul><tr><td>{NOISE}</table>""",
     "one form": f"""<FORM><div class="menu">{NOISE}</div>
