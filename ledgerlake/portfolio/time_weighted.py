@@ -91,7 +91,7 @@ def _cash_days(bookings: DataFrame, holdings: DataFrame) -> DataFrame:
     """Per account and day: the cash ``level``, and the money ``paid_in`` and ``paid_out``.
 
     A day trade leaves no trace of the cash behind it. The part of its stake that the account's own cash could not
-    pay counts as lent for the day.
+    pay counts as paid in.
     """
     window, transfer = by_day("account"), F.col("transfer")
     stakes = having_values(holdings, "stake").select("account", "day", "stake")
@@ -101,11 +101,10 @@ def _cash_days(bookings: DataFrame, holdings: DataFrame) -> DataFrame:
         F.sum(F.greatest(-transfer, F.lit(0))).alias("paid_out"),
         F.max("stake").alias("stake"),
     )
-    paid_in = F.col("paid_in") + F.col("top_up")
-    lent = F.greatest(F.col("stake") - F.lag("level", 1, 0).over(window) - paid_in, F.lit(0))
-    return floored(days.withColumn("net", F.sum("cash").over(window)), window).select(
-        "account", "day", "level", (paid_in + lent).alias("paid_in"), (F.col("paid_out") + lent).alias("paid_out")
-    )
+    net = F.sum("cash").over(window)
+    at_stake = money(net - F.col("cash") + F.col("paid_in") - F.zeroifnull("stake"))
+    levels = floored(days.withColumns({"net": net, "lowest": F.least(net, at_stake)}), window, "lowest")
+    return levels.select("account", "day", "level", (F.col("paid_in") + F.col("top_up")).alias("paid_in"), "paid_out")
 
 
 def _valuation_days(cash_days: DataFrame, holdings: DataFrame, last_day: Column) -> DataFrame:
