@@ -4,7 +4,7 @@ No task could index a whole corpus, so the index is sharded by content. Texts ar
 equal wherever they have a window of ``min_bytes`` in common (``minimizers``). Then:
 
 1. Only the anchors are shuffled. A piece whose anchor occurs once cannot match, and its text stays where it is.
-2. The other pieces are shuffled by anchor. Tasks index the earlier pieces of each anchor and stream the later ones
+2. The other pieces are shuffled by anchor. Tasks index the earliest piece of each anchor and stream the later ones
    through that index (``run_length_index``). A window whose matching statistic reaches ``min_bytes`` is a repeat.
 3. Tasks report the windows that matched nothing earlier. All other windows that were sent are marked, so identical
    pieces can be merged into the earliest on the way.
@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,13 @@ from ledgerlake.scratch import materialize
 from ledgerlake.session import settings, shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
+# The pieces that share one index. Few enough for it to stay in the processor's cache.
+_INDEX_BYTES = 1 << 20
 _DOCUMENT = ["rank", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
 _PLACE_TYPES = "rank long, variant int, start int"
-# Each lane has an alphabet of its own: a separator and the 256 bytes.
-_LANE_SYMBOLS = 257
+# The symbol between indexed pieces. The 256 bytes follow it.
+_SEPARATOR = 1
 # Which anchors are salted depends on the order of the rows, and a task that is run again may get them in another.
 _REDO_CHANGED_SHUFFLES = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 
@@ -86,50 +89,57 @@ def _cut_regions(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> I
         )
 
 
-def _spelled(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """The given stretches of ``data``, each in the alphabet of its lane and followed by that lane's separator."""
-    symbols = data.take(ranges(starts, lengths + 1), mode="clip").astype(np.int32) + 1
-    symbols[np.cumsum(lengths + 1) - 1] = 0
-    return symbols + np.repeat(lanes * _LANE_SYMBOLS + 1, lengths + 1)
+def _grams(window: int) -> list[int]:
+    """The lengths of anchors, from the first that is tried to whole windows."""
+    return sorted({max(1, window * share // 100) for share in (32, 76, 100)})
 
 
-def unmatched_windows(data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
-    """For each byte of ``data``, whether a window starts there that no earlier piece with the same anchor holds.
+def _runs(is_set: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the runs of true values."""
+    return np.flatnonzero(np.diff(is_set, prepend=False, append=False)).reshape(-1, 2).T
 
-    Piece i is ``data[bounds[i]:bounds[i + 1]]``; pieces are sorted by anchor and then by their place in the corpus.
-    A round indexes the earlier part of every group of pieces and streams the later part through the index. Both
-    parts go on as groups of their own, in separate lanes, so that one index serves all groups and yet no piece meets
-    a later one. Most groups are copies of their first piece, so the first round indexes only that; later ones halve.
+
+def _index_of(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> RunLengthIndex:
+    text = symbols.take(ranges(starts, lengths + 1), mode="clip")
+    text[np.cumsum(lengths + 1) - 1] = _SEPARATOR
+    return RunLengthIndex(text)
+
+
+def _unmatched_windows(data: bytes, bounds: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """For each byte of ``data``, whether a window starts there that no earlier piece holds.
+
+    Piece i is ``data[bounds[i]:bounds[i + 1]]``, and those of one anchor are in the order of the corpus. A round
+    indexes the first piece of every anchor and streams the others through the index. Their windows that find no match
+    may still repeat each other, so these are cut anew under longer anchors for the next round.
     """
+    symbols = np.frombuffer(data, np.uint8).astype(np.int16) + _SEPARATOR + 1
     starts, lengths = bounds[:-1], np.diff(bounds)
     is_unmatched = np.zeros(len(data), bool)
     is_unmatched[ranges(starts, lengths - window + 1)] = True
-    pieces, lanes, is_first_round = np.arange(len(anchors)), np.zeros(len(anchors), np.int32), True
-    while True:
-        changes = (anchors[pieces[1:]] != anchors[pieces[:-1]]) | (lanes[1:] != lanes[:-1])
-        sizes = np.diff(np.flatnonzero(np.r_[True, changes, True]))
-        place, size = ranges(np.zeros_like(sizes), sizes), np.repeat(sizes, sizes)
-        pieces, lanes, place, size = (values[size > 1] for values in (pieces, lanes, place, size))
-        if not len(pieces):
-            return is_unmatched
-        is_later = place >= (1 if is_first_round else size // 2)
-        earlier, later = pieces[~is_later], pieces[is_later]
-        index = RunLengthIndex(_spelled(data, starts[earlier], lengths[earlier], lanes[~is_later]))
-        streamed = ranges(starts[later], lengths[later])
-        patterns = data[streamed] + np.repeat(lanes[is_later] * _LANE_SYMBOLS + 2, lengths[later])
-        is_unmatched[streamed[index.matching_statistics(patterns, lengths[later]) >= window]] = False
-        # A piece that has matched throughout offers later ones nothing that an earlier one does not.
-        goes_on = np.logical_or.reduceat(is_unmatched, starts)[pieces]
-        pieces, lanes, is_first_round = pieces[goes_on], (2 * lanes + is_later)[goes_on], False
+    longer_grams = iter(_grams(window)[1:])
+    while (is_later := pd.Index(anchors).duplicated()).any():
+        is_indexed = pd.Index(anchors).duplicated(keep=False) & ~is_later
+        index = _index_of(symbols, starts[is_indexed], lengths[is_indexed])
+        streamed = ranges(starts[is_later], lengths[is_later])
+        statistics = index.matching_statistics(symbols[streamed], lengths[is_later])
+        is_unmatched[streamed[statistics >= window]] = False
+
+        is_open = np.zeros(len(data), bool)
+        is_open[ranges(starts[is_later], lengths[is_later] - window + 1)] = True
+        open_runs = _runs(is_open & is_unmatched)
+        texts = [data[start : end + window - 1] for start, end in open_runs.T.tolist()]
+        pieces = cut_pieces(texts, window, next(longer_grams, window))
+        starts, lengths = open_runs[0, pieces.text] + pieces.start, pieces.end - pieces.start + window - 1
+        anchors = pieces.anchor
+    return is_unmatched
 
 
 def _match_pieces(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that occur for the first time."""
-    for block in whole_groups(batches, ["anchor"], _BLOCK_BYTES):
-        texts = block["text"].to_pylist()
+    for block in whole_groups(batches, ["anchor"], _INDEX_BYTES):
+        texts = block["text"].to_numpy(zero_copy_only=False)
         bounds = np.cumsum([0, *map(len, texts)])
-        is_new = unmatched_windows(np.frombuffer(b"".join(texts), np.uint8), bounds, block["anchor"].to_numpy(), window)
-        starts, ends = np.flatnonzero(np.diff(is_new, prepend=False, append=False)).reshape(-1, 2).T
+        starts, ends = _runs(_unmatched_windows(b"".join(texts), bounds, block["anchor"].to_numpy(), window))
         pieces = np.searchsorted(bounds, starts, "right") - 1
         shift = (block["start"].to_numpy() - bounds[:-1])[pieces]
         yield pa.record_batch(
@@ -169,7 +179,7 @@ def _marked_edges(docs: DataFrame, window: int, max_anchor_pieces: int) -> DataF
     """For the documents that may have any, the ``edges`` of the runs of windows that also start earlier."""
     if window < 2:
         raise ValueError("min_bytes must be at least 2")
-    grams = sorted({max(1, window * share // 100) for share in (32, 64, 88, 100)})
+    grams = _grams(window)
     texts = docs.select(*_document_columns(), F.lit(0).alias("start"), utf8("text").alias("text"))
 
     listed = partial(_list_anchors, window=window, gram=grams[0])

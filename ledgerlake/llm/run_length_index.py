@@ -47,21 +47,23 @@ class RunLengthIndex:
         bounds = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1], True]).astype(np.int32)
 
         self._text_from = sliding_window_view(padded, _COMPARED_AT_ONCE)
-        self._start, self._end = bounds[:-1], bounds[1:]
-        self._symbol = transform[self._start]
-        self._first_sample, self._last_sample = suffixes[self._start], suffixes[self._end - 1]
+        self._start, end = bounds[:-1], bounds[1:]
+        symbol = transform[self._start]
+        self._first_sample, self._last_sample = suffixes[self._start], suffixes[end - 1]
 
-        self._symbol_and_run = np.sort(self._symbol.astype(np.int64) << 32 | np.arange(self.runs))
+        self._symbol_and_run = np.sort(symbol.astype(np.int64) << 32 | np.arange(self.runs))
         self._by_symbol = self._symbol_and_run.astype(np.int32)
         lengths = np.diff(bounds)
         mapped_start = np.empty(self.runs, np.int32)
         mapped_start[self._by_symbol] = np.cumsum(lengths[self._by_symbol]) - lengths[self._by_symbol]
-        self._shift = mapped_start - self._start
-        self._mapped_run = np.repeat(np.arange(self.runs, dtype=np.int32), lengths)[mapped_start]
+        mapped_run = np.repeat(np.arange(self.runs, dtype=np.int32), lengths)[mapped_start]
+        # What a step needs of a run lies side by side, so that it costs one access to memory.
+        steps = np.column_stack([symbol, end, mapped_start - self._start, mapped_run])
+        self._symbol, self._end, self._shift, self._mapped_run = steps.T
 
     @property
     def runs(self) -> int:
-        return len(self._symbol)
+        return len(self._start)
 
     def matching_statistics(self, patterns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each symbol of ``patterns``, how many from there on, within its pattern, occur together in the text.
@@ -84,8 +86,9 @@ class RunLengthIndex:
                 state[:, stuck] = self._nearest_run(wanted[stuck], run[stuck], place[stuck], matched[stuck])
             row += self._shift[run]
             run[:] = self._mapped_run[run]
+            run += row >= self._end[run]
             beyond = np.flatnonzero(row >= self._end[run])
-            run[beyond] = np.searchsorted(self._end, row[beyond].astype(np.int32), "right")
+            run[beyond] = np.searchsorted(self._start, row[beyond].astype(np.int32), "right") - 1
             place -= 1
             matched += 1
             statistics[at] = matched
