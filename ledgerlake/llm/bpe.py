@@ -1,18 +1,19 @@
 """Byte-pair encoding and decoding with a byte-level vocabulary in the JSON format of the ``tokenizers`` package.
 
 That package supplies only the file's normalizer and pre-tokenizer, whose Unicode tables the vocabulary was made with.
-Merging is done by ``merges``. A text is first cut into *chunks*, words with the white space before them, which encode
-independently of each other; each worker remembers the tokens of a bounded number of chunks.
+Merging is done by ``merges``. A text is first cut into ``chunks``, which encode independently of each other, and each
+worker remembers the tokens of a bounded number of them.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, product
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
@@ -21,12 +22,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import computed
+from ledgerlake.llm.chunks import LATIN_LETTERS, chunked
 from ledgerlake.llm.documents import valid_text
 from ledgerlake.llm.merges import Merges
 
-CHUNK_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])|\Z")
-_CHUNK = re.compile(r".[^ \n]*+(?:(?<=\s)[ \n][^ \n]*+)*+", re.DOTALL)
-_SECTION_CHARS = 1 << 18
+_CHUNKS_AT_ONCE = 1 << 19
 _REMEMBERED_CHUNKS = 400_000
 _ID_BYTES = 4
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -37,13 +37,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SYMBOL = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 256))
 
 
-def sections(text: str, length: int) -> Iterator[str]:
-    """``text`` cut at the first chunk boundary after every ``length`` characters."""
-    start = 0
-    while start < len(text):
-        end = CHUNK_BOUNDARY.search(text, start + length).end()
-        yield text[start:end]
-        start = end
+def _chunks_of(text: str) -> list[str]:
+    return chunked(pa.array([text]))[0].to_pylist()
 
 
 class Codec:
@@ -68,7 +63,8 @@ class Codec:
         specials = {token["content"]: token["id"] for token in added}
         self._special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
         self._special_ids = {content: number.to_bytes(_ID_BYTES, "little") for content, number in specials.items()}
-        self._remembered = dict(self._special_ids)
+        self._remembered: dict[str, bytes] = {}
+        self._plain_symbols, self._is_plain = self._plain_words()
 
         self._is_byte_decoded = settings["decoder"] is not None
         spelled = {number: token.encode() for token, number in (ids | specials).items()}
@@ -80,64 +76,76 @@ class Codec:
         self._spellings = pa.array(spellings, pa.binary())
 
     def _check_supported(self, settings: dict) -> None:
-        model, probe = settings["model"], " It's 12  o'clock.\n\n中 \n x\t y  "
+        model, probe = settings["model"], " It's 12  o'clock.\n\n中 \n x\t é,b: c; d!e? f# g$ h% i& j* (k)  "
         words = self._words(probe)
         if (
             model.get("type") != "BPE"
             or any(model.get(option) for option in _UNSUPPORTED_MODEL_OPTIONS)
             or any(token.get(option) for token in settings["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS)
-            or any(re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+            or any(len(_chunks_of(token["content"].join("00"))) > 1 for token in settings["added_tokens"])
             or (settings["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel"
             or not {*map(ord, "".join(words))} <= _BYTE_OF_SYMBOL.keys()
-            or words != [word for chunk in _CHUNK.findall(probe) for word in self._words(chunk)]
+            or words != [word for chunk in _chunks_of(probe) for word in self._words(chunk)]
         ):
             raise ValueError("Only plain byte-level BPE vocabularies whose words end at white space are supported.")
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalize(text))]
 
-    def _remember(self, chunks: set[str]) -> None:
-        """Encode new chunks, merging all their distinct words together."""
-        split = [*map(self._words, chunks)]
-        words = list({*chain.from_iterable(split)})
+    def _plain_words(self) -> tuple[dict[int, str], Callable[[str], object]]:
+        """Most chunks are Latin letters that make one word, letter by letter: a table for them, and a test for them.
+
+        Both are read off the normalizer and pre-tokenizer, and hold only if these agree on every pair of letters.
+        """
+        symbols = {ord(character): "".join(self._words(f"{character}a"))[:-1] for character in f" \n{LATIN_LETTERS}"}
+        pairs = "".join(chain.from_iterable(product(LATIN_LETTERS, repeat=2)))
+        leads = [lead for lead in ("", " ", "\n") if self._words(lead + pairs) == [(lead + pairs).translate(symbols)]]
+        return symbols, re.compile(f"(?:{'|'.join([*leads, '(?!)'])})[{LATIN_LETTERS}]+").fullmatch
+
+    def _merged(self, words: list[str]) -> list[bytes]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols, last = np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), np.cumsum(lengths) - 1
         parts = self._inner_ids[symbols]
         parts[last] = self._final_ids[symbols[last]]
-        ids_of = dict(zip(words, self._merges.apply(parts, lengths))).get
-        self._remembered.update(zip(chunks, [b"".join(map(ids_of, own)) for own in split]))
+        return self._merges.apply(parts, lengths)
+
+    def _pieces(self, chunk: str) -> list[str | bytes]:
+        """The words of a chunk, and between them the packed ids of its special tokens."""
+        parts = enumerate(self._special.split(chunk))
+        return [*chain.from_iterable([self._special_ids[part]] if at % 2 else self._words(part) for at, part in parts)]
+
+    def _encode_new(self, chunks: np.ndarray) -> np.ndarray:
+        packed, is_plain = np.empty(len(chunks), object), np.fromiter(map(self._is_plain, chunks), bool, len(chunks))
+        packed[is_plain] = self._merged([chunk.translate(self._plain_symbols) for chunk in chunks[is_plain]])
+        others = [self._pieces(chunk) for chunk in chunks[~is_plain]]
+        words = list({*chain.from_iterable(others)}.difference(self._special_ids.values()))
+        ids_of = dict(zip(words, self._merged(words))).get
+        packed[~is_plain] = [b"".join(map(ids_of, pieces, pieces)) for pieces in others]
+        return packed
 
-    def _encode_sections(self, texts: Sequence[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, packed as 32-bit integers."""
         if len(self._remembered) > _REMEMBERED_CHUNKS:
             # Frequent chunks turn up early, so the older half is the one to keep.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_CHUNKS // 2)) | self._special_ids
-        chunked = [[*chain.from_iterable(map(_CHUNK.findall, self._special.split(text)))] for text in texts]
-        if unknown := {*chain.from_iterable(chunked)}.difference(self._remembered):
-            self._remember(unknown)
-        return [b"".join(map(self._remembered.get, chunks)) for chunks in chunked]
-
-    def packed_ids(self, texts: Sequence[str]) -> list[bytearray]:
-        """The ids of each text as little-endian 32-bit integers."""
-        packed = [bytearray() for _ in texts]
-        groups, size = [[]], 0
-        for ids, text in zip(packed, texts):
-            for section in sections(text, _SECTION_CHARS):
-                if size >= 2 * _SECTION_CHARS:
-                    groups, size = [*groups, []], 0
-                groups[-1].append((ids, section))
-                size += len(section)
-        for group in groups:
-            for (ids, _), encoded in zip(group, self._encode_sections([section for _, section in group])):
-                ids.extend(encoded)
-        return packed
-
-    def count(self, texts: Sequence[str]) -> list[int]:
-        return [len(ids) // _ID_BYTES for ids in self.packed_ids(texts)]
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_CHUNKS // 2))
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
+        new = np.flatnonzero(pd.isna(packed))
+        packed[new] = self._encode_new(distinct[new])
+        self._remembered.update(zip(distinct[new], packed[new]))
+        return pa.array(packed, pa.binary()).take(coded.indices)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = self.packed_ids(texts.to_pylist())
-        offsets = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        chunks, firsts = chunked(texts.cast(pa.string()))
+        starts = range(0, len(chunks) + 1, _CHUNKS_AT_ONCE)
+        packed = pa.concat_arrays([self._encode_chunks(chunks.slice(start, _CHUNKS_AT_ONCE)) for start in starts])
+        _, offsets, ids = packed.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[firsts] // _ID_BYTES
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(ids, "<i4", bounds[-1]))
+
+    def count(self, texts: Sequence[str]) -> list[int]:
+        return self.encode(pa.array(texts, pa.string())).value_lengths().to_numpy().tolist()
 
     def decode(self, ids: pa.Array) -> pa.Array:
         unknown = len(self._spellings) - 1

@@ -30,24 +30,25 @@ class Merges:
         self._pairs = pd.Index(left << 32 | right)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pairs.get_indexer((left << 32 | right).ravel()).astype(np.uint32).reshape(left.shape)
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(left.shape)
 
     def apply(self, parts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The tokens of each word, packed as 32-bit ids. ``parts`` holds the words' single symbols, word after word."""
-        starts = np.cumsum(lengths) - lengths
+        parts, starts = parts.astype(np.int32), np.cumsum(lengths) - lengths
         packed = np.full(len(lengths), b"", object)
         for word in np.flatnonzero(lengths > SHORT_WORD_PARTS):
             packed[word] = self._merge_long(parts[starts[word] : starts[word] + lengths[word]]).astype("<i4").tobytes()
 
         longest = lengths.max(where=lengths <= SHORT_WORD_PARTS, initial=1)
-        words, held = np.zeros(0, np.int64), np.zeros((0, longest), np.int64)
+        words, held = np.zeros(0, np.int64), np.zeros((0, longest), np.int32)
         ranks = np.zeros((0, longest - 1), np.uint32)
         for width in range(longest, 0, -1):
             if len(entering := np.flatnonzero(lengths == width)):
                 symbols = parts[starts[entering, None] + np.arange(width)]
                 words, held = np.concatenate([words, entering]), np.concatenate([held, symbols])
                 ranks = np.concatenate([ranks, self._ranks(symbols[:, :-1], symbols[:, 1:])])
-            is_done = ranks.min(axis=1, initial=_NO_RANK) == _NO_RANK
+            is_done = (ranks == _NO_RANK).all(axis=1)
             packed[words[is_done]] = held[is_done].astype("<i4").view(f"V{4 * width}").ravel().astype(object)
             if width > 1:
                 words = words[~is_done]

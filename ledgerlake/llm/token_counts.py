@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bpe import Codec, Tokenizer, sections, valid_text
+from ledgerlake.llm.bpe import Codec, Tokenizer
+from ledgerlake.llm.chunks import sections
+from ledgerlake.llm.documents import valid_text
 
-LEAF_CHARS = 128
+LEAF_CHARS = 256
 EDITS_TYPE = "array<struct<start long, length long, text string>>"
 COUNTED_TYPE = "struct<text string, n_tokens long, encoded_chars long, char_sums array<int>, token_sums array<int>>"
 _COUNTED = pa.struct(

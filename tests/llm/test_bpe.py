@@ -43,6 +43,7 @@ def test_any_text_encodes_and_decodes_like_the_library(codec, library, texts):
 
 def test_very_long_words_and_texts(codec, library, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 100)
+    monkeypatch.setattr(bpe, "_CHUNKS_AT_ONCE", 50_000)
     chance = random.Random(1)
     words = ["".join(chance.choices(letters, k=length)) for letters in ("aeh", "=-*") for length in (95, 96, 97, 5000)]
     assert_like_the_library(codec, library, [*words, "a" * 100_001, "中文" * 999, " " * 999, prose(1, 200_000)])
