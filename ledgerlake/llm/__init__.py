@@ -1,5 +1,8 @@
 """Preparing text for training language models: extraction, scoring, deduplication, mixing, tokenizing and search.
 
+Operators that are column functions treat each row on its own: repeated rows get equal results, an empty table stays
+empty, and other columns are left alone whatever they are called.
+
 Nothing else in the library depends on this package. Its functions travel with the tasks, so executors need its
 third-party packages but not the library itself.
 """
