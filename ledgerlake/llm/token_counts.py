@@ -14,6 +14,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerlake.llm.bpe import Codec, Tokenizer
 from ledgerlake.llm.chunks import sections
@@ -21,11 +22,12 @@ from ledgerlake.llm.documents import valid_text
 
 LEAF_CHARS = 256
 EDITS_TYPE = "array<struct<start long, length long, text string>>"
-COUNTED_TYPE = "struct<text string, n_tokens long, encoded_chars long, char_sums array<int>, token_sums array<int>>"
 _COUNTED = pa.struct(
-    {"text": pa.string(), "n_tokens": pa.int64(), "encoded_chars": pa.int64()}
+    {"text": pa.string()}
+    | dict.fromkeys(["n_tokens", "n_tokens_before", "encoded_chars"], pa.int64())
     | dict.fromkeys(["char_sums", "token_sums"], pa.list_(pa.int32()))
 )
+COUNTED_TYPE = from_arrow_type(_COUNTED).simpleString()
 
 
 def _tree(leaves: list[int]) -> list[int]:
@@ -52,9 +54,6 @@ class CountedText:
         self.text, self.char_sums, self.token_sums = text, list(char_sums), list(token_sums)
         self.encoded_chars = 0
 
-    def as_row(self) -> dict:
-        return vars(self) | {"n_tokens": self.token_sums[1]}
-
     def _leaf_at(self, place: int) -> tuple[int, int]:
         """The node of the leaf that holds the character nearest to ``place``, and where that leaf starts."""
         place, node, start = min(max(place, 0), len(self.text) - 1), 1, 0
@@ -103,10 +102,22 @@ def apply_edits(codec: Codec, texts: list[CountedText], edits: list[list[tuple]]
         turn += 1
 
 
-def _count(codec: Codec, texts: pa.Array, leaf_chars: int) -> pa.Array:
+def _after_edits(codec: Codec, trees: list[CountedText], edits: pa.Array, leaf_chars: int) -> pa.Array:
+    placed = ([edit for edit in own or () if edit and edit["start"] is not None] for own in edits.to_pylist())
+    steps = [[(edit["start"], edit["length"] or 0, edit["text"] or "") for edit in own] for own in placed]
+    before = [(tree.token_sums[1], tree.encoded_chars) for tree in trees]
+    apply_edits(codec, trees, steps, leaf_chars)
+    rows = [
+        (tree.text, tree.token_sums[1], tokens, tree.encoded_chars - chars, tree.char_sums, tree.token_sums)
+        for tree, (tokens, chars) in zip(trees, before)
+    ]
+    return pa.array(rows, _COUNTED)
+
+
+def _count(codec: Codec, texts: pa.Array, edits: pa.Array, leaf_chars: int) -> pa.Array:
     trees = [CountedText() for _ in range(len(texts))]
     apply_edits(codec, trees, [[(0, 0, text)] for text in texts.to_pylist()], leaf_chars)
-    return pa.array([tree.as_row() for tree in trees], _COUNTED)
+    return _after_edits(codec, trees, edits, leaf_chars)
 
 
 def _recount(codec: Codec, stored: pa.Array, edits: pa.Array, leaf_chars: int) -> pa.Array:
@@ -114,22 +125,23 @@ def _recount(codec: Codec, stored: pa.Array, edits: pa.Array, leaf_chars: int) -
         CountedText(row["text"], row["char_sums"], row["token_sums"]) if row else CountedText()
         for row in stored.to_pylist()
     ]
-    placed = ([edit for edit in own or () if edit and edit["start"] is not None] for own in edits.to_pylist())
-    steps = [[(edit["start"], edit["length"] or 0, edit["text"] or "") for edit in own] for own in placed]
-    apply_edits(codec, trees, steps, leaf_chars)
-    return pa.array([tree.as_row() for tree in trees], _COUNTED)
+    return _after_edits(codec, trees, edits, leaf_chars)
 
 
-def counted(text: Column | str, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS) -> Column:
+def counted(
+    text: Column | str, tokenizer: Tokenizer, edits: Column | None = None, leaf_chars: int = LEAF_CHARS
+) -> Column:
     """A struct of the ``text``, its ``n_tokens`` and its tree, to be stored and passed to ``edited`` later.
 
-    A null text is the empty one, with 0 tokens. Texts may have any length; a stretch without white space is one leaf.
+    ``edits`` that are known already are applied to the new tree at once, as ``edited`` would. A null text is the empty
+    one, with 0 tokens. Texts may have any length; a stretch without white space is one leaf.
     """
-    return tokenizer.computed(partial(_count, leaf_chars=leaf_chars), COUNTED_TYPE, valid_text(text))
+    edits = (F.lit(None) if edits is None else edits).cast(EDITS_TYPE)
+    return tokenizer.computed(partial(_count, leaf_chars=leaf_chars), COUNTED_TYPE, valid_text(text), edits)
 
 
 def edited(stored: Column, edits: Column, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS) -> Column:
-    """The struct of ``counted`` after ``edits``, with the ``encoded_chars`` that it took.
+    """The struct of ``counted`` after ``edits``, with the ``n_tokens_before`` them and the ``encoded_chars`` they took.
 
     ``edits`` is an array of (start, length, text): so many code points from there are replaced by the text. Each edit
     sees the result of those before it. A range is clipped to the document. A null length or text counts as none; a
