@@ -7,7 +7,7 @@ Holdings are never listed per day. Their value changes only when units or a pric
 per account and day, and then accumulated over the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import MONEY, having_values, is_buy, is_trade, signed_units

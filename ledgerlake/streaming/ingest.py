@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import bronze, silver
-from ledgerlake.schema import BRONZE, FACT_CASH, FACT_TRADES, FILE_LOG, STAGING
+from ledgerlake.schema import FACT_CASH, FACT_TRADES, FILE_LOG, STAGING
 from ledgerlake.sources.exports import ExportScan
 from ledgerlake.sources.landing import list_files
 from ledgerlake.sources.pieces import read_files
