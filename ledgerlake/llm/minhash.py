@@ -9,7 +9,7 @@ bucket's first one, which settles a group of near copies in linear time. Only wh
 are the members outside its largest class compared with the others, in tiles of bounded size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -46,19 +46,24 @@ class MinHash:
     tile_bytes: int = 1 << 19
 
 
-def _signatures(texts: pa.Array, scheme: MinHash) -> pa.Array:
+def _least_values(texts: pa.Array, scheme: MinHash) -> np.ndarray:
     """The permutations are x -> ax + b modulo 2^32 with odd a, the universal multiply-add-shift family."""
     drawn = [xxh64_intdigest(str(number).encode(), scheme.seed) for number in range(2 * scheme.permutations)]
     factors, offsets = np.array(drawn, np.uint64).astype(np.uint32).reshape(2, -1, 1)
     factors |= np.uint32(1)
-    least = np.full((len(texts), scheme.permutations), np.iinfo(np.uint32).max, np.uint32)
-    for row, text in zip(least, texts.to_pylist()):
+    distinct = texts.dictionary_encode()
+    least = np.full((len(distinct.dictionary), scheme.permutations), np.iinfo(np.uint32).max, np.uint32)
+    for row, text in zip(least, distinct.dictionary.to_pylist()):
         for hashes in combined_hashes(text, scheme.shingle_words):
             for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
                 permuted = factors * hashes[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
                 permuted += offsets
                 np.minimum(row, permuted.min(axis=1), out=row)
-    values = least.view(np.int32).ravel()
+    return least[distinct.indices.to_numpy()]
+
+
+def _signatures(texts: pa.Array, scheme: MinHash) -> pa.Array:
+    values = _least_values(texts, scheme).view(np.int32).ravel()
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, scheme.permutations), values)
 
 
@@ -67,16 +72,29 @@ def signature(text: Column | str, scheme: MinHash = MinHash()) -> Column:
     return computed(partial(_signatures, scheme=scheme), "array<int>", utf8(text))
 
 
-def as_hex(values: Column) -> Column:
-    """A signature as text, eight digits per place."""
-    return F.lower(F.array_join(F.transform(values, lambda value: F.right(F.hex(value + (1 << 33)), F.lit(8))), ""))
-
-
 def likeness(one: Column, other: Column) -> Column:
     """The share of places in which two signatures agree, which estimates the similarity of their texts."""
     return F.size(F.array_remove(F.zip_with(one, other, lambda left, right: left == right), False)) / F.size(one)
 
 
+def _comparisons(*columns: pa.Array, scheme: MinHash) -> pa.Array:
+    least = _least_values(pa.concat_arrays(columns), scheme).reshape(len(columns), -1, scheme.permutations)
+    by_row = least.swapaxes(0, 1)
+    digits = [values.tobytes().hex() for values in by_row.astype(">u4").reshape(-1, scheme.permutations)]
+    found = pa.record_batch({"fingerprint": digits, "likeness": (by_row == by_row[:, :1]).mean(axis=2).ravel()})
+    return pa.ListArray.from_arrays(np.arange(0, len(found) + 1, len(columns)), found.to_struct_array())
+
+
+def compared(texts: Sequence[Column | str], scheme: MinHash = MinHash()) -> Column:
+    """For each of a row's ``texts``, such as its revisions: its ``fingerprint``, and its ``likeness`` to the first.
+
+    The fingerprint is the ``signature`` as text, eight hex digits per place, so null and empty texts are alike. A text
+    that neighbouring rows share, in any of the columns, is hashed once.
+    """
+    returns = "array<struct<fingerprint string, likeness double>>"
+    return computed(partial(_comparisons, scheme=scheme), returns, *map(utf8, texts))
+
+
 def _shingle_set(text: bytes, length: int) -> np.ndarray:
     """Texts without words have one shingle that no other has, so that they equal each other."""
     return np.unique(np.concatenate([*combined_hashes(text, length)] or [np.zeros(1, np.uint64)]))

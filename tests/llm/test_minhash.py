@@ -1,10 +1,11 @@
 import random
+import struct
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.minhash import MinHash, as_hex, likeness, minhash_classes, signature
+from ledgerlake.llm.minhash import MinHash, compared, likeness, minhash_classes, signature
 from tests.llm.corpus import documents, plain_components, plain_shingles, prose, table, tuples
 from tests.support import read_rows
 
@@ -29,12 +30,12 @@ def test_likeness_estimates_jaccard_over_the_whole_text(spark):
     pairs = [(" ".join(words), text) for text in changed]
     pairs += [(None, ""), ("A  b", "a b"), ("", "word")]
     rows = table(spark, pairs, one=pa.string(), other=pa.string())
-    rows = rows.withColumns({"left": signature("one"), "right": signature("other")})
-    compared = rows.select("one", "other", likeness(F.col("left"), F.col("right")), as_hex(F.col("left")))
-    for one, other, estimate, digits in compared.collect():
+    rows = rows.select("one", "other", signature("one").alias("left"), signature("other").alias("right"))
+    estimates = rows.select("*", likeness(F.col("left"), F.col("right")), compared(["one", "other"]))
+    for one, other, left, right, estimate, comparison in estimates.collect():
         exact = jaccard(set(plain_shingles(one, 5)), set(plain_shingles(other, 5)))
         assert estimate == pytest.approx(exact, abs=0.13 if 0 < exact < 1 else 0)
-        assert len(bytes.fromhex(digits)) == 4 * 128
+        assert comparison == [(struct.pack(">128i", *left).hex(), 1.0), (struct.pack(">128i", *right).hex(), estimate)]
 
 
 def test_sample_matches_a_comparison_of_all_pairs(spark, sample):
