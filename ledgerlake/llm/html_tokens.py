@@ -3,8 +3,8 @@
 A feature is a *zone* and a *kind*. The zone is what the markup suggests about the place:
 
 - ``article``: inside the element that is marked as the article; ``outside``: elsewhere on such a page;
-- ``dense``: on a page without that mark, in the container that directly holds the most text, or in one like it;
-  ``open``: elsewhere on such a page;
+- ``dense``: on a page without that mark, in the headline's container, or else in the one that directly holds the most
+  text and in those like it; ``open``: elsewhere on such a page;
 - ``furniture``: in a menu, header, footer, sidebar, notice, advert, form or comment, by tag, role, class or id;
   ``insert``: in furniture within the article or a dense container.
 
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 FURNITURE_ZONES = ("furniture", "insert")
@@ -56,6 +57,9 @@ _ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
 _CONTENT_WORDS = {"content", "main"}
 _STATE_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
 
+# A word under the headline counts as so many others when containers compete for being the article.
+_HEADLINE_WEIGHT = 4
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.DOTALL,
@@ -201,31 +205,85 @@ def _is_container(element: _Element) -> bool:
     return element.group == "container" or element.name == "td"
 
 
+def _within(outer: _Element, candidates: list[_Element]) -> list[_Element]:
+    """``outer`` and the candidates below it, parents first."""
+    found = {outer: None}
+    for element in candidates:
+        if element.parent in found:
+            found[element] = None
+    return list(found)
+
+
+def _with_headline(body: _Element, candidates: list[_Element]) -> _Element:
+    """The parent of ``body`` if all that it adds is a headline and a lead; else ``body``."""
+    parent = body.parent
+    if not parent or body.has_headline:
+        return body
+    titles = [each for each in candidates if each.parent is parent and each.has_headline]
+    lead = sum(title.own_words for title in titles if _is_container(title))
+    return parent if titles and parent.prose == parent.own_words + lead + body.prose else body
+
+
+def _titled_container(candidates: list[_Element]) -> _Element | None:
+    """The closest container that holds both a headline and text under it, unless another plainly outweighs it.
+
+    The first of the ``candidates`` holds the others. A container with all of its words is a mere wrapper.
+    """
+    whole, titled, seen = candidates[0], [], set()
+    for headline in (element for element in candidates if element.name == "h1"):
+        element = headline
+        while element not in seen and element.words < whole.words:
+            seen.add(element)
+            if _is_container(element) and element.prose > headline.prose:
+                titled.append(element)
+                break
+            element = element.parent
+    if not titled:
+        return None
+    best, densest = max(titled, key=attrgetter("prose")), _densest(candidates)
+    is_lead = densest.own_words > 2 * best.prose and _with_headline(densest, candidates) is best.parent
+    return None if is_lead or densest.own_words > _HEADLINE_WEIGHT * best.prose else best
+
+
+def _densest(candidates: list[_Element]) -> _Element:
+    """The container with the most words of its own, a headline among them making up for many."""
+    titled = {element.parent for element in candidates if element.name == "h1"}
+    containers = filter(_is_container, candidates)
+    return max(containers, key=lambda element: element.own_words * (_HEADLINE_WEIGHT if element in titled else 1))
+
+
+def _is_continued(part: _Element, candidates: list[_Element]) -> bool:
+    """Whether more text stands beside ``part``, or directly in a container beside it. That of comments lies deeper."""
+    holders = {each.parent for each in candidates if each.group in ("paragraph", "list", "table") and each.prose}
+    return any(part.parent in (holder, holder.parent) for holder in holders - {part})
+
+
 def _marked_article(candidates: list[_Element], page_prose: int) -> _Element | None:
-    """The element that the markup points to most plainly, among those that hold a fair part of the prose."""
+    """The element that the markup points to most plainly, among those that hold a fair part of the prose.
+
+    What is only marked as the main content may hold comments too, and is narrowed to the headline's container.
+    """
     fair = [
         element
         for element in candidates
         if element.mark and element.prose > page_prose * (0.1 if element.has_headline else 0.5)
     ]
-    return max(fair, key=lambda each: (each.name == "article", each.mark == "article", each.prose), default=None)
+    if not fair:
+        return None
+    marked = max(fair, key=lambda each: (each.name == "article", each.mark == "article", each.prose))
+    titled = marked.mark == "content" and _titled_container(_within(marked, candidates))
+    if titled and not _is_continued(titled, candidates):
+        return titled
+    return marked if marked.name == "article" else _with_headline(marked, candidates)
 
 
 def _dense_containers(candidates: list[_Element]) -> set[_Element]:
-    """The container with the most words of its own, a headline making up for many, and the others of its shape.
-
-    A parent that adds only a headline and a lead takes its place.
-    """
-    containers = [element for element in candidates if _is_container(element)]
-
-    def with_heading(element: _Element) -> _Element:
-        parent = element.parent
-        is_titled_above = parent and parent.has_headline and not element.has_headline
-        return parent if is_titled_above and parent.prose == parent.own_words + element.prose else element
-
-    densest = max(containers, key=lambda element: element.own_words * (4 if with_heading(element).has_headline else 1))
-    alike = (each for each in containers if (each.parent, each.shape) == (densest.parent, densest.shape))
-    return {with_heading(densest), *(() if densest.has_headline or densest.name == "td" else alike)}
+    """The headline's container; or else the densest one with its headline, and the others of its shape."""
+    if titled := _titled_container(candidates):
+        return {titled}
+    densest = _densest(candidates)
+    alike = (each for each in candidates if (each.parent, each.shape) == (densest.parent, densest.shape))
+    return {_with_headline(densest, candidates), *(() if densest.has_headline or densest.name == "td" else alike)}
 
 
 def _assign_zones(elements: list[_Element], centres: Collection[_Element], within: str, elsewhere: str) -> None:
@@ -259,5 +317,5 @@ def tokenize(html: str, trust_article: bool = True) -> list[Token]:
         elif element.parent.zone not in FURNITURE_ZONES:
             line += element.group not in _WITHIN_A_LINE
             zone = element.zone if element.zone in FURNITURE_ZONES else element.parent.zone
-            tokens.append(Token(zone, element.group, None, 0, line))
+            tokens.append(Token(zone, "container" if _is_container(element) else element.group, None, 0, line))
     return tokens

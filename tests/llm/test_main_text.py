@@ -16,6 +16,7 @@ from tests.support import read_rows
 TITLE, FIRST, SECOND, LAST = prose(1, 7), prose(2, 60), prose(3, 45), prose(4, 25)
 NOISE, CHATTER = prose(5, 14), prose(6, 200)
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 3)}</a>' for number in range(8))
+REPLIES = f'<div class="e5"><b>Someone</b><p>{prose(8, 20)}</p></div>' * 5
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article><header><h1>{TITLE}</h1></header>
@@ -38,6 +39,15 @@ LAYOUTS = {
         <div><p>{NOISE}</p></div></div>""",
     "table": f"""<table><tr><td>{NOISE}<tr><td><ul>{LINKS}</ul><td><b>{TITLE}</b><br><br>{FIRST}<br>{SECOND}<br>{LAST}
         <td><ul>{LINKS}</ul><tr><td>{NOISE}</table>""",
+    "comments in the main content": f"""<main><div><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{LAST}</div>
+        <div><h3>Five answers</h3>{REPLIES}</div></main>""",
+    "sections in the main content": f"""<main><section><h1>{TITLE}</h1><p>{FIRST}</section>
+        <section><p>{SECOND}</section><section><p>{LAST}</section></main><div>{NOISE}</div>""",
+    "headline above the marked body": f"""<div><h1>{TITLE}</h1>
+        <div class="entry-content"><p>{FIRST}<p>{SECOND}<p>{LAST}</div></div><div id="comments">{REPLIES}</div>""",
+    "headline in a box of its own": f"""<div>{NOISE}</div><div><div><h1>{TITLE}</h1></div>
+        <div><div id=p1>{FIRST}</div><div id=p2>{SECOND}</div><div id=p3>{LAST}</div></div></div><div>{REPLIES}""",
+    "text in the next cell": f"""<table><tr><td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{LAST}<td>{NOISE}</table>""",
     "one form": f"""<FORM><div class="menu">{NOISE}</div>
         <DIV><H1>{TITLE}</H1><P>{FIRST}<P>{SECOND}<P>{LAST}</DIV></FORM>""",
 }
