@@ -34,7 +34,7 @@ _BLOCK_BYTES = 4 << 20
 _INDEX_BYTES = 1 << 20
 _DOCUMENT = ["rank", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
-_PLACE_TYPES = "rank long, variant int, start int"
+_PLACE_TYPES = "rank long, variant long, start int"
 # The symbol between indexed pieces. The 256 bytes follow it.
 _SEPARATOR = 1
 # Which anchors are salted depends on the order of the rows, and a task that is run again may get them in another.
@@ -44,7 +44,7 @@ _REDO_CHANGED_SHUFFLES = {"spark.sql.shuffle.orderIndependentChecksum.enableFull
 def _document_columns() -> list[Column]:
     """The order of documents as two plain numbers, since every anchor carries them."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    return [rank.alias("rank"), F.hash(utf8("text")).alias("variant")]
+    return [rank.alias("rank"), F.xxhash64(utf8("text")).alias("variant")]
 
 
 def _list_anchors(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def _cut_regions(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> I
         yield pa.record_batch(
             {
                 "rank": np.take(ranks, regions),
-                "variant": np.take(variants, regions).astype(np.int32),
+                "variant": np.take(variants, regions),
                 "start": (np.take(offsets, regions) + starts).astype(np.int32),
                 "anchor": anchors,
                 "text": pa.array(earliest, pa.binary()),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.minimizers import cut_pieces
 from ledgerlake.llm.queries import repeated_passages
@@ -94,5 +95,13 @@ def test_removal_keeps_columns_whole_characters_and_repeated_rows(spark):
     assert tuples(cleaned, "doc_id", "text", "spans") == expected
 
 
+def test_texts_under_one_id_stay_apart_when_their_32_bit_hashes_collide(spark):
+    numbered = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    alike = numbered.groupBy(F.hash("text")).agg(F.min("text").alias("one"), F.max("text").alias("other"))
+    one, other = alike.where("one < other").select("one", "other").first()
+    cleaned = remove_repeats(documents(spark, [(1, one), (None, one), (None, other)]))
+    assert tuples(cleaned, "doc_id", "text") == {(1, one): 1, (None, ""): 1, (None, other): 1}
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).collect() == []
