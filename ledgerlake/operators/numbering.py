@@ -7,7 +7,6 @@ Each range is then counted on its own and shifted by the total of the ranges bef
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +16,12 @@ from ledgerlake.scratch import materialize
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _with_range_offset(ranged: DataFrame, weight: Column, start: int) -> DataFrame:
-    """Add ``_offset``. What is collected and broadcast is one total for each shuffle partition."""
-    totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect()))
-    offsets = list(accumulate(totals.values(), initial=start))[:-1]
-    table = pa.table({"_range": pa.array(list(totals), pa.int32()), "_offset": pa.array(offsets, pa.int64())})
-    return ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(table)), "_range")
+def _range_offset(ranged: DataFrame, weight: Column, start: int) -> Column:
+    """``start`` plus the total of the ranges before a row's own. One total is collected for each partition."""
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=start)
+    # One literal, however many ranges there are.
+    return F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[F.col("_range")]
 
 
 def number_in_place(ranges: DataFrame, name: str, after: int, is_counted: Column) -> DataFrame:
@@ -32,8 +31,8 @@ def number_in_place(ranges: DataFrame, name: str, after: int, is_counted: Column
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}))
-    number = F.when(is_counted, F.col("_offset") + F.col("_position") + 1)
-    return _with_range_offset(ranged, is_counted.cast("int"), after).select(*ranges.columns, number.alias(name))
+    number = _range_offset(ranged, is_counted.cast("int"), after) + F.col("_position") + 1
+    return ranged.select(*ranges.columns, F.when(is_counted, number).alias(name))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -48,8 +47,8 @@ def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def running_total_of_ranges(ranged: DataFrame, order: Sequence[str], weight: str, name: str, after: int) -> DataFrame:
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum(weight).over(so_far)
-    return _with_range_offset(ranged, F.col(weight), after).withColumn(name, total).drop("_range", "_offset")
+    total = _range_offset(ranged, F.col(weight), after) + F.sum(weight).over(so_far)
+    return ranged.withColumn(name, total).drop("_range")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str, after: int = 0) -> DataFrame:
