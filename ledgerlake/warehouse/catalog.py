@@ -3,11 +3,15 @@
 A catalog changes one name at a time. So the silver tables that have to change together are fixed views of one view,
 ``silver.published``, which holds the rows of them all, and a load replaces only that. Spark prunes it to the table
 that a query asks for.
+
+Behind the names are external tables in the namespace ``files``, one for each set of published folders. They declare
+their columns, so Spark opens no file to plan a query, and they never change, so it lists them once per session.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +20,7 @@ from ledgerlake.schema import SILVER_TABLES, Table
 LAYERS = ("bronze", "silver", "gold", "ops")
 PUBLISHED_SILVER = "silver.published"
 
+_FILES = "files"
 _COMMENT = "Layer of the warehouse at "
 
 
@@ -24,15 +29,28 @@ def _literal(text: str) -> str:
     return f"'{escaped}'"
 
 
-def select_from_folders(table: Table, paths: Iterable[str]) -> str:
-    """SQL for the table's rows in ``paths``. The files are listed anew whenever a view with this text is read."""
+def _stem(view: str) -> str:
+    """How the names of the external tables behind ``layer.view`` begin."""
+    return f"{view.replace('.', '_')}__"
+
+
+def _patterns(table: Table, paths: Iterable[str]) -> list[str]:
+    """As few path patterns as will name all ``paths``: one for the table's own folders, and one per other place."""
     below_home = defaultdict(list)
     for path in paths:
         root, home, rest = path.rpartition(f"/{table.folder}/" if f"/{table.folder}/" in path else "/")
         below_home[root + home].append(rest)
+    return [f"{home}{{{','.join(rests)}}}" for home, rests in below_home.items()]
+
+
+def _select_from(table: Table, sources: Iterable[str]) -> str:
     columns = ", ".join(f"`{column}`" for column in table.columns)
-    patterns = [f"{home}{{{','.join(rests)}}}" for home, rests in below_home.items()]
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in patterns) or table.select_nothing
+    return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources) or table.select_nothing
+
+
+def select_from_folders(table: Table, paths: Iterable[str]) -> str:
+    """SQL for the table's rows in ``paths``. The files are listed anew whenever a view with this text is read."""
+    return _select_from(table, (f"parquet.`{pattern}`" for pattern in _patterns(table, paths)))
 
 
 @dataclass(frozen=True)
@@ -63,7 +81,7 @@ class Catalog:
         """Create the layers, and in a new catalog the fixed silver names, which show no rows yet."""
         if (owner := self.owner()) not in (None, self.root):
             raise ValueError(f"The namespace {self.name('silver')} serves {owner}; choose another catalog prefix")
-        for layer in LAYERS:
+        for layer in (*LAYERS, _FILES):
             # Apart from the data, since dropping a namespace removes its location.
             comment, location = _literal(_COMMENT + self.root), _literal(f"{self.root}/namespaces/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} COMMENT {comment} LOCATION {location}")
@@ -80,11 +98,35 @@ class Catalog:
         if named.keys() & together:
             self._switch_silver(paths)
         for name in sorted(named.keys() - together):
-            self.create_view(name, select_from_folders(named[name], paths(named[name])))
+            self._forget_unused_files(name)
+            self.create_view(name, self._select_from_files(name, named[name], paths(named[name])))
 
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS\n{query}")
 
+    def _select_from_files(self, view: str, table: Table, paths: Iterable[str]) -> str:
+        """SQL for the table's rows in ``paths``, over external tables that are named after ``view`` and the paths."""
+        sources = []
+        for pattern in _patterns(table, paths):
+            # A Hive metastore would take the pattern for a folder and create it, unless told to leave it to Spark.
+            options = f"path {_literal(pattern)}, skipHiveMetadata 'true'"
+            definition = f"({table.ddl}) USING parquet OPTIONS ({options})"
+            name = self.name(f"{_FILES}.{_stem(view)}{sha256(definition.encode()).hexdigest()[:16]}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+            sources.append(name)
+        return _select_from(table, sources)
+
+    def _forget_unused_files(self, view: str) -> None:
+        """Drop the external tables that ``view`` no longer names. Their files stay.
+
+        This comes before the view is replaced, so a reader that has just fetched its text still finds all it names.
+        """
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name(_FILES)} LIKE '{_stem(view)}*'").collect()
+        if len(listed) > 1 and self.spark.catalog.tableExists(self.name(view)):
+            ((text,),) = self.spark.sql(f"SHOW CREATE TABLE {self.name(view)}").collect()
+            for unused in (row.tableName for row in listed if not row.isTemporary and row.tableName not in text):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(_FILES)}.{unused}")
+
     def _switch_silver(self, paths: Callable[[Table], Iterable[str]]) -> None:
         all_types = {column: kind for table in SILVER_TABLES for column, kind in table.types.items()}
 
@@ -93,7 +135,8 @@ class Catalog:
                 column if column in table.types else f"CAST(NULL AS {kind}) AS {column}"
                 for column, kind in all_types.items()
             )
-            source = select_from_folders(table, paths(table))
+            source = self._select_from_files(PUBLISHED_SILVER, table, paths(table))
             return f"SELECT '{table.short_name}' AS table_name, {columns} FROM ({source})"
 
+        self._forget_unused_files(PUBLISHED_SILVER)
         self.create_view(PUBLISHED_SILVER, "\nUNION ALL\n".join(map(rows_of, SILVER_TABLES)))

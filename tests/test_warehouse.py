@@ -146,3 +146,24 @@ def test_catalog_follows_what_is_published_and_serves_one_warehouse(spark, wareh
     assert [ids(spark.table(warehouse.catalog.name(table.name))) for table in (FIRST, SECOND)] == [[0, 1, 2], [0, 1]]
     with pytest.raises(ValueError, match="another catalog prefix"):
         Warehouse(spark, str(tmp_path), warehouse.catalog.prefix).register()
+
+
+def test_names_are_registered_and_resolved_without_running_a_job(spark, warehouse):
+    warehouse.store(FIRST.name, spark.range(2))
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(warehouse.root, "naming")
+    try:
+        warehouse.register()
+        rows = spark.table(warehouse.catalog.name(FIRST.name))
+        assert ids(rows) == [0, 1]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup(warehouse.root)) <= 1, "only reading the rows takes a job"
+
+
+def test_catalog_forgets_old_editions_and_leaves_their_files(spark, warehouse):
+    warehouse.register()
+    editions = [warehouse.store(FIRST.name, spark.range(number, number + 1)) for number in range(4)]
+    assert spark.sql(f"SHOW TABLES IN {warehouse.catalog.name('files')}").where("NOT isTemporary").count() == 2
+    assert ids(spark.table(warehouse.catalog.name(FIRST.name))) == [3]
+    assert [ids(rows) for rows in editions] == [[0], [1], [2], [3]]
