@@ -1,11 +1,16 @@
 """Loads that fail on purpose, to rehearse recovery."""
 
 import logging
+from collections.abc import Iterable
+from contextlib import suppress
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import bronze, silver
-from ledgerlake.schema import BRONZE
+from ledgerlake.schema import BRONZE, FILE_LOG
+from ledgerlake.scratch import new_folder
+from ledgerlake.sources.landing import place_files
 from ledgerlake.warehouse.store import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,3 +37,16 @@ def interrupted_silver_load(warehouse: Warehouse) -> None:
         raise DrillFailure("stopped before the cash facts")
 
     silver.load_silver(warehouse, (*silver.STEPS[:-1], fail, silver.STEPS[-1]))
+
+
+def file_log_of_deliveries(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> DataFrame:
+    """Put each delivery of files into one landing folder, start a bronze load after each, and return the file log.
+
+    A file replaces an earlier one of its name. A load that fails its column check does not stop those after it.
+    """
+    landing = new_folder(warehouse.spark, "landing")
+    for files in deliveries:
+        place_files(files, landing)
+        with suppress(bronze.MissingColumnsError):
+            bronze.load_bronze(warehouse.reopen(), landing)
+    return warehouse.read(FILE_LOG)

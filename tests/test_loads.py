@@ -13,6 +13,7 @@ from ledgerlake.plans.archive import archive_files
 from ledgerlake.plans.bronze import MissingColumnsError, load_bronze
 from ledgerlake.plans.calendar import extend_dim_date
 from ledgerlake.plans.corrections import replace_corrected_files
+from ledgerlake.plans.drills import file_log_of_deliveries
 from ledgerlake.plans.monthly_summary import ACCOUNT_MONTHS, refresh_account_months
 from ledgerlake.plans.replay import restore, take_over
 from ledgerlake.plans.run import create_warehouse, load_new_exports, run
@@ -36,7 +37,7 @@ from ledgerlake.sources.snapshot import Snapshot
 from ledgerlake.specification import specification_sql
 from ledgerlake.warehouse.catalog import Catalog
 from tests.awkward import RECORD, SALE
-from tests.plain_exports import new_files, read_file, read_files, records_of
+from tests.plain_exports import new_files, read_files, records_of
 from tests.support import assert_same_rows, export, frame, read_rows, rows_of, run_sql, staged, write_snapshot
 
 # Made-up records. The second has an impossible date and a fractional quantity on purpose.
@@ -329,28 +330,19 @@ def test_facts_lie_by_year_and_the_calendar_view_needs_no_dimension(spark, wareh
     assert extended.row_count(DIM_DATE) == 365 + 365 + 366
 
 
-def test_failed_exports_are_logged_with_their_line_and_loaded_once_repaired(spark, snapshot):
-    contents = {row["file_name"]: row["content"] for row in read_rows(snapshot, "export_files")}
-    waiting, expected = new_files(snapshot), []
-    for run_no in (1, 2, 3):
-        if run_no == 3:
-            waiting = [
-                read_file(file.name, contents[file.name].decode("latin-1").encode())
-                if file.status == "bad_encoding"
-                else file
-                for file in waiting
-            ]
-        seen = [file for file in waiting if run_no > 1 or "Resultat" not in file.header]
-        headers = [file.header for file in seen if file.is_readable]
-        passes = not headers or all(any(name in header for header in headers) for name in HEADERS)
-        for file in seen:
-            status = file.status.replace("ok", "loaded" if passes else "held_back")
-            counts = {"rows_loaded": len(file.lines) * passes, "error_line": file.error_line}
-            outcome = {"status": status, "has_error": not file.is_readable} | counts
-            expected.append({"run_no": run_no, "file_name": file.name} | outcome)
-        waiting = [file for file in waiting if not (passes and file.lines and file in seen)]
-    log = queries.retry_failed_exports(spark, snapshot)
-    assert_same_rows(log.withColumn("has_error", F.col("error_text").isNotNull()).drop("error_text"), expected)
+def test_failed_export_is_logged_on_every_run_and_loaded_once_repaired(spark, warehouse):
+    whole = export(RECORD, DEPOSIT)
+    # Corrupted on purpose: a header that lacks a column, then an invalid byte in the fourth line.
+    contents = [export(RECORD.rpartition(";")[0], headers=HEADERS[:-1]), whole + b"\xff", whole, whole]
+    types = {"file_name": "string", "content": "binary"}
+    deliveries = (frame(spark, types, [{"file_name": "1.csv", "content": content}]) for content in contents)
+    log = file_log_of_deliveries(warehouse, deliveries)
+    assert sorted(log.select("run_no", "status", "rows_loaded", "error_line", "missing_columns").collect()) == [
+        (1, "held_back", 0, None, HEADERS[-1]),
+        (2, "bad_encoding", 0, 4, None),
+        (3, "loaded", 2, None, None),
+    ]
+    assert column(warehouse, BRONZE, "raw_id") == [1, 2]
 
 
 def test_archived_files_leave_bronze_and_are_not_loaded_again(spark, snapshot):
