@@ -16,7 +16,7 @@ from ledgerlake.operators.numbering import in_ranges, running_total_of_ranges
 from ledgerlake.schema import HEADERS, MISSING_MARKS, RAW_COLUMNS
 from ledgerlake.scratch import materialize, materialize_observed
 from ledgerlake.sources.landing import is_export, list_files
-from ledgerlake.sources.pieces import read_files
+from ledgerlake.sources.pieces import cut_contents, piece_size, read_files
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +43,17 @@ def decoded(content: Column) -> Column:
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """A table of ``file_name`` and ``content`` as pieces, one per file.
+    """A table of ``file_name`` and ``content`` as pieces: a large export in several, any other file in one.
 
-    Parsing is slow for its bytes, so a table of few Parquet files is spread over all cores first.
+    Parsing is slow for its bytes, so a table of few Parquet files is spread over all cores first. Otherwise only the
+    pieces of large exports are shuffled.
     """
-    files, cores = archive.select("file_name", "content"), archive.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        files = files.repartition(cores, "file_name")
-    return files.withColumns({"piece": F.lit(0).cast("bigint"), "fault": F.lit(None).cast("string")})
+    spark = archive.sparkSession
+    is_large = is_export(F.col("file_name")) & (F.coalesce(F.length("content"), F.lit(0)) > piece_size(spark))
+    whole = archive.where(~is_large).select("file_name", F.lit(0).cast("bigint").alias("piece"), "content")
+    if len(archive.inputFiles()) < (cores := spark.sparkContext.defaultParallelism):
+        whole = whole.repartition(cores, "file_name")
+    return whole.union(cut_contents(archive.where(is_large))).withColumn("fault", F.lit(None).cast("string"))
 
 
 def _unquoted(field: Column) -> Column:

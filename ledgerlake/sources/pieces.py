@@ -4,18 +4,23 @@ A line feed ends a record only outside quotes, and a task that starts in the mid
 So each block of lines is probed both ways, the outcomes are chained from the start of the file, and the file is cut at
 the first true record start of each block. This is the two-pass method described by Ge et al., "Speculative Distributed
 CSV Data Parsing for Big Data Analytics" (2019). Files no larger than a piece are read once, whole.
+
+A file that is kept in a table reaches one task as a single value. That task only cuts it; others parse the pieces.
 """
 
 import io
 import re
 import sys
 from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.scratch import materialize_observed
+from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.landing import map_ranges
 
 PIECE_BYTES_SETTING = "spark.ledgerlake.pieceBytes"
@@ -28,6 +33,7 @@ _OPENING_BYTES = 64 << 10
 _QUOTE = rb'(?<=[^;\n])"|"(?:[^"]++|"")*+"'
 ALL_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTE)
 _ONE_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTE)
+_EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
 
 _PROBE = "cut_if_closed bigint, cut_if_open bigint, opens boolean, stays_open boolean, is_utf8 boolean"
 
@@ -35,6 +41,10 @@ _PROBE = "cut_if_closed bigint, cut_if_open bigint, opens boolean, stays_open bo
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def piece_size(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+
+
 def _probe(file: io.BufferedReader, block: dict) -> dict:
     """For the lines that start in the block: where their first record starts and whether they end inside quotes.
 
@@ -114,7 +124,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
     Each piece is an export of its own, with the file's header. ``piece`` is its place in the file, starting at 0.
     """
     spark, size = listing.sparkSession, F.col("size_bytes")
-    piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+    piece_bytes = piece_size(spark)
     listing, totals = materialize_observed(listing, work=F.sum(size + _OPENING_BYTES), largest=F.max(size))
     work = totals["work"] or _OPENING_BYTES
     tasks = max(work // _BYTES_PER_TASK, min(work // _OPENING_BYTES, spark.sparkContext.defaultParallelism))
@@ -133,3 +143,33 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
         ranges = ranges.where(size <= piece_bytes).union(cuts.select(*ranges.columns))
     pieces = map_ranges(in_tasks(ranges), folder, _read_piece, "content binary")
     return pieces.select("file_name", F.col("start").alias("piece"), "fault", "content")
+
+
+def _pieces_of(content: bytes, piece_bytes: int) -> Iterator[bytes]:
+    """Runs of whole records, each under the header. What follows a quote that is never closed stays in one."""
+    content = content.removeprefix(BOM_UTF8)
+    header = _ONE_RECORD.match(content, _EMPTY_LINES.match(content).end())
+    if not header:
+        yield BOM_UTF8 + content
+        return
+    start = header.end()
+    while (line_end := content.find(b"\n", start + piece_bytes)) >= 0:
+        last_record = _ONE_RECORD.match(content, ALL_CLOSED.match(content, start, line_end).end())
+        if not last_record:
+            break
+        yield BOM_UTF8 + header[0] + content[start : last_record.end()]
+        start = last_record.end()
+    yield BOM_UTF8 + header[0] + content[start:]
+
+
+def cut_contents(files: DataFrame) -> DataFrame:
+    """A table of ``file_name`` and ``content`` as ``file_name``, ``piece`` and ``content``, spread over many tasks."""
+    piece_bytes = piece_size(files.sparkSession)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_struct_array()):
+            for place, piece in enumerate(_pieces_of(file["content"].as_py(), piece_bytes)):
+                yield pa.record_batch({"file_name": [file["file_name"].as_py()], "piece": [place], "content": [piece]})
+
+    pieces = files.select("file_name", "content").mapInArrow(cut, "file_name string, piece bigint, content binary")
+    return pieces.repartition(shuffle_partitions(files.sparkSession), "file_name", "piece")

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.queries import scan_export_files
@@ -55,11 +56,14 @@ def assert_read_as_the_csv_module_reads(scan: ExportScan, contents: dict[str, by
     assert_same_rows(scan.numbered_records("id", after=7), numbered)
 
 
+def archive_of(spark, contents: dict[str, bytes]) -> DataFrame:
+    rows = [{"file_name": name, "content": content} for name, content in contents.items()]
+    return frame(spark, {"file_name": "string", "content": "binary"}, rows)
+
+
 def test_random_text_is_split_as_the_csv_module_splits_it(spark):
     contents = noise(8000, 14)
-    rows = [{"file_name": name, "content": content} for name, content in contents.items()]
-    archive = frame(spark, {"file_name": "string", "content": "binary"}, rows)
-    assert_read_as_the_csv_module_reads(ExportScan(archived_files(archive)), contents)
+    assert_read_as_the_csv_module_reads(ExportScan(archived_files(archive_of(spark, contents))), contents)
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 5, 23])
@@ -69,12 +73,17 @@ def test_where_files_are_cut_into_pieces_makes_no_difference(spark, landing, pie
         (landing / name).write_bytes(content)
     with settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
         assert_read_as_the_csv_module_reads(scan_folder(spark, str(landing)), contents)
+        assert_read_as_the_csv_module_reads(ExportScan(archived_files(archive_of(spark, contents))), contents)
 
 
-def test_large_file_is_shared_by_many_tasks(spark, landing):
-    (landing / "large.csv").write_bytes(export(*['2024-03-01;"three\n;short\nlines"'] * 3000))
+@pytest.mark.parametrize("place", ["folder", "table"])
+def test_large_file_is_shared_by_many_tasks(spark, landing, place):
+    content = export(*['2024-03-01;"three\n;short\nlines"'] * 3000)
+    (landing / "large.csv").write_bytes(content)
+    archive = archive_of(spark, {"large.csv": content})
     with settings(spark, {PIECE_BYTES_SETTING: "1000"}):
-        pieces = read_exports(spark, str(landing)).withColumn("task", F.spark_partition_id())
+        pieces = read_exports(spark, str(landing)) if place == "folder" else archived_files(archive)
+    pieces = pieces.withColumn("task", F.spark_partition_id())
     tasks, largest = pieces.agg(F.count_distinct("task"), F.max(F.length("content"))).first()
     assert tasks > 1 and largest < 1300
 
