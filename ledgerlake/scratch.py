@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ledgerlake.session import settings
+from ledgerlake.session import SPLIT_HOT_KEYS, settings
 from ledgerlake.sources.folders import Folders
 
 # Once a table is written, nothing reads the shuffle files that led to it.
@@ -50,7 +50,7 @@ def _intermediate_folder(spark: SparkSession) -> str:
 
 
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with settings(rows.sparkSession, SPLIT_HOT_KEYS | _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -5,11 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Lookups leave it to adaptive execution to broadcast by measured size and to split the partitions of hot keys.
+# Lookups leave it to adaptive execution to broadcast by measured size and to split the partitions of hot keys.
+# Intermediate and warehouse tables are written under these settings in any session.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.skewJoin.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SETTINGS = SPLIT_HOT_KEYS | {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams never forget a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

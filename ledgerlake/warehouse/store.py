@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schema import Table
 from ledgerlake.scratch import new_folder, observed, temporary_tables
+from ledgerlake.session import SPLIT_HOT_KEYS, settings
 from ledgerlake.sources.folders import Folders
 from ledgerlake.warehouse.catalog import Catalog
 
@@ -146,9 +147,9 @@ class Transaction(Version):
         folder = self._new_folder(table)
         watched, totals = observed(self._conform(table, rows), **_part_totals(table))
         if table.dated_by:
-            watched.withColumn("year", F.year(table.dated_by)).write.partitionBy("year").parquet(folder)
+            self._write(watched.withColumn("year", F.year(table.dated_by)), folder, "year")
         else:
-            watched.write.parquet(folder)
+            self._write(watched, folder)
         self._add_part(table, f"{folder}/year=*" if table.dated_by else folder, written := totals.get)
         log.info("Wrote %d rows for %s", written["rows"], table.name)
         return written["rows"]
@@ -165,7 +166,7 @@ class Transaction(Version):
         """Replace the partitions that occur in ``rows``, such as months, and leave the files of the others alone."""
         folder = self._new_folder(table)
         labelled = self._conform(table, rows).withColumn("part", partition)
-        labelled.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        self._write(labelled.hint("rebalance", "part"), folder, "part")
         names = [name for name in Folders(self.spark).names(folder) if name.startswith("part=")]
         written = {name.removeprefix("part="): {"path": f"{folder}/{name}"} for name in names}
         self._set_parts(table, self._parts(table) | written)
@@ -239,6 +240,11 @@ class Transaction(Version):
     def _new_folder(self, table: Table) -> str:
         return f"{self._root}/{table.folder}/{uuid.uuid4().hex}"
 
+    @staticmethod
+    def _write(rows: DataFrame, folder: str, partition: str | None = None) -> None:
+        with settings(rows.sparkSession, SPLIT_HOT_KEYS):
+            rows.write.parquet(folder, partitionBy=partition)
+
     @staticmethod
     def _conform(table: Table, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.types.items()))

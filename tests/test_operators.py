@@ -13,11 +13,17 @@ from ledgerlake.operators.medians import median_summary
 from ledgerlake.operators.numbering import with_row_number, with_running_total
 from ledgerlake.operators.ordered import HOT_ROWS_SETTING, SEGMENT, OrderedGroups, running_max, running_sum
 from ledgerlake.operators.recurrence import with_previous_value
+from ledgerlake.scratch import materialize
 from ledgerlake.session import settings
 from tests.support import assert_same_rows, frame, rows_of
 
 TYPES = {"key": "string", "step": "bigint", "value": "bigint"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+LARGE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture(scope="module")
@@ -100,22 +106,33 @@ def test_numbering_runs_on_across_partitions(spark):
     )
 
 
-def test_lookup_in_a_large_aggregate_splits_the_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).select(
-        F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"), F.rand(1).alias("noise")
-    )
-    table = spark.range(20_000).groupBy((F.col("id") % 9000).alias("key")).count()
-    no_broadcast = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, no_broadcast):
-        joined = lookup(rows, table, ["key"])
+@pytest.fixture
+def half_without_key(spark):
+    key = F.when(F.col("id") % 2 == 0, F.col("id"))
+    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("noise"))
+
+
+@pytest.fixture
+def counts(spark):
+    return spark.range(20_000).groupBy((F.col("id") % 9000).alias("key")).count()
+
+
+def test_lookup_in_a_large_aggregate_splits_the_hot_key(spark, half_without_key, counts):
+    with settings(spark, LARGE_JOINS):
+        joined = lookup(half_without_key, counts, ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_writes_split_the_hot_key_of_chained_lookups_in_a_plain_session(spark, warehouse, half_without_key, counts):
+    twice = lookup(lookup(half_without_key, counts, ["key"]), counts.toDF("key", "again"), ["key"])
+    placed = twice.withColumn("task", F.spark_partition_id())
+    with settings(spark, LARGE_JOINS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        for written in (materialize(placed), warehouse.store("ops.placed", placed)):
+            assert written.where("key IS NULL").select("task").distinct().count() > 1
+        assert len({row.task for row in placed.collect() if row.key is None}) == 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
     links = [*zip(chain, chain[1:]), *((1000 + leaf, 2000) for leaf in range(200)), (7, 7)]
