@@ -5,8 +5,8 @@ A feature is a *zone* and a *kind*. The zone is what the markup suggests about t
 - ``article``: inside the element that is marked as the article; ``outside``: elsewhere on such a page;
 - ``dense``: on a page without that mark, in the headline's container, or else in the one that directly holds the most
   text and in those like it; ``open``: elsewhere on such a page;
-- ``furniture``: in a menu, header, footer, sidebar, notice, advert, form or comment, by tag, role, class or id;
-  ``insert``: in furniture within the article or a dense container.
+- ``furniture``: in a menu, header, footer, sidebar, notice, advert, form or comment, by tag, role, class or id, or in a
+  thread of signed remarks under a text; ``insert``: in furniture within the article or a dense container.
 
 The kind of a tag is its group, and that of words is the group of their block, or ``link`` for links outside running
 text. Broken markup is read leniently, in one pass and without recursion.
@@ -15,8 +15,9 @@ text. Broken markup is read leniently, in one pass and without recursion.
 import re
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -59,6 +60,11 @@ _STATE_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
 
 # A word under the headline counts as so many others when containers compete for being the article.
 _HEADLINE_WEIGHT = 4
+# The most words in a name with its date, or in the title of a thread; and the fewest in a text that a thread follows.
+_LABEL_WORDS = 8
+_TEXT_WORDS = 25
+# A container with a greater share of its words in links is no part of a running text.
+_LINK_SHARE = 0.2
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
@@ -84,6 +90,7 @@ class _Element:
     """``words`` leaves out those of links, and ``prose`` also those of furniture.
 
     ``own_words`` are those that no container within the element holds. Containers with the same ``shape`` are alike.
+    ``parts`` are the children that have words, from the last to the first.
     """
 
     name: str
@@ -92,7 +99,11 @@ class _Element:
     mark: str | None = None
     block: "_Element | None" = None
     is_linked: bool = False
+    is_in_article: bool = False
+    is_thread: bool = False
     shape: tuple = (0,)
+    parts: list["_Element"] = field(default_factory=list)
+    link_words: int = 0
     words: int = 0
     own_words: int = 0
     prose: int = 0
@@ -133,6 +144,7 @@ def _child(parent: _Element, name: str, group: str, attribute_text: str) -> _Ele
     element = _Element(name, group, parent, _mark(name, group, attributes))
     element.block = parent.block if group in _WITHIN_A_LINE and group != "control" else element
     element.is_linked = parent.is_linked or (name == "a" and "href" in attributes)
+    element.is_in_article = parent.is_in_article or parent.mark == "article"
     element.shape = (parent.shape[0] + 1, name, attributes.get("class"), attributes.get("id"))
     return element
 
@@ -158,7 +170,10 @@ def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
             # Scripts without spaces count a word for every ten characters.
             words = max(len(text.split()), len(text.strip()) // 10)
             events.append((current, text, words))
-            current.words += 0 if current.is_linked else words
+            if current.is_linked:
+                current.link_words += words
+            else:
+                current.words += words
         if not tag:
             break
         place, name = tag.end(), (tag[2] or "").lower()
@@ -181,6 +196,35 @@ def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
     return elements, events
 
 
+def _is_remark(element: _Element) -> bool:
+    """Whether a container opens with a few words that are no heading, such as a name, and goes on in another block.
+
+    In a marked article that is rather an interview or a glossary; there only a nested ``article`` is a remark.
+    """
+    if element.is_in_article:
+        return element.name == "article" and not element.has_headline
+    if element.group != "container" or len(element.parts) < 2 or element.has_headline:
+        return False
+    *rest, label = element.parts
+    if label.words + label.link_words > _LABEL_WORDS or any(each.group == "heading" for each in (label, *label.parts)):
+        return False
+    return any(part.prose and part.group in ("paragraph", "container") for part in rest)
+
+
+def _settle_threads(element: _Element) -> None:
+    """A thread holds several remarks and at most a title. Where it closes a text, it is that text's comments."""
+    following = 0
+    for part in takewhile(lambda part: part.group != "paragraph" or part.prose <= _LABEL_WORDS, element.parts):
+        if part.is_thread and part.mark != "furniture" and element.prose - part.prose - following >= _TEXT_WORDS:
+            part.mark = "furniture"
+            element.prose -= part.prose
+        following += 0 if part.mark == "furniture" else part.prose
+    remarks = [part for part in element.parts if part.mark != "furniture" and (part.is_thread or _is_remark(part))]
+    if len(remarks) > 1 or (remarks and remarks[0].is_thread):
+        title = element.prose - sum(remark.prose for remark in remarks)
+        element.is_thread = title <= _LABEL_WORDS and not (element.has_headline or element.has_main)
+
+
 def _sum_up(elements: list[_Element]) -> None:
     """Carry the counts from children to parents, and settle on the way what is furniture."""
     page_words = sum(element.words for element in elements)
@@ -192,13 +236,19 @@ def _sum_up(elements: list[_Element]) -> None:
         is_wrapper = element.has_main or element.words > page_words * (0.5 if element.has_headline else 0.999)
         if element.mark in ("furniture", "header") and is_wrapper and element.name not in ("nav", "footer", "aside"):
             element.mark = None
+        if element.parts and _is_container(element):
+            _settle_threads(element)
         parent = element.parent
+        if element.words or element.link_words:
+            parent.parts.append(element)
+        parent.link_words += element.link_words
         parent.words += element.words
         parent.has_headline |= element.has_headline
         parent.has_main |= element.has_main
         if element.mark != "furniture":
             parent.prose += element.prose
             parent.own_words += 0 if _is_container(element) else element.own_words
+    _settle_threads(elements[0])
 
 
 def _is_container(element: _Element) -> bool:
@@ -278,12 +328,20 @@ def _marked_article(candidates: list[_Element], page_prose: int) -> _Element | N
 
 
 def _dense_containers(candidates: list[_Element]) -> set[_Element]:
-    """The headline's container; or else the densest one with its headline, and the others of its shape."""
+    """The headline's container; or else the densest one with its headline, and the others of its shape.
+
+    Where these fill their parent but for its own headings and lists, the parent stands for them.
+    """
     if titled := _titled_container(candidates):
         return {titled}
     densest = _densest(candidates)
-    alike = (each for each in candidates if (each.parent, each.shape) == (densest.parent, densest.shape))
-    return {_with_headline(densest, candidates), *(() if densest.has_headline or densest.name == "td" else alike)}
+    parent, centre = densest.parent, _with_headline(densest, candidates)
+    if not parent or densest.has_headline or densest.name == "td":
+        return {centre}
+    siblings = (each for each in candidates if (each.parent, each.shape) == (parent, densest.shape))
+    alike = {densest, *(each for each in siblings if each.link_words <= _LINK_SHARE * (each.words + each.link_words))}
+    is_filled = len(alike) > 1 and parent.prose == parent.own_words + sum(each.prose for each in alike)
+    return {parent} if is_filled and parent.words < candidates[0].words else {centre, *alike}
 
 
 def _assign_zones(elements: list[_Element], centres: Collection[_Element], within: str, elsewhere: str) -> None:

@@ -17,6 +17,7 @@ TITLE, FIRST, SECOND, LAST = prose(1, 7), prose(2, 60), prose(3, 45), prose(4, 2
 NOISE, CHATTER = prose(5, 14), prose(6, 200)
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 3)}</a>' for number in range(8))
 REPLIES = f'<div class="e5"><b>Someone</b><p>{prose(8, 20)}</p></div>' * 5
+LONG_REPLIES = f'<div><div><a href="/someone">Someone</a> on Monday</div><p>{CHATTER}</p><a href=#>Reply</a></div>' * 3
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article><header><h1>{TITLE}</h1></header>
@@ -48,6 +49,17 @@ LAYOUTS = {
     "headline in a box of its own": f"""<div>{NOISE}</div><div><div><h1>{TITLE}</h1></div>
         <div><div id=p1>{FIRST}</div><div id=p2>{SECOND}</div><div id=p3>{LAST}</div></div></div><div>{REPLIES}""",
     "text in the next cell": f"""<table><tr><td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{LAST}<td>{NOISE}</table>""",
+    "comments longer than the article": f"""<div><ul>{LINKS}</ul></div>
+        <div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}<p>{LAST}</div>
+        <div><h3>Three answers</h3><div>{LONG_REPLIES}</div></div><div>{NOISE}</div>""",
+    "comments in the article's box": f"""<div>{NOISE}</div>
+        <div><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{LAST}</p><div>{LONG_REPLIES}</div></div>""",
+    "comments as nested articles": f"""<article><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{LAST}</p>
+        <section><h2>Answers</h2>{f"<article><p>{CHATTER}</p></article>" * 2}</section></article>""",
+    "a box for each paragraph": f"""<div><div><h2>{TITLE}</h2><div>{FIRST}</div><div>{SECOND}</div><ul><li>{LAST}</ul>
+        </div><div><ul>{LINKS}</ul><p>{NOISE}</div></div>""",
+    "links in a box like the article's": f"""<div><div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}<p>{LAST}</div>
+        <div><ul>{LINKS}</ul><p>{NOISE}</div></div>""",
     "one form": f"""<FORM><div class="menu">{NOISE}</div>
         <DIV><H1>{TITLE}</H1><P>{FIRST}<P>{SECOND}<P>{LAST}</DIV></FORM>""",
 }
@@ -87,6 +99,20 @@ def test_layouts_that_the_labelled_pages_lack(model, layout):
     assert extract(LAYOUTS[layout], model).split("\n") == [TITLE, FIRST, SECOND, LAST]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>{TITLE}</h1><div>{f'<div><b>Someone</b><p>{FIRST}</p></div>' * 3}</div></div>",
+        f"<div><h1>{TITLE}</h1><p>{FIRST}</p><div>{f'<div><h2>A section</h2><p>{SECOND}</p></div>' * 3}</div></div>",
+        f"<article><p>{FIRST}</p><div>{f'<div><b>And then?</b><p>{SECOND}</p></div>' * 3}</div></article>",
+        f"<div><h1>{TITLE}</h1><p>{FIRST}</p><div>{f'<div><b>Next step</b><p>{SECOND}</div>' * 3}</div><p>{LAST}</div>",
+    ],
+    ids=["forum", "sections", "interview", "steps within the text"],
+)
+def test_repeated_boxes_that_are_no_comments_stay(model, page):
+    assert extract(f"{page}<footer>{NOISE}", model) == article_of(f"<article>{page}</article>")
+
+
 def test_labels_decide_what_is_main_text(spark):
     def page(seed: int) -> tuple[str, str]:
         listed = prose(seed + 100, 20)
