@@ -8,12 +8,14 @@ MapReduce", 2012).
 The code holds the 64-bit words that, folded onto themselves by XOR, give a word of a Hamming code. Folding never
 increases a distance, so anchors with the same fold can share one join key. With 5 parity bits there are 2^26 keys, and
 threshold 2 costs 156 replicas. With 6 there are 2^57 keys and 652 replicas, which pays from some 10^10 fingerprints.
+Both find the same pairs, so by default the one is taken that costs less for the fingerprints at hand.
 
 Equal fingerprints are merged before any of this, so the size of a group of copies costs nothing.
 """
 
 from functools import partial, reduce
 from itertools import combinations
+from math import comb
 from operator import add, xor
 
 import numpy as np
@@ -26,10 +28,12 @@ from ledgerlake.llm.documents import document_key, repeated, utf8
 from ledgerlake.llm.shingles import shingle_hashes
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import lookup
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import materialize, materialize_observed
 from ledgerlake.session import shuffle_partitions
 
 COVERING_RADIUS = 1
+# Shuffling one replica is taken to cost as much as this many comparisons.
+_REPLICA_COST = 30
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -77,6 +81,17 @@ def anchors_within(fingerprints: DataFrame, reach: int, parity_bits: int) -> Dat
     return reached.select(F.col("word").bitwiseXOR(F.col("flip")).alias("anchor"), "fingerprint")
 
 
+def cheapest_parity_bits(fingerprints: int, max_distance: int) -> int:
+    """The longer code makes more replicas, but keeps the comparisons at an anchor from growing with the corpus."""
+
+    def cost(parity_bits: int) -> float:
+        length = (1 << parity_bits) - 1
+        replicas = sum(comb(length, flips) for flips in range(COVERING_RADIUS + max_distance + 1)) / (length + 1)
+        return replicas * (_REPLICA_COST + fingerprints / 2 ** (length - parity_bits))
+
+    return min((5, 6), key=cost)
+
+
 def close_pairs(fingerprints: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
     """Each pair of the distinct ``fingerprints`` within ``max_distance`` bits, once: ``fingerprint`` and ``other``."""
     if not 2 <= parity_bits <= 6:
@@ -89,16 +104,21 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, parity_bits: int = 5
     return met.where((F.col("fingerprint") < F.col("other")) & is_close).drop("anchor")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int) -> tuple[DataFrame, DataFrame]:
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int | None
+) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and ``fingerprint``; and each fingerprint's first key, ``node``, with its group's ``root``."""
     rows = materialize(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("node")))
+    nodes, found = materialize_observed(rows.groupBy("fingerprint").agg(F.min("key").alias("node")), count=F.count("*"))
+    parity_bits = cheapest_parity_bits(found["count"], max_distance) if parity_bits is None else parity_bits
     pairs = close_pairs(nodes.select("fingerprint"), max_distance, parity_bits)
     links = pairs.join(nodes, "fingerprint").join(nodes.toDF("other", "other_node"), "other")
     return rows, nodes.join(connected_components(links.select("node", "other_node")), "node", "left")
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int = 5) -> DataFrame:
+def simhash_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int | None = None
+) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Fingerprints link when at most ``max_distance`` bits differ. Null, empty and blank texts have fingerprint 0 and
@@ -111,7 +131,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int = 5
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int | None = None
 ) -> DataFrame:
     """The first document of each of the ``simhash_groups``, once, with all its columns as they are."""
     _, groups = _grouped(docs, shingle_words, max_distance, parity_bits)

@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from ledgerlake.llm.queries import near_duplicate_groups
-from ledgerlake.llm.simhash import anchors_within, close_pairs, drop_near_duplicates, simhash_groups
+from ledgerlake.llm.simhash import (
+    anchors_within,
+    cheapest_parity_bits,
+    close_pairs,
+    drop_near_duplicates,
+    simhash_groups,
+)
 from tests.llm.corpus import documents, plain_components, plain_simhash, prose, table, tuples
 from tests.support import read_rows
 
@@ -40,6 +46,10 @@ def test_the_code_covers_every_fingerprint_evenly(spark, reach, anchors):
     assert tuples(reached, "fingerprint") == dict.fromkeys(zip(values), anchors)
 
 
+def test_the_longer_code_is_taken_once_the_anchors_of_the_shorter_are_crowded():
+    assert [cheapest_parity_bits(count, max_distance=2) for count in (0, 10**9, 10**10, 10**12)] == [5, 5, 6, 6]
+
+
 def test_sample_matches_a_comparison_of_all_pairs(spark, sample):
     prints = {row["doc_id"]: plain_simhash(row["text"]) for row in read_rows(sample, "documents")}
     roots = plain_components(prints, lambda one, other: distance(one, other) <= 2)
