@@ -3,8 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return the columns that they were given. A null text counts as empty, texts may have any length, an empty table
 stays empty, and further columns pass through whatever they are called.
+
+As a program, it takes the folder of the tables and a folder for the stages' results, and resumes where it stopped.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +25,11 @@ from ledgerlake.llm.queries import (
 )
 from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import drop_near_duplicates
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import materialize_released, temporary_tables
+from ledgerlake.session import build_session
+from ledgerlake.sources.folders import Folders
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +67,46 @@ STAGES = [
 ]
 
 
+def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    return materialize_released(spark, lambda: stage(spark, _after(earlier, spark, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents, each written as Parquet under ``spark.checkpoint.dir`` and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """All stages over the folder's documents, each written as Parquet under ``spark.checkpoint.dir`` and read again.
+
+    Once a stage is written, its working tables and the result of the stage before it are removed.
+    """
+    return _after(STAGES, spark, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str, stages: Sequence[Stage] = STAGES) -> dict[str, DataFrame]:
+    """Keep each stage's result at ``<output>/<name>``, and return them by name.
+
+    A result gets that name only when it is complete, and a stage that has one is not run again. So a job that was
+    stopped resumes when given the same ``output``, and changed documents or settings need a new one.
+    """
+    folders, docs, results = Folders(spark), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in stages:
+        if not folders.exists(f"{output}/{name}"):
+            draft = f"{output}/_draft-{uuid.uuid4().hex}"
+            with temporary_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft, compression="zstd")
+            folders.move(draft, f"{output}/{name}")
+        docs = results[name] = spark.read.parquet(f"{output}/{name}")
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to the token ids of a training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results")
+    options = parser.parse_args()
+    for name, result in build(build_session("corpus pipeline"), options.tables, options.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
