@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm.queries import VOCABULARY
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import materialize, shared_folder
+from ledgerlake.sources.folders import Folders
 from tests.llm.corpus import documents, plain_components, plain_repeats, plain_simhash, with_clashing_columns, without
 from tests.support import read_rows
 
@@ -44,7 +45,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, vocabularie
     library = tokenizers.Tokenizer.from_file(str(vocabularies / VOCABULARY))
     expected = sorted((row.doc_id, library.encode(row.text, add_special_tokens=False).ids) for row in mixed)
     assert sorted((row.doc_id, row.ids) for row in encoded) == expected
+
+    tables_before = len(Folders(spark).names(shared_folder(spark, "")))
     assert sorted((row.doc_id, row.ids) for row in corpus_pipeline.run(spark, sample).collect()) == expected
+    assert len(Folders(spark).names(shared_folder(spark, ""))) == tables_before + 1
+
+
+def test_a_stopped_build_resumes_after_its_last_complete_stage(spark, sample, tmp_path):
+    def even(spark, docs, folder):
+        return docs.where("doc_id % 2 = 0")
+
+    def broken(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, sample, str(tmp_path), [("first", even), ("second", broken)])
+    results = corpus_pipeline.build(spark, sample, str(tmp_path), [("first", broken), ("second", even)])
+    assert results["second"].count() == sum(row["doc_id"] % 2 == 0 for row in read_rows(sample, "documents"))
 
 
 def test_each_stage_takes_odd_rows(spark, sample):
