@@ -9,6 +9,7 @@ from ledgerlake.functions.names import normalised
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import lookup
 from ledgerlake.scratch import materialize
+from ledgerlake.session import shuffle_partitions
 
 
 def name_history(staging: DataFrame) -> DataFrame:
@@ -41,15 +42,18 @@ def name_history(staging: DataFrame) -> DataFrame:
 
 
 def with_variants(spellings: DataFrame) -> DataFrame:
-    """One row for a spelling and for each way to leave out one character. Spellings one edit apart share a variant."""
+    """One row for a spelling and for each way to leave out one character. Spellings one edit apart share a variant.
+
+    Spark takes the variants to be as few as the spellings, so it is told to spread them and never to broadcast them.
+    """
     text = F.col(spellings.columns[0])
 
     def without(place: Column) -> Column:
         return F.xxhash64(F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1)))
 
-    return spellings.withColumn(
-        "variant", F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)))
-    )
+    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+    spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), F.xxhash64(text))
+    return spread.withColumn("variant", F.explode(variants)).hint("merge")
 
 
 def suggest_instruments(staging: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -57,15 +61,16 @@ def suggest_instruments(staging: DataFrame, dimension: DataFrame) -> DataFrame:
 
     Distinct spellings are joined on their variants, which misses no match. No more spellings can share a variant than
     there are ways to insert a character into it, so the join grows with the number of names and not with its square.
+    Both sides of every join grow with the names, so none passes through a broadcast.
     """
-    unlinked = (
+    unlinked = materialize(
         trades(staging, "instrument_name")
         .where(F.col("isin").isNull())
         .groupBy("instrument_name")
         .agg(F.count("*").alias("trade_count"))
         .withColumn("spelling", normalised(F.col("instrument_name")))
     )
-    known = (
+    known = materialize(
         having_values(dimension, "isin", "instrument_name")
         .groupBy(normalised(F.col("instrument_name")).alias("known_spelling"), "isin")
         .agg(F.min("instrument_id").alias("instrument_id"))
@@ -73,20 +78,20 @@ def suggest_instruments(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     wanted, offered = unlinked.select("spelling").distinct(), known.select("known_spelling").distinct()
     is_exact = F.col("spelling") == F.col("known_spelling")
     near = (
-        with_variants(wanted.join(offered, is_exact, "left_anti"))
+        with_variants(wanted.join(offered.hint("merge"), is_exact, "left_anti"))
         .join(with_variants(offered), "variant")
         .where(F.levenshtein("spelling", "known_spelling", 1) == 1)
         .select("spelling", "known_spelling")
         .distinct()
     )
     pairs = wanted.withColumn("known_spelling", F.col("spelling")).union(near)
-    matches = lookup(known, pairs, ["known_spelling"], "inner").groupBy("spelling").agg(
+    matches = lookup(known, pairs.hint("merge"), ["known_spelling"], "inner").groupBy("spelling").agg(
         F.min((~is_exact).cast("int")).alias("name_distance"),
         F.count_distinct("isin").alias("candidate_count"),
         F.min("instrument_id").alias("instrument_id"),
         F.min_by("isin", "instrument_id").alias("isin"),
     )
-    return unlinked.join(matches, "spelling", "left").fillna({"candidate_count": 0}).select(
+    return unlinked.join(matches.hint("merge"), "spelling", "left").fillna({"candidate_count": 0}).select(
         "instrument_name", "trade_count", "name_distance", "candidate_count", "instrument_id", "isin"
     )
 
