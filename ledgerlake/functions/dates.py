@@ -43,3 +43,11 @@ def to_milliseconds(moment: Column) -> Column:
     seconds = F.extract(F.lit("SECOND"), moment)
     zero = F.lit(0)
     return moment + F.make_dt_interval(zero, zero, zero, F.round(seconds, 3) - seconds)
+
+
+def count_through(days: Column | str, day: Column) -> Column:
+    """How many of ``days``, the sorted and distinct dates of one year, are on or before ``day``. A binary search."""
+    steps = F.lit([1 << power for power in reversed(range((366).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda count, step: F.when(F.get(days, count + step - 1) <= day, count + step).otherwise(count)
+    )

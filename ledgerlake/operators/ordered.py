@@ -49,7 +49,7 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
     """A test for the rows of hot groups, and the number of segments to cut them into; 0 if there are none.
 
     Rows are counted by a hash of their keys, which takes one pass and a shuffle of counters only. No more counters can
@@ -80,7 +80,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the hot groups and segment them."""
-        is_hot, segment_count = _find_hot_groups(rows, keys)
+        is_hot, segment_count = find_hot_groups(rows, keys)
         if not segment_count:
             return cls(rows.withColumn(SEGMENT, F.lit(0)), tuple(keys), tuple(order), False)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import cleaning
 from ledgerlake.functions.bookings import ratio, signed_units, trades, units
-from ledgerlake.operators.joins import lookup_as_of
+from ledgerlake.operators.joins import lookup_as_of, values_as_of
 from ledgerlake.operators.medians import median_summary
 from ledgerlake.schema import HOME_CURRENCY
 
@@ -32,6 +32,19 @@ def daily_prices(staging: DataFrame) -> DataFrame:
     )
 
 
+def quoted_years(asked: DataFrame, years: DataFrame, partitions: int) -> DataFrame:
+    """For each ``isin`` and ``year`` among ``asked``, its row of ``years`` if any, and its ``opening`` price.
+
+    That is the ``closing`` of the latest earlier year; one without a year comes before all. The rows hold lists, which
+    are far larger in memory than in their files, so they are laid out for a merge join and never broadcast.
+    """
+    keys = ["isin", "year"]
+    closings = years.select("isin", (F.col("year") + 1).alias("next_year"), F.col("closing").alias("opening"))
+    openings = values_as_of(asked.repartition(partitions, *keys), closings, ["isin"], "year", "next_year")
+    lists = years.repartition(partitions, *keys).hint("merge")
+    return openings.repartition(partitions, *keys).join(lists, keys, "left").drop("next_year", "closing").hint("merge")
+
+
 def exchange_rates(bronze: DataFrame) -> DataFrame:
     """Per currency pair and day, the rates quoted on the raw rows. Staging does not keep that field."""
 

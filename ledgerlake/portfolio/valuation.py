@@ -3,22 +3,24 @@
 Histories are incomplete, so what the bookings cannot explain counts as moved in or out rather than earned: cash that an
 account spent without having it, units that it sold without having them, and trades that cannot be valued.
 
-Holdings are never listed per day. Their value changes only when units or a price change, so those changes are summed
-per account and day, and then accumulated over the calendar.
+Holdings are never listed per day. Their value changes only when units or a price change, so those changes are brought
+together per account, the prices as lists, and then accumulated over the calendar.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import MONEY, having_values, is_buy, is_trade, signed_units
-from ledgerlake.operators.joins import lookup, lookup_as_of
-from ledgerlake.operators.ordered import OrderedGroups, running_sum
+from ledgerlake.functions.dates import count_through
+from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.ordered import OrderedGroups, find_hot_groups, running_sum
+from ledgerlake.portfolio.account_days import TICKS_PER_SEK, VALUE, account_days
 from ledgerlake.portfolio.holdings import POSITION
-from ledgerlake.portfolio.prices import with_home_rate
+from ledgerlake.portfolio.prices import quoted_years, with_home_rate
 from ledgerlake.schema import BUY, CHARGE, DEPOSIT, DIVIDEND, INTEREST, SELL, TAX
 from ledgerlake.scratch import materialize
+from ledgerlake.session import partitions_for
 
-_VALUE = "decimal(30,4)"
 # Exports have no time of day, so a day's bookings are taken in this order, and all other types after them.
 _ORDER_IN_A_DAY = (DEPOSIT, BUY, SELL)
 
@@ -38,15 +40,43 @@ def floored(days: DataFrame, window: WindowSpec, lowest: str = "net") -> DataFra
     )
 
 
-def _closes(prices: DataFrame) -> DataFrame:
-    """Per isin and day, the last restated positive ``price`` and its ``price_change``."""
-    quoted = having_values(prices, "isin", "price_date").where(F.col("close_sek") > 0)
-    closes = quoted.groupBy("isin", F.col("price_date").alias("day"))
-    closes = closes.agg(F.max_by("close_sek", "price_id").alias("price"))
-    return closes.withColumn("price_change", F.col("price") - F.lag("price", 1, 0).over(by_day("isin")))
+def _in_sek(ticks: Column) -> Column:
+    return (ticks.cast("decimal(18,0)") / TICKS_PER_SEK).cast("decimal(14,4)")
 
 
-def _bookings(staging: DataFrame, rates: DataFrame, closes: DataFrame) -> DataFrame:
+def _price_years(prices: DataFrame, partitions: int) -> DataFrame:
+    """Per isin and year: its ``quote_days``, and in ``ticks`` the price before the first and the price on each.
+
+    A day's price is its last restated positive one, and ``closing`` the last of the year.
+    """
+    quoted = having_values(prices, "isin", "price_date").where(F.col("close_sek") > 0).repartition(partitions, "isin")
+    quote = F.struct("price_date", "price_id", (F.col("close_sek") * TICKS_PER_SEK).cast("bigint").alias("ticks"))
+    opening = F.lag("closing", 1, 0).over(Window.partitionBy("isin").orderBy("year"))
+
+    def is_last_of_day(quote: Column, place: Column) -> Column:
+        return ~quote["price_date"].eqNullSafe(F.get("quotes", place + 1)["price_date"])
+
+    return (
+        quoted.groupBy("isin", F.year("price_date").alias("year"))
+        .agg(F.sort_array(F.collect_list(quote)).alias("quotes"))
+        .withColumn("closes", F.filter("quotes", is_last_of_day))
+        .select("isin", "year", F.col("closes.price_date").alias("quote_days"), "closes.ticks")
+        .withColumn("closing", F.element_at("ticks", -1))
+        .withColumn("ticks", F.concat(F.array(opening), "ticks"))
+    )
+
+
+def _booking_prices(staging: DataFrame, years: DataFrame, partitions: int) -> DataFrame:
+    """The ``price`` of each isin on each ``day`` on which it was booked; 0 before its first."""
+    day = F.col("day")
+    days = staging.select("isin", F.col("transaction_date").alias("day")).dropna().withColumn("year", F.year(day))
+    days = materialize(days.repartition(partitions, "isin", day).distinct())
+    ticks = F.coalesce(F.get("ticks", count_through("quote_days", day)), "opening", F.lit(0))
+    quoted = days.repartition(partitions, "isin", "year").join(quoted_years(days, years, partitions), ["isin", "year"])
+    return quoted.select("isin", day, _in_sek(ticks).alias("price"))
+
+
+def _bookings(staging: DataFrame, rates: DataFrame, prices: DataFrame) -> DataFrame:
     """Per booking: its ``cash``, its ``change`` in units, their ``price``, and the ``transfer`` that it is, if any."""
     converted = with_home_rate(having_values(staging, "account", "transaction_date"), rates, "transaction_currency")
     kind, amount = F.col("transaction_type"), F.zeroifnull((F.col("amount") * F.col("sek_rate")).cast("decimal(18,2)"))
@@ -59,83 +89,96 @@ def _bookings(staging: DataFrame, rates: DataFrame, closes: DataFrame) -> DataFr
         F.when(is_buy(), -F.abs(amount)).when(is_trade(), F.abs(amount)).otherwise(amount).alias("cash"),
         F.when(is_trade(), signed_units()).alias("change"),
     )
-    quotes = closes.select("isin", F.col("day").alias("quote_day"), "price")
-    priced = lookup_as_of(bookings, quotes, ["isin"], "day", "quote_day").withColumn("price", F.zeroifnull("price"))
+    priced = lookup(bookings, prices, ["isin", "day"]).withColumn("price", F.zeroifnull("price"))
     cash, worth = F.col("cash"), F.col("change") * F.col("price")
     is_unvalued = (is_trade() & ((cash == 0) | (worth == 0))).eqNullSafe(True)
     is_earned = kind.isin(BUY, SELL, DIVIDEND, INTEREST, TAX, CHARGE).eqNullSafe(True)
-    transfer = F.when(is_unvalued, cash + worth).when(~is_earned, cash).cast(_VALUE)
-    return priced.withColumns({"is_unvalued": is_unvalued, "transfer": transfer}).drop("transaction_type", "quote_day")
+    transfer = F.when(is_unvalued, cash + worth).when(~is_earned, cash).cast(VALUE)
+    return priced.withColumns({"is_unvalued": is_unvalued, "transfer": transfer}).drop("transaction_type")
 
 
-def _cash_days(bookings: DataFrame) -> DataFrame:
+def _cash_changes(bookings: DataFrame) -> DataFrame:
+    """Per account and booking day: what it adds to ``cash_value``, the money moved and the unvalued trades."""
     order, transfer = ["day", "turn", "stg_transaction_id"], F.col("transfer")
     in_order = OrderedGroups.of(bookings.drop("isin", "change", "price"), ["account"], order)
     days = in_order.accumulate(net=running_sum(F.col("cash"))).rows.groupBy("account", "day").agg(
-        F.max_by("net", F.struct(*order)).cast(MONEY).alias("net"),
+        F.sum("cash").cast(MONEY).alias("cash"),
         F.min("net").cast(MONEY).alias("lowest"),
         F.sum(F.greatest(transfer, F.lit(0))).alias("moved_in"),
         F.sum(F.greatest(-transfer, F.lit(0))).alias("moved_out"),
         F.count_if("is_unvalued").alias("unvalued_trades"),
     )
+    days = days.withColumn("net", F.sum("cash").over(by_day("account")))
     return floored(days, by_day("account"), "lowest").select(
         "account",
         "day",
-        F.col("level").alias("cash_value"),
+        (F.col("cash") + F.col("top_up")).alias("cash_value"),
         (F.col("moved_in") + F.col("top_up")).alias("moved_in"),
         "moved_out",
         "unvalued_trades",
     )
 
 
-def _position_days(bookings: DataFrame) -> DataFrame:
+def _position_days(bookings: DataFrame, partitions: int) -> DataFrame:
     """The ``level`` of units from each ``day`` with a trade ``until`` the next such day, and the level ``before``."""
     window = by_day(*POSITION)
-    traded = having_values(bookings, "isin", "change").groupBy(*POSITION, "day", "price")
-    traded = traded.agg(F.sum("change").alias("net"))
+    traded = having_values(bookings, "isin", "change").repartition(partitions, *POSITION)
+    traded = traded.groupBy(*POSITION, "day", "price").agg(F.sum("change").alias("net"))
     levels = floored(traded.withColumn("net", F.sum("net").over(window)), window)
     return levels.withColumns({"before": F.lag("level", 1, 0).over(window), "until": F.lead("day").over(window)})
 
 
-def _repricings(positions: DataFrame, closes: DataFrame) -> DataFrame:
-    """The ``gain`` of each holding from each new price. The two meet year by year, so no list outgrows a year."""
-    day, until, last_year = F.col("day"), F.col("until"), closes.agg(F.max(F.year("day"))).scalar()
-    moves = closes.where(F.col("price_change") != 0).groupBy("isin", F.year(day).alias("year"))
-    moves = moves.agg(F.collect_list(F.struct(day.alias("quote_day"), "price_change")).alias("moves"))
-    held = positions.where(F.col("level") > 0).withColumn("last_year", F.coalesce(F.year(until), last_year))
-    held = held.withColumn("year", F.explode(F.sequence(F.year(day), F.greatest("last_year", F.year(day)))))
-    moved = lookup(held, moves, ["isin", "year"], "inner").select("account", day, until, "level", F.inline("moves"))
-    return moved.where((F.col("quote_day") > day) & (until.isNull() | (F.col("quote_day") <= until))).select(
-        "account", F.col("quote_day").alias("day"), (F.col("level") * F.col("price_change")).alias("gain")
+def _repricings(positions: DataFrame, years: DataFrame, last_year: int, partitions: int) -> DataFrame:
+    """The stretch of quotes that each holding lasted for. The two meet year by year, so no list outgrows a year."""
+    day, until, keys = F.col("day"), F.col("until"), ["isin", "year"]
+    years_held = F.sequence(F.year(day), F.greatest(F.least(F.year(until), F.lit(last_year)), F.year(day)))
+    held = positions.where(F.col("level") > 0).withColumn("year", F.explode(years_held))
+    quoted = held.repartition(partitions, *keys).join(years.repartition(partitions, *keys).hint("merge"), keys)
+    through = F.when(until.isNull(), F.size("quote_days")).otherwise(count_through("quote_days", until))
+    start, count = F.col("past") + 1, F.col("through") - F.col("past")
+    return quoted.withColumns({"past": count_through("quote_days", day), "through": through}).select(
+        "account",
+        day,
+        F.col("level").alias("units"),
+        F.slice("quote_days", start, count).alias("quote_days"),
+        F.slice("ticks", start, count + 1).alias("ticks"),
     )
 
 
-def daily_values(staging: DataFrame, rates: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per account, on its booking days and on every market day since its first: cash, holdings and money moved."""
-    closes = materialize(_closes(prices))
-    bookings = materialize(_bookings(staging, rates, closes))
-    positions = materialize(_position_days(bookings))
+def _holding_changes(positions: DataFrame, years: DataFrame, last_year: int, partitions: int) -> DataFrame:
+    """What trades and new prices add to ``holdings_value``, and the worth of the units ``moved_in``.
+
+    An account with too many holdings for one task is summed per day first, which all tasks share in.
+    """
+    level, price = F.col("level"), F.col("price")
     traded = positions.select(
         "account",
         "day",
-        ((F.col("level") - F.col("before")) * F.col("price")).alias("gain"),
-        (F.col("top_up") * F.col("price")).alias("moved_in"),
-    )
-    accounts = bookings.groupBy("account").agg(F.min("day").alias("first_day"))
-    accounts = accounts.withColumn("market_days", prices.agg(F.collect_set("price_date")).scalar())
-    market_days = accounts.withColumn("day", F.explode("market_days")).where("day > first_day").select("account", "day")
-
-    events = _cash_days(bookings)
-    for more in (traded, _repricings(positions, closes), market_days):
-        events = events.unionByName(more, allowMissingColumns=True)
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("gain", "moved_in", "moved_out", "unvalued_trades"))
-    so_far = by_day("account").rowsBetween(Window.unboundedPreceding, 0)
-    return events.groupBy("account", "day").agg(F.max("cash_value").alias("cash_value"), *totals).select(
-        "account",
-        F.col("day").alias("value_date"),
-        F.last("cash_value", ignorenulls=True).over(so_far).cast(MONEY).alias("cash_value"),
-        F.sum("gain").over(so_far).cast(_VALUE).alias("holdings_value"),
-        F.col("moved_in").cast(_VALUE),
-        F.col("moved_out").cast(_VALUE),
-        "unvalued_trades",
+        ((level - F.col("before")) * price).alias("holdings_value"),
+        (F.col("top_up") * price).alias("moved_in"),
     )
+    repriced = _repricings(positions, years, last_year, partitions)
+    changes = traded.unionByName(repriced, allowMissingColumns=True)
+    is_hot, segment_count = find_hot_groups(positions, ["account"])
+    if not segment_count:
+        return changes
+
+    moves = repriced.where(is_hot).select("account", "units", "ticks", F.posexplode("quote_days").alias("place", "day"))
+    move = _in_sek(F.get("ticks", F.col("place") + 1) - F.get("ticks", "place"))
+    gains = moves.select("account", "day", (F.col("units") * move).alias("holdings_value"))
+    hot_days = traded.where(is_hot).unionByName(gains, allowMissingColumns=True).groupBy("account", "day")
+    summed = hot_days.agg(*(F.sum(name).alias(name) for name in ("holdings_value", "moved_in")))
+    return changes.where(~is_hot).unionByName(summed, allowMissingColumns=True)
+
+
+def daily_values(staging: DataFrame, rates: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per account, on its booking days and on every market day since its first: cash, holdings and money moved."""
+    market_days, price_count = prices.agg(F.collect_set("price_date"), F.count("*")).first()
+    last_year = max((day.year for day in market_days), default=0)
+    partitions = partitions_for(staging.sparkSession, staging.count())
+    years = materialize(_price_years(prices, partitions_for(prices.sparkSession, price_count)))
+    bookings = materialize(_bookings(staging, rates, _booking_prices(staging, years, partitions)))
+    positions = materialize(_position_days(bookings, partitions))
+    holdings = _holding_changes(positions, years, last_year, partitions)
+    changes = _cash_changes(bookings).unionByName(holdings, allowMissingColumns=True)
+    return account_days(changes, market_days, partitions)

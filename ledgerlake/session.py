@@ -23,6 +23,8 @@ SETTINGS = SPLIT_HOT_KEYS | {
     "spark.ui.enabled": "false",
 }
 
+_ROWS_PER_TASK = 500_000
+
 
 def build_session(name: str = "ledgerlake", settings: dict[str, str] | None = None) -> SparkSession:
     """Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or from ``settings``."""
@@ -34,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions that what a task sorts or groups of so many ``rows`` does not grow with their number."""
+    return max(shuffle_partitions(spark), rows // _ROWS_PER_TASK + 1)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
