@@ -2,15 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import each_day
 from ledgerlake.schema import MAX_LENGTHS, RAW_COLUMNS, STAGED_FIELDS
 from ledgerlake.scratch import materialize
+from ledgerlake.session import partitions_for
 from ledgerlake.silver.staging import pending_rows, row_violations
 
 _WEEK_DAYS = 7
+# A load numbers a file's rows in sequence. Ids that differ only in so many bits share a task, to be counted together.
+_ID_BLOCK_BITS = 8
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
@@ -77,25 +80,27 @@ def constraint_report(staging: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def reconciliation(bronze: DataFrame, staging: DataFrame) -> DataFrame:
-    """Per source file, the bronze rows staged never, once or more, and the staged rows that outlived bronze."""
-    staged = staging.groupBy(F.col("bronze_raw_id").alias("raw_id"), "source_file").agg(F.count("*").alias("copies"))
-    times_staged = staging.groupBy(F.col("bronze_raw_id").alias("raw_id")).agg(F.count("*").alias("times"))
-    raw_rows = bronze.join(times_staged, "raw_id", "left").select(
-        "source_file", F.coalesce("times", F.lit(0)).alias("times")
-    )
-    staged_rows = staged.join(bronze.select("raw_id", F.lit(True).alias("in_bronze")), "raw_id", "left").select(
-        "source_file", F.when(F.col("in_bronze").isNull(), F.col("copies")).alias("orphans")
-    )
+    """Per source file, the bronze rows staged never, once or more, and the staged rows that outlived bronze.
+
+    The ids of both tables are sorted together in partitions of bounded size, so no task holds a table of all ids.
+    """
+    raw_id, is_raw = F.col("raw_id"), F.col("is_raw")
+    ids = bronze.select(raw_id, "source_file", F.lit(True).alias("is_raw"))
+    ids = ids.union(staging.select("bronze_raw_id", "source_file", F.lit(False)))
+    blocks = ids.withColumn("block", F.shiftright(raw_id, _ID_BLOCK_BITS))
+    blocks = blocks.repartition(partitions_for(ids.sparkSession, ids.count()), "block")
+    same_id = Window.partitionBy("block", raw_id)
+    in_bronze, in_staging = (F.count(F.when(side, raw_id)).over(same_id) for side in (is_raw, ~is_raw))
     times = F.col("times")
     counts = (
-        raw_rows.unionByName(staged_rows, allowMissingColumns=True)
+        blocks.withColumns({"times": F.when(is_raw, in_staging), "is_orphan": ~is_raw & (in_bronze == 0)})
         .groupBy("source_file")
         .agg(
             F.count(times).alias("bronze_rows"),
             F.count_if(times > 0).alias("staged_rows"),
             F.count_if(times == 0).alias("pending_rows"),
             F.count_if(times > 1).alias("staged_twice"),
-            F.coalesce(F.sum("orphans"), F.lit(0)).alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_rows"),
         )
     )
     status = (

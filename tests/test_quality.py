@@ -1,10 +1,12 @@
 """Corners of the audits that the snapshots do not reach."""
 
+import re
 from datetime import datetime
 from itertools import combinations
 
+from ledgerlake import session
 from ledgerlake.quality import queries
-from tests.support import rows_of, staged, write_snapshot
+from tests.support import plan_of, rows_of, staged, write_snapshot
 
 
 def raw_rows(*rows: dict) -> list[dict]:
@@ -30,3 +32,13 @@ def test_each_pair_of_a_much_copied_export_is_found_once(spark, tmp_path):
     result = rows_of(queries.overlapping_export_pairs(spark, write_snapshot(tmp_path, bronze_transactions=copies)))
     assert sorted((row["file_a"], row["file_b"]) for row in result) == list(combinations(names, 2))
     assert {(row["shared_rows"], row["overlap_kind"]) for row in result} == {(3, "identical")}
+
+
+def test_more_ids_are_reconciled_in_more_tasks_and_never_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 100)
+    bronze = raw_rows(*[{"source_file": "a.csv"}] * 1000)
+    staging = staged(*({"bronze_raw_id": raw_id} for raw_id in [*range(501, 1501), 600, 1400, None]))
+    folder = write_snapshot(tmp_path, bronze_transactions=bronze, stg_transactions=staging)
+    result = queries.reconcile_bronze_staging(spark, folder)
+    assert "Broadcast" not in plan_of(result) and re.search(r"hashpartitioning\(.*, 21\)", plan_of(result))
+    assert [tuple(row.values()) for row in rows_of(result)] == [("a.csv", 1000, 500, 500, 1, 502, "duplicated")]
