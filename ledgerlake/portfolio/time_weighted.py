@@ -7,19 +7,22 @@ an account spent without having it, units that it sold without having them, and
 cannot be trusted. The return is after commissions, and before tax and account charges: those are the holder's, whatever
 is invested, and count as money taken out.
 
-Bookings are summed per day first, so no window or list here outgrows the calendar.
+Bookings are summed per day first, so no window or list here outgrows the calendar. Most of those groups have a row or
+two, so they are formed after the shuffle, in partitions whose number grows with the bookings.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.bookings import having_values, is_buy, is_trade, money, signed_units, units
+from ledgerlake.functions.dates import count_through
 from ledgerlake.operators.joins import lookup, lookup_as_of
 from ledgerlake.portfolio.holdings import POSITION
-from ledgerlake.portfolio.prices import with_home_rate
+from ledgerlake.portfolio.prices import quoted_years, with_home_rate
 from ledgerlake.portfolio.valuation import by_day, floored
 from ledgerlake.schema import DEPOSIT, DIVIDEND, HOME_CURRENCY, INTEREST, WITHDRAWAL
 from ledgerlake.scratch import materialize, materialize_observed
+from ledgerlake.session import partitions_for
 
 # A trade whose price and amount disagree by more than this factor is an export error, and gives no price.
 _TOLERATED_MISMATCH = 2.0
@@ -67,13 +70,13 @@ def _with_transfers(bookings: DataFrame, quotes: DataFrame) -> DataFrame:
     return priced.withColumn("transfer", F.when(F.col("is_external"), net_effect).otherwise(0.0))
 
 
-def _holdings(bookings: DataFrame, last_day: Column) -> DataFrame:
+def _holdings(bookings: DataFrame, last_day: Column, partitions: int) -> DataFrame:
     """The ``level`` of each position from each ``day`` on which it changed ``until`` the eve of the next.
 
     The ``stake`` is what was paid for units that were sold again within the day.
     """
     window, change, level = by_day(*POSITION), F.col("change"), F.col("level")
-    days = having_values(bookings, "change").groupBy(*POSITION, "day").agg(
+    days = having_values(bookings, "change").repartition(partitions, *POSITION).groupBy(*POSITION, "day").agg(
         F.sum(change).alias("change"),
         F.avg("unit_value").alias("unit_value"),
         F.sum(F.when(change > 0, change)).alias("bought"),
@@ -87,7 +90,7 @@ def _holdings(bookings: DataFrame, last_day: Column) -> DataFrame:
     )
 
 
-def _cash_days(bookings: DataFrame, holdings: DataFrame) -> DataFrame:
+def _cash_days(bookings: DataFrame, holdings: DataFrame, partitions: int) -> DataFrame:
     """Per account and day: the cash ``level``, and the money ``paid_in`` and ``paid_out``.
 
     A day trade leaves no trace of the cash behind it. The part of its stake that the account's own cash could not
@@ -95,62 +98,78 @@ def _cash_days(bookings: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     window, transfer = by_day("account"), F.col("transfer")
     stakes = having_values(holdings, "stake").select("account", "day", "stake")
-    days = bookings.unionByName(stakes, allowMissingColumns=True).groupBy("account", "day").agg(
+    entries = bookings.unionByName(stakes, allowMissingColumns=True).repartition(partitions, "account", "day")
+    days = entries.groupBy("account", "day").agg(
         F.sum("cash").alias("cash"),
         F.sum(F.greatest(transfer, F.lit(0))).alias("paid_in"),
         F.sum(F.greatest(-transfer, F.lit(0))).alias("paid_out"),
         F.max("stake").alias("stake"),
     )
-    net = F.sum("cash").over(window)
+    days, net = days.repartition(partitions, "account"), F.sum("cash").over(window)
     at_stake = money(net - F.col("cash") + F.col("paid_in") - F.zeroifnull("stake"))
     levels = floored(days.withColumns({"net": net, "lowest": F.least(net, at_stake)}), window, "lowest")
     return levels.select("account", "day", "level", (F.col("paid_in") + F.col("top_up")).alias("paid_in"), "paid_out")
 
 
-def _valuation_days(cash_days: DataFrame, holdings: DataFrame, last_day: Column) -> DataFrame:
+def _valuation_days(cash_days: DataFrame, holdings: DataFrame, last_day: Column, partitions: int) -> DataFrame:
     """The days that end an account's periods, with its ``cash`` and the money moved."""
     day, top_up = F.col("day"), F.col("top_up")
     brought_in = holdings.where(top_up > 0).select("account", day, (top_up * F.col("unit_value")).alias("paid_in"))
-    movements = cash_days.unionByName(brought_in, allowMissingColumns=True)
-    money_moved = (F.col("paid_in") > 0) | (F.col("paid_out") > 0)
-    valued_on = F.when(money_moved, F.array(day - 1, day, last_day)).otherwise(F.array(last_day))
-    marks = movements.select("account", F.explode(valued_on).alias("day"), F.lit(True).alias("is_valued"))
+    movements = cash_days.unionByName(brought_in, allowMissingColumns=True).repartition(partitions, "account")
+    money_moved, is_own_day = (F.col("paid_in") > 0) | (F.col("paid_out") > 0), F.col("place") == 0
+    concerned = F.when(money_moved, F.array(day, last_day, day - 1)).otherwise(F.array(day, last_day))
     return (
-        movements.unionByName(marks, allowMissingColumns=True)
+        movements.select("account", "level", "paid_in", "paid_out", F.posexplode(concerned).alias("place", "day"))
         .groupBy("account", day)
         .agg(
-            F.max("level").alias("level"),
-            F.sum("paid_in").alias("paid_in"),
-            F.sum("paid_out").alias("paid_out"),
-            F.bool_or("is_valued").alias("is_valued"),
+            F.max(F.when(is_own_day, F.col("level"))).alias("level"),
+            F.sum(F.when(is_own_day, F.col("paid_in"))).alias("paid_in"),
+            F.sum(F.when(is_own_day, F.col("paid_out"))).alias("paid_out"),
+            F.bool_or(~is_own_day | money_moved).alias("is_valued"),
         )
         .withColumn("cash", F.last("level", ignorenulls=True).over(by_day("account")))
         .where("is_valued")
     )
 
 
-def _quotes(bookings: DataFrame) -> DataFrame:
+def _quotes(bookings: DataFrame, partitions: int) -> DataFrame:
     """The volume-weighted price of each isin on each day on which it was traded. The first also holds before."""
     size, is_first = F.abs("change"), F.row_number().over(by_day("isin")) == 1
-    days = having_values(bookings, "unit_value").groupBy("isin", "day")
-    return days.agg((F.sum(size * F.col("unit_value")) / F.sum(size)).alias("quote")).select(
-        "isin", F.when(~is_first, F.col("day")).alias("quote_day"), "quote"
-    )
+    days = having_values(bookings, "unit_value").repartition(partitions, "isin", "day").groupBy("isin", "day")
+    quotes = days.agg((F.sum(size * F.col("unit_value")) / F.sum(size)).alias("quote")).repartition(partitions, "isin")
+    return quotes.select("isin", F.when(~is_first, F.col("day")).alias("quote_day"), "quote")
 
 
-def _invested(valuations: DataFrame, holdings: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What each account's holdings were worth on its valuation days. The two meet year by year."""
-    day = F.col("day")
-    days_by_year = valuations.groupBy("account", F.year(day).alias("year")).agg(F.collect_list(day).alias("days"))
-    years_held = F.explode(F.sequence(F.year(day), F.year("until")))
-    held = holdings.where(F.col("level") > 0).withColumn("year", years_held)
-    days_held = F.explode(F.filter("days", lambda valued: valued.between(day, F.col("until"))))
-    held = lookup(held, days_by_year, ["account", "year"], "inner").select(*POSITION, "level", days_held.alias("day"))
-    return (
-        lookup_as_of(held, quotes, ["isin"], "day", "quote_day")
-        .groupBy("account", day)
-        .agg(F.sum(F.col("level") * F.col("quote")).alias("invested"))
+def _with_invested(valuations: DataFrame, holdings: DataFrame, quotes: DataFrame, partitions: int) -> DataFrame:
+    """Add ``invested``, what the account's holdings were worth on each of its valuation days.
+
+    A holding meets its account's days and its isin's quotes year by year, as lists. The days are listed one by one only
+    after the shuffle by isin, which has spread the holdings of a large account over all tasks.
+    """
+    day, keys = F.col("day"), ["account", "day"]
+    days_by_year = valuations.repartition(partitions, "account").groupBy("account", F.year(day).alias("year"))
+    days_by_year = days_by_year.agg(F.sort_array(F.collect_list(day)).alias("days"))
+    years = quotes.repartition(partitions, "isin").groupBy("isin", F.year("quote_day").alias("year"))
+    years = years.agg(F.sort_array(F.collect_list(F.struct("quote_day", "quote"))).alias("quotes"))
+    years = years.withColumns({"quote_days": F.col("quotes.quote_day"), "quotes": F.col("quotes.quote")})
+    years = materialize(years.withColumn("closing", F.element_at("quotes", -1)))
+    held = holdings.where(F.col("level") > 0).withColumn("year", F.explode(F.sequence(F.year(day), F.year("until"))))
+    days_held = F.slice("days", F.col("past") + 1, count_through("days", F.col("until")) - F.col("past"))
+    price = F.coalesce(F.get("quotes", count_through("quote_days", day) - 1), "opening")
+    invested = (
+        lookup(held, days_by_year.hint("merge"), ["account", "year"], "inner")
+        .withColumn("past", count_through("days", day - 1))
+        .select(*POSITION, "year", "level", days_held.alias("days"))
+        .repartition(partitions, "isin", "year")
+        .join(quoted_years(held, years, partitions), ["isin", "year"])
+        .withColumn("day", F.explode_outer("days"))
+        .where(day.isNotNull())
+        .select(*keys, (F.col("level") * price).alias("worth"))
+        .repartition(partitions, *keys)
+        .groupBy(*keys)
+        .agg(F.sum("worth").alias("invested"))
     )
+    return valuations.repartition(partitions, *keys).join(invested.hint("merge"), keys, "left").fillna(0.0)
 
 
 def _chained(valuations: DataFrame) -> DataFrame:
@@ -181,12 +200,16 @@ def time_weighted_returns(staging: DataFrame, rates: DataFrame) -> DataFrame:
 
     ``unvalued_bookings`` counts those without a date, an amount or a rate, and trades whose figures disagree.
     """
-    bookings, totals = materialize_observed(_bookings_in_sek(staging, rates), last_day=F.max("day").cast("string"))
+    bookings, totals = materialize_observed(
+        _bookings_in_sek(staging, rates), last_day=F.max("day").cast("string"), bookings=F.count("*")
+    )
     last_day, dated = F.lit(totals["last_day"]).cast("date"), having_values(bookings, "day")
-    quotes = materialize(_quotes(dated))
+    partitions = partitions_for(staging.sparkSession, totals["bookings"])
+    quotes = materialize(_quotes(dated, partitions))
     transfers = _with_transfers(dated, quotes)
-    holdings = materialize(_holdings(transfers, last_day))
-    valuations = materialize(_valuation_days(_cash_days(transfers, holdings), holdings, last_day))
-    returns = _chained(valuations.join(_invested(valuations, holdings, quotes), ["account", "day"], "left").fillna(0.0))
+    holdings = materialize(_holdings(transfers, last_day, partitions))
+    cash_days = _cash_days(transfers, holdings, partitions)
+    valuations = materialize(_valuation_days(cash_days, holdings, last_day, partitions))
+    returns = _chained(_with_invested(valuations, holdings, quotes, partitions).repartition(partitions, "account"))
     unvalued = F.count_if(F.col("is_unvalued") | F.col("day").isNull()).alias("unvalued_bookings")
     return returns.join(having_values(bookings, "account").groupBy("account").agg(unvalued), "account", "right")

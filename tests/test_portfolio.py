@@ -1,15 +1,17 @@
 """Costs and returns, against a plain walk through the bookings and against worked examples."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
+from ledgerlake import session
 from ledgerlake.portfolio import queries
 from ledgerlake.schema import BUY, CHARGE, DEPOSIT, DIVIDEND, INTEREST, SELL, TAX, WITHDRAWAL
 from ledgerlake.specification import specification_sql
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, staged, write_snapshot
+from tests.support import assert_same_rows, plan_of, read_rows, rows_of, run_sql, staged, write_snapshot
 
 
 def bookings_by_position(folder: str, types: tuple[str, ...], needed: str = "amount") -> dict[tuple, list[dict]]:
@@ -183,6 +185,17 @@ def test_day_trade_without_a_known_deposit_is_measured_against_its_stake(spark,
     assert row["total_return"] == pytest.approx(-0.03)
 
 
+def test_a_large_account_is_valued_in_more_tasks_the_more_it_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 4)
+    bought = [trade("2021-03-01", 10, 100) | {"isin": f"X{number}"} for number in range(20)]
+    repriced = [trade("2023-03-01", 1, 110) | {"isin": f"X{number}", "account": "B"} for number in range(20)]
+    rows = staged(*bought, *repriced, {"transaction_type": DEPOSIT, "transaction_date": "2025-03-01", "amount": 5})
+    result = queries.account_time_weighted_return(spark, write_snapshot(tmp_path, stg_transactions=rows))
+    assert re.search(r"hashpartitioning\(isin#\d+, year#\d+, 11\)", plan_of(result))
+    returns = {row["account"]: row["total_return"] for row in rows_of(result)}
+    assert returns == pytest.approx({"A": 0.1, "B": 0})
+
+
 def test_time_weighted_return_is_defined_on_dirty_data(spark, snapshot):
     returns = [row["total_return"] for row in rows_of(queries.account_time_weighted_return(spark, snapshot))]
     assert returns and all(value is None or -1 <= value < math.inf for value in returns)
