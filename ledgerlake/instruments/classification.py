@@ -8,6 +8,7 @@ from ledgerlake.functions.names import ATTRIBUTES, with_name_attributes
 from ledgerlake.instruments.identity import with_variants
 from ledgerlake.operators.joins import lookup
 from ledgerlake.scratch import materialize
+from ledgerlake.session import shuffle_partitions
 
 MAX_COMPILED_RULES = 500
 _ANCHOR_LENGTH = 3
@@ -21,21 +22,51 @@ def classify_by_pattern(staging: DataFrame) -> DataFrame:
     return with_name_attributes(traded_names(staging)).select("instrument_name", *ATTRIBUTES, "trade_count")
 
 
-def _anchor(pattern: Column) -> Column:
-    """A short piece of text that every name matching the pattern contains: the start of its longest literal."""
-    literals = F.transform(
-        F.split(pattern, "[%_]"), lambda text: F.struct(F.length(F.trim(text)), F.trim(text).alias("text"))
+def _with_anchors(rules: DataFrame) -> DataFrame:
+    """Add ``anchor``, text that every name matching the pattern contains, and the number of its ``anchor_words``.
+
+    It is the run of whole words in the pattern's longest literal, with a space at either end. Where that says less, it
+    is the start of the literal, which counts as 0 words.
+    """
+    padded = F.concat(F.lit(" "), "name_pattern", F.lit(" "))
+    literals = F.transform(F.split(padded, "[%_]"), lambda text: F.struct(F.length(F.trim(text)), text.alias("text")))
+    longest = F.array_max(literals)["text"]
+    words, start = F.regexp_extract(longest, "(?s) .* ", 0), F.substring(F.trim(longest), 1, _ANCHOR_LENGTH)
+    by_words = (words != "") & (F.length(F.trim(words)) >= F.length(start))
+    return rules.withColumns(
+        {
+            "anchor": F.when(by_words, words).otherwise(start),
+            "anchor_words": F.when(by_words, F.size(F.split(words, " ")) - 2).otherwise(0),
+        }
     )
-    return F.substring(F.array_max(literals)["text"], 1, _ANCHOR_LENGTH)
 
 
-def _pieces(text: Column) -> Column:
-    """All that could be an anchor within ``text``, the empty one included."""
-    starts = F.sequence(F.lit(1), F.length(text) + 1)
-    lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
-    return F.array_distinct(
-        F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substr(text, start, length))))
-    )
+def _pieces(text: Column, word_counts: list[int]) -> Column:
+    """All that could be an anchor of one of the ``word_counts`` within ``text``."""
+    words, counts = F.split(text, " "), F.lit([count for count in word_counts if count]).cast("array<int>")
+
+    def runs_from(start: Column) -> Column:
+        return F.transform(
+            F.filter(counts, lambda count: start + count <= F.size(words) + 1),
+            lambda count: F.concat(F.lit(" "), F.array_join(F.slice(words, start, count), " "), F.lit(" ")),
+        )
+
+    def characters_from(start: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH)), lambda length: F.substr(text, start, length))
+
+    pieces = F.transform(F.sequence(F.lit(1), F.size(words)), runs_from)
+    if 0 in word_counts:
+        pieces = F.concat(pieces, F.transform(F.sequence(F.lit(1), F.length(text) + 1), characters_from))
+    return F.array_distinct(F.flatten(pieces))
+
+
+def _candidates(named: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each name beside the rules whose anchor its ``upper_name`` contains."""
+    anchored = _with_anchors(rules)
+    (word_counts,) = anchored.agg(F.collect_set("anchor_words")).first()
+    spread = named.repartition(shuffle_partitions(named.sparkSession), "upper_name")
+    pieces = spread.withColumn("anchor", F.explode(_pieces(F.col("upper_name"), word_counts)))
+    return pieces.join(anchored.hint("shuffle_hash"), "anchor")
 
 
 def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
@@ -51,9 +82,7 @@ def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
         hits = F.array(*(F.when(upper_name.like(text), rule_id).cast("bigint") for rule_id, text in listed))
         matches = named.withColumn("rule_id", F.explode(F.array_compact(hits))).join(F.broadcast(rules), "rule_id")
     else:
-        pieces = named.withColumn("anchor", F.explode(_pieces(upper_name)))
-        anchored = rules.withColumn("anchor", _anchor(F.col("name_pattern")))
-        matches = pieces.join(anchored, "anchor").where(F.like(upper_name, pattern))
+        matches = _candidates(named, rules).where(F.like(upper_name, pattern))
     precedence = F.struct(F.col("rule_priority").isNull(), "rule_priority", "rule_id", "assigned_value")
     return matches.select(*names.columns, "rule_id", "target_attribute", precedence.alias("precedence"))
 
@@ -141,7 +170,8 @@ def rule_suggestions(staging: DataFrame, rules: DataFrame) -> DataFrame:
     asset, asset_rules = F.col("asset"), rules.where(F.col("target_attribute") == "asset")
     # Written down first, or the filters would be pushed below the grouping and parse the name of every trade.
     names = materialize(classify_by_pattern(staging))
-    unruled = names.join(rule_matches(names.select("instrument_name"), asset_rules), "instrument_name", "left_anti")
+    ruled = rule_matches(names.select("instrument_name"), asset_rules)
+    unruled = materialize(names.join(ruled, "instrument_name", "left_anti"))
     spellings = unruled.where(
         F.col("direction").isNotNull()
         & F.upper("instrument_name").contains(F.concat(F.lit(" "), asset, F.lit(" ")))

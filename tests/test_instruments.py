@@ -1,11 +1,14 @@
 """Naming rules, and suggestions for more."""
 
 from collections import Counter
+from itertools import product
+
+from pyspark.sql import functions as F
 
 from ledgerlake.instruments import classification, queries
-from ledgerlake.schema import BUY
+from ledgerlake.schema import BUY, RULES
 from ledgerlake.specification import specification_sql
-from tests.support import assert_same_rows, rows_of, run_sql, staged, write_snapshot
+from tests.support import assert_same_rows, frame, rows_of, run_sql, staged, write_snapshot
 
 
 def test_suggestions_match_their_statement(spark, snapshot):
@@ -34,3 +37,27 @@ def test_a_rule_table_too_large_to_compile_gives_the_same_matches(spark, snapsho
     monkeypatch.setattr(classification, "MAX_COMPILED_RULES", 3)
     expected = run_sql(snapshot, specification_sql("rule_coverage_report"))
     assert_same_rows(queries.rule_coverage_report(spark, snapshot), expected)
+
+
+def matches_of(spark, names: list[str], patterns: list[str]) -> list[tuple[str, str]]:
+    named = frame(spark, {"instrument_name": "string"}, [{"instrument_name": name} for name in names])
+    rules = frame(spark, RULES.types, [{"rule_id": place, "name_pattern": text} for place, text in enumerate(patterns)])
+    matches = rows_of(classification.rule_matches(named, rules))
+    return sorted((row["instrument_name"], patterns[row["rule_id"]]) for row in matches)
+
+
+def test_a_name_is_not_tried_on_every_rule_that_starts_alike(spark, monkeypatch):
+    assets = [f"NORDIX {number}" for number in range(classification.MAX_COMPILED_RULES + 1)]
+    names, patterns = [f"BULL {asset} X2" for asset in assets], [f"% {asset} %" for asset in assets]
+    # With the final comparison always true, the matches are all the pairs that it is tried on.
+    monkeypatch.setattr(F, "like", lambda name, pattern: F.lit(True))
+    assert matches_of(spark, names, patterns) == sorted(zip(names, patterns))
+
+
+def test_anchors_lose_no_match_around_spaces_and_wildcards(spark, monkeypatch):
+    names = ["".join(letters) for length in range(6) for letters in product("AB ", repeat=length)]
+    patterns = ["".join(letters) for length in range(4) for letters in product("A %_", repeat=length)]
+    patterns += ["% A %", "% A B %", "%A B A%", "A  B%", "% AB", "_ A B", "%B  A %"]
+    compiled = matches_of(spark, names, patterns)
+    monkeypatch.setattr(classification, "MAX_COMPILED_RULES", 0)
+    assert matches_of(spark, names, patterns) == compiled
