@@ -16,6 +16,7 @@ from ledgerlake.operators.numbering import number_in_place
 from ledgerlake.plans.bronze import APPENDED_THROUGH
 from ledgerlake.schema import BRONZE, DIM_INSTRUMENT, FACT_CASH, FACT_TRADES, REJECTS, RULES, STAGING, Table
 from ledgerlake.scratch import materialize
+from ledgerlake.session import settings
 from ledgerlake.silver import dimensions, facts, staging
 from ledgerlake.warehouse.store import Transaction, Version, Warehouse, table_of
 
@@ -27,6 +28,13 @@ _IS_UNFINISHED = "silver.is_unfinished"
 _FOLLOWS_RULES = "silver.dimension_follows_rules"
 _SIGHTINGS = "state.instrument_sightings"
 
+# Facts far outnumber instruments and years, so they are sorted by neither: a task looks its instruments up in a hash
+# table, and keeps a file open for each year. Beyond these bounds Spark goes back to sorting.
+_UNSORTED_FACTS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def unchecked_rows(version: Version, bronze: DataFrame, above: int | None = None) -> DataFrame:
     """The rows of ``bronze`` that have been neither staged nor rejected. All their ids must be ``above``, if given."""
@@ -103,7 +111,9 @@ def fact_rows(version: Version, fact: Table, staged: DataFrame) -> DataFrame:
 def append_facts(changes: Transaction, fact: Table, staged: DataFrame) -> int:
     """Append the facts that the table lacks of rows ``staged`` since the last finished load."""
     present = _since_last_load(changes, fact).select("stg_transaction_id")
-    return changes.append(fact, fact_rows(changes, fact, staged.join(present, "stg_transaction_id", "left_anti")))
+    lacking = fact_rows(changes, fact, staged.join(present, "stg_transaction_id", "left_anti"))
+    with settings(changes.spark, _UNSORTED_FACTS):
+        return changes.append(fact, lacking)
 
 
 def load_fact_trades(changes: Transaction) -> None:

@@ -30,11 +30,11 @@ def cash_facts(staging: DataFrame) -> DataFrame:
 def with_instrument_id(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """A fact with a missing or unknown isin stays, with a null ``instrument_id``.
 
-    Most cash facts have no isin. They cannot match, and would all meet in one task, so they go around the join.
+    Most cash facts have no isin. They cannot match, and would all meet in one task, so their own ids spread them.
     """
-    has_isin = F.col("isin").isNotNull()
-    linked = lookup(facts.where(has_isin), instrument_ids(dimension), ["isin"])
-    return linked.unionByName(facts.where(~has_isin), allowMissingColumns=True)
+    spread = F.when(F.col("isin").isNull(), F.col("stg_transaction_id")).otherwise(0)
+    ids = instrument_ids(dimension).withColumn("_link", F.xxhash64("isin", F.lit(0).cast("bigint")))
+    return lookup(facts.withColumn("_link", F.xxhash64("isin", spread)), ids, ["isin", "_link"]).drop("_link")
 
 
 def linkable(facts: DataFrame, dimension: DataFrame) -> DataFrame:

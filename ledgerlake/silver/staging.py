@@ -17,7 +17,7 @@ class ConstraintError(ValueError):
 
 def pending_rows(bronze: DataFrame, staging: DataFrame) -> DataFrame:
     """The bronze rows that no staging row came from."""
-    return bronze.join(staging.select(F.col("bronze_raw_id").alias("raw_id")).distinct(), "raw_id", "left_anti")
+    return bronze.join(staging.select(F.col("bronze_raw_id").alias("raw_id")), "raw_id", "left_anti")
 
 
 def _text(field: Field) -> Column:

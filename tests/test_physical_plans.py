@@ -8,9 +8,11 @@ from ledgerlake.gold.reports import VIEWS
 from ledgerlake.plans.replay import restore
 from ledgerlake.queries import QUERIES
 from ledgerlake.schema import DIM_INSTRUMENT, STAGING
+from ledgerlake.silver.facts import cash_facts, with_instrument_id
+from ledgerlake.silver.staging import pending_rows
 from ledgerlake.sources.exports import ExportScan, archived_files
 from ledgerlake.sources.snapshot import Snapshot
-from tests.support import plan_of
+from tests.support import plan_of, rows_of, staged, write_snapshot
 
 
 @pytest.mark.parametrize("view", [view for view in VIEWS if f"gold_{view}" in QUERIES])
@@ -44,3 +46,13 @@ def test_a_silver_name_scans_only_its_own_table(spark, sample):
 
 def test_best_instruments_are_cut_to_three_before_their_shuffle(spark, sample):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(QUERIES["gold_best_and_worst_instruments"](spark, sample)))
+
+
+def test_silver_links_facts_in_one_scan_and_does_not_group_the_staged_ids(spark, tmp_path):
+    known = [{"instrument_id": 7, "isin": "X"}, {"instrument_id": 8, "isin": None}]
+    bookings = staged({"isin": "X"}, {"isin": "Y"}, {"isin": None})
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, stg_transactions=bookings, dim_instrument=known))
+    linked = with_instrument_id(cash_facts(snapshot.staging), snapshot.instruments)
+    assert len(re.findall("ReadSchema: .*stg_transaction_id", plan_of(linked))) == 1
+    assert {row["isin"]: row["instrument_id"] for row in rows_of(linked)} == {"X": 7, "Y": None, None: None}
+    assert "Aggregate" not in plan_of(pending_rows(snapshot.bronze, snapshot.staging))
